@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
@@ -38,14 +38,21 @@ class OnDemand(Mapping[str, Value]):
     def __init__(self, spark: SparkSession, makers: Mapping[str, Callable[[], Value]]):
         self.spark = spark
         self._makers = dict(makers)
-        self._locks = {name: threading.Lock() for name in self._makers}
-        self._made: dict[str, Value] = {}
+        self._started: dict[str, Future[Value]] = {}
+        self._lock = threading.Lock()
 
     def __getitem__(self, name: str) -> Value:
-        with self._locks[name]:
-            if name not in self._made:
-                self._made[name] = self._makers[name]()
-            return self._made[name]
+        make, own = self._makers[name], Future()
+        with self._lock:
+            outcome = self._started.setdefault(name, own)
+        if outcome is own:
+            try:
+                own.set_result(make())
+            except BaseException as error:
+                # Threads that are waiting share the failure; a later call tries again.
+                del self._started[name]
+                own.set_exception(error)
+        return outcome.result()
 
     def __contains__(self, name: object) -> bool:
         return name in self._makers
@@ -58,5 +65,5 @@ class OnDemand(Mapping[str, Value]):
 
     def fetch(self, *names: str) -> list[Value]:
         """The named values in order; those not made yet are made side by side."""
-        for_each(self.spark, (name for name in names if name not in self._made), self.__getitem__)
+        for_each(self.spark, (name for name in names if name not in self._started), self.__getitem__)
         return [self[name] for name in names]

@@ -54,4 +54,4 @@ def purge_requests(tables: Tables, numbers: DataFrame, scopes: Sequence[Scope])
     requests = literal_rows(tables.spark, [(number + 1,) for number in range(len(scopes))], {"request_no": "int"})
     every_pair = requests.withColumn("table_name", F.explode(F.lit(list(DATA_TABLES))))
     report = sum_by(["request_no", "table_name"], every_pair, counts)
-    return Changes(report, trace.purge.next_state().only(*DATA_TABLES))
+    return Changes(report, trace.next_state().only(*DATA_TABLES))

@@ -14,7 +14,9 @@ from lakecull.functions.text import is_unreadable_key
 from lakecull.operators.cascade import RULE_NAME, Purge
 from lakecull.operators.frames import literal_rows, stack
 from lakecull.operators.joins import semi_join
+from lakecull.plans.normalized import OWNER_LINK
 from lakecull.plans.registry import FILE, MONITOR_CHILD, SUBJECT
+from lakecull.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -22,14 +24,17 @@ log = logging.getLogger(__name__)
 UNUSED_IMPORT = {"owner_collections": 0, "owner_links": 0, "vendor_subjects": 0, "group_subjects_again": 0}
 
 
+def _owner_links(tables: Tables) -> DataFrame:
+    return tables[OWNER_LINK] if OWNER_LINK in tables else tables[MONITOR_CHILD].where("kind = 'owner_link'")
+
+
 def _counted_rows(purge: Purge, name: str) -> DataFrame | None:
     """The rows that a check counts, or None if the purge has no such count."""
     match name.split("."):
         case ["owner_collections"]:
             return purge.keys["collection"].rows
         case ["owner_links"]:
-            links = purge.tables[MONITOR_CHILD].where("kind = 'owner_link'")
-            return semi_join(links, "monitorservice_id", purge.keys["service"])
+            return semi_join(_owner_links(purge.tables), "monitorservice_id", purge.keys["service"])
         case ["vendor_subjects"]:
             return semi_join(purge.tables[SUBJECT], "vendor_id", purge.keys["target"])
         case ["group_subjects_again"]:

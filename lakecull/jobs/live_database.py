@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.functions.columns import pick
+from lakecull.functions.columns import as_column, pick
 from lakecull.operators.cascade import Purge
 from lakecull.operators.dependencies import RemovalGraph
 from lakecull.operators.frames import literal_rows, stack, sum_by
 from lakecull.operators.frozen import freeze
 from lakecull.operators.keys import number_rows
+from lakecull.operators.verdicts import RULE_NO
 from lakecull.plans.model import Reference
 from lakecull.sources.database import Connect, create_batch_log, run_batches, statement_prefix, with_id_list
 from lakecull.sources.snapshot import Snapshot
 
+_TOTALS = {"table_name": "string", "rows_deleted": "bigint", "references_cleared": "bigint"}
+
 
 def plan_statements(
     purge: Purge,
@@ -29,36 +32,49 @@ def plan_statements(
 ) -> DataFrame:
     """A purge as SQL statements on at most ``batch_size`` ids each. Those of one ``step`` may run in any order.
 
-    Step 0 clears references: the ``cut`` ones, those that close a cycle of removed rows, and those that the plan
-    clears on surviving rows. Each later step deletes one wave, children first. With ``hold_referenced``, rows that
-    a surviving row still needs are left in place, which lets the statements pass enforced foreign keys.
+    Step 0 empties link tables and clears references: the ``cut`` ones, those that close a cycle of removed rows, and
+    those that the plan clears on survivors. Each later step deletes one wave, children first. With
+    ``hold_referenced``, rows that a survivor still needs stay, which lets the statements pass enforced foreign keys.
     """
     removal = RemovalGraph.of(purge, references)
     if hold_referenced:
         removal = removal.without_held()
-    graph, cycles = removal.graph, removal.cycle_links(cut)
-
-    def prefix(table: str, clears: str | None = None) -> str:
-        return statement_prefix(table, purge.tables.id_column(table), clears)
-
-    clear = pick("reference_no", [prefix(reference.table, reference.column) for reference in graph.references])
-    delete = pick("table_no", [prefix(table) for table in graph.table_names])
-    work = [
-        removal.waves(cut, cycles, cycles_cut=True).select("wave_no", graph.table_name(), delete, "row_id"),
-        stack([removal.links(cut), cycles.rows]).select(F.lit(0), graph.table_name(), clear, "row_id"),
-    ]
-    for number, rule in purge.rules.items():
-        if rule.clears:
-            ids = purge.verdicts[rule.table].cleared_by(number).select(purge.tables.id_column(rule.table)).distinct()
-            work.append(ids.select(F.lit(0), F.lit(rule.table), F.lit(prefix(rule.table, rule.clears)), "*"))
-    todo = freeze(stack(part.toDF("step", "table_name", "prefix", "row_id") for part in work).distinct()).rows
+    work = freeze(stack([*_ordered_work(purge, removal, cut), *_unordered_work(purge)]).distinct()).rows
 
     # Runs of neighbouring ids keep a statement within few index pages.
-    ordered = number_rows(todo, [F.col("step"), F.col("prefix"), F.desc("row_id")], "position")
+    ordered = number_rows(work, [F.col("step"), F.col("prefix"), F.desc("id")], "position")
     batches = ordered.groupBy("step", "table_name", "prefix", F.expr(f"position DIV {batch_size:d}")).agg(
-        F.min("position").alias("batch_no"), F.sort_array(F.collect_list("row_id"), asc=False).alias("ids")
+        F.concat_ws("-", F.lit(uuid4().hex), F.min("position").cast("string")).alias("batch_id"),
+        with_id_list(F.col("prefix"), F.sort_array(F.collect_list("id"), asc=False)).alias("statement"),
     )
-    return batches.select("step", "batch_no", "table_name", with_id_list(F.col("prefix"), F.col("ids")).alias("statement"))
+    return batches.selectExpr("step", "table_name", "startswith(prefix, 'DELETE') AS deletes", "batch_id", "statement")
+
+
+def _work(rows: DataFrame, step: int | Column, table: str | Column, prefix: str | Column, ids: str) -> DataFrame:
+    work = rows.select(F.lit(step), F.lit(table), F.lit(prefix), as_column(ids))
+    return work.toDF("step", "table_name", "prefix", "id")
+
+
+def _ordered_work(purge: Purge, removal: RemovalGraph, cut: Sequence[Reference]) -> Iterator[DataFrame]:
+    """Clear the references that stand in the way of any order, then delete rows by id in waves."""
+    graph, cycles, id_column = removal.graph, removal.cycle_links(cut), purge.tables.id_column
+    clears = [statement_prefix(it.table, id_column(it.table), clears=it.column) for it in graph.references]
+    deletes = [statement_prefix(table, id_column(table)) for table in graph.table_names]
+    waves = removal.waves(cut, cycles, cycles_cut=True)
+    yield _work(stack([removal.links(cut), cycles.rows]), 0, graph.table_name(), pick("reference_no", clears), "row_id")
+    yield _work(waves, F.col("wave_no"), graph.table_name(), pick("table_no", deletes), "row_id")
+
+
+def _unordered_work(purge: Purge) -> Iterator[DataFrame]:
+    """What nothing else has to precede: clearing columns of survivors, and deleting links by either of their ends."""
+    for number, rule in purge.rules.items():
+        verdicts, id_column = purge.verdicts[rule.table], purge.tables.id_column(rule.table)
+        if rule.clears:
+            prefix = statement_prefix(rule.table, id_column, clears=rule.clears)
+            yield _work(verdicts.cleared_by(number), 0, rule.table, prefix, id_column)
+        elif not purge.removes_whole_ids(rule.table):
+            prefix = statement_prefix(rule.table, rule.column, where=rule.where)
+            yield _work(verdicts.removed.where(F.col(RULE_NO) == number), 0, rule.table, prefix, rule.column)
 
 
 def apply_purge_to_database(
@@ -70,26 +86,21 @@ def apply_purge_to_database(
     connections: int = 8,
     batch_size: int = 1000,
     hold_referenced: bool = False,
+    resume: bool = False,
 ) -> DataFrame:
     """Run ``plan_statements`` step by step, and report ``rows_deleted`` and ``references_cleared`` per table.
 
-    The statements are saved in ``folder`` first. Called again with that folder, the job runs only the batches that the
-    database has not committed yet, and reports the same totals. A new purge needs a new folder.
+    The statements are saved in ``folder`` first. With ``resume``, the job takes them from there, runs only the batches
+    that the database has not committed yet, and reports the totals of the whole run.
     """
     parameters = {"batch_size": batch_size, "hold_referenced": hold_referenced}
-    run = Snapshot.begin(purge.spark, folder, purge.tables.folders(), parameters, resume=True)
+    run = Snapshot.begin(purge.spark, folder, purge.tables.folders(), parameters, resume)
     statements = run.keep("reports", "statements", partial(plan_statements, purge, references, cut, **parameters)).rows
-    run_id = "run_" + hashlib.sha256(min(statements.inputFiles(), default=folder).encode()).hexdigest()[:32]
 
     create_batch_log(connect)
-    totals = [
-        literal_rows(
-            purge.spark,
-            [(table, 0, 0) for table in purge.plan.tables],
-            {"table_name": "string", "rows_deleted": "bigint", "references_cleared": "bigint"},
-        )
-    ]
+    totals = [literal_rows(purge.spark, [(table, 0, 0) for table in purge.plan.tables], _TOTALS)]
     for (step,) in sorted(statements.select("step").distinct().collect()):
-        done = freeze(run_batches(statements.where(F.col("step") == step), connect, run_id, connections)).rows
-        totals.append(done.selectExpr("table_name", f"rows_affected AS {'rows_deleted' if step else 'references_cleared'}"))
-    return sum_by(["table_name"], *totals)
+        done = freeze(run_batches(statements.where(F.col("step") == step), connect, connections)).rows
+        counts = done.selectExpr("table_name", "if(deletes, rows_affected, 0)", "if(deletes, 0, rows_affected)")
+        totals.append(counts.toDF(*_TOTALS))
+    return sum_by(["table_name"], stack(totals))

@@ -22,8 +22,9 @@ from lakecull.operators.cascade import Purge, by_set_name, cascade_purge
 from lakecull.operators.filters import filter_flag
 from lakecull.operators.orphans import new_orphans
 from lakecull.operators.summaries import table_totals
-from lakecull.plans.model import Mode, Plan
-from lakecull.plans.registry import DATA_TABLES, FILE, REFERENCES, open_registry
+from lakecull.plans.model import Mode, Plan, Reference
+from lakecull.plans.normalized import NORMALIZED_REFERENCES, normalized_plan
+from lakecull.plans.registry import FILE, OWNER, REFERENCES, open_registry
 from lakecull.plans.vendor import FLAGGED_TARGETS, TARGETS, vendor_plan
 from lakecull.sources.key_files import load_key_csv
 from lakecull.sources.snapshot import Snapshot
@@ -43,12 +44,14 @@ class PurgeOptions:
         owners: also remove the flagged groups' owners and collections.
         roles: also remove the role records of the targets' representatives.
         guarded: keep any group, collection, service, address, file or content that survivors still use.
+        normalized: the source has one table per kind of row, as the database does, instead of the stacked exports.
     """
 
     mode: Mode = Mode.SNAPSHOT
     owners: bool = False
     roles: bool = False
     guarded: bool = False
+    normalized: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", Mode(self.mode))
@@ -56,7 +59,16 @@ class PurgeOptions:
             raise ValueError("guards judge by the final survivors, so they need snapshot mode")
 
     def plan(self) -> Plan:
-        return vendor_plan(self.owners, self.roles, self.guarded)
+        return (normalized_plan if self.normalized else vendor_plan)(self.owners, self.roles, self.guarded)
+
+    def tables(self) -> list[str]:
+        """What the snapshot holds: every table that the purge reads or changes."""
+        return list(dict.fromkeys([*self.plan().tables, OWNER]))
+
+    def references(self) -> list[Reference]:
+        """The references between those tables."""
+        known, tables = NORMALIZED_REFERENCES if self.normalized else REFERENCES, self.tables()
+        return [reference for reference in known if reference.table in tables and reference.parent in tables]
 
 
 @dataclass(frozen=True)
@@ -92,7 +104,7 @@ class VendorPurge:
         self.request = request
         self.options = options
         _, numbers = together(
-            request.spark, partial(request.source.fetch, *DATA_TABLES), partial(_digest, request.numbers)
+            request.spark, partial(request.source.fetch, *options.tables()), partial(_digest, request.numbers)
         )
         scope = {name: str(value) for name, value in asdict(request.scope).items()}
         parameters = {"scope": scope, "numbers": numbers, "options": asdict(options)}
@@ -106,7 +118,8 @@ class VendorPurge:
     @cached_property
     def purge(self) -> Purge:
         """Survivors and removed rows, judged by the saved worklist and key sets."""
-        tables = self.request.source.updated({TARGETS: self.worklist, FLAGGED_TARGETS: filter_flag(self.worklist, FLAG)})
+        starts = {TARGETS: self.worklist, FLAGGED_TARGETS: filter_flag(self.worklist, FLAG)}
+        tables = self.request.source.updated(starts)
         return cascade_purge(tables, self.options.plan(), self.options.mode, keeper=partial(self.snapshot.keep, _KEYS))
 
     def expectations(self, expected: Mapping[str, int]) -> DataFrame:
@@ -116,7 +129,8 @@ class VendorPurge:
 
     def new_orphans(self) -> DataFrame:
         """The surviving rows that lose a parent."""
-        return self.snapshot.keep(_REPORTS, "new_orphans", lambda: new_orphans(self.purge, REFERENCES)).rows
+        references = self.options.references()
+        return self.snapshot.keep(_REPORTS, "new_orphans", lambda: new_orphans(self.purge, references)).rows
 
     def held_back(self) -> DataFrame:
         """The keys that a guarded purge spares, each with its guard."""
@@ -149,7 +163,7 @@ class VendorPurge:
         if not gates.allow_new_orphans and not self.new_orphans().isEmpty():
             log.warning("Nothing is published: some surviving rows would lose a parent.")
             return False
-        self.snapshot.publish(self.purge.next_state().only(*DATA_TABLES))
+        self.snapshot.publish(self.purge.next_state().only(*self.options.tables()))
         return True
 
     def _save_keys_and_reports(self) -> None:
@@ -217,12 +231,12 @@ def sweep_residuals(tables: Tables, finished_run: str, destination: str) -> Purg
         raise DestinationError(f"{finished_run} is not a finished purge")
     options, saved = PurgeOptions(**previous.parameters["options"]), by_set_name(previous.kept(_KEYS))
     plan = options.plan() if options.mode is Mode.SNAPSHOT else options.plan().staged()
-    tables.fetch(*DATA_TABLES)
+    tables.fetch(*options.tables())
     snapshot = Snapshot.begin(tables.spark, destination, [*tables.folders(), finished_run], previous.parameters)
     keeper = partial(snapshot.keep, _KEYS)
     fixed = {name: keys for name, keys in saved.items() if plan.key_sets[name].fixed}
     sweep = cascade_purge(tables, plan, keys=fixed, earlier=saved, keeper=keeper)
     carry_over = [partial(keeper, name, lambda keys=keys: keys.rows) for name, keys in fixed.items()]
     together(tables.spark, sweep.freeze_keys, *carry_over)
-    snapshot.publish(sweep.next_state().only(*DATA_TABLES))
+    snapshot.publish(sweep.next_state().only(*options.tables()))
     return sweep

@@ -63,6 +63,13 @@ class Purge:
         names = ["", *(rule.name for rule in self.plan.rules)]
         return self.verdicts[table.lower()].removed.withColumn(RULE_NAME, pick(RULE_NO, names))
 
+    def removes_whole_ids(self, table: str) -> bool:
+        """Whether rows with the same id are sure to share their fate. In a link table they are not."""
+        id_column = self.tables.id_column(table).lower()
+        rules = [rule for rule in self.plan.rules if rule.table == table and not rule.clears]
+        by_id_alone = all(rule.column.lower() == id_column and not rule.where for rule in rules)
+        return by_id_alone or self.plan.row_ids.get(table) == id_column
+
     def next_state(self) -> Tables:
         """All tables as the purge leaves them."""
         return self.tables.updated({table: partial(self.survivors, table) for table in self.plan.tables})

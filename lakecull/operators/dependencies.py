@@ -72,8 +72,11 @@ class RemovalGraph:
 
     @classmethod
     def of(cls, purge: Purge, references: Sequence[Reference]) -> RemovalGraph:
+        """Link tables have no ids of their own. Their removed rows are left out, as if they had gone first."""
         graph = ReferenceGraph(references, purge.plan.tables)
-        return cls(graph, vanished_nodes(purge, graph), graph.links(purge.tables))
+        with_ids = [table for table in purge.plan.tables if purge.removes_whole_ids(table)]
+        tables = purge.next_state().updated(purge.tables.only(*with_ids))
+        return cls(graph, vanished_nodes(purge, graph, with_ids), graph.links(tables))
 
     def links(self, references: Sequence[Reference]) -> DataFrame:
         """The links between removed rows that stand for some of the references."""

@@ -32,12 +32,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Frozen:
-    """Stored rows with their number, their size in memory, and whatever else was measured while writing them."""
+    """Stored rows with their number, their size in memory, and whatever else was measured while writing them.
+
+    Operators may keep other forms of the same rows in ``derived``, so that those are made only once.
+    """
 
     rows: DataFrame
     count: int
     size: int
     measures: Mapping[str, Any] = field(default_factory=dict)
+    derived: dict[str, Frozen] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def broadcastable(self) -> bool:
@@ -51,6 +55,10 @@ class Frozen:
         """Some of the rows. ``count`` and ``size`` stay as they are and become upper bounds."""
         return replace(self, rows=self.rows.where(condition))
 
+    def distinct(self) -> Frozen:
+        """The rows without repeats, under the same upper bounds."""
+        return replace(self, rows=self.rows.distinct())
+
 
 def freeze(rows: DataFrame, path: str | None = None, **measures: Column) -> Frozen:
     """Write rows to ``path``, by default in scratch space. ``measures`` are aggregates taken in the same pass."""

@@ -13,8 +13,8 @@ from lakecull.functions.columns import as_column, each_value
 from lakecull.operators.filters import filter_scope
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.joins import semi_join
 from lakecull.operators.keys import KEY, guard_shared, key_values, union_keys
-from lakecull.operators.lookup import lookup
 from lakecull.operators.verdicts import Verdicts
 from lakecull.plans.model import Hop, Plan
 from lakecull.sources.tables import Tables
@@ -95,7 +95,7 @@ class KeySets(OnDemand[Frozen]):
     def _follow(self, hop: Hop) -> DataFrame:
         if hop.among is None:
             return key_values(filter_scope(self._tables[hop.table], hop.where), hop.value())
-        return lookup(hop_pairs(self._tables, hop), self[hop.among], {VIA: KEY}, "semi").drop(VIA)
+        return semi_join(hop_pairs(self._tables, hop), VIA, self[hop.among]).drop(VIA)
 
     def _survivors(self, table: str) -> DataFrame:
         rules = [(rule, self[rule.keys]) for rule in self._plan.rules if rule.table == table.lower()]

@@ -15,6 +15,8 @@ from lakecull.operators.frozen import Frozen
 MAX_HOT_KEYS = 100
 # The share of rows that is counted to find hot keys. It affects where rows are sent, never the result.
 PROBE_FRACTION = 0.01
+# Up to this many bytes of the side per task, it is hashed, which saves sorting the much wider rows that probe it.
+MAX_HASHED_BYTES = 32 * 1024**2
 
 
 def lookup(rows: DataFrame, side: Frozen, on: str | Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
@@ -31,31 +33,38 @@ def lookup(rows: DataFrame, side: Frozen, on: str | Sequence[str] | Mapping[str,
     if side.broadcastable:
         joined = rows.join(F.broadcast(other), F.expr(condition), how)
     else:
-        joined = _salted_join(rows, other, next(iter(side_keys.items())), condition, how)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Without a hint, Spark would go by the compressed size on disk and might broadcast the side after all.
+        other = other.hint("shuffle_hash" if side.size <= tasks * MAX_HASHED_BYTES and how != "inner" else "merge")
+        joined = _salted_join(rows, other, next(iter(side_keys.items())), condition, how, tasks)
     return joined.drop(*side_keys.values())
 
 
-def _salted_join(rows: DataFrame, other: DataFrame, leading: tuple[str, str], condition: str, how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, other: DataFrame, leading_keys: tuple[str, str], condition: str, how: str, salts: int
+) -> DataFrame:
     """Spread each hot key's rows over all tasks, and copy the other side's rows for that key to meet them."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ours, theirs = map(as_column, leading)
+    ours, theirs = map(as_column, leading_keys)
     hot_here = hot_keys(rows, ours, salts)
     # Only an inner join may copy rows of its left side without changing the result.
     hot_there = [key for key in hot_keys(other, theirs, salts) if key not in hot_here] if how == "inner" else []
-    left = rows.withColumn("_salt", _salt(ours, salts, spread=hot_here, copied=hot_there))
-    right = other.withColumn("_side_salt", _salt(theirs, salts, spread=hot_there, copied=hot_here))
-    left, right = left.withColumn("_salt", F.explode("_salt")), right.withColumn("_side_salt", F.explode("_side_salt"))
+    left = _with_salt(rows, "_salt", ours, salts, spread=hot_here, copied=hot_there)
+    right = _with_salt(other, "_side_salt", theirs, salts, spread=hot_there, copied=hot_here)
     return left.join(right, F.expr(f"{condition} AND _salt = _side_salt"), how).drop("_salt", "_side_salt")
 
 
-def _salt(key: Column, salts: int, spread: Sequence[Any], copied: Sequence[Any]) -> Column:
-    """The salts under which a row is shuffled.
+def _with_salt(rows: DataFrame, name: str, key: Column, salts: int, spread: list[Any], copied: list[Any]) -> DataFrame:
+    """Give the rows with a ``copied`` key every salt, those with a null or ``spread`` key any one, and the rest 0.
 
-    Hot and null keys are spread by input partition. Unlike a hash of the row, that also splits identical copies;
-    unlike a random number, it comes out the same when a lost task runs again.
+    Rows are spread by input partition. Unlike a hash of the row, that also splits identical copies; unlike a random
+    number, it comes out the same when a lost task runs again.
     """
-    own = F.when(key.isNull() | key.isin(*spread), F.spark_partition_id() % salts).otherwise(0)
-    return F.when(key.isin(*copied), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own))
+    own = F.when(key.isNull() | key.isin(spread), F.spark_partition_id() % salts).otherwise(0)
+    salted = rows.withColumn(name, own)
+    if not copied:
+        return salted
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    return salted.withColumn(name, F.explode(F.when(key.isin(copied), every).otherwise(F.array(name))))
 
 
 def hot_keys(rows: DataFrame, key: Column, min_rows: int) -> list[Any]:

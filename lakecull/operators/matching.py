@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecull.functions.columns import quoted
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze, stack_frozen
+from lakecull.operators.joins import mark_members, needs_shuffle
 from lakecull.operators.keys import KEY
 from lakecull.operators.lookup import lookup
 
@@ -32,7 +33,7 @@ def first_match(rows: DataFrame, matches: Mapping[int, Match], into: str, row_id
     a ``row_id``, a column on which only copies of a row agree, or matches that all test the same column.
     """
     direct = dict(matches)
-    large = {number: match for number, match in matches.items() if not match.keys.broadcastable}
+    large = {number: match for number, match in matches.items() if needs_shuffle(rows, match.column, match.keys)}
     outcomes = {}
     if len(large) > 1 and (folded := _fold(rows, large, row_id)):
         column, verdicts = folded
@@ -41,7 +42,7 @@ def first_match(rows: DataFrame, matches: Mapping[int, Match], into: str, row_id
         direct = {number: match for number, match in matches.items() if number not in large}
     for number, match in direct.items():
         hit = f"_hit_{number}"
-        rows = lookup(rows, match.keys.select(KEY, f"true AS {hit}"), {match.column: KEY})
+        rows = mark_members(rows, match.column, match.keys, hit)
         outcomes[hit] = f"CASE WHEN {hit} AND ({match.where or 'true'}) THEN {number} END"
     return rows.withColumn(into, F.expr(f"least(NULL, {', '.join(outcomes.values())})")).drop(*outcomes)
 

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.functions.columns import quoted
 from lakecull.operators.cascade import Purge
 from lakecull.operators.frames import sum_by
 from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.keys import KEY, distinct_keys, key_values
 from lakecull.operators.references import NODE, ReferenceGraph, leading_to, reverse
 from lakecull.plans.model import Reference
 from lakecull.sources.tables import Tables
@@ -49,28 +49,26 @@ def find_orphans(tables: Mapping[str, DataFrame], references: Sequence[Reference
     )
 
 
-def vanished_nodes(purge: Purge, graph: ReferenceGraph) -> Frozen:
-    """The ids that have rows before a purge and none after it."""
+def vanished_nodes(purge: Purge, graph: ReferenceGraph, names: Sequence[str]) -> Frozen:
+    """The ids of some tables that have rows before a purge and none after it."""
     ids = {}
-    for table, verdicts in purge.changed().items():
+    for table, verdicts in zip(names, purge.verdicts.fetch(*names)):
         column = purge.tables.id_column(table)
-        ids[table] = verdicts.removed.select(quoted(column))
-        if not _removes_whole_ids(purge, table, column):
-            ids[table] = ids[table].distinct().join(verdicts.survivors.select(quoted(column)).distinct(), column, "anti")
+        ids[table] = key_values(verdicts.removed, column)
+        if not purge.removes_whole_ids(table):
+            ids[table] = ids[table].distinct().join(distinct_keys(verdicts.survivors, column), KEY, "anti")
     return freeze(graph.nodes(ids).distinct())
 
 
-def _removes_whole_ids(purge: Purge, table: str, id_column: str) -> bool:
-    rules = [rule for rule in purge.plan.rules if rule.table == table and not rule.clears]
-    by_id_alone = all(rule.column.lower() == id_column.lower() and not rule.where for rule in rules)
-    return by_id_alone or purge.plan.row_ids.get(table) == id_column
-
-
 def new_orphans(purge: Purge, references: Sequence[Reference]) -> DataFrame:
     """The surviving rows that lose a parent through a purge, each once. References broken before are left out."""
     graph = ReferenceGraph(references, purge.plan.tables)
-    vanished = vanished_nodes(purge, graph)
-    return _named(leading_to(graph.links(purge.next_state()), vanished).distinct(), graph)
+    vanished = vanished_nodes(purge, graph, purge.plan.tables)
+    # Where the vanished ids tell the whole story, the input's links serve, and the rules need not run again.
+    cleared = {rule.table for rule in purge.plan.rules if rule.clears}
+    altered = [table for table in purge.plan.tables if table in cleared or not purge.removes_whole_ids(table)]
+    links = graph.links(purge.tables.updated(purge.next_state().only(*altered)))
+    return _named(leading_to(links, vanished).distinct().join(vanished.rows, list(NODE), "anti"), graph)
 
 
 def _named(links: DataFrame, graph: ReferenceGraph) -> DataFrame:

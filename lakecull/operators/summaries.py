@@ -28,8 +28,8 @@ def _row_id(tables: Tables, table: str) -> str:
     return f"{quoted(tables.id_column(table))} AS row_id"
 
 
-def _id_amount(tables: Tables, table: str) -> str:
-    return f"cast({quoted(tables.id_column(table))} AS decimal(38, 0)) AS surviving_id_sum"
+def _size_and_checksum(tables: Tables, table: str) -> tuple[str, str]:
+    return "count(*) AS rows_after", f"sum({quoted(tables.id_column(table))}::decimal(38, 0)) AS surviving_id_sum"
 
 
 def _of_rule(number: str, values: list) -> Column:
@@ -53,14 +53,14 @@ def impact_report(purge: Purge) -> DataFrame:
 
 def running_balance(purge: Purge) -> DataFrame:
     """Per ``rule_no`` and its ``table_name``: ``rows_deleted`` by the rule, and ``rows_left`` after it."""
-    sizes = stack(labelled(table, purge.tables[table], "1 AS size") for table in purge.plan.tables)
+    sizes = stack(labelled(table, purge.tables[table], "count(*) AS size") for table in purge.plan.tables)
     removes = _of_rule("rule_no", [int(not rule.clears) for rule in purge.plan.rules])
     counts = impact_report(purge).withColumn("rows_deleted", F.col("rows_affected") * removes)
-    return counts.join(sum_by(["table_name"], sizes), "table_name", "left").selectExpr(
+    return counts.join(sizes, "table_name").selectExpr(
         "rule_no",
         "table_name",
         "rows_deleted",
-        "coalesce(size, 0) - sum(rows_deleted) OVER (PARTITION BY table_name ORDER BY rule_no) AS rows_left",
+        "size - sum(rows_deleted) OVER (PARTITION BY table_name ORDER BY rule_no) AS rows_left",
     )
 
 
@@ -92,21 +92,18 @@ def stage_counts(purge: Purge, kind_column: str = "kind") -> DataFrame:
 def table_totals(before: Tables, after: Tables) -> DataFrame:
     """Per table of ``after``: its rows before, deleted and after, and the sum of its ids as a checksum."""
     names = list(after)
-    every_table = literal_rows(after.spark, [(name,) for name in names], {"table_name": "string"})
-    old = stack(labelled(name, rows, "1 AS rows_before") for name, rows in zip(names, before.fetch(*names)))
-    new = stack(
-        labelled(name, rows, "1 AS rows_after", _id_amount(after, name))
-        for name, rows in zip(names, after.fetch(*names))
-    )
-    return sum_by(["table_name"], every_table, old, new).selectExpr(
+    old = stack(labelled(name, rows, "count(*) AS rows_before") for name, rows in zip(names, before.fetch(*names)))
+    new = stack(labelled(name, rows, *_size_and_checksum(after, name)) for name, rows in zip(names, after.fetch(*names)))
+    return sum_by(["table_name"], old, new).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after", "surviving_id_sum"
     )
 
 
 def kind_totals(tables: Tables, kind_column: str = "kind") -> DataFrame:
     """``rows_after`` and the sum of their ids per ``table_name`` and ``kind``."""
-    rows = stack(
-        labelled(name, rows, _kind(rows, kind_column), "1 AS rows_after", _id_amount(tables, name))
+    return stack(
+        rows.groupBy(F.expr(_kind(rows, kind_column)))
+        .agg(*map(F.expr, _size_and_checksum(tables, name)))
+        .select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     )
-    return sum_by(["table_name", "kind"], rows)

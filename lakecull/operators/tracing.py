@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from lakecull.concurrency import OnDemand
 from lakecull.functions.columns import pick
-from lakecull.operators.cascade import cascade_purge
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.joins import anti_join
 from lakecull.operators.key_sets import VIA, hop_pairs
 from lakecull.operators.keys import KEY
 from lakecull.operators.lookup import lookup
 from lakecull.operators.matching import Match, probe_rows, tag_key_sets
 from lakecull.plans.model import Plan
+from lakecull.plans.validation import check_plan
 from lakecull.sources.tables import Tables
 
 
@@ -25,16 +26,16 @@ class Trace:
     """A purge in snapshot mode in which every key remembers the labels of the starting keys it came from.
 
     ``seeds`` holds the plan's starting sets, each with a ``key`` column and the same label columns. All labels go
-    through the tables together, so the number of scans does not depend on how many there are. Guards are not applied.
+    through the tables together, so the number of scans does not depend on how many there are. Rows with the same id
+    must share their fate. Guards and clearing rules are not applied.
     """
 
     def __init__(self, tables: Tables, plan: Plan, seeds: Mapping[str, DataFrame]):
-        self._tables, self._plan, self._seeds = tables, plan, seeds
-        self._labels = next(iter(seeds.values())).drop(KEY).columns
+        self._tables, self._seeds = tables, seeds
+        self._plan = plan.with_rules(rule for rule in plan.rules if not rule.clears)
+        check_plan(self._plan, tables, seeds)
         self._keys = OnDemand(tables.spark, {name: partial(self._look_up, name) for name in {*plan.key_sets, *seeds}})
-        used = [rule.keys for rule in plan.rules]
-        unlabelled = {name: keys.rows.select(KEY) for name, keys in zip(used, self._keys.fetch(*used))}
-        self.purge = cascade_purge(tables, plan, keys=unlabelled)
+        self._key_sets, self._hits = self._match()
 
     def _look_up(self, name: str) -> Frozen:
         if name in self._seeds:
@@ -46,21 +47,42 @@ class Trace:
             parts.append(lookup(hop_pairs(self._tables, hop), self._keys[hop.among], {VIA: KEY}, "inner").drop(VIA))
         return freeze(stack(parts).distinct())
 
-    def removals(self) -> DataFrame:
-        """One row per removed ``table_name`` and ``row_id`` and label that leads to it, with the ``row_count``."""
+    def _match(self) -> tuple[Frozen, Frozen]:
+        """All labelled keys, and each removed id with the keys that match it and its number of rows.
+
+        Counting rows before labels are attached keeps a key with many of both from pairing each row with each label.
+        """
         rules = self._plan.rules
-        matches = {
-            number: Match(rule.column, self._keys[rule.keys], rule.where)
-            for number, rule in enumerate(rules)
-            if not rule.clears
-        }
+        found = self._keys.fetch(*(rule.keys for rule in rules))
+        matches = dict(enumerate(Match(rule.column, keys, rule.where) for rule, keys in zip(rules, found)))
         set_numbers, key_sets = tag_key_sets(matches)
-        probes = []
-        for table, verdicts in self.purge.changed().items():
-            if own := {number: match for number, match in matches.items() if rules[number].table == table}:
-                probes.append(probe_rows(verdicts.removed, self._tables.id_column(table), own, set_numbers))
-        # Counting first keeps a key with many rows and many labels from pairing each row with each label.
-        counted = freeze(stack(probes).groupBy("row_id", KEY, "set_no", "number").count()).rows
-        table_name = pick("number", [rule.table for rule in rules]).alias("table_name")
-        hits = lookup(counted, key_sets, [KEY, "set_no"], "inner")
-        return hits.groupBy(table_name, "row_id", *self._labels).agg(F.max("count").alias("row_count"))
+        probes = stack(
+            probe_rows(
+                self._tables[table],
+                self._tables.id_column(table),
+                {number: matches[number] for number in self._rule_numbers(table)},
+                set_numbers,
+            )
+            for table in self._plan.tables
+        )
+        hits = lookup(probes, key_sets.select(KEY, "set_no").distinct(), [KEY, "set_no"], "semi")
+        return key_sets, freeze(hits.groupBy("row_id", KEY, "set_no", "number").count())
+
+    def _rule_numbers(self, table: str) -> list[int]:
+        return [number for number, rule in enumerate(self._plan.rules) if rule.table == table]
+
+    def removals(self) -> DataFrame:
+        """One row per removed ``table_name`` and ``row_id`` and label that leads to it, with the ``row_count``."""
+        labels = self._key_sets.rows.drop(KEY, "set_no").columns
+        table_name = pick("number", [rule.table for rule in self._plan.rules]).alias("table_name")
+        traced = lookup(self._hits.rows, self._key_sets, [KEY, "set_no"], "inner")
+        return traced.groupBy(table_name, "row_id", *labels).agg(F.max("count").alias("row_count"))
+
+    def next_state(self) -> Tables:
+        """All tables without the rows that any label leads to."""
+
+        def survivors(table: str) -> DataFrame:
+            ids = self._hits.where(F.col("number").isin(self._rule_numbers(table))).select(f"row_id AS {KEY}")
+            return anti_join(self._tables[table], self._tables.id_column(table), ids)
+
+        return self._tables.updated({table: partial(survivors, table) for table in self._plan.tables})

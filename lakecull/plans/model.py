@@ -30,6 +30,10 @@ class Reference:
     parent: str
     text_key: bool = False
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "table", self.table.lower())
+        object.__setattr__(self, "parent", self.parent.lower())
+
     def value(self) -> Column:
         return cast_key(self.column) if self.text_key else as_column(self.column)
 
@@ -139,6 +143,10 @@ class Plan:
         """This plan with some sets added or defined differently."""
         return replace(self, key_sets={**self.key_sets, **key_sets})
 
+    def with_guards(self, **guards: tuple[Reference, ...]) -> Plan:
+        """This plan with guards on some of its sets."""
+        return self.with_key_sets(**{name: replace(self.key_sets[name], guards=by) for name, by in guards.items()})
+
     def with_rules(self, rules: Iterable[Rule]) -> Plan:
         """Other rules over the same key sets."""
         return replace(self, rules=tuple(rules))

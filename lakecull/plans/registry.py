@@ -105,6 +105,15 @@ SCHEMAS: dict[str, Schema] = {
     CONTENT: {"streamid": "bigint", "chunk_no": "int", "chunk_bytes": "binary"},
 }
 
+# Columns that a purge passes through unread, so an export may lack them or type them differently.
+_PAYLOAD = {"annual_spend", "tag_list", "contact", "group_name", "full_name", "email", "service_status", "file_name"}
+_PAYLOAD |= {"detail", "chunk_no", "chunk_bytes"}
+
+NEEDED_COLUMNS: dict[str, Schema] = {
+    name: {column: sql_type for column, sql_type in schema.items() if column not in _PAYLOAD}
+    for name, schema in SCHEMAS.items()
+}
+
 # What a snapshot holds: every table but the uploaded keys.
 DATA_TABLES = tuple(name for name in SCHEMAS if name != KEY_LIST)
 
@@ -159,6 +168,9 @@ def references_to(parent: str) -> tuple[Reference, ...]:
     return tuple(reference for reference in REFERENCES if reference.parent == parent)
 
 
-def open_registry(spark: SparkSession, folder: str) -> Tables:
-    """The registry's tables in an export folder or snapshot, each checked against its schema on first use."""
-    return open_tables(spark, folder, SCHEMAS)
+def open_registry(spark: SparkSession, folder: str, all_columns: bool = False) -> Tables:
+    """The registry's tables in an export folder or snapshot.
+
+    On first use, each is checked for the columns that a purge needs, or for ``all_columns`` that are declared.
+    """
+    return open_tables(spark, folder, SCHEMAS if all_columns else NEEDED_COLUMNS)

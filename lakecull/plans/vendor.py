@@ -152,23 +152,20 @@ _ROLE_RULES = (
 )
 
 # For each set of records that can be shared, the columns through which a survivor protects one.
-_GUARDS = {
+GUARDS = {
     "group": references_from(VENDOR, "vendorgroup_id"),
     "collection": references_from(GROUP, "vendorownercollection_id"),
     "service": references_from(VENDOR, "monitorservice_id"),
     "mailing": references_from(VENDOR, *ADDRESS_COLUMNS),
     "designated": references_from(VENDOR, *ADDRESS_COLUMNS),
-    "primary_role": references_from(VENDOR, *ROLE_COLUMNS),
-    "secondary_role": references_from(VENDOR, *ROLE_COLUMNS),
     "file": references_to(FILE),
     "content": references_to(CONTENT),
 }
+ROLE_GUARDS = dict.fromkeys(("primary_role", "secondary_role"), references_from(VENDOR, *ROLE_COLUMNS))
 
-VENDOR_PLAN = Plan(
-    {**{name: replace(keys, fixed=True) for name, keys in _SELECTED.items()}, **_DEPENDENT, **_PER_STAGE},
-    _RULES,
-    ROW_IDS,
-)
+SELECTED_SETS = {name: replace(keys, fixed=True) for name, keys in _SELECTED.items()}
+
+VENDOR_PLAN = Plan({**SELECTED_SETS, **_DEPENDENT, **_PER_STAGE}, _RULES, ROW_IDS)
 
 # Only the response files of the purged services' requests, with their content.
 ATTACHMENT_PLAN = VENDOR_PLAN.with_key_sets(
@@ -179,12 +176,7 @@ ATTACHMENT_PLAN = VENDOR_PLAN.with_key_sets(
 def vendor_plan(owners: bool = False, roles: bool = False, guarded: bool = False) -> Plan:
     """The vendor purge, optionally with the owner and role stages, and optionally sparing shared records."""
     plan = VENDOR_PLAN.with_rules([*_RULES, *(_OWNER_RULES if owners else ()), *(_ROLE_RULES if roles else ())])
-    if not guarded:
-        return plan
-    unused = () if roles else [rule.keys for rule in _ROLE_RULES]
-    return plan.with_key_sets(
-        **{name: replace(plan.key_sets[name], guards=by) for name, by in _GUARDS.items() if name not in unused}
-    )
+    return plan.with_guards(**GUARDS, **(ROLE_GUARDS if roles else {})) if guarded else plan
 
 
 def stage_plan(stage: Stage) -> Plan:

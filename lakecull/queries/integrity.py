@@ -25,7 +25,8 @@ from lakecull.sources.tables import Tables
 
 def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every table against its declared schema, and count its null keys, copies and conflicting rows."""
-    return profiles.profile_tables(open_registry(spark, data_dir), [name.upper() for name in SCHEMAS])
+    tables = open_registry(spark, data_dir, all_columns=True)
+    return profiles.profile_tables(tables, [name.upper() for name in SCHEMAS])
 
 
 TABLE_PROFILES_SQL = sql.union_all(

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Fixed when a session starts. A purge runs many short queries, so these trim what each of them costs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where spark-submit, spark-defaults.conf and the caller say nothing.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # About four million ids: below this, tables are purged without being shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
@@ -19,10 +24,10 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("lakecull").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("lakecull").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
     for name, value in RECOMMENDED_SETTINGS.items():
-        if not configured.contains(name) and name not in (settings or {}):
+        if name not in chosen and not spark.sparkContext.getConf().contains(name):
             spark.conf.set(name, value)
     return spark

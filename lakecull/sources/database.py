@@ -21,18 +21,13 @@ Connect = Callable[[], Any]
 LOG_TABLE = "purge_batch_log"
 
 
-def check_identifier(name: str) -> None:
-    """Raise unless a name can stand in a statement without quoting."""
-    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a plain SQL identifier")
-
-
-def statement_prefix(table: str, id_column: str, clears: str | None = None) -> str:
-    """A statement that deletes rows, or clears one of their columns, up to its list of ids."""
-    for name in filter(None, (table, id_column, clears)):
-        check_identifier(name)
+def statement_prefix(table: str, column: str, clears: str | None = None, where: str | None = None) -> str:
+    """A statement that deletes rows, or clears one of their columns, up to the list of ids that ``column`` holds."""
+    for name in filter(None, (table, column, clears)):
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+            raise ValueError(f"{name!r} is not a plain SQL identifier")
     action = f"UPDATE {table} SET {clears} = NULL" if clears else f"DELETE FROM {table}"
-    return f"{action} WHERE {id_column} IN "
+    return f"{action} WHERE ({where}) AND {column} IN " if where else f"{action} WHERE {column} IN "
 
 
 def with_id_list(prefix: Column, ids: Column) -> Column:
@@ -44,35 +39,33 @@ def create_batch_log(connect: Connect) -> None:
     """Create the log table unless it exists."""
     with closing(connect()) as connection:
         connection.cursor().execute(
-            f"CREATE TABLE IF NOT EXISTS {LOG_TABLE} (run_id VARCHAR(64) NOT NULL, batch_no BIGINT NOT NULL,"
-            " rows_affected BIGINT NOT NULL, PRIMARY KEY (run_id, batch_no))"
+            f"CREATE TABLE IF NOT EXISTS {LOG_TABLE} (batch_id VARCHAR(64) PRIMARY KEY, rows_affected BIGINT NOT NULL)"
         )
         connection.commit()
 
 
-def run_batches(batches: DataFrame, connect: Connect, run_id: str, connections: int) -> DataFrame:
-    """Replace each row's ``statement`` by the ``rows_affected`` when it runs; rows are told apart by ``batch_no``.
+def run_batches(batches: DataFrame, connect: Connect, connections: int) -> DataFrame:
+    """Replace each row's ``statement`` by the ``rows_affected`` when it runs. No other batch may have its ``batch_id``.
 
     The statements run, in any order and over at most ``connections`` connections, when the result is computed.
     """
-    check_identifier(run_id)
 
-    def run_once(connection: Any, batch_no: int, statement: str) -> int:
+    def run_once(connection: Any, batch_id: str, statement: str) -> int:
         cursor = connection.cursor()
-        cursor.execute(f"SELECT rows_affected FROM {LOG_TABLE} WHERE run_id = '{run_id}' AND batch_no = {batch_no}")
+        cursor.execute(f"SELECT rows_affected FROM {LOG_TABLE} WHERE batch_id = '{batch_id}'")
         if logged := cursor.fetchall():
             return logged[0][0]
         cursor.execute(statement)
         affected = cursor.rowcount
-        cursor.execute(f"INSERT INTO {LOG_TABLE} VALUES ('{run_id}', {batch_no}, {affected})")
+        cursor.execute(f"INSERT INTO {LOG_TABLE} VALUES ('{batch_id}', {affected})")
         connection.commit()
         return affected
 
     def run_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with closing(connect()) as connection:
             for frame in frames:
-                affected = [run_once(connection, *batch) for batch in zip(frame.batch_no, frame.statement)]
+                affected = [run_once(connection, *batch) for batch in zip(frame.batch_id, frame.statement)]
                 yield frame.drop(columns="statement").assign(rows_affected=affected)
 
     result = batches.drop("statement").withColumn("rows_affected", F.lit(0).cast("bigint")).schema
-    return batches.repartition(connections, "batch_no").mapInPandas(run_partition, result)
+    return batches.repartition(connections, "batch_id").mapInPandas(run_partition, result)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -62,8 +63,15 @@ class FileSystem:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise DestinationError(f"{path} was written by another run")
 
-    def remove_tree(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new, random name, and remove that folder and nothing else afterwards."""
+        folder = join_path(parent, f"{prefix}{uuid4().hex}")
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
 
 
 def refuse_overlap(spark: SparkSession, destination: str, inputs: Iterable[str]) -> None:

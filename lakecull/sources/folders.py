@@ -20,6 +20,8 @@ def open_tables(
 ) -> Tables:
     """The tables of a finished snapshot, or of a folder with one ``<table>`` or ``<table>.<format>`` entry each."""
     listing = FileSystem(spark, folder).names(folder)
+    if not listing:
+        raise SchemaError(f"{folder} does not exist or holds no tables")
     if PARAMETERS_FILE in listing:
         return read_snapshot(spark, folder, schemas)
     entries = defaultdict(list)

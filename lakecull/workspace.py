@@ -35,8 +35,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder of this run's own under ``spark.checkpoint.dir``."""
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _UNSCOPED
-    return join_path(_shared_folder(spark), scope, f"{label}-{uuid4().hex[:12]}")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or join_path(_shared_folder(spark), _UNSCOPED)
+    return join_path(scope, f"{label}-{uuid4().hex[:12]}")
 
 
 @contextmanager
@@ -46,11 +46,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames made inside may read from it, so collect or write them before leaving.
     """
     context = spark.sparkContext
-    outer, own = context.getLocalProperty(_SCOPE_PROPERTY), f"lakecull-{uuid4().hex}"
-    folder = join_path(_shared_folder(spark), own)
-    context.setLocalProperty(_SCOPE_PROPERTY, own)
-    try:
-        yield
-    finally:
-        context.setLocalProperty(_SCOPE_PROPERTY, outer)
-        FileSystem(spark, folder).remove_tree(folder)
+    outer, shared = context.getLocalProperty(_SCOPE_PROPERTY), _shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared, "lakecull-") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)

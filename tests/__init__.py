@@ -1,0 +1 @@
+"""Tests of the library. They read the supplied tables from the folder that TEST_DATA_DIR names."""

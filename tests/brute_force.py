@@ -84,6 +84,14 @@ def removed_nodes(tables: Rows, vendors: list[dict] | None = None) -> set[Node]:
     return {node_of(table, row) for table, rows in removed.items() for row in rows}
 
 
+def without(tables: Rows, nodes: set[Node]) -> Rows:
+    return {table: [row for row in tables[table] if node_of(table, row) not in nodes] for table in DATA_TABLES}
+
+
+def survivors(tables: Rows) -> Rows:
+    return without(tables, removed_nodes(tables))
+
+
 def manifest(tables: Rows) -> list[tuple]:
     causes, counts = defaultdict(list), row_counts(tables)
     for target in targets(tables):

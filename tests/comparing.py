@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lakecull import Tables
+from lakecull.concurrency import for_each
+
 
 def hashable(value):
     if isinstance(value, dict):
@@ -45,9 +48,15 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:5]}; {len(missing)} missing: {missing[:5]}"
 
 
+def assert_same_tables(actual: Tables, expected: Mapping[str, DataFrame | Iterable]) -> None:
+    """Each of the actual tables has the same rows as the expected table of its name."""
+    assert len(actual) > 0
+    for_each(actual.spark, actual, lambda name: assert_same_rows(actual[name], expected[name]))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, same types and same rows."""
     expected = run_sql(sql, data_dir)
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == schema.simpleString(), f"{result.schema.simpleString()} {schema.simpleString()}"
+    assert result.schema.simpleString() == schema.simpleString(), f"expected {schema.simpleString()}"
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())

@@ -5,15 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecull import Request, open_registry
+from lakecull import Request, build_session
 from lakecull.queries.defaults import default_request
-from lakecull.sources.tables import Tables
-from tests.registries import chained_registry, tangled_registry, write_registry
+from tests.registries import Rows, chained_registry, read_registry, tangled_registry, write_key_file, write_registry
 
 CASES_AT_ONCE = 4
 
@@ -21,15 +19,18 @@ CASES_AT_ONCE = 4
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny queries finish before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -63,7 +64,8 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def settings(spark, shuffling_spark, data_dirs) -> dict[str, tuple[SparkSession, str]]:
     """The session and folder for each setting in which whole queries are tested."""
-    return {**{name: (spark, folder) for name, folder in data_dirs.items()}, "shuffled": (shuffling_spark, data_dirs["tangled"])}
+    plain = {name: (spark, folder) for name, folder in data_dirs.items()}
+    return {**plain, "shuffled": (shuffling_spark, data_dirs["tangled"])}
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +88,20 @@ def tangled(spark: SparkSession, data_dirs: Mapping[str, str]) -> Request:
     return default_request(spark, data_dirs["tangled"])
 
 
+@pytest.fixture(scope="session")
+def tangled_rows(data_dirs: Mapping[str, str]) -> Rows:
+    """The tangled registry as plain Python."""
+    return read_registry(data_dirs["tangled"])
+
+
+@pytest.fixture(scope="session")
+def tangled_key_file(tangled_rows: Rows, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tangled registry's key list as it would be uploaded."""
+    numbers = (row["vendornumber"] for row in tangled_rows["key_list"])
+    return write_key_file(tmp_path_factory.mktemp("upload") / "keys.csv", *numbers)
+
+
 @pytest.fixture
-def registry_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
-    """Build a registry from rows given by table name."""
-    opened = partial(open_registry, spark)
-    return lambda **tables: opened(write_registry(tmp_path_factory.mktemp("registry"), tables))
+def request_over(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Request]:
+    """Build a registry from rows given by table name, and return the default request over it."""
+    return lambda **tables: default_request(spark, write_registry(tmp_path_factory.mktemp("registry"), tables))

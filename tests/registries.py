@@ -73,15 +73,31 @@ ODD_NUMBERS = ["", " ", "0", "000", '"', '""', 'a"b', '"a""b"', "a,b", '"a,b"',
 ODD_NUMBERS += ["é1", "É1", "è1", "😀1", "😁1", " 007\t", "v\N{NO-BREAK SPACE}12", "a\\", "x" * 700, "x" * 699 + "y"]
 
 
+def write_table(path: Path, columns: Mapping[str, str], rows: Sequence[dict]) -> None:
+    """Write rows as one Parquet file. Omitted columns are null."""
+    schema = pa.schema([(column, _ARROW_TYPES[sql_type]) for column, sql_type in columns.items()])
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+
+
 def write_registry(folder: Path, tables: Rows) -> str:
-    """Write all tables. Omitted tables are empty and omitted columns are null."""
+    """Write all tables. Omitted ones are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in (SCHEMAS | _ORDER_SCHEMAS).items():
-        schema = pa.schema([(column, _ARROW_TYPES[sql_type]) for column, sql_type in columns.items()])
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", columns, tables.get(name, ()))
     return str(folder)
 
 
+def write_key_file(path: Path, *numbers: str | None, line_end: str = "\n") -> str:
+    """Write numbers as a CSV file with a header. Null is a blank line."""
+
+    def record(number: str | None) -> str:
+        needs_quotes = number == "" or any(character in (number or "") for character in ',"\r\n')
+        return '"' + number.replace('"', '""') + '"' if needs_quotes else number or ""
+
+    path.write_bytes("".join(line + line_end for line in ["Vendor Number", *map(record, numbers)]).encode())
+    return str(path)
+
+
 def read_registry(folder: str) -> Rows:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
