@@ -30,11 +30,12 @@ def stream_key_status(tables: Tables) -> DataFrame:
         .when(F.col("dead_end"), "no_content")
         .otherwise("ok")
     )
-    return mark_members(files, "stream_key", dead_ends, "dead_end").select("file_id", "stream_key", status.alias("status"))
+    marked = mark_members(files, "stream_key", dead_ends, "dead_end")
+    return marked.select("file_id", "stream_key", status.alias("status"))
 
 
 def reference_cycles(tables: Tables) -> DataFrame:
-    """The vendors that lead back to themselves through service, subject and vendor, with their cycle's id and length."""
+    """The vendors that lead back to themselves through service and subject, with their cycle's id and length."""
     vendors, services, subjects = tables.fetch(VENDOR, SERVICE, SUBJECT)
     subject_of, vendor_of = together(
         tables.spark,

@@ -58,7 +58,8 @@ def _unmatched_numbers(request: Request) -> DataFrame:
 def key_format_mismatches(request: Request) -> DataFrame:
     """Pair each unmatched number with the in-scope vendors it misses only by padding, quotes, case or leading zeros."""
     vendors = _numbered_vendors(request).withColumn("plain", plain_form(NUMBER))
-    unmatched = freeze(_unmatched_numbers(request).withColumn("plain", plain_form("listed_number")).where("plain <> ''"))
+    listed = _unmatched_numbers(request).withColumn("plain", plain_form("listed_number"))
+    unmatched = freeze(listed.where("plain <> ''"))
     pairs = freeze(lookup(vendors, unmatched, "plain", "inner").select("listed_number", "vendor_id", NUMBER)).rows
     counts = freeze(pairs.groupBy("listed_number").agg(F.count("*").alias("candidate_count")))
     return lookup(pairs, counts, "listed_number", "inner")

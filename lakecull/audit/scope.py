@@ -50,7 +50,8 @@ def window_sensitivity(request: Request, margins: Sequence[int]) -> DataFrame:
             "int(at_zero AND NOT now) AS targets_lost",
         )
     )
-    groups = filter_flag(found, FLAG).selectExpr("margin_hours", "covgid", "1 AS flagged_groups").distinct().drop("covgid")
+    flagged = filter_flag(found, FLAG).select("margin_hours", "covgid").distinct()
+    groups = flagged.selectExpr("margin_hours", "1 AS flagged_groups")
     every_margin = literal_rows(request.spark, [(hours,) for hours in tried], {"margin_hours": "int"})
     return (
         sum_by(["margin_hours"], every_margin, targets, groups)

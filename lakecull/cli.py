@@ -65,7 +65,8 @@ def _options(args: argparse.Namespace) -> PurgeOptions:
 def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Remove the listed vendors and publish a new snapshot."""
     gates = Gates(dict(args.expect), args.allow_new_orphans, args.strict_stream_keys)
-    run = purge_vendors(spark, args.keys, args.source, _scope(args), args.destination, _options(args), gates, args.resume)
+    scope, options = _scope(args), _options(args)
+    run = purge_vendors(spark, args.keys, args.source, scope, args.destination, options, gates, args.resume)
     if run.snapshot.is_complete:
         _show(run.totals().orderBy("table_name"))
         return DONE

@@ -15,7 +15,7 @@ from lakecull.operators.cascade import RULE_NAME, Purge
 from lakecull.operators.frames import literal_rows, stack
 from lakecull.operators.joins import semi_join
 from lakecull.plans.normalized import OWNER_LINK
-from lakecull.plans.registry import FILE, MONITOR_CHILD, SUBJECT
+from lakecull.plans.registry import MONITOR_CHILD, SUBJECT
 from lakecull.sources.tables import Tables
 
 log = logging.getLogger(__name__)

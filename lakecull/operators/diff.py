@@ -26,7 +26,8 @@ def diff_table(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     def side(rows: DataFrame, values: Mapping, prefix: str) -> DataFrame:
         content = (values[name].alias(f"{prefix}_{number}") for number, name in enumerate(names))
-        return rows.select(as_column(key).alias("row_id"), F.lit(True).alias(prefix), *content).dropDuplicates(["row_id"])
+        narrow = rows.select(as_column(key).alias("row_id"), F.lit(True).alias(prefix), *content)
+        return narrow.dropDuplicates(["row_id"])
 
     both = side(old, old_values, "old").join(side(new, new_values, "new"), "row_id", "full")
     differing = [F.when(F.expr(f"NOT old_{number} <=> new_{number}"), name) for number, name in enumerate(names)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ FIRST_SAMPLE_ROWS = 50_000
 
 
 def estimate_impact(
-    tables: Tables, plan: Plan, names: tuple[str, ...], first_sample_rows: int = FIRST_SAMPLE_ROWS
+    tables: Tables, plan: Plan, names: Sequence[str], first_sample_rows: int = FIRST_SAMPLE_ROWS
 ) -> DataFrame:
     """``rows_before`` and ``estimated_deleted`` for each named table, for a purge in snapshot mode.
 

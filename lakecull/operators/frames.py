@@ -61,7 +61,8 @@ def fill_defaults(rows: DataFrame, schema: Schema | StructType, defaults: Mappin
     unknown = supplied - {name.lower() for name in types}
     if unknown:
         raise SchemaError(f"columns {sorted(unknown)} are not among {list(types)}")
-    values = {name: as_column(name) if name.lower() in supplied else F.lit((defaults or {}).get(name)) for name in types}
+    defaults = defaults or {}
+    values = {name: as_column(name) if name.lower() in supplied else F.lit(defaults.get(name)) for name in types}
     return rows.select(*(value.cast(types[name]).alias(name) for name, value in values.items()))
 
 

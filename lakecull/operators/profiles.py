@@ -116,7 +116,9 @@ def containment(tables: Mapping[str, DataFrame], columns: Sequence[Reference], p
     per_column = sum_by(
         ["reference_no"],
         graph.every_reference(tables.spark),
-        per_mask.where(f"{occurs_in('reference_no')} = 1").selectExpr("reference_no", "count AS distinct_values", *found),
+        per_mask.where(f"{occurs_in('reference_no')} = 1").selectExpr(
+            "reference_no", "count AS distinct_values", *found
+        ),
     ).withColumn("found", F.array(*(f"in_{number}" for number in range(len(parents)))))
     return per_column.selectExpr("*", "posexplode(found) AS (parent_no, contained_values)").select(
         *graph.reference_names(),

@@ -71,7 +71,7 @@ def removed_ids(purge: Purge) -> DataFrame:
 
 
 def changed_ids(purge: Purge) -> DataFrame:
-    """Like ``removed_ids``, with a ``change_type`` that is ``detached`` where a column was cleared, else ``deleted``."""
+    """Like ``removed_ids``, with a ``change_type``: ``detached`` where a column was cleared, else ``deleted``."""
     change_type = _of_rule(RULE_NO, ["detached" if rule.clears else "deleted" for rule in purge.plan.rules])
     rows = stack(
         labelled(name, of.affected, _row_id(purge.tables, name), RULE_NO) for name, of in purge.changed().items()
@@ -93,7 +93,7 @@ def table_totals(before: Tables, after: Tables) -> DataFrame:
     """Per table of ``after``: its rows before, deleted and after, and the sum of its ids as a checksum."""
     names = list(after)
     old = stack(labelled(name, rows, "count(*) AS rows_before") for name, rows in zip(names, before.fetch(*names)))
-    new = stack(labelled(name, rows, *_size_and_checksum(after, name)) for name, rows in zip(names, after.fetch(*names)))
+    new = stack(labelled(name, after[name], *_size_and_checksum(after, name)) for name in names)
     return sum_by(["table_name"], old, new).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after", "surviving_id_sum"
     )

@@ -1,6 +1,6 @@
 """The vendor purge for the registry as its database has it, with a table of its own for every kind of row.
 
-Here the ids of different kinds may collide and link tables have no id at all, so the rules follow from the foreign keys.
+Here the ids of different kinds may collide and link tables have no id at all, so the rules follow from foreign keys.
 """
 
 from __future__ import annotations

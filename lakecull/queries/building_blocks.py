@@ -63,21 +63,25 @@ def create_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BLANK_WORKLIST_SQL = """
-SELECT vendornumber, none AS covid, none AS name_id, none AS secondaryrepresentative_id, none AS primaryrepresentative_id,
-    none AS mailingaddress_id, none AS designatedaddress_id, none AS covgid, false AS covgtodelete, none AS monitorservice_id
+SELECT vendornumber, none AS covid, none AS name_id, none AS secondaryrepresentative_id,
+    none AS primaryrepresentative_id, none AS mailingaddress_id, none AS designatedaddress_id, none AS covgid,
+    false AS covgtodelete, none AS monitorservice_id
 FROM (SELECT vendornumber, NULL::BIGINT AS none FROM key_list)
 """
 
 
 def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """A key table that has received the targets' mailing and then their designated addresses, repeats included."""
-    targets, staged = default_request(spark, data_dir).targets.rows, frames.create_staging(spark, {"address_id": "bigint"})
+    targets = default_request(spark, data_dir).targets.rows
+    staged = frames.create_staging(spark, {"address_id": "bigint"})
     for column in ADDRESS_COLUMNS:
         staged = frames.insert_select(staged, targets.select(column), ["address_id"])
     return staged
 
 
-STAGED_ADDRESSES_SQL = f"WITH {sql.SELECTION} SELECT unnest([mailingaddress_id, designatedaddress_id]) AS address_id FROM targets"
+STAGED_ADDRESSES_SQL = f"""
+WITH {sql.SELECTION} SELECT unnest([mailingaddress_id, designatedaddress_id]) AS address_id FROM targets
+"""
 
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +120,9 @@ def filter_open_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_open_window(groups, "createtime", MISTAKEN_IMPORT.after, MISTAKEN_IMPORT.before)
 
 
-WINDOW_GROUPS_SQL = f"{ALL_GROUPS_SQL} WHERE createtime > TIMESTAMP '2023-08-14' AND createtime < TIMESTAMP '2023-08-16'"
+WINDOW_GROUPS_SQL = f"""
+{ALL_GROUPS_SQL} WHERE createtime > TIMESTAMP '2023-08-14' AND createtime < TIMESTAMP '2023-08-16'
+"""
 
 
 def filter_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +184,9 @@ def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.lookup_join(listed, request.source[VENDOR], NUMBER, request.scope.contains()).select(NUMBER, "id")
 
 
-LISTED_VENDORS_SQL = f"SELECT vendornumber, id FROM clientownedvendor SEMI JOIN key_list USING (vendornumber) WHERE {sql.IN_SCOPE}"
+LISTED_VENDORS_SQL = f"""
+SELECT vendornumber, id FROM clientownedvendor SEMI JOIN key_list USING (vendornumber) WHERE {sql.IN_SCOPE}
+"""
 
 
 def semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +246,8 @@ def semi_join_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESPONSE_CHUNKS_SQL = f"""
 WITH {_RESPONSE_FILES}
-SELECT streamid, chunk_no, octet_length(chunk_bytes) AS chunk_size FROM stream_content SEMI JOIN files ON stream_key = streamid
+SELECT streamid, chunk_no, octet_length(chunk_bytes) AS chunk_size
+FROM stream_content SEMI JOIN files ON stream_key = streamid
 """
 
 
@@ -273,10 +282,13 @@ def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worklist once its ids are filled in, before any group is flagged."""
     request = default_request(spark, data_dir)
     vendors, in_scope = request.source[VENDOR], request.scope.contains()
-    return mutations.update_from(_blank_worklist(request), vendors, NUMBER, CAPTURED_IDS, tie_break="id", scope=in_scope)
+    worklist = _blank_worklist(request)
+    return mutations.update_from(worklist, vendors, NUMBER, CAPTURED_IDS, tie_break="id", scope=in_scope)
 
 
-UNFLAGGED_WORKLIST_SQL = f"SELECT * EXCLUDE (file_name, record_no) REPLACE (false AS covgtodelete) FROM ({WORKLIST_SQL})"
+UNFLAGGED_WORKLIST_SQL = f"""
+SELECT * EXCLUDE (file_name, record_no) REPLACE (false AS covgtodelete) FROM ({WORKLIST_SQL})
+"""
 
 
 def update_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +299,8 @@ def update_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VENDOR_FLAGS_SQL = f"""
-SELECT id AS covid, vendorgroup_id AS covgid, {among("vendorgroup_id", f"({TRASHED_GROUPS_IN_SCOPE_SQL})")} AS covgtodelete
+SELECT id AS covid, vendorgroup_id AS covgid,
+    {among("vendorgroup_id", f"({TRASHED_GROUPS_IN_SCOPE_SQL})")} AS covgtodelete
 FROM clientownedvendor
 """
 
@@ -343,7 +356,8 @@ def delete_via_path(spark: SparkSession, data_dir: str) -> DataFrame:
     request = default_request(spark, data_dir)
     rows = request.source[VENDOR_CHILD].select("id", "kind", "compliancestatusevent_id")
     to_events = [(VENDOR_CHILD, "vendorgroup_id", "id")]
-    deletion = mutations.delete_via_path(rows, "compliancestatusevent_id", request.source, request.keys["group"], to_events)
+    groups = request.keys["group"]
+    deletion = mutations.delete_via_path(rows, "compliancestatusevent_id", request.source, groups, to_events)
     return deletion.survivors
 
 
@@ -388,7 +402,8 @@ def delete_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     files = joins.follow_path(tables, request.keys["service_child"], _TO_RESPONSE_FILES)
     deletions = mutations.delete_attachments(tables, files, {FILE: "id"}, (FILE, "streamid"), (CONTENT, "streamid"))
     return frames.stack(
-        labelled(table, deletion.survivors, f"{tables.id_column(table)} AS row_id") for table, deletion in deletions.items()
+        labelled(table, deletion.survivors, f"{tables.id_column(table)} AS row_id")
+        for table, deletion in deletions.items()
     )
 
 

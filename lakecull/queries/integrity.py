@@ -83,7 +83,8 @@ sizes AS (SELECT table_name, column_name, count(*) AS size FROM column_values GR
 hits AS (
     SELECT table_name, column_name, parent_table, count(*) AS found FROM column_values JOIN ids USING (parent_id)
     GROUP BY ALL)
-SELECT table_name, column_name, parent_table, coalesce(size, 0) AS distinct_values, coalesce(found, 0) AS contained_values,
+SELECT table_name, column_name, parent_table, coalesce(size, 0) AS distinct_values,
+    coalesce(found, 0) AS contained_values,
     coalesce(found, 0) / size AS containment,
     coalesce(found = max(found) OVER (PARTITION BY table_name, column_name), false) AS is_best
 FROM (SELECT table_name, column_name, unnest({list(DATA_TABLES)}) AS parent_table FROM declared WHERE NOT text_key)

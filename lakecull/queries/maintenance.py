@@ -68,7 +68,8 @@ _HIDDEN_ROWS = sql.union_all(
 
 HIDDEN_ROWS_SQL = f"""
 WITH {sql.SELECTION},
-marks AS (SELECT id AS vendor_id, min(received_at) AS hidden_from FROM targets JOIN key_list USING (vendornumber) GROUP BY id)
+marks AS (
+    SELECT id AS vendor_id, min(received_at) AS hidden_from FROM targets JOIN key_list USING (vendornumber) GROUP BY id)
 {_HIDDEN_ROWS}
 """
 
@@ -97,7 +98,8 @@ _ARCHIVE_TOTALS = sql.union_all(
     f"""SELECT '{table}' AS table_name, count(*) FILTER (archived) AS rows_archived,
     count(*) FILTER (back) AS rows_restored, count(*) FILTER (back OR NOT archived) AS rows_after,
     coalesce(sum(id) FILTER (back OR NOT archived), 0)::DECIMAL(38, 0) AS surviving_id_sum
-    FROM (SELECT id, {among(column, "targets", key)} AS archived, {among(column, "restored", key)} AS back FROM {table})"""
+    FROM (SELECT id, {among(column, "targets", key)} AS archived, {among(column, "restored", key)} AS back
+        FROM {table})"""
     for table, column, key in (
         ("clientownedvendor", "id", "id"),
         ("vendor_child", "clientownedvendor_id", "id"),
@@ -122,7 +124,8 @@ def trashed_group_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPIRED_GROUPS_SQL = f"""
 WITH expired AS (
     SELECT id AS group_id, client_id FROM clientownedvendorgroup
-    WHERE trashed AND createtime < TIMESTAMP '{RETENTION_CUTOFF}' AND NOT {among("id", "clientownedvendor", "vendorgroup_id")}),
+    WHERE trashed AND createtime < TIMESTAMP '{RETENTION_CUTOFF}'
+        AND NOT {among("id", "clientownedvendor", "vendorgroup_id")}),
 charges AS (
     SELECT vendorgroup_id AS group_id, id FROM vendor_child
     UNION SELECT e.vendorgroup_id, r.id FROM vendor_child r JOIN vendor_child e ON e.id = r.compliancestatusevent_id)

@@ -24,7 +24,11 @@ from lakecull.sources.folders import open_tables
 from lakecull.workspace import scratch_path
 
 DEPARTING_TENANT = 1510
-OVERLAPPING_REQUESTS = (MISTAKEN_IMPORT, Scope(1509, "2021-01-01", "2023-08-15"), Scope(1510, "2021-01-01", "2023-10-01"))
+OVERLAPPING_REQUESTS = (
+    MISTAKEN_IMPORT,
+    Scope(1509, "2021-01-01", "2023-08-15"),
+    Scope(1510, "2021-01-01", "2023-10-01"),
+)
 
 
 def impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +201,8 @@ UNION ALL SELECT 'snapshot', 3, 'lineitem', count(*) FILTER (by_order), count(*)
 UNION ALL SELECT 'snapshot', 4, 'lineitem', count(*) FILTER (by_supplier AND NOT by_order),
     count(*) FILTER (NOT by_supplier AND NOT by_order) FROM items
 UNION ALL SELECT 'sequential', 3, 'lineitem', 0, count(*) FROM items
-UNION ALL SELECT 'sequential', 4, 'lineitem', count(*) FILTER (by_supplier), count(*) FILTER (NOT by_supplier) FROM items
+UNION ALL SELECT 'sequential', 4, 'lineitem', count(*) FILTER (by_supplier),
+    count(*) FILTER (NOT by_supplier) FROM items
 """
 
 

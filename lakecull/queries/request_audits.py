@@ -42,7 +42,8 @@ def missed_scope_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSED_VENDORS_SQL = f"""
 WITH {sql.SELECTION}
 SELECT v.id AS vendor_id, v.vendornumber,
-    CASE WHEN v.vendornumber IS NULL THEN 'no_number' WHEN t.id IS NOT NULL THEN 'lost_tie' ELSE 'unlisted' END AS reason,
+    CASE WHEN v.vendornumber IS NULL THEN 'no_number' WHEN t.id IS NOT NULL THEN 'lost_tie'
+        ELSE 'unlisted' END AS reason,
     t.id AS target_id, {among("v.vendorgroup_id", "flagged_groups")} AS loses_group
 FROM (SELECT * FROM clientownedvendor ANTI JOIN targets USING (id) WHERE {sql.IN_SCOPE}) v
 LEFT JOIN targets t USING (vendornumber)
@@ -100,7 +101,8 @@ def _margin_sql(hours: int) -> str:
     moved = MISTAKEN_IMPORT.widened(hours)
     return f"""(
     WITH {sql.selection_sql(sql.scope_sql(moved.tenant, moved.after, moved.before))}
-    SELECT {hours} AS margin_hours, count(t.id) AS target_count, (SELECT count(*) FROM flagged_groups) AS flagged_groups,
+    SELECT {hours} AS margin_hours, count(t.id) AS target_count,
+        (SELECT count(*) FROM flagged_groups) AS flagged_groups,
         count(*) FILTER (u.id IS NULL) AS targets_gained, count(*) FILTER (t.id IS NULL) AS targets_lost
     FROM targets t FULL JOIN usual u ON u.id = t.id)"""
 
@@ -124,7 +126,8 @@ parents AS (
     FROM monitor_detail),
 details AS (SELECT DISTINCT vendor_id, p.id, response_id FROM children c JOIN parents p ON p.parent = c.id),
 files AS (
-    SELECT DISTINCT vendor_id, f.id, {sql.STREAM_KEY} AS stream_key FROM details JOIN fileentity f ON f.id = response_id),
+    SELECT DISTINCT vendor_id, f.id, {sql.STREAM_KEY} AS stream_key
+    FROM details JOIN fileentity f ON f.id = response_id),
 chunks AS (
     SELECT vendor_id, chunk_bytes
     FROM (SELECT DISTINCT vendor_id, stream_key FROM files) JOIN stream_content ON streamid = stream_key)
@@ -133,7 +136,8 @@ SELECT t.id AS vendor_id,
     (SELECT count(*) FROM children WHERE children.vendor_id = t.id) AS service_children,
     (SELECT count(*) FROM details WHERE details.vendor_id = t.id) AS service_details,
     (SELECT count(*) FROM files WHERE files.vendor_id = t.id) AS file_count,
-    (SELECT coalesce(sum(octet_length(chunk_bytes)), 0)::BIGINT FROM chunks WHERE chunks.vendor_id = t.id) AS content_bytes
+    (SELECT coalesce(sum(octet_length(chunk_bytes)), 0)::BIGINT FROM chunks WHERE chunks.vendor_id = t.id)
+        AS content_bytes
 FROM targets t
 """
 
@@ -290,7 +294,8 @@ history AS (SELECT DISTINCT clientownedvendor_id, id, createtime FROM vendor_chi
 SELECT t.id AS vendor_id, vendornumber,
     coalesce((SELECT list_sort(list(DISTINCT detail)) FROM texts WHERE id = t.name_id), []) AS vendor_names,
     coalesce((SELECT list_sort(list(DISTINCT detail)) FROM lines WHERE lines.vendor_id = t.id), []) AS address_lines,
-    coalesce((SELECT list(h.id ORDER BY h.createtime NULLS LAST, h.id) FROM history h WHERE clientownedvendor_id = t.id), [])
+    coalesce((SELECT list(h.id ORDER BY h.createtime NULLS LAST, h.id)
+        FROM history h WHERE clientownedvendor_id = t.id), [])
         AS event_ids
 FROM targets t
 """

@@ -21,7 +21,8 @@ targets AS (
     SELECT * FROM clientownedvendor SEMI JOIN key_list USING (vendornumber) WHERE {in_scope}
     QUALIFY id = min(id) OVER (PARTITION BY vendornumber)),
 flagged_groups AS (
-    SELECT * FROM clientownedvendorgroup g SEMI JOIN targets t ON g.id = t.vendorgroup_id WHERE {in_scope} AND trashed)"""
+    SELECT * FROM clientownedvendorgroup g SEMI JOIN targets t ON g.id = t.vendorgroup_id
+    WHERE {in_scope} AND trashed)"""
 
 
 SELECTION = selection_sql()
@@ -40,7 +41,8 @@ SERVICES = f"{SELECTION},{_OWNERS_AND_SERVICES}"
 SERVICE_CHILDREN = f"""{SERVICES},
 service_children AS (SELECT c.* FROM monitor_child c JOIN purged_services s ON s.id = c.monitorservice_id),
 intermediates AS (
-    SELECT * FROM monitor_detail d SEMI JOIN service_children c ON c.id = d.monitoritem_id WHERE d.kind = 'intermediate')"""
+    SELECT * FROM monitor_detail d SEMI JOIN service_children c ON c.id = d.monitoritem_id
+    WHERE d.kind = 'intermediate')"""
 
 
 def among(column: str, rows: str, key: str = "id") -> str:
@@ -58,7 +60,8 @@ def dependents_sql(prefix: str = "") -> str:
     """The removed rows that have dependents of their own, looked up in the tables whose names start with ``prefix``."""
     return f"""
 {prefix}doomed_subjects AS (
-    SELECT id FROM monitoredsubject2 WHERE {among("vendor_id", "targets")} OR {among("vendorgroup_id", "flagged_groups")}),
+    SELECT id FROM monitoredsubject2
+    WHERE {among("vendor_id", "targets")} OR {among("vendorgroup_id", "flagged_groups")}),
 {prefix}doomed_vendor_rows AS (
     SELECT id FROM {prefix}vendor_child
     WHERE {among("clientownedvendor_id", "targets")} OR {among("vendorgroup_id", "flagged_groups")}),
@@ -155,7 +158,9 @@ _LINKS = union_all(
     f" {STREAM_KEY if it.text_key else it.column} AS parent_id FROM {it.table}"
     for it in REFERENCES
 )
-_IDS = union_all(f"SELECT DISTINCT '{name}' AS parent_table, {id_of(name)} AS parent_id FROM {name}" for name in DATA_TABLES)
+_IDS = union_all(
+    f"SELECT DISTINCT '{name}' AS parent_table, {id_of(name)} AS parent_id FROM {name}" for name in DATA_TABLES
+)
 
 # ``declared`` lists the references, ``links`` every non-null value of one, and ``ids`` the ids of every table.
 LINKS = f"""

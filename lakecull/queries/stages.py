@@ -54,7 +54,8 @@ def refresh_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 _EARLIER = sql.scope_sql(EARLIER_VENDORS.tenant, EARLIER_VENDORS.after, EARLIER_VENDORS.before)
 
 REFRESHED_WORKLIST_SQL = f"""
-WITH second_matches AS (SELECT vendornumber, min(id) AS id FROM clientownedvendor WHERE {_EARLIER} GROUP BY vendornumber),
+WITH second_matches AS (
+    SELECT vendornumber, min(id) AS id FROM clientownedvendor WHERE {_EARLIER} GROUP BY vendornumber),
 second_groups AS (SELECT id FROM clientownedvendorgroup WHERE {_EARLIER} AND trashed)
 SELECT {_WORKLIST_COLUMNS}, k.covgtodelete OR {among("t.vendorgroup_id", "second_groups")} AS covgtodelete,
     t.monitorservice_id
@@ -139,7 +140,8 @@ def purge_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 REMOVED_SUBJECTS_SQL = f"""
 WITH {sql.SELECTION},
 subjects AS (
-    SELECT id FROM monitoredsubject2 WHERE {among("vendor_id", "targets")} OR {among("vendorgroup_id", "flagged_groups")})
+    SELECT id FROM monitoredsubject2
+    WHERE {among("vendor_id", "targets")} OR {among("vendorgroup_id", "flagged_groups")})
 {affected_ids("monitoredsubject2", among("id", "subjects"))}
 UNION ALL {affected_ids("monitor_child", among("monitorsubject_id", "subjects"))}
 """
@@ -164,12 +166,14 @@ def purge_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _removed_by(Stage.GROUPS, spark, data_dir)
 
 
+_GROUP_ROWS_AND_REASONS = f"{among('id', 'group_rows')} OR {among('compliancestatusevent_id', 'group_rows')}"
+
 REMOVED_GROUPS_SQL = f"""
 WITH {sql.SELECTION},
 group_rows AS (SELECT id FROM vendor_child WHERE {among("vendorgroup_id", "flagged_groups")})
 {affected_ids("clientownedvendorgroup", among("id", "flagged_groups"))}
 UNION ALL {affected_ids("monitoredsubject2", among("vendorgroup_id", "flagged_groups"))}
-UNION ALL {affected_ids("vendor_child", among("id", "group_rows") + " OR " + among("compliancestatusevent_id", "group_rows"))}
+UNION ALL {affected_ids("vendor_child", _GROUP_ROWS_AND_REASONS)}
 """
 
 

@@ -59,7 +59,10 @@ def cross_fit(rows: DataFrame, label: str, features: Features, unit: Column, mod
     """
     is_true = F.col(label)
     dealt = rows.withColumns({"_fold": F.pmod(F.xxhash64(unit), F.lit(FOLDS)), "_label": is_true.cast("double")})
-    scarcest = F.least(*(F.count_if((F.col("_fold") == fold) & it) for fold in range(FOLDS) for it in (is_true, ~is_true)))
+    label_counts = (
+        F.count_if((F.col("_fold") == fold) & (is_true == value)) for fold in range(FOLDS) for value in (True, False)
+    )
+    scarcest = F.least(*label_counts)
     examples = freeze(dealt, scarcest=scarcest, labelled=F.count("_label"), share=F.avg("_label"))
     share, learnable = examples.measures["share"], examples.measures["scarcest"] >= MIN_LABELS_PER_FOLD
 
@@ -89,7 +92,12 @@ def _logistic(features: Features) -> Pipeline:
             FeatureHasher(inputCols=list(features.categorical), outputCol="_hashed", numFeatures=_HASHED_FEATURES),
             VectorAssembler(inputCols=[*features.numeric, "_hashed"], outputCol="_features"),
             GeneralizedLinearRegression(
-                family="binomial", featuresCol="_features", labelCol="_label", predictionCol="score", regParam=0.01, tol=0.01
+                family="binomial",
+                featuresCol="_features",
+                labelCol="_label",
+                predictionCol="score",
+                regParam=0.01,
+                tol=0.01,
             ),
         ]
     )

@@ -60,7 +60,9 @@ def _describe_vendors(tables: Tables, vendors: DataFrame) -> tuple[DataFrame, Fe
     names, groups = together(
         tables.spark,
         lambda: freeze(
-            semi_join(tables[OWNED_RECORD], "id", vendors.select("name_id")).groupBy("id").agg(F.min("detail").alias("name"))
+            semi_join(tables[OWNED_RECORD], "id", vendors.select("name_id"))
+            .groupBy("id")
+            .agg(F.min("detail").alias("name"))
         ),
         lambda: freeze(
             semi_join(tables[GROUP], "id", vendors.select("vendorgroup_id")).select("id", "trashed", "group_name")

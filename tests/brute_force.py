@@ -63,6 +63,8 @@ def removed_nodes(tables: Rows, vendors: list[dict] | None = None) -> set[Node]:
     details = having(tables["monitor_detail"], **dict.fromkeys(parent_columns, children))
     files = having(tables["fileentity"], id=column(details, "response_id"))
     vendor_rows = having(tables["vendor_child"], clientownedvendor_id=vendor_ids, vendorgroup_id=group_ids)
+    labels = having(tables["monitor_detail"], intermediatemonitorrecord_id=column(details, "id"))
+    reasons = having(tables["vendor_child"], compliancestatusevent_id=column(vendor_rows, "id"))
     removed = {
         "clientownedvendor": vendors,
         "clientownedvendorgroup": groups,
@@ -75,8 +77,8 @@ def removed_nodes(tables: Rows, vendors: list[dict] | None = None) -> set[Node]:
             clientownedvendor_id=vendor_ids,
             vendorowner_id=owners,
         ),
-        "monitor_detail": details + having(tables["monitor_detail"], intermediatemonitorrecord_id=column(details, "id")),
-        "vendor_child": vendor_rows + having(tables["vendor_child"], compliancestatusevent_id=column(vendor_rows, "id")),
+        "monitor_detail": details + labels,
+        "vendor_child": vendor_rows + reasons,
         "owned_record": having(tables["owned_record"], id=column(vendors, "mailingaddress_id", "designatedaddress_id")),
         "fileentity": files,
         "stream_content": having(tables["stream_content"], streamid={stream_key(row["streamid"]) for row in files}),

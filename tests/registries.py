@@ -69,7 +69,8 @@ _TIMES = [
     None,
 ]
 # Deliberately corrupted vendor numbers.
-ODD_NUMBERS = ["", " ", "0", "000", '"', '""', 'a"b', '"a""b"', "a,b", '"a,b"', "a\nb", '"a\r\nb"', "\r", "Vendor Number"]
+ODD_NUMBERS = ["", " ", "0", "000", "Vendor Number"]
+ODD_NUMBERS += ['"', '""', 'a"b', '"a""b"', "a,b", '"a,b"', "a\nb", '"a\r\nb"', "\r"]
 ODD_NUMBERS += ["é1", "É1", "è1", "😀1", "😁1", " 007\t", "v\N{NO-BREAK SPACE}12", "a\\", "x" * 700, "x" * 699 + "y"]
 
 
@@ -112,8 +113,10 @@ def trashed_group(group_id: int, **columns) -> dict:
 
 
 def uploads(*numbers: str | None, received_at: datetime = datetime(2023, 8, 16)) -> list[dict]:
+    """The rows of one key file."""
+    file_name = f"{received_at:%d}.csv"
     return [
-        {"vendornumber": number, "file_name": f"{received_at:%d}.csv", "record_no": position, "received_at": received_at}
+        {"vendornumber": number, "file_name": file_name, "record_no": position, "received_at": received_at}
         for position, number in enumerate(numbers, start=1)
     ]
 
@@ -136,6 +139,7 @@ def tangled_registry(seed: int) -> Rows:
 
     def payload(table: str) -> dict:
         created, stream = chance.choice(_TIMES), chance.choice(ids["stream_content"])
+        padded = f" {stream:+05} "
         return {
             "createtime": created,
             "arrived_at": (created or IN_WINDOW) + timedelta(minutes=chance.choice([0, 5, 60, 61, 9000])),
@@ -150,7 +154,7 @@ def tangled_registry(seed: int) -> Rows:
             "annual_spend": chance.choice([None, Decimal("-3.50"), Decimal("1200.00")]),
             "tag_list": chance.choice([None, [], [None], ["b", "a"]]),
             "contact": chance.choice([None, {"email": None, "phone": None}, {"email": "", "phone": "555-0100"}]),
-            "streamid": chance.choice([None, "", "1e2", "9" * 19, f"{stream}\n", f" {stream:+05} ", *[str(stream)] * 8]),
+            "streamid": chance.choice([None, "", "1e2", "9" * 19, f"{stream}\n", padded, *[str(stream)] * 8]),
             "chunk_no": chance.choice([None, 0, 1]),
             "chunk_bytes": chance.choice([None, b"", b"\xff\x00", b"z" * 40]),
         }
@@ -189,7 +193,8 @@ def chained_registry(length: int) -> Rows:
     chain, ring = range(1, length + 1), range(length + 1, 2 * length + 1)
     successor = {**{node: node - 1 for node in chain}, **{node: node - 1 for node in ring}, ring[0]: ring[-1]}
     vendors = [
-        vendor(node, f"n{node}", monitorservice_id=node, vendorgroup_id=node, mailingaddress_id=node, designatedaddress_id=to)
+        vendor(node, f"n{node}", monitorservice_id=node, vendorgroup_id=node)
+        | {"mailingaddress_id": node, "designatedaddress_id": to}
         for node, to in successor.items()
     ]
     return {

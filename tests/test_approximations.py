@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.registries import read_registry
 
 
-@pytest.fixture(scope="module", params=["large", "tangled", "empty"])
+@pytest.fixture(scope="module", params=["supplied", "tangled", "empty"])
 def registry(request, data_dirs):
     return data_dirs[request.param], read_registry(data_dirs[request.param])
 
@@ -41,12 +41,13 @@ def test_estimates_survive_copies_and_rare_removals_and_do_not_depend_on_file_sp
     rows = spark.range(0, 300_000, numPartitions=6)
     rows.selectExpr("if(id % 3 = 0, 0, id) AS id").write.parquet(str(tmp_path / "copies"))
     rows.write.parquet(str(tmp_path / "rare"))
-    plan = Plan({"low": KeySet(Hop("rare", "id", where="id < 30"))}, (Rule("copies", "id", "low"), Rule("rare", "id", "low")))
+    rules = (Rule("copies", "id", "low"), Rule("rare", "id", "low"))
+    plan = Plan({"low": KeySet(Hop("rare", "id", where="id < 30"))}, rules)
     resplit = shuffling_spark.newSession()
     resplit.conf.set("spark.sql.files.minPartitionNum", "1")
     resplit.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    first, second = (estimate_impact(open_tables(it, str(tmp_path)), plan, ("copies", "rare")) for it in (spark, resplit))
+    first, second = (estimate_impact(open_tables(it, str(tmp_path)), plan, plan.tables) for it in (spark, resplit))
     assert_same_rows(first, second)
     assert [row.estimated_deleted for row in first.collect()] == [pytest.approx(100_020, rel=0.05), 30]
 
@@ -59,7 +60,8 @@ def test_fanout_percentiles_are_within_a_hundredth_of_their_rank(spark, registry
         sizes = sorted(true[row[:2]].values())
         assert (row.referring_rows, row.approx_parents) == (sum(sizes), len(sizes))
         for share, found in ((0.5, row.fanout_p50), (0.99, row.fanout_p99)):
-            near = [size for rank, size in enumerate(sizes, 1) if abs(rank - share * len(sizes)) <= len(sizes) / 100 + 1]
+            wanted, slack = share * len(sizes), len(sizes) / 100 + 1
+            near = [size for rank, size in enumerate(sizes, start=1) if abs(rank - wanted) <= slack]
             assert found in (near or [None])
 
 

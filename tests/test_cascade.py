@@ -24,7 +24,11 @@ PLAN = Plan(
     (Rule("POSTS", "author", "user"), Rule("likes", "post", "post"), Rule("likes", "fan", "user")),
 )
 
-REFERENCES = (Reference("posts", "author", "users"), Reference("likes", "post", "posts"), Reference("likes", "fan", "Users"))
+REFERENCES = (
+    Reference("posts", "author", "users"),
+    Reference("likes", "post", "posts"),
+    Reference("likes", "fan", "Users"),
+)
 
 
 @pytest.fixture
@@ -81,7 +85,7 @@ def test_a_guard_holds_back_keys_that_survivors_use(forum):
 @pytest.mark.parametrize("mode", Mode)
 def test_a_plan_from_foreign_keys_puts_children_first(forum, mode):
     plan = dependents_plan(REFERENCES, {"users": "user"}).with_key_sets(user=PLAN.key_sets["user"])
-    assert [(rule.table, rule.column) for rule in plan.rules] == [("likes", "post"), ("posts", "author"), ("likes", "fan")]
+    assert [f"{rule.table}.{rule.column}" for rule in plan.rules] == ["likes.post", "posts.author", "likes.fan"]
     assert counts(cascade_purge(forum, plan, mode)) == [3, 1, 1]
 
 

@@ -23,7 +23,8 @@ def test_a_purge_stops_at_the_gate_is_resumed_and_then_swept(spark, request_argu
     assert "stopped run" in capsys.readouterr().err
 
     targets = len(brute_force.targets(tangled_rows))
-    assert cli.main([*purge, "--resume", "--allow-new-orphans", "--expect", f"keys.target={targets}"], spark) == cli.DONE
+    resumed = [*purge, "--resume", "--allow-new-orphans", "--expect", f"keys.target={targets}"]
+    assert cli.main(resumed, spark) == cli.DONE
     assert cli.main(["sweep", "--source", out, "--finished-run", out, "--destination", swept], spark) == cli.DONE
     assert_same_tables(open_registry(spark, swept), brute_force.survivors(tangled_rows))
 

@@ -19,7 +19,8 @@ def texts(spark, items):
 
 def test_only_signed_ascii_digits_between_spaces_are_a_key(spark):
     # Deliberately corrupted keys, made up for the test.
-    samples = ["12", " 12 ", "+007", "-0", "0" * 40 + "5", str(2**63 - 1), str(-(2**63)), str(2**63), "", " ", "+", None]
+    samples = ["12", " 12 ", "+007", "-0", "0" * 40 + "5", "", " ", "+", None]
+    samples += [str(2**63 - 1), str(-(2**63)), str(2**63)]
     samples += ["1.0", "1e3", "12\n", "\t12", "1 2", "+-1", "１２", "12L", "blob:12"]
     actual = texts(spark, samples).select("text", text.cast_key("text"))
     assert_same_rows(actual, [(sample, brute_force.stream_key(sample)) for sample in samples])
@@ -39,7 +40,8 @@ def test_every_short_csv_record_is_read_as_a_scanner_reads_it(spark):
 
 
 def test_plain_form_changes_only_what_spreadsheets_do(spark):
-    expected = {' "00a1"\r\n': "A1", "0 0\t7\N{NO-BREAK SPACE}0": "70", "é-ß": "é-ß", "000": "", "v01": "V01", None: None}
+    expected = {' "00a1"\r\n': "A1", "0 0\t7\N{NO-BREAK SPACE}0": "70"}
+    expected |= {"é-ß": "é-ß", "000": "", "v01": "V01", None: None}
     assert_same_rows(texts(spark, expected).select("text", text.plain_form("text")), expected.items())
 
 

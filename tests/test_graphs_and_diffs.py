@@ -75,5 +75,6 @@ def test_containment_handles_more_columns_than_a_mask_has_bits(spark):
     wide = spark.range(4).selectExpr("id", *(f"id + {shift} AS c{shift}" for shift in range(70)))
     columns = [Reference("wide", f"c{shift}", "wide") for shift in range(70)]
     found = containment({"wide": wide, "high": spark.range(70, 80)}, columns, ["wide", "high"]).where("is_best")
-    expected = [*((f"c{shift}", "wide", 4 - shift) for shift in range(4)), *((f"c{66 + n}", "high", n) for n in (1, 2, 3))]
+    expected = [(f"c{shift}", "wide", 4 - shift) for shift in range(4)]
+    expected += [(f"c{shift}", "high", shift - 66) for shift in range(67, 70)]
     assert_same_rows(found.select("column_name", "parent_table", "contained_values"), expected)

@@ -12,7 +12,15 @@ from lakecull.jobs.ledger import PurgeLedger
 from lakecull.jobs.tombstones import Tombstones
 from lakecull.jobs.worklist import StoredWorklist, resolve_targets
 from lakecull.operators.dependencies import sweep_orphans
-from lakecull.plans.registry import DATA_TABLES, DEPENDENT_REFERENCES, OWNED_RECORD, OWNER, SUBJECT, VENDOR, VENDOR_CHILD
+from lakecull.plans.registry import (
+    DATA_TABLES,
+    DEPENDENT_REFERENCES,
+    OWNED_RECORD,
+    OWNER,
+    SUBJECT,
+    VENDOR,
+    VENDOR_CHILD,
+)
 from lakecull.plans.vendor import Stage
 from lakecull.sources.versions import open_version
 from tests import brute_force
@@ -69,9 +77,10 @@ def test_a_repeated_request_removes_nothing_more(tangled, tangled_rows):
 
 
 def test_merging_moves_children_and_loses_none(request_over):
+    unrelated, holders = [vendor(3, "A", client_id=7), vendor(4, "a"), vendor(6), vendor(7)], [5, 5, 2, 3, None]
     tables = request_over(
-        clientownedvendor=[vendor(5, "A"), vendor(2, "A"), vendor(3, "A", client_id=7), vendor(4, "a"), vendor(6), vendor(7)],
-        vendor_child=[{"id": n, "kind": "sync", "clientownedvendor_id": held} for n, held in enumerate([5, 5, 2, 3, None])],
+        clientownedvendor=[vendor(5, "A"), vendor(2, "A"), *unrelated],
+        vendor_child=[{"id": n, "kind": "sync", "clientownedvendor_id": held} for n, held in enumerate(holders)],
     ).source
     report, merged = housekeeping.merge_duplicate_vendors(tables)
     assert_same_rows(report, [(5, 2, 0, 0, 2)])
@@ -83,7 +92,10 @@ def test_merging_moves_children_and_loses_none(request_over):
 def test_redaction_keeps_every_row_and_spares_shared_records(request_over):
     request = request_over(
         key_list=uploads("A"),
-        clientownedvendor=[vendor(1, "A", name_id=1, primaryrepresentative_id=2, vendorgroup_id=1), vendor(2, name_id=2)],
+        clientownedvendor=[
+            vendor(1, "A", name_id=1, primaryrepresentative_id=2, vendorgroup_id=1),
+            vendor(2, name_id=2),
+        ],
         clientownedvendorgroup=[trashed_group(1, vendorownercollection_id=9)],
         # Made-up people.
         vendorowner=[{"id": n, "vendorownercollection_id": 8 + n, "full_name": "Doe, Jo", "email": ""} for n in (1, 2)],
@@ -104,7 +116,7 @@ def test_a_later_day_takes_the_next_vendor_but_a_replayed_day_does_not(request_o
 
 
 def test_only_months_that_lose_rows_are_rewritten(spark, request_over, tmp_path):
-    placed = [(1, datetime(2023, 6, 30)), (2, datetime(2023, 7, 1)), (1, datetime(2023, 8, 1)), (2, datetime(2023, 8, 9))]
+    placed = [(holder, datetime(2023, month, 1)) for holder, month in ((1, 6), (2, 7), (1, 8), (2, 8))]
     children = [
         {"id": number, "kind": "sync", "clientownedvendor_id": holder, "createtime": created}
         for number, (holder, created) in enumerate([*placed, (2, None)])

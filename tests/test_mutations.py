@@ -38,7 +38,7 @@ def test_union_keeps_one_null_and_descending_order_puts_it_first(spark):
 
 
 def test_update_takes_all_values_from_the_lowest_match_in_scope(either_spark):
-    target = either_spark.createDataFrame([("A", 0, 5), ("A", 0, 5), ("Z", 0, 5), (None, 0, 5)], "n string, id int, v int")
+    target = either_spark.createDataFrame([(number, 0, 5) for number in [*"AAZ", None]], "n string, id int, v int")
     source = either_spark.createDataFrame(
         [("A", 7, 70, True), ("A", 3, None, True), ("A", 1, 10, False), ("A", None, 0, True), (None, 2, 20, True)],
         "n string, id bigint, v bigint, in_scope boolean",

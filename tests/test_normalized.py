@@ -28,14 +28,12 @@ def narrow_rows():
         columns.setdefault(reference.table, set()).add(reference.column)
         columns.setdefault(reference.parent, set()).add("streamid" if reference.text_key else "id")
 
-    def value(name, number):
-        return number if name in ("id", "streamid") else chance.choice([None, *range(130)])
+    def row(names, number):
+        id_first = sorted(names, key=lambda name: (name != "id", name))
+        return {name: number if name in ("id", "streamid") else chance.choice([None, *range(130)]) for name in id_first}
 
-    return {
-        table: [{name: value(name, number) for name in sorted(names, key=lambda it: (it != "id", it))} for number in range(120)]
-        for table, names in columns.items()
-        if table not in SCHEMAS
-    }
+    narrow_tables = (table for table in columns if table not in SCHEMAS)
+    return {table: [row(columns[table], number) for number in range(120)] for table in narrow_tables}
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +82,8 @@ def test_sequential_mode_differs_only_in_the_content(narrow, published):
 def test_a_database_with_link_tables_ends_up_like_the_snapshot(narrow, published, tmp_path):
     connect = partial(sqlite3.connect, tmp_path / "registry.db", timeout=60)
     ids = {
-        table: [name for name, sql_type in narrow.source[table].dtypes if sql_type == "bigint"] for table in OPTIONS.tables()
+        table: [name for name, sql_type in narrow.source[table].dtypes if sql_type == "bigint"]
+        for table in OPTIONS.tables()
     }
     with closing(connect()) as database, database:
         for table, names in ids.items():

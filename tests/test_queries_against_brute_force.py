@@ -31,7 +31,10 @@ MODELS = {
         "table_name:string,row_id:bigint,deletable:boolean,hold_depth:int",
     ),
     integrity.delete_waves: (brute_force.delete_waves, "table_name:string,row_id:bigint,wave_no:int"),
-    integrity.sweep_orphans: (brute_force.sweep_orphans, "table_name:string,row_id:bigint,row_count:bigint,round_no:int"),
+    integrity.sweep_orphans: (
+        brute_force.sweep_orphans,
+        "table_name:string,row_id:bigint,row_count:bigint,round_no:int",
+    ),
 }
 
 

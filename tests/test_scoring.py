@@ -58,13 +58,14 @@ def test_a_units_own_labels_have_no_part_in_its_score(spark):
 def test_the_saved_model_scores_later_imports_and_the_reported_quality_is_true(spark, data_dirs, tmp_path):
     request = default_request(spark, data_dirs["supplied"])
     held_out = score_mistaken_vendors(request, str(tmp_path / "model"))
-    assert held_out.quality.area_under_roc == pytest.approx(area_under_roc(held_out.rows.toPandas(), "listed"), abs=0.005)
+    true_area = area_under_roc(held_out.rows.toPandas(), "listed")
+    assert held_out.quality.area_under_roc == pytest.approx(true_area, abs=0.005)
     later = score_later_import(request.source, request.vendors_in_scope(), str(tmp_path / "model"))
     assert area_under_roc(later.join(held_out.rows.drop("score"), "vendor_id").toPandas(), "listed") > 0.7
 
 
 def test_too_few_labels_give_a_constant_score(request_over, tmp_path):
-    request = request_over(key_list=uploads("0"), clientownedvendor=[vendor(number, str(number)) for number in range(4)])
+    request = request_over(key_list=uploads("0"), clientownedvendor=[vendor(n, str(n)) for n in range(4)])
     held_out = score_mistaken_vendors(request, str(tmp_path / "model"))
     later = score_later_import(request.source, request.vendors_in_scope(), str(tmp_path / "model"))
     assert {row.score for rows in (held_out.rows, later) for row in rows.collect()} == {0.25}

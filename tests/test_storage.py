@@ -17,7 +17,8 @@ from tests.comparing import assert_same_rows, values
 
 @pytest.fixture
 def source(spark, tmp_path) -> Path:
-    spark.range(4).selectExpr("id", "id % 2 AS side").write.partitionBy("side").parquet(str(tmp_path / "my in" / "users"))
+    users = spark.range(4).selectExpr("id", "id % 2 AS side")
+    users.write.partitionBy("side").parquet(str(tmp_path / "my in" / "users"))
     (tmp_path / "link").symlink_to(tmp_path / "my in")
     return tmp_path / "my in"
 
@@ -49,7 +50,8 @@ def test_a_failed_write_leaves_no_readable_snapshot(spark, tmp_path):
 
 
 def test_old_versions_stay_readable_and_a_stale_writer_is_refused(spark, tmp_path):
-    first = open_version(spark, str(tmp_path)).commit({"a": Replace(spark.range(1)), "b": Append(spark.range(1))}, step=1)
+    empty = open_version(spark, str(tmp_path))
+    first = empty.commit({"a": Replace(spark.range(1)), "b": Append(spark.range(1))}, step=1)
     first.commit({"a": Replace(spark.range(5, 6)), "b": Append(spark.range(5, 6))})
     with pytest.raises(DestinationError, match="another run"):
         first.commit({"a": Replace(spark.range(9))})

@@ -32,7 +32,9 @@ def one_vendor(**changes):
     """One listed vendor with a flagged group, an owner, a role, and a service that has a response file."""
     return {
         "key_list": uploads("A"),
-        VENDOR: [vendor(1, "A", vendorgroup_id=2, monitorservice_id=3, mailingaddress_id=4, primaryrepresentative_id=5)],
+        VENDOR: [
+            vendor(1, "A", vendorgroup_id=2, monitorservice_id=3, mailingaddress_id=4, primaryrepresentative_id=5)
+        ],
         GROUP: [trashed_group(2, vendorownercollection_id=6)],
         OWNER: [{"id": 1, "vendorownercollection_id": 6}],
         OWNED_RECORD: [{"id": 4, "kind": "address"}, {"id": 5, "kind": "role"}, {"id": 6, "kind": "collection"}],
