@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ RETAINED_FIELDS = {
 TABLES_WITH_NOTES = (MONITOR_DETAIL, VENDOR_CHILD)
 
 
-def retained_report(request: Request) -> DataFrame:
+def retained_report(request: Request, fields: Mapping[str, tuple[str, str, str]] = RETAINED_FIELDS) -> DataFrame:
     """For each personal field of the rows kept on purpose: how many rows there are, and how many have it filled."""
-    request.keys.fetch(*(keys for _, _, keys in RETAINED_FIELDS.values()))
+    request.keys.fetch(*(keys for _, _, keys in fields.values()))
     return stack(
         semi_join(request.source[table], "id", request.keys[keys]).selectExpr(
             f"'{name}' AS personal_field",
@@ -41,7 +42,7 @@ def retained_report(request: Request) -> DataFrame:
             f"count({column}) AS non_null_values",
             f"count_if(trim({column}) <> '') AS non_blank_values",
         )
-        for name, (table, column, keys) in RETAINED_FIELDS.items()
+        for name, (table, column, keys) in fields.items()
     )
 
 

@@ -66,7 +66,8 @@ def freeze(rows: DataFrame, path: str | None = None, **measures: Column) -> Froz
     path = path or scratch_path(spark, "frozen")
     observation = Observation()
     standard = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({_row_size(schema)}), 0) AS _size")]
-    rows.observe(observation, *standard, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
+    observed = rows.observe(observation, *standard, *(value.alias(name) for name, value in measures.items()))
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     seen = dict(observation.get)
     return Frozen(spark.read.schema(schema).parquet(path), seen.pop("_count"), seen.pop("_size"), seen)
 

@@ -1,4 +1,8 @@
-"""The one join behind every operator: broadcast when the measured size allows it, salted otherwise."""
+"""The one join behind every operator.
+
+Its side is broadcast if the measured size allows. Otherwise both sides are shuffled, with the rows of each hot key
+spread over all tasks and the other side's rows for that key copied to meet them.
+"""
 
 from __future__ import annotations
 
@@ -22,35 +26,44 @@ MAX_HASHED_BYTES = 32 * 1024**2
 def lookup(rows: DataFrame, side: Frozen, on: str | Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
     """Join rows to a frozen side by equality, so that null matches nothing.
 
-    ``on`` maps columns of ``rows`` to columns of the side, or names columns that both have; put the most selective
-    one first. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The result has the columns of ``rows`` in their
-    order, followed by the side's other columns.
+    ``on`` maps columns of ``rows`` to columns of the side, or names columns that both have. ``how`` is ``inner``, or
+    for a side with one row per key also ``left``, ``semi`` or ``anti``. The result has the columns of ``rows`` in
+    their order, followed by the side's other columns.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
-    side_keys = {ours: f"_side_key_{number}" for number, ours in enumerate(pairs)}
-    other = side.rows.withColumnsRenamed({theirs: side_keys[ours] for ours, theirs in pairs.items()})
-    condition = " AND ".join(f"{quoted(ours)} = {theirs}" for ours, theirs in side_keys.items())
+    keys = {ours: f"_side_key_{number}" for number, ours in enumerate(pairs)}
+    other = side.rows.withColumnsRenamed({theirs: keys[ours] for ours, theirs in pairs.items()})
     if side.broadcastable:
-        joined = rows.join(F.broadcast(other), F.expr(condition), how)
-    else:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Without a hint, Spark would go by the compressed size on disk and might broadcast the side after all.
-        other = other.hint("shuffle_hash" if side.size <= tasks * MAX_HASHED_BYTES and how != "inner" else "merge")
-        joined = _salted_join(rows, other, next(iter(side_keys.items())), condition, how, tasks)
-    return joined.drop(*side_keys.values())
-
-
-def _salted_join(
-    rows: DataFrame, other: DataFrame, leading_keys: tuple[str, str], condition: str, how: str, salts: int
-) -> DataFrame:
-    """Spread each hot key's rows over all tasks, and copy the other side's rows for that key to meet them."""
-    ours, theirs = map(as_column, leading_keys)
-    hot_here = hot_keys(rows, ours, salts)
+        return _equi_join(rows, F.broadcast(other), keys, how)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ours, theirs = _whole_keys(rows, keys)
+    hot_here = hot_keys(rows, ours, tasks)
     # Only an inner join may copy rows of its left side without changing the result.
-    hot_there = [key for key in hot_keys(other, theirs, salts) if key not in hot_here] if how == "inner" else []
-    left = _with_salt(rows, "_salt", ours, salts, spread=hot_here, copied=hot_there)
-    right = _with_salt(other, "_side_salt", theirs, salts, spread=hot_there, copied=hot_here)
-    return left.join(right, F.expr(f"{condition} AND _salt = _side_salt"), how).drop("_salt", "_side_salt")
+    hot_there = [key for key in hot_keys(other, theirs, tasks) if key not in hot_here] if how == "inner" else []
+    left = _with_salt(rows, "_salt", ours, tasks, spread=hot_here, copied=hot_there)
+    right = _with_salt(other, "_side_salt", theirs, tasks, spread=hot_there, copied=hot_here)
+    # Without a hint, Spark would go by the compressed size on disk and might broadcast the side after all.
+    strategy = "shuffle_hash" if how != "inner" and side.size <= tasks * MAX_HASHED_BYTES else "merge"
+    return _equi_join(left, right.hint(strategy), {**keys, "_salt": "_side_salt"}, how).drop("_salt")
+
+
+def _equi_join(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    condition = " AND ".join(f"{quoted(ours)} = {theirs}" for ours, theirs in keys.items())
+    return rows.join(other, F.expr(condition), how).drop(*keys.values())
+
+
+def _whole_keys(rows: DataFrame, keys: Mapping[str, str]) -> tuple[Column, Column]:
+    """For each side, one value that stands for all key columns together and is null if any of them is."""
+    ours, theirs = [as_column(name) for name in keys], [as_column(name) for name in keys.values()]
+    if len(keys) == 1:
+        return ours[0], theirs[0]
+
+    def digest(columns: Sequence[Column]) -> Column:
+        return F.when(F.least(*(column.isNotNull() for column in columns)), F.xxhash64(*columns))
+
+    same_types = [column.try_cast(field.dataType) for column, field in zip(theirs, rows.select(*ours).schema)]
+    return digest(ours), digest(same_types)
 
 
 def _with_salt(rows: DataFrame, name: str, key: Column, salts: int, spread: list[Any], copied: list[Any]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,6 +15,11 @@ from lakecull import Tables
 from lakecull.concurrency import for_each
 
 
+def slow(*cases) -> list:
+    """Cases of a parametrized test that only the full run includes."""
+    return [pytest.param(case, marks=pytest.mark.slow) for case in cases]
+
+
 def hashable(value):
     if isinstance(value, dict):
         return tuple(map(hashable, value.values()))

@@ -11,11 +11,11 @@ from lakecull.operators.key_filter import KeyFilter
 from lakecull.plans.registry import DATA_TABLES, ID_REFERENCES, VENDOR
 from lakecull.queries import integrity, maintenance, purges
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, slow
 from tests.registries import read_registry
 
 
-@pytest.fixture(scope="module", params=["supplied", "tangled", "empty"])
+@pytest.fixture(scope="module", params=["tangled", *slow("supplied", "empty")])
 def registry(request, data_dirs):
     return data_dirs[request.param], read_registry(data_dirs[request.param])
 

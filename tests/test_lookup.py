@@ -53,6 +53,17 @@ def test_inner_join_also_spreads_a_hot_key_of_the_side(uncoalesced):
     assert largest_share(joined) < 0.25
 
 
+def test_a_composite_key_is_hot_only_as_a_whole(uncoalesced, capsys):
+    def joined(rows):
+        side = freeze(rows.distinct().selectExpr("bigint(kind) AS kind", "parent"))
+        return lookup(rows, side, ["kind", "parent"], "semi")
+
+    skewed = joined(skewed_rows(uncoalesced).selectExpr("1 AS kind", "parent"))
+    assert skewed.count() == 2 * ROWS // 3 and largest_share(skewed) < 0.15
+    even = joined(uncoalesced.range(ROWS).selectExpr("1 AS kind", "id AS parent"))
+    assert even.count() == ROWS and "explode" not in physical_plan(even, capsys)
+
+
 def test_keys_of_different_widths_meet(either_spark):
     rows = skewed_rows(either_spark).selectExpr("int(parent) AS parent")
     assert lookup(rows, freeze(either_spark.range(7, 8)), {"parent": "id"}, "semi").count() == ROWS // 3 + 1

@@ -4,7 +4,7 @@ import pytest
 
 from lakecull.queries import integrity, purges, request_audits, stages
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, slow
 from tests.registries import read_registry
 
 MODELS = {
@@ -39,7 +39,7 @@ MODELS = {
 
 
 @pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("setting", ["small", "tangled", "chained", "shuffled", "empty"])
+@pytest.mark.parametrize("setting", ["tangled", "chained", *slow("small", "shuffled", "empty")])
 def test_query_matches_plain_python(query, setting, settings, run_ahead):
     (model, columns), (_, data_dir) = MODELS[query], settings[setting]
     result = run_ahead(query, setting)

@@ -3,7 +3,7 @@
 import pytest
 
 from lakecull.queries import building_blocks, integrity, maintenance, purges, request_audits, stages
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, slow
 
 SPECIFICATIONS = {
     purges.impact_report: purges.ROWS_PER_RULE_SQL,
@@ -88,7 +88,7 @@ SPECIFICATIONS = {
 
 
 @pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("setting", ["supplied", "tangled", "shuffled", "empty"])
+@pytest.mark.parametrize("setting", ["supplied", "tangled", *slow("shuffled", "empty")])
 def test_query_matches_its_sql(query, setting, settings, run_ahead):
     _, data_dir = settings[setting]
     assert_matches_sql(run_ahead(query, setting), SPECIFICATIONS[query], data_dir)

@@ -9,7 +9,7 @@ from lakecull.queries.defaults import default_request
 from lakecull.scoring.cross_fit import Features, cross_fit
 from lakecull.scoring.registry_models import score_later_import, score_mistaken_vendors
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, slow
 from tests.registries import read_registry, uploads, vendor
 
 
@@ -19,7 +19,7 @@ def area_under_roc(scored: pd.DataFrame, label: str) -> float:
     return (scored.score.rank()[is_true].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("size", ["supplied", "large"])
+@pytest.mark.parametrize("size", ["supplied", *slow("large")])
 @pytest.mark.parametrize(
     ("query", "label", "least_area"),
     [(scores.score_mistaken_vendors, "listed", 0.7), (scores.predict_trashed_groups, "trashed", 0.75)],
@@ -32,7 +32,7 @@ def test_scores_rank_well_and_are_calibrated(spark, data_dirs, size, query, labe
     assert labelled.score.mean() == pytest.approx(labelled[label].mean(), abs=0.05)
 
 
-@pytest.mark.parametrize("setting", ["tangled", "empty"])
+@pytest.mark.parametrize("setting", ["tangled", *slow("empty")])
 def test_every_row_is_scored_once_whatever_it_lacks(spark, data_dirs, setting):
     tables = read_registry(data_dirs[setting])
     listed = brute_force.column(tables["key_list"], "vendornumber")

@@ -22,7 +22,7 @@ from lakecull.operators.summaries import removed_ids, stage_counts
 from lakecull.plans.registry import DATA_TABLES, GROUP, MONITOR_CHILD, OWNED_RECORD, OWNER, VENDOR, VENDOR_CHILD
 from lakecull.queries.defaults import MISTAKEN_IMPORT
 from tests import brute_force
-from tests.comparing import assert_same_rows, assert_same_tables, values
+from tests.comparing import assert_same_rows, assert_same_tables, slow, values
 from tests.registries import trashed_group, uploads, vendor, write_key_file, write_registry
 
 UNGATED = Gates(allow_new_orphans=True)
@@ -146,7 +146,7 @@ def test_a_guarded_purge_says_which_guard_held_each_key(request_over, tmp_path):
     assert_same_rows(run.held_back(), [("mailing", 4, address_guard), ("content", 9, "fileentity.streamid")])
 
 
-@pytest.mark.parametrize("mode", Mode)
+@pytest.mark.parametrize("mode", [Mode.SNAPSHOT, *slow(Mode.SEQUENTIAL)])
 def test_a_sweep_removes_what_has_appeared_since_and_a_second_one_nothing(spark, request_over, tmp_path, mode):
     first, second, third = (str(tmp_path / name) for name in ("first", "second", "third"))
     assert VendorPurge(request_over(**one_vendor()), first, PurgeOptions(mode)).publish()
