@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecull.audit import key_list, manifest, personal_data, sharing, volume
@@ -159,6 +160,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope(spark):
             return args.run(spark, args)
-    except (PurgeError, ValueError) as error:
+    except (PurgeError, AnalysisException, ValueError) as error:
         print(f"lakecull: {error}", file=sys.stderr)
         return REFUSED

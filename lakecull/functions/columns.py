@@ -24,8 +24,10 @@ def as_column(column: str | Column) -> Column:
 
 
 def each_value(*columns: str | Column) -> Column:
-    """One output row per distinct non-null value that a row holds in these columns."""
-    return F.explode(F.array_except(F.array(*map(as_column, columns)), F.array(F.lit(None))))
+    """One output row per column, with its value, or with null if an earlier column of the row has the same one."""
+    first, *rest = values = [as_column(column) for column in columns]
+    unseen = (F.when(value.isin(values[:count]), None).otherwise(value) for count, value in enumerate(rest, start=1))
+    return F.explode(F.array(first, *unseen))
 
 
 def pick(position: str | Column, choices: Sequence[str | int]) -> Column:

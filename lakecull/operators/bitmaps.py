@@ -1,50 +1,42 @@
-"""Integer key sets packed 64 to a word.
+"""Integer keys packed 64 to a word.
 
-Ids are handed out in sequence and a purge covers a stretch of time, so its keys tend to lie close together. Packed,
-a set that is many times too large to broadcast often fits, and the table it is tested against needs no shuffle.
+Ids are handed out in sequence and a purge covers a stretch of time, so its keys tend to lie close together and pack
+into a fraction of their size. Scattered ids stay exact and take a word each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from lakecull.functions.columns import quoted
-from lakecull.operators.frozen import Frozen, broadcast_limit, freeze
-from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import lookup
 
-# A packed row takes 24 bytes in memory and holds 64 keys at best.
-_BEST_BYTES_PER_KEY = 24 / 64
+KEYS_PER_WORD = 64
+WORD, BITS = "_word", "_bits"
 
 
-def broadcastable_bitmap(keys: Frozen, rows: DataFrame, column: str) -> Frozen | None:
-    """The keys packed for testing a column against them, if that and only that makes them small enough to broadcast."""
-    limit = broadcast_limit(keys.rows.sparkSession)
-    if keys.size <= limit or keys.count * _BEST_BYTES_PER_KEY > limit:
-        return None
-    if not (_is_integer(keys.rows, KEY) and _is_integer(rows, column)):
-        return None
-    if "bitmap" not in keys.derived:
-        words = keys.rows.groupBy(F.expr(f"{_word_of(KEY)} AS _word"))
-        keys.derived["bitmap"] = freeze(words.agg(F.expr(f"bit_or(shiftleft(1L, {_bit_of(KEY)})) AS _bits")))
-    return keys.derived["bitmap"] if keys.derived["bitmap"].broadcastable else None
+def word_of(column: str) -> Column:
+    """The number of the word that holds a column's value."""
+    return F.expr(f"shiftright(bigint({quoted(column)}), 6)")
 
 
-def mark_in_bitmap(rows: DataFrame, column: str, bitmap: Frozen, into: str) -> DataFrame:
-    """All rows, with a flag that says whether the column is one of the packed keys."""
-    joined = lookup(rows.withColumn("_word", F.expr(_word_of(column))), bitmap, "_word")
-    return joined.withColumn(into, F.expr(f"getbit(_bits, {_bit_of(column)}) <=> 1")).drop("_word", "_bits")
+def is_set(column: str) -> Column:
+    """Whether a column's value is among the ``_bits`` of its word; never null."""
+    return F.expr(f"getbit({BITS}, {_bit_of(column)}) <=> 1")
 
 
-def _word_of(column: str) -> str:
-    return f"shiftright(bigint({quoted(column)}), 6)"
+def pack(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    """The distinct values of an integer column as the ``_bits`` of each ``_word``, apart for each group of ``by``."""
+    words = rows.groupBy(word_of(column).alias(WORD), *by)
+    return words.agg(F.expr(f"bit_or(shiftleft(1L, {_bit_of(column)})) AS {BITS}"))
 
 
-def _bit_of(column: str) -> str:
-    return f"int({quoted(column)} & 63)"
+def unpack(words: DataFrame, column: str) -> DataFrame:
+    """The reverse of ``pack``: one row for each bit that is set."""
+    offsets = f"filter(sequence(0, 63), bit -> getbit({BITS}, bit) = 1)"
+    values = F.expr(f"explode(transform({offsets}, bit -> shiftleft({WORD}, 6) + bit))")
+    return words.where(f"{BITS} <> 0").withColumn(column, values).drop(WORD, BITS)
 
 
-def _is_integer(rows: DataFrame, column: str) -> bool:
-    return isinstance(rows.select(quoted(column)).schema[0].dataType, IntegralType)
+def _bit_of(column: str) -> str:
+    return f"int({quoted(column)} & 63)"

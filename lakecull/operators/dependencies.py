@@ -12,7 +12,7 @@ from lakecull.operators.cascade import Purge
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import anti_join
 from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import lookup
+from lakecull.operators.lookup import lookup, mark_matches
 from lakecull.operators.orphans import dangling_links, vanished_nodes
 from lakecull.operators.propagation import find_cycles, propagate
 from lakecull.operators.references import NODE, ReferenceGraph, leading_to, reverse
@@ -48,7 +48,7 @@ def sweep_orphans(tables: Mapping[str, DataFrame], references: Sequence[Referenc
     first orphans, and one more for every reference between them and the row.
     """
     tables, graph = Tables.of(tables), ReferenceGraph(references)
-    children = list({reference.table: None for reference in references})
+    children = sorted({reference.table for reference in references})
     first = freeze(dangling_links(tables, graph).selectExpr(*NODE, "1 AS value").distinct())
     swept = freeze(propagate(graph, partial(graph.links, tables), first, to_children=True))
 
@@ -67,8 +67,7 @@ class RemovalGraph:
     def __init__(self, graph: ReferenceGraph, nodes: Frozen, inbound: DataFrame):
         self.graph = graph
         self.nodes = nodes
-        marked = lookup(leading_to(inbound, nodes), nodes.select(*NODE, "true AS from_removed"), NODE)
-        self._inbound = freeze(marked.distinct()).rows
+        self._inbound = freeze(mark_matches(leading_to(inbound, nodes), nodes, NODE, "from_removed")).rows
 
     @classmethod
     def of(cls, purge: Purge, references: Sequence[Reference]) -> RemovalGraph:
@@ -79,12 +78,12 @@ class RemovalGraph:
         return cls(graph, vanished_nodes(purge, graph, with_ids), graph.links(tables))
 
     def links(self, references: Sequence[Reference]) -> DataFrame:
-        """The links between removed rows that stand for some of the references."""
+        """The links between removed rows that stand for some of the references; copies of a row repeat them."""
         return self._inbound.where("from_removed").where(self.graph.is_one_of(references)).drop("from_removed")
 
     def holds(self) -> DataFrame:
         """Every node with its ``hold_depth``: 1 if a surviving row refers to it, more if a held row does, else null."""
-        needed = reverse(self._inbound.where("from_removed IS NULL")).selectExpr(*NODE, "1 AS value").distinct()
+        needed = reverse(self._inbound.where("NOT from_removed")).selectExpr(*NODE, "1 AS value").distinct()
         held = propagate(self.graph, self.links, freeze(needed), to_children=False)
         return self.nodes.rows.join(held, list(NODE), "left").selectExpr(*NODE, "int(value) AS hold_depth")
 
@@ -96,7 +95,7 @@ class RemovalGraph:
     def cycle_links(self, cut: Sequence[Reference]) -> Frozen:
         """The links that lie on a cycle of removed rows once the ``cut`` references are ignored."""
         loops = _self_references([reference for reference in self.graph.references if reference not in cut])
-        return freeze(lookup(self.links(loops), find_cycles(self.links(loops)), NODE, "semi"))
+        return freeze(lookup(self.links(loops), find_cycles(self.links(loops)), NODE, "semi").distinct())
 
     def waves(self, cut: Sequence[Reference], cycles: Frozen, cycles_cut: bool = False) -> DataFrame:
         """Every node with its ``wave_no``: one more than the highest wave among the removed rows that refer to it.

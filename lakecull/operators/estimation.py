@@ -14,6 +14,7 @@ from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import semi_join
 from lakecull.operators.key_sets import KeySets
 from lakecull.operators.keys import KEY, key_values
+from lakecull.operators.lookup import needs_shuffle
 from lakecull.operators.verdicts import Verdicts
 from lakecull.plans.model import Plan
 from lakecull.sources.tables import Tables
@@ -65,4 +66,6 @@ def _sample(rows: DataFrame, fraction: float) -> DataFrame:
 
 def _seen_in(sample: DataFrame, column: str, keys: Frozen) -> Frozen:
     """Cut a large key set down to the sample's values, so that neither has to be shuffled."""
-    return keys if keys.broadcastable else freeze(semi_join(keys.rows, KEY, key_values(sample, column)))
+    if not needs_shuffle(sample, keys, {column: KEY}):
+        return keys
+    return freeze(semi_join(keys.rows, KEY, key_values(sample, column)))

@@ -34,14 +34,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Frozen:
     """Stored rows with their number, their size in memory, and whatever else was measured while writing them.
 
-    Operators may keep other forms of the same rows in ``derived``, so that those are made only once.
+    ``packed`` remembers the bitmaps that lookups have made of some columns, so that each is made only once.
     """
 
     rows: DataFrame
     count: int
     size: int
     measures: Mapping[str, Any] = field(default_factory=dict)
-    derived: dict[str, Frozen] = field(default_factory=dict, init=False, repr=False)
+    packed: dict[tuple[str, ...], Frozen] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def broadcastable(self) -> bool:

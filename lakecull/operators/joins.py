@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakecull.errors import UnreadableKeyError
 from lakecull.functions.text import cast_key, is_unreadable_key
-from lakecull.operators.bitmaps import broadcastable_bitmap, mark_in_bitmap
 from lakecull.operators.filters import filter_flag, filter_scope
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.keys import KEY, Keys, freeze_keys, key_values
-from lakecull.operators.lookup import lookup
+from lakecull.operators.lookup import lookup, mark_matches
 
 # A table, the column that is matched against the keys so far, and the column that gives the next keys.
 PathStep = tuple[str, str, str]
@@ -21,32 +19,17 @@ PathStep = tuple[str, str, str]
 
 def semi_join(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
     """The rows whose column is one of the keys."""
-    return _filter_members(rows, column, freeze_keys(keys), "semi")
+    return lookup(rows, freeze_keys(keys), {column: KEY}, "semi")
 
 
 def anti_join(rows: DataFrame, column: str, keys: Keys) -> DataFrame:
     """The rows whose column is null or none of the keys."""
-    return _filter_members(rows, column, freeze_keys(keys), "anti")
-
-
-def _filter_members(rows: DataFrame, column: str, keys: Frozen, how: str) -> DataFrame:
-    if bitmap := broadcastable_bitmap(keys, rows, column):
-        return mark_in_bitmap(rows, column, bitmap, "_member").where(f"_member = {how == 'semi'}").drop("_member")
-    return lookup(rows, keys, {column: KEY}, how)
+    return lookup(rows, freeze_keys(keys), {column: KEY}, "anti")
 
 
 def mark_members(rows: DataFrame, column: str, keys: Keys, into: str) -> DataFrame:
     """All rows, with a flag that says whether the column is one of the keys and is never null."""
-    keys = freeze_keys(keys)
-    if bitmap := broadcastable_bitmap(keys, rows, column):
-        return mark_in_bitmap(rows, column, bitmap, into)
-    marked = lookup(rows, keys.select(KEY, f"true AS {into}"), {column: KEY})
-    return marked.withColumn(into, F.expr(f"{into} IS NOT NULL"))
-
-
-def needs_shuffle(rows: DataFrame, column: str, keys: Frozen) -> bool:
-    """Whether the keys are too many to broadcast in any form."""
-    return not keys.broadcastable and broadcastable_bitmap(keys, rows, column) is None
+    return mark_matches(rows, freeze_keys(keys), {column: KEY}, into)
 
 
 def semi_join_flagged(rows: DataFrame, column: str, worklist: DataFrame, key: str, flag: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakecull.functions.columns import as_column, each_value
 from lakecull.operators.frames import literal_rows, stack, sum_by
 from lakecull.operators.frozen import Frozen, freeze
-from lakecull.operators.lookup import lookup
+from lakecull.operators.lookup import lookup, needs_shuffle
 
 KEY = "key"
 
@@ -73,7 +73,7 @@ def guard_shared(candidates: Keys, surviving_refs: DataFrame) -> DataFrame:
     """
     candidates = freeze_keys(candidates)
     held = surviving_refs.toDF(KEY)
-    if candidates.broadcastable:
+    if not needs_shuffle(held, candidates, KEY):
         held = lookup(held, candidates, KEY, "semi")
     tally = sum_by([KEY], candidates.rows.selectExpr(KEY, "1 AS listed"), held.selectExpr(KEY, "1 AS holders"))
     return tally.where("listed > 0").drop("listed")

@@ -1,7 +1,8 @@
 """The one join behind every operator.
 
-Its side is broadcast if the measured size allows. Otherwise both sides are shuffled, with the rows of each hot key
-spread over all tasks and the other side's rows for that key copied to meet them.
+Its side is broadcast if the measured size allows; for a membership test it is enough that the side fits when packed.
+Otherwise both sides are shuffled, with the rows of each hot key spread over all tasks and the other side's rows for
+that key copied to meet them.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lakecull.functions.columns import as_column, as_names, quoted
-from lakecull.operators.frozen import Frozen
+from lakecull.operators import bitmaps
+from lakecull.operators.frozen import Frozen, broadcast_limit, freeze
 
 # Salting this many keys covers every key with 1% of the rows. Milder skew is left to adaptive execution.
 MAX_HOT_KEYS = 100
@@ -22,20 +25,67 @@ PROBE_FRACTION = 0.01
 # Up to this many bytes of the side per task, it is hashed, which saves sorting the much wider rows that probe it.
 MAX_HASHED_BYTES = 32 * 1024**2
 
+# Columns that both sides have, or a mapping from columns of the rows to columns of the side. Put the id first.
+On = str | Sequence[str] | Mapping[str, str]
 
-def lookup(rows: DataFrame, side: Frozen, on: str | Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
+
+def lookup(rows: DataFrame, side: Frozen, on: On, how: str = "left") -> DataFrame:
     """Join rows to a frozen side by equality, so that null matches nothing.
 
-    ``on`` maps columns of ``rows`` to columns of the side, or names columns that both have. ``how`` is ``inner``, or
-    for a side with one row per key also ``left``, ``semi`` or ``anti``. The result has the columns of ``rows`` in
-    their order, followed by the side's other columns.
+    ``how`` is ``inner``, or for a side with one row per key also ``left``, ``semi`` or ``anti``. The result has the
+    columns of ``rows`` in their order, followed by the side's other columns.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
+    pairs = _pairs(on)
+    if how in ("semi", "anti") and _packed(rows, side, pairs):
+        return mark_matches(rows, side, pairs, "_member").where(f"_member = {how == 'semi'}").drop("_member")
     keys = {ours: f"_side_key_{number}" for number, ours in enumerate(pairs)}
     other = side.rows.withColumnsRenamed({theirs: keys[ours] for ours, theirs in pairs.items()})
     if side.broadcastable:
         return _equi_join(rows, F.broadcast(other), keys, how)
+    return _salted_join(rows, other, side.size, keys, how)
+
+
+def mark_matches(rows: DataFrame, side: Frozen, on: On, into: str) -> DataFrame:
+    """All rows, with a flag that says whether the side has their key. The side has one row per key."""
+    pairs = _pairs(on)
+    if packed := _packed(rows, side, pairs):
+        (id_column, _), *others = pairs.items()
+        placed = rows.withColumn(bitmaps.WORD, bitmaps.word_of(id_column))
+        joined = lookup(placed, packed, {bitmaps.WORD: bitmaps.WORD, **dict(others)})
+        return joined.withColumn(into, bitmaps.is_set(id_column)).drop(bitmaps.WORD, bitmaps.BITS)
+    marked = lookup(rows, side.select(*map(quoted, pairs.values()), f"true AS {into}"), pairs)
+    return marked.withColumn(into, F.expr(f"{into} IS NOT NULL"))
+
+
+def needs_shuffle(rows: DataFrame, side: Frozen, on: On) -> bool:
+    """Whether the side of a membership test is too large to broadcast in any form."""
+    return not side.broadcastable and _packed(rows, side, _pairs(on)) is None
+
+
+def _pairs(on: On) -> dict[str, str]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in as_names(on)}
+
+
+def _packed(rows: DataFrame, side: Frozen, pairs: Mapping[str, str]) -> Frozen | None:
+    """The side's keys as a bitmap, if that and only that makes them small enough to broadcast."""
+    limit = broadcast_limit(side.rows.sparkSession)
+    if not limit < side.size <= limit * bitmaps.KEYS_PER_WORD:
+        return None
+    ids = [table.select(quoted(column)) for table, column in zip((rows, side.rows), next(iter(pairs.items())))]
+    if not all(isinstance(column.schema[0].dataType, IntegralType) for column in ids):
+        return None
+    columns = tuple(pairs.values())
+    if columns not in side.packed:
+        side.packed[columns] = freeze(bitmaps.pack(side.rows, *columns))
+    return side.packed[columns] if side.packed[columns].broadcastable else None
+
 
+def _equi_join(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    condition = " AND ".join(f"{quoted(ours)} = {theirs}" for ours, theirs in keys.items())
+    return rows.join(other, F.expr(condition), how).drop(*keys.values())
+
+
+def _salted_join(rows: DataFrame, other: DataFrame, other_size: int, keys: Mapping[str, str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ours, theirs = _whole_keys(rows, keys)
     hot_here = hot_keys(rows, ours, tasks)
@@ -44,15 +94,10 @@ def lookup(rows: DataFrame, side: Frozen, on: str | Sequence[str] | Mapping[str,
     left = _with_salt(rows, "_salt", ours, tasks, spread=hot_here, copied=hot_there)
     right = _with_salt(other, "_side_salt", theirs, tasks, spread=hot_there, copied=hot_here)
     # Without a hint, Spark would go by the compressed size on disk and might broadcast the side after all.
-    strategy = "shuffle_hash" if how != "inner" and side.size <= tasks * MAX_HASHED_BYTES else "merge"
+    strategy = "shuffle_hash" if how != "inner" and other_size <= tasks * MAX_HASHED_BYTES else "merge"
     return _equi_join(left, right.hint(strategy), {**keys, "_salt": "_side_salt"}, how).drop("_salt")
 
 
-def _equi_join(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
-    condition = " AND ".join(f"{quoted(ours)} = {theirs}" for ours, theirs in keys.items())
-    return rows.join(other, F.expr(condition), how).drop(*keys.values())
-
-
 def _whole_keys(rows: DataFrame, keys: Mapping[str, str]) -> tuple[Column, Column]:
     """For each side, one value that stands for all key columns together and is null if any of them is."""
     ours, theirs = [as_column(name) for name in keys], [as_column(name) for name in keys.values()]

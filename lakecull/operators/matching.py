@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from lakecull.functions.columns import quoted
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze, stack_frozen
-from lakecull.operators.joins import mark_members, needs_shuffle
+from lakecull.operators.joins import mark_members
 from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import lookup
+from lakecull.operators.lookup import lookup, needs_shuffle
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ def first_match(rows: DataFrame, matches: Mapping[int, Match], into: str, row_id
     a ``row_id``, a column on which only copies of a row agree, or matches that all test the same column.
     """
     direct = dict(matches)
-    large = {number: match for number, match in matches.items() if needs_shuffle(rows, match.column, match.keys)}
+    large = {number: match for number, match in matches.items() if needs_shuffle(rows, match.keys, {match.column: KEY})}
     outcomes = {}
     if len(large) > 1 and (folded := _fold(rows, large, row_id)):
         column, verdicts = folded
@@ -44,7 +44,8 @@ def first_match(rows: DataFrame, matches: Mapping[int, Match], into: str, row_id
         hit = f"_hit_{number}"
         rows = mark_members(rows, match.column, match.keys, hit)
         outcomes[hit] = f"CASE WHEN {hit} AND ({match.where or 'true'}) THEN {number} END"
-    return rows.withColumn(into, F.expr(f"least(NULL, {', '.join(outcomes.values())})")).drop(*outcomes)
+    lowest = f"least(int(NULL), {', '.join(outcomes.values()) or 'NULL'})"
+    return rows.withColumn(into, F.expr(lowest)).drop(*outcomes)
 
 
 def _fold(rows: DataFrame, matches: Mapping[int, Match], row_id: str | None) -> tuple[str, DataFrame] | None:

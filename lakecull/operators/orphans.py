@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecull.operators.bitmaps import pack, unpack
 from lakecull.operators.cascade import Purge
 from lakecull.operators.frames import sum_by
 from lakecull.operators.frozen import Frozen, freeze
@@ -25,11 +26,13 @@ class Orphans(NamedTuple):
 
 
 def dangling_links(tables: Tables, graph: ReferenceGraph) -> DataFrame:
-    """The links whose parent does not exist. All references share one shuffle, of distinct ids only."""
+    """The links whose parent does not exist. To find those parents, only packed ids are shuffled."""
     links = graph.links(tables)
-    present = graph.all_nodes(tables, list({reference.parent: None for reference in graph.references}))
-    tally = sum_by(NODE, reverse(links).select(*NODE), present.selectExpr(*NODE, "1 AS present"))
-    return leading_to(links, freeze(tally.where("present = 0").select(*NODE)))
+    parents = sorted({reference.parent for reference in graph.references})
+    present = pack(graph.all_nodes(tables, parents), "row_id", "table_no").withColumnRenamed("_bits", "present")
+    named = pack(reverse(links), "row_id", "table_no").join(present, ["_word", "table_no"], "left")
+    missing = unpack(named.withColumn("_bits", F.expr("_bits & ~coalesce(present, 0)")), "row_id")
+    return leading_to(links, freeze(missing.select(*NODE)))
 
 
 def find_orphans(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> Orphans:

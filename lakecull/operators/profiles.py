@@ -8,9 +8,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecull.concurrency import for_each
 from lakecull.functions.columns import as_column, pick
 from lakecull.functions.fingerprints import fingerprints
+from lakecull.operators.bitmaps import pack
 from lakecull.operators.frames import stack, sum_by
+from lakecull.operators.frozen import freeze
+from lakecull.operators.joins import mark_members
+from lakecull.operators.keys import KEY, key_values
 from lakecull.operators.references import ReferenceGraph
 from lakecull.plans.model import Reference
 from lakecull.sources.tables import Tables
@@ -19,30 +24,35 @@ from lakecull.sources.tables import Tables
 _PERCENTILE_ACCURACY = 10_000
 # Counters in the frequent-items sketch per key that could be hot. Its error stays under a tenth of the hot share.
 _COUNTERS_PER_HOT_KEY = 40
-_MASK_BITS = 64
 
 
 def profile_table(rows: DataFrame, key: str) -> DataFrame:
-    """One row with ``row_count``, ``null_keys``, ``distinct_keys``, ``surplus_copies`` and ``keys_with_variants``."""
-    content = [value.alias(f"value_{number}") for number, value in enumerate(fingerprints(rows, key).values())]
-    variants = rows.groupBy(as_column(key).alias("key"), *content).count()
-    per_key = variants.groupBy("key").agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
+    """One row with ``row_count``, ``null_keys``, ``distinct_keys``, ``surplus_copies`` and ``keys_with_variants``.
+
+    A row that is alone with its key is merely counted. Only the others are shuffled and compared in full.
+    """
+    repeated = freeze(key_values(rows, key).groupBy(KEY).count().where("count > 1").select(KEY))
+    compared = F.col("_repeated") | as_column(key).isNull()
+    values = [as_column(key), *fingerprints(rows, key).values()]
+    names = [KEY, *(f"value_{number}" for number in range(1, len(values)))]
+    content = mark_members(rows, key, repeated, "_repeated").select(~compared, *(F.when(compared, it) for it in values))
+    variants = content.toDF("alone", *names).groupBy("alone", *names).count()
+    per_key = variants.groupBy("alone", KEY).agg(F.sum("count").alias("size"), F.count("*").alias("variants"))
     return per_key.selectExpr(
-        "coalesce(sum(copies), 0) AS row_count",
-        "coalesce(sum(copies) FILTER (WHERE key IS NULL), 0) AS null_keys",
-        "count(key) AS distinct_keys",
-        "coalesce(sum(copies - variants), 0) AS surplus_copies",
-        "count_if(key IS NOT NULL AND variants > 1) AS keys_with_variants",
-    )
+        "sum(size) AS row_count",
+        f"sum(size) FILTER (WHERE {KEY} IS NULL AND NOT alone) AS null_keys",
+        f"sum(if(alone, size, int({KEY} IS NOT NULL))) AS distinct_keys",
+        "sum(size - variants) FILTER (WHERE NOT alone) AS surplus_copies",
+        f"count_if({KEY} IS NOT NULL AND variants > 1) AS keys_with_variants",
+    ).fillna(0)
 
 
 def profile_tables(tables: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
-    """``profile_table`` for each named table by its id column. Opening a table checks it against its schema."""
+    """``profile_table`` for each named table by its id column, once all have been checked against their schemas."""
     tables = Tables.of(tables)
-    return stack(
-        profile_table(rows, tables.id_column(name)).select(F.lit(name.lower()).alias("table_name"), "*")
-        for name, rows in zip(names, tables.fetch(*names))
-    )
+    tables.fetch(*names)
+    profiles = for_each(tables.spark, names, lambda name: profile_table(tables[name], tables.id_column(name)))
+    return stack(profile.select(F.lit(name.lower()).alias("table_name"), "*") for name, profile in profiles.items())
 
 
 def profile_references(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> DataFrame:
@@ -91,40 +101,25 @@ def hot_parent_keys(
 def containment(tables: Mapping[str, DataFrame], columns: Sequence[Reference], parents: Sequence[str]) -> DataFrame:
     """How fully each column's distinct values are found among each table's ids; declared parents are ignored.
 
-    There is no join per pair. One shuffle gives every value a bit mask of the columns and tables it occurs in, and
-    all pairs are then read off the counts per mask.
+    All pairs share one join, of packed values: a word has at most one row per column and one per table.
     """
     tables, graph = Tables.of(tables), ReferenceGraph(columns, parents)
-    width = len(graph.references)
-    occurrences = stack(
-        [
-            graph.links(tables).selectExpr("next_id AS value", "reference_no AS place"),
-            graph.all_nodes(tables, parents).selectExpr("row_id AS value", f"table_no + {width} AS place"),
-        ]
-    )
-    words = ", ".join(
-        f"bit_or(if(place DIV {_MASK_BITS} = {word}, shiftleft(1L, place % {_MASK_BITS}), 0L))"
-        for word in range(ceil((width + len(graph.table_names)) / _MASK_BITS))
-    )
-    masks = occurrences.groupBy("value").agg(F.expr(f"array({words}) AS mask")).groupBy("mask").count()
-
-    def occurs_in(place: str) -> str:
-        return f"getbit(mask[int({place} DIV {_MASK_BITS})], {place} % {_MASK_BITS})"
-
-    found = [f"count * {occurs_in(str(width + graph.table_no(name)))} AS in_{no}" for no, name in enumerate(parents)]
-    per_mask = masks.selectExpr("*", f"explode(sequence(0, {width - 1})) AS reference_no")
-    per_column = sum_by(
-        ["reference_no"],
-        graph.every_reference(tables.spark),
-        per_mask.where(f"{occurs_in('reference_no')} = 1").selectExpr(
-            "reference_no", "count AS distinct_values", *found
-        ),
-    ).withColumn("found", F.array(*(f"in_{number}" for number in range(len(parents)))))
-    return per_column.selectExpr("*", "posexplode(found) AS (parent_no, contained_values)").select(
-        *graph.reference_names(),
-        pick("parent_no", parents).alias("parent_table"),
-        "distinct_values",
-        "contained_values",
-        F.try_divide("contained_values", "distinct_values").alias("containment"),
-        F.expr("contained_values > 0 AND contained_values = array_max(found) AS is_best"),
+    ids = pack(graph.all_nodes(tables, parents), "row_id", "table_no").groupBy("_word")
+    ids = ids.agg(*(F.expr(f"bit_or(if(table_no = {no}, _bits, 0)) AS in_{no}") for no in map(graph.table_no, parents)))
+    per_parent = ids.columns[1:]
+    words = pack(graph.links(tables), "next_id", "reference_no").join(ids, "_word", "left")
+    shared = (f"bit_count(_bits & {parent}) AS {parent}" for parent in per_parent)
+    counts = words.selectExpr("reference_no", "bit_count(_bits) AS distinct_values", *shared)
+    per_column = sum_by(["reference_no"], graph.every_reference(tables.spark), counts)
+    return (
+        per_column.withColumn("found", F.array(*per_parent))
+        .selectExpr("*", "posexplode(found) AS (parent_no, contained_values)")
+        .select(
+            *graph.reference_names(),
+            pick("parent_no", parents).alias("parent_table"),
+            "distinct_values",
+            "contained_values",
+            F.try_divide("contained_values", "distinct_values").alias("containment"),
+            F.expr("contained_values > 0 AND contained_values = array_max(found) AS is_best"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -22,19 +22,32 @@ class Verdicts:
 
     def __init__(self, rows: DataFrame, rules: Mapping[int, tuple[Rule, Frozen]], row_id: str | None = None):
         self._columns = [quoted(name) for name in rows.columns]
+        self._matches = {number: Match(rule.column, keys, rule.where) for number, (rule, keys) in rules.items()}
         self._cleared: dict[int, str] = {}
         rows = rows.withColumn(RULE_NO, F.expr("cast(NULL AS int)"))
         # Removals in a row are tested together; a clearing rule changes what the rules after it see.
         for clearing, numbers in groupby(rules, key=lambda number: number if rules[number][0].clears else None):
-            tested = {number: rules[number] for number in numbers}
-            matches = {number: Match(rule.column, keys, rule.where) for number, (rule, keys) in tested.items()}
-            rows = first_match(rows, matches, "_match", row_id)
+            rows = self._test(rows, list(numbers), row_id)
             if clearing is None:
                 rows = rows.withColumn(RULE_NO, F.expr(f"coalesce({RULE_NO}, _match)"))
             else:
                 rows = self._clear(rows, clearing, rules[clearing][0].clears)
         self._rows = rows
 
+    def _test(self, rows: DataFrame, numbers: Sequence[int], row_id: str | None) -> DataFrame:
+        """Put the first of some rules that matches into ``_match``, without joining again for a repeated test."""
+        repeats = {number: earlier for number in numbers for earlier in self._cleared if self._repeats(number, earlier)}
+        fresh = {number: self._matches[number] for number in numbers if number not in repeats}
+        rows = first_match(rows, fresh, "_match", row_id)
+        for number, earlier in repeats.items():
+            rows = rows.withColumn("_match", F.expr(f"least(_match, nvl2(_cleared_by_{earlier}, {number}, NULL))"))
+        return rows
+
+    def _repeats(self, number: int, earlier: int) -> bool:
+        this, that = self._matches[number], self._matches[earlier]
+        untouched = this.column.lower() not in map(str.lower, self._cleared.values())
+        return untouched and this.column == that.column and this.keys is that.keys and not (this.where or that.where)
+
     def _clear(self, rows: DataFrame, number: int, column: str) -> DataFrame:
         self._cleared[number] = column
         cleared_by = F.expr(f"CASE WHEN {RULE_NO} IS NULL THEN _match END")

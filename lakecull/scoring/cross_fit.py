@@ -67,8 +67,8 @@ def cross_fit(rows: DataFrame, label: str, features: Features, unit: Column, mod
     share, learnable = examples.measures["share"], examples.measures["scarcest"] >= MIN_LABELS_PER_FOLD
 
     def fit(held_out: int | None) -> PipelineModel:
-        pipeline = _logistic(features) if learnable else _constant(0.5 if share is None else share)
-        return pipeline.fit(examples.rows.where(is_true.isNotNull() & ~F.col("_fold").eqNullSafe(held_out)))
+        learner = _logistic(features) if learnable else _constant(0.5 if share is None else share)
+        return learner.fit(examples.rows.where(is_true.isNotNull() & ~F.col("_fold").eqNullSafe(held_out)))
 
     def score(fold: int) -> DataFrame:
         return fit(fold).transform(examples.rows.where(F.col("_fold") == fold)).select(*rows.columns, "score")

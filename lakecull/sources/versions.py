@@ -23,13 +23,16 @@ from lakecull.operators.frames import create_staging
 from lakecull.sources.files import FileSystem, join_path
 from lakecull.sources.tables import Schema, Tables
 
-# Upserts are stored as deltas and folded into one folder once a table has this many.
-MAX_DELTAS = 16
+# Each append or upsert adds a folder. This many folders of one generation are merged into one of the next, so both the
+# number of folders and the number of times that a row is rewritten grow only with the logarithm of the commits.
+MERGE_WIDTH = 8
 
 _VERSION = "_version"
 
 Entry = dict[str, Any]
 
+_NO_TABLE: Entry = {"folders": [], "additions": 0, "key": []}
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -106,22 +109,29 @@ class Version:
 
     def _write(self, name: str, change: Change) -> Entry:
         fresh = join_path(name, f"v{self.number + 1}-{uuid4().hex[:12]}")
-        path = join_path(self.folder, fresh)
-        kept = self.entries[name]["folders"] if name in self.entries else []
-        rows, key, added = change.rows, [], [fresh]
-        if isinstance(change, Replace):
-            kept = []
-        elif isinstance(change, Upsert):
-            rows, key = rows.withColumn(_VERSION, F.lit(self.number + 1)), list(change.key)
-            if len(kept) >= MAX_DELTAS:
-                rows, kept = _newest(self._scan(self.entries[name], kept).unionByName(rows), key), []
+        stored = _NO_TABLE if isinstance(change, Replace) else self.entries.get(name, _NO_TABLE)
         if isinstance(change, ReplacePartitions):
-            rows.withColumn(change.name, change.value).write.partitionBy(change.name).parquet(path)
-            kept = [folder for folder in kept if _partition_value(folder) not in change.dropped]
-            added = [join_path(fresh, part) for part in FileSystem(self.spark, path).names(path) if "=" in part]
-        else:
-            rows.write.parquet(path)
-        return {"folders": [*kept, *added], "schema": rows.schema.jsonValue(), "key": key}
+            return self._write_partitions(stored, change, fresh)
+        if isinstance(change, Upsert):
+            return self._add(stored, change.rows.withColumn(_VERSION, F.lit(self.number + 1)), list(change.key), fresh)
+        return self._add(stored, change.rows, [], fresh)
+
+    def _add(self, stored: Entry, rows: DataFrame, key: list[str], fresh: str) -> Entry:
+        additions = stored["additions"] + 1
+        untouched = len(stored["folders"]) - _folders_to_merge(additions)
+        if merged := stored["folders"][untouched:]:
+            rows = self._scan(stored, merged).unionByName(rows)
+            rows = _newest(rows, key) if key else rows
+        rows.write.parquet(join_path(self.folder, fresh))
+        folders = [*stored["folders"][:untouched], fresh]
+        return {"folders": folders, "additions": additions, "key": key, "schema": rows.schema.jsonValue()}
+
+    def _write_partitions(self, stored: Entry, change: ReplacePartitions, fresh: str) -> Entry:
+        path = join_path(self.folder, fresh)
+        change.rows.withColumn(change.name, change.value).write.partitionBy(change.name).parquet(path)
+        kept = [folder for folder in stored["folders"] if _partition_value(folder) not in change.dropped]
+        added = [join_path(fresh, part) for part in FileSystem(self.spark, path).names(path) if "=" in part]
+        return {**_NO_TABLE, "folders": [*kept, *added], "schema": change.rows.schema.jsonValue()}
 
     def _scan(self, entry: Entry, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
@@ -134,6 +144,11 @@ class Version:
         return (_newest(rows, entry["key"]) if len(entry["folders"]) > 1 else rows).drop(_VERSION)
 
 
+def _folders_to_merge(additions: int) -> int:
+    """How many of the latest folders join an addition: they carry over like the digits of a counter."""
+    return 0 if additions % MERGE_WIDTH else MERGE_WIDTH - 1 + _folders_to_merge(additions // MERGE_WIDTH)
+
+
 def _newest(deltas: DataFrame, key: Sequence[str]) -> DataFrame:
     newest = F.max_by(F.struct(*map(quoted, deltas.columns)), _VERSION)
     return deltas.groupBy(*key).agg(newest.alias("_row")).select("_row.*")

@@ -22,8 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
-        # Thousands of tiny queries finish before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:ReservedCodeCacheSize=512m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "8",
@@ -65,8 +64,13 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def settings(spark, shuffling_spark, data_dirs) -> dict[str, tuple[SparkSession, str]]:
     """The session and folder for each setting in which whole queries are tested."""
-    plain = {name: (spark, folder) for name, folder in data_dirs.items()}
-    return {**plain, "shuffled": (shuffling_spark, data_dirs["tangled"])}
+    packing_spark = spark.newSession()
+    packing_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    return {
+        **{name: (spark, folder) for name, folder in data_dirs.items()},
+        "packed": (packing_spark, data_dirs["tangled"]),
+        "shuffled": (shuffling_spark, data_dirs["tangled"]),
+    }
 
 
 @pytest.fixture(scope="module")

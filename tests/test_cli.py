@@ -29,6 +29,11 @@ def test_a_purge_stops_at_the_gate_is_resumed_and_then_swept(spark, request_argu
     assert_same_tables(open_registry(spark, swept), brute_force.survivors(tangled_rows))
 
 
+def test_a_missing_key_file_is_named(spark, request_arguments, tmp_path, capsys):
+    assert cli.main(["dry-run", *request_arguments, "--keys", str(tmp_path / "lost.csv")], spark) == cli.REFUSED
+    assert "lost.csv" in capsys.readouterr().err
+
+
 def test_a_dry_run_shows_every_rule(spark, request_arguments, capsys):
     assert cli.main(["dry-run", *request_arguments, "--roles"], spark) == cli.DONE
     shown = capsys.readouterr().out

@@ -71,7 +71,7 @@ def test_a_profile_tells_null_from_empty_inside_nested_values(spark):
     assert_same_rows(profile, [(7, 1, 2, 2, 1)])
 
 
-def test_containment_handles_more_columns_than_a_mask_has_bits(spark):
+def test_containment_names_the_best_table_for_each_of_many_columns(spark):
     wide = spark.range(4).selectExpr("id", *(f"id + {shift} AS c{shift}" for shift in range(70)))
     columns = [Reference("wide", f"c{shift}", "wide") for shift in range(70)]
     found = containment({"wide": wide, "high": spark.range(70, 80)}, columns, ["wide", "high"]).where("is_best")

@@ -88,7 +88,7 @@ SPECIFICATIONS = {
 
 
 @pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("setting", ["supplied", "tangled", *slow("shuffled", "empty")])
+@pytest.mark.parametrize("setting", ["supplied", "tangled", *slow("packed", "shuffled", "empty")])
 def test_query_matches_its_sql(query, setting, settings, run_ahead):
     _, data_dir = settings[setting]
     assert_matches_sql(run_ahead(query, setting), SPECIFICATIONS[query], data_dir)

@@ -9,8 +9,9 @@ import pytest
 from lakecull import DestinationError, PurgeError, open_tables, read_snapshot, scratch_scope, write_snapshot
 from lakecull.concurrency import OnDemand, together
 from lakecull.operators.frozen import freeze
+from lakecull.sources import versions
 from lakecull.sources.snapshot import Snapshot
-from lakecull.sources.versions import MAX_DELTAS, Append, Replace, Upsert, open_version
+from lakecull.sources.versions import Append, Replace, Upsert, open_version
 from lakecull.workspace import scratch_path
 from tests.comparing import assert_same_rows, values
 
@@ -60,14 +61,17 @@ def test_old_versions_stay_readable_and_a_stale_writer_is_refused(spark, tmp_pat
     assert (latest.number, latest.notes) == (2, {"step": 1})
 
 
-def test_upserts_keep_the_newest_row_per_key_and_are_folded_from_time_to_time(spark, tmp_path):
-    commits = MAX_DELTAS + 3
-    for number in range(commits):
+def test_appends_and_upserts_keep_their_rows_while_their_folders_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MERGE_WIDTH", 3)
+    folder_counts = []
+    for number in range(11):
         rows = spark.sql(f"VALUES (-1, {number}), ({number}, 0) AS t(key, value)")
-        open_version(spark, str(tmp_path)).commit({"t": Upsert(rows, ["key"])})
-    latest = open_version(spark, str(tmp_path))
-    assert_same_rows(latest.tables["t"], [(-1, commits - 1), *((number, 0) for number in range(commits))])
-    assert (latest.number, len(latest.entries["t"]["folders"])) == (commits, 3)
+        latest = open_version(spark, str(tmp_path)).commit({"log": Append(rows), "state": Upsert(rows, ["key"])})
+        folder_counts.append(len(latest.entries["log"]["folders"]))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    once_each = [(number, 0) for number in range(11)]
+    assert_same_rows(latest.tables["state"], [*once_each, (-1, 10)])
+    assert_same_rows(latest.tables["log"], [*once_each, *((-1, number) for number in range(11))])
 
 
 def test_a_scope_removes_its_own_scratch_files_and_no_others(spark):
