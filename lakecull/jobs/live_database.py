@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakecull.functions.columns import as_column, pick
 from lakecull.operators.cascade import Purge
-from lakecull.operators.dependencies import RemovalGraph
+from lakecull.operators.dependencies import RemovalGraph, is_link_table
 from lakecull.operators.frames import literal_rows, stack, sum_by
 from lakecull.operators.frozen import freeze
 from lakecull.operators.keys import number_rows
@@ -39,7 +39,7 @@ def plan_statements(
     removal = RemovalGraph.of(purge, references)
     if hold_referenced:
         removal = removal.without_held()
-    work = freeze(stack([*_ordered_work(purge, removal, cut), *_unordered_work(purge)]).distinct()).rows
+    work = freeze(stack([*_ordered_work(purge, removal, cut), *_unordered_work(purge, references)]).distinct()).rows
 
     # Runs of neighbouring ids keep a statement within few index pages.
     ordered = number_rows(work, [F.col("step"), F.col("prefix"), F.desc("id")], "position")
@@ -65,14 +65,14 @@ def _ordered_work(purge: Purge, removal: RemovalGraph, cut: Sequence[Reference])
     yield _work(waves, F.col("wave_no"), graph.table_name(), pick("table_no", deletes), "row_id")
 
 
-def _unordered_work(purge: Purge) -> Iterator[DataFrame]:
+def _unordered_work(purge: Purge, references: Sequence[Reference]) -> Iterator[DataFrame]:
     """What nothing else has to precede: clearing columns of survivors, and deleting links by either of their ends."""
     for number, rule in purge.rules.items():
         verdicts, id_column = purge.verdicts[rule.table], purge.tables.id_column(rule.table)
         if rule.clears:
             prefix = statement_prefix(rule.table, id_column, clears=rule.clears)
             yield _work(verdicts.cleared_by(number), 0, rule.table, prefix, id_column)
-        elif not purge.removes_whole_ids(rule.table):
+        elif is_link_table(purge, references, rule.table):
             prefix = statement_prefix(rule.table, rule.column, where=rule.where)
             yield _work(verdicts.removed.where(F.col(RULE_NO) == number), 0, rule.table, prefix, rule.column)
 

@@ -61,6 +61,11 @@ def sweep_orphans(tables: Mapping[str, DataFrame], references: Sequence[Referenc
     return Changes.of(report, tables, {table: partial(survivors, table) for table in children})
 
 
+def is_link_table(purge: Purge, references: Sequence[Reference], table: str) -> bool:
+    """Whether nothing refers to a table's rows and they cannot be told apart by an id."""
+    return not purge.removes_whole_ids(table) and all(reference.parent != table for reference in references)
+
+
 class RemovalGraph:
     """The ids that a purge removes, and the links of the input that lead to them."""
 
@@ -71,9 +76,9 @@ class RemovalGraph:
 
     @classmethod
     def of(cls, purge: Purge, references: Sequence[Reference]) -> RemovalGraph:
-        """Link tables have no ids of their own. Their removed rows are left out, as if they had gone first."""
+        """The removed rows of link tables are left out, as if they had gone first."""
         graph = ReferenceGraph(references, purge.plan.tables)
-        with_ids = [table for table in purge.plan.tables if purge.removes_whole_ids(table)]
+        with_ids = [table for table in purge.plan.tables if not is_link_table(purge, references, table)]
         tables = purge.next_state().updated(purge.tables.only(*with_ids))
         return cls(graph, vanished_nodes(purge, graph, with_ids), graph.links(tables))
 

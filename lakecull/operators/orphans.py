@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecull.operators.bitmaps import pack, unpack
 from lakecull.operators.cascade import Purge
-from lakecull.operators.frames import sum_by
+from lakecull.operators.frames import create_staging, sum_by
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.keys import KEY, distinct_keys, key_values
 from lakecull.operators.references import NODE, ReferenceGraph, leading_to, reverse
@@ -54,6 +54,8 @@ def find_orphans(tables: Mapping[str, DataFrame], references: Sequence[Reference
 
 def vanished_nodes(purge: Purge, graph: ReferenceGraph, names: Sequence[str]) -> Frozen:
     """The ids of some tables that have rows before a purge and none after it."""
+    if not names:
+        return freeze(create_staging(purge.spark, dict(zip(NODE, ("bigint", "int")))))
     ids = {}
     for table, verdicts in zip(names, purge.verdicts.fetch(*names)):
         column = purge.tables.id_column(table)

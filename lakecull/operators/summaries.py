@@ -29,7 +29,8 @@ def _row_id(tables: Tables, table: str) -> str:
 
 
 def _size_and_checksum(tables: Tables, table: str) -> tuple[str, str]:
-    return "count(*) AS rows_after", f"sum({quoted(tables.id_column(table))}::decimal(38, 0)) AS surviving_id_sum"
+    checksum = f"sum(try_cast({quoted(tables.id_column(table))} AS decimal(38, 0)))"
+    return "count(*) AS rows_after", f"{checksum} AS surviving_id_sum"
 
 
 def _of_rule(number: str, values: list) -> Column:

@@ -17,6 +17,8 @@ def check_plan(plan: Plan, tables: Tables, given: Collection[str] = ()) -> None:
 
     ``given`` names the sets that the caller supplies.
     """
+    if not plan.rules:
+        raise PlanError("the plan has no rules")
     uses = list(_uses(plan, _needed_sets(plan, given)))
     for table, _, _ in uses:
         if table not in tables:

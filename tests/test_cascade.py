@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from lakecull import Hop, KeySet, Mode, Plan, PlanError, Reference, Rule, cascade_purge, impact_report, write_snapshot
+from lakecull.operators.dependencies import delete_waves
 from lakecull.operators.orphans import new_orphans
 from lakecull.plans.cascading import dependents_plan
 from tests.comparing import assert_same_rows, values
@@ -89,6 +90,12 @@ def test_a_plan_from_foreign_keys_puts_children_first(forum, mode):
     assert counts(cascade_purge(forum, plan, mode)) == [3, 1, 1]
 
 
+def test_a_parent_table_is_ordered_into_waves_even_without_a_declared_row_id(forum):
+    with_users = cascade_purge(forum, PLAN.with_rules([*PLAN.rules, Rule("users", "id", "user")]))
+    assert_same_rows(delete_waves(with_users, REFERENCES), [("posts", 10, 1), ("users", 1, 2)])
+    assert delete_waves(cascade_purge(forum, PLAN, retain=["posts"]), REFERENCES).isEmpty()
+
+
 def test_foreign_keys_in_a_cycle_are_refused():
     with pytest.raises(PlanError, match="users -> posts -> users"):
         dependents_plan([REFERENCES[0], Reference("users", "pinned_post", "posts")], {"users": "user"})
@@ -97,6 +104,7 @@ def test_foreign_keys_in_a_cycle_are_refused():
 @pytest.mark.parametrize(
     ("plan", "complaint"),
     [
+        (PLAN.with_rules([]), "no rules"),
         (PLAN.with_rules([Rule("shares", "post", "post")]), "unknown table shares"),
         (PLAN.with_rules([Rule("likes", "user", "user")]), "unknown column likes.user"),
         (PLAN.with_rules([Rule("likes", "fan", "fans")]), "unknown key set fans"),
