@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.concurrency import OnDemand
+from lakecull.concurrency import OnDemand, together
 from lakecull.functions.columns import as_column, each_value
 from lakecull.operators.filters import filter_scope
 from lakecull.operators.frames import stack
@@ -72,7 +72,8 @@ class KeySets(OnDemand[Frozen]):
         )
 
     def _keys(self, name: str) -> DataFrame:
-        self.fetch(*self._plan.prerequisites(name))
+        open_tables = partial(self._tables.fetch, *(hop.table for hop in self._plan.key_sets[name].hops))
+        together(self.spark, open_tables, partial(self.fetch, *self._plan.prerequisites(name)))
         if name not in self._unguarded:
             return self._candidates(name)
         guards = self._plan.key_sets[name].guards
