@@ -188,6 +188,18 @@ def _tangled_orders(chance: random.Random) -> Rows:
     return {name: [dict(zip(columns, row)) for row in rows[name]] for name, columns in _ORDER_SCHEMAS.items()}
 
 
+def crowded_registry(seed: int) -> Rows:
+    """A tangled registry in which a few groups, collections, services and files are shared by nearly everything."""
+    tables, chance = tangled_registry(seed), random.Random(seed)
+    for row in tables["clientownedvendor"]:
+        row.update(vendorgroup_id=chance.randrange(25), monitorservice_id=chance.choice([7, 7, chance.randrange(40)]))
+    for row in [*tables["clientownedvendorgroup"], *tables["vendorowner"]]:
+        row["vendorownercollection_id"] = chance.choice([None, *range(12)])
+    for row in tables["monitor_detail"]:
+        row["response_id"] = row["response_id"] and row["response_id"] % 9
+    return tables
+
+
 def chained_registry(length: int) -> Rows:
     """Long chains and rings: of vendors through services and subjects, of details, and of ``vendor_child`` rows."""
     chain, ring = range(1, length + 1), range(length + 1, 2 * length + 1)

@@ -5,7 +5,7 @@ import pytest
 from lakecull.queries import integrity, purges, request_audits, stages
 from tests import brute_force
 from tests.comparing import assert_same_rows, slow
-from tests.registries import read_registry
+from tests.registries import crowded_registry, read_registry, write_registry
 
 MODELS = {
     purges.purge_manifest: (
@@ -45,3 +45,8 @@ def test_query_matches_plain_python(query, setting, settings, run_ahead):
     result = run_ahead(query, setting)
     assert result.schema.simpleString() == f"struct<{columns}>"
     assert_same_rows(result, model(read_registry(data_dir)))
+
+
+def test_the_manifest_counts_a_target_once_however_many_shared_records_lead_to_it(spark, tmp_path):
+    tables = crowded_registry(seed=6)
+    assert_same_rows(purges.purge_manifest(spark, write_registry(tmp_path, tables)), brute_force.manifest(tables))
