@@ -53,11 +53,15 @@ class FileSystem:
 
     def write_record(self, path: str, record: Any) -> None:
         """Create a JSON record that readers see whole or not at all. An existing one is never replaced."""
+        self.write_bytes(path, json.dumps(record, indent=1, sort_keys=True).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that readers see whole or not at all. An existing one is never replaced."""
         folder, _, name = path.rpartition("/")
         draft = self._path(join_path(folder, f".{name}.{uuid4().hex}"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(record, indent=1, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):

@@ -33,9 +33,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This run's own folder under ``spark.checkpoint.dir``. It outlives every ``scratch_scope``."""
+    return join_path(_shared_folder(spark), _UNSCOPED)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder of this run's own under ``spark.checkpoint.dir``."""
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or join_path(_shared_folder(spark), _UNSCOPED)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or run_folder(spark)
     return join_path(scope, f"{label}-{uuid4().hex[:12]}")
 
 
