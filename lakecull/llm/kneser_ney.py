@@ -48,7 +48,7 @@ _SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class Counts:
-    """A stored table whose first field is a count: its number of keys, their sum, and how many are 1, 2, 3 and 4."""
+    """A stored table whose first field is a count: how many are above 0, their sum, and how many are 1, 2, 3, 4."""
 
     arrays: HashArrays
     keys: int
@@ -229,7 +229,8 @@ def _tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Counts]:
         for (shard,) in rows_of(batches):
             for row, table in zip(sums, tables):
                 values, keys = table.histogram(shard)
-                row += keys.sum(), keys @ values[:, 0], *(keys @ (values[:, 0] == n) for n in (1, 2, 3, 4))
+                counts = values[:, 0]
+                row += keys @ (counts > 0), keys @ counts, *(keys @ (counts == n) for n in (1, 2, 3, 4))
         yield record_batch(_TALLIES, range(len(tables)), *sums.T)
 
     partial_sums = map_batches(spark.range(max(table.shards for table in tables)), count, _TALLIES)
