@@ -31,7 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document has, and drop the documents of which nothing else is left."""
-    trimmed = remove_repeated_passages(wrap(docs.drop("text"), doc_id=F.col("doc_id"), text=F.col("text")))
+    wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    trimmed = remove_repeated_passages(wrapped.withColumn("row", F.col("row").dropFields("text")))
     kept = trimmed.where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.expr("if(n_removed > 0, length(text), row.n_chars)")
     return unwrap(kept, text=F.col("text"), n_chars=n_chars).select(*map(quoted, docs.columns))
