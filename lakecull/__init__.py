@@ -1,6 +1,6 @@
 """Scoped, cascading record purges across related tables, on Apache Spark."""
 
-from lakecull.errors import DestinationError, PlanError, PurgeError, SchemaError, UnreadableKeyError
+from lakecull.errors import DestinationError, PlanError, PurgeError, SchemaError, UnreadableKeyError, UploadError
 from lakecull.jobs.request import Request, Scope
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, VendorPurge, purge_vendors, sweep_residuals
 from lakecull.operators.cascade import Purge, cascade_purge
@@ -32,6 +32,7 @@ __all__ = [
     "Tables",
     "Turn",
     "UnreadableKeyError",
+    "UploadError",
     "VendorPurge",
     "build_session",
     "cascade_purge",

@@ -17,5 +17,9 @@ class DestinationError(PurgeError):
     """A destination overlaps an input, is already finished, or belongs to another run."""
 
 
+class UploadError(PurgeError):
+    """A key file is not well-formed CSV, so some of its keys would be lost or misread."""
+
+
 class UnreadableKeyError(PurgeError):
     """A selected row holds a text key that is not a number, and the caller asked for strictness."""

@@ -43,15 +43,19 @@ def tokens(column: str | Column) -> Column:
     return F.regexp_extract_all(as_column(column), F.lit(_TOKEN), 0)
 
 
+def outside_quotes(column: str | Column) -> Column:
+    """The raw text of a CSV record without its quoted stretches. A quote that is never closed stays."""
+    return F.regexp_replace(as_column(column), _QUOTED_STRETCH, "")
+
+
 def csv_record_status(column: str | Column) -> Column:
     """``ok`` for the raw text of a well-formed one-field CSV record, else the first thing wrong with it."""
-    record = as_column(column)
-    outside_quotes = F.regexp_replace(record, _QUOTED_STRETCH, "")
+    record, bare = as_column(column), outside_quotes(column)
     return (
         F.when(record.isNull() | (record == ""), "blank")
-        .when(outside_quotes.contains('"'), "open_quote")
-        .when(outside_quotes.rlike("[\r\n]"), "line_break")
-        .when(outside_quotes.contains(","), "extra_field")
+        .when(bare.contains('"'), "open_quote")
+        .when(bare.rlike("[\r\n]"), "line_break")
+        .when(bare.contains(","), "extra_field")
         .otherwise("ok")
     )
 

@@ -11,7 +11,7 @@ from lakecull.functions.text import csv_record_status, decode_csv_field
 from lakecull.jobs.request import NUMBER, Request, Scope
 from lakecull.operators.frames import create_staging, fill_defaults
 from lakecull.operators.mutations import apply_matches, update_flag
-from lakecull.sources.key_files import load_key_csv
+from lakecull.sources.key_files import load_key_csv, screen_uploads
 from lakecull.sources.tables import Changes, Tables
 from lakecull.sources.versions import Append, Replace, open_version
 
@@ -68,10 +68,18 @@ class StoredWorklist:
 
     def load(self, key_files: str | Sequence[str]) -> DataFrame:
         """Append the numbers in CSV files, repeats included. One malformed record fails the whole load."""
-        numbers = load_key_csv(self._spark, key_files, KEY_FILE_SCHEMA)
+        self._append(load_key_csv(self._spark, key_files, KEY_FILE_SCHEMA))
+        return self.rows
+
+    def load_accepted(self, key_files: str | Sequence[str]) -> DataFrame:
+        """Append the numbers of the well-formed files and nothing of the others; return the report on all of them."""
+        uploads = screen_uploads(self._spark, key_files, KEY_FILE_SCHEMA)
+        self._append(uploads.rows)
+        return uploads.report
+
+    def _append(self, numbers: DataFrame) -> None:
         rows = fill_defaults(numbers, self.rows.schema, WORKLIST_DEFAULTS)
         self._version = self._version.commit({_TABLE: Append(rows)})
-        return self.rows
 
     def resolve(self, source: Tables, scope: Scope) -> DataFrame:
         """Fill the worklist from a scope, or refresh it from another one."""

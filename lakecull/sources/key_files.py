@@ -1,40 +1,160 @@
-"""Uploaded CSV files of business keys."""
+"""Uploaded CSV files of business keys, each accepted or refused as a whole.
+
+Spark's CSV reader takes everything after a stray quote for one value, which would cut a purge short without a word,
+and it cannot split a file whose values may hold line breaks. So files are read as lines, in splits like any text. The
+number of quotes before a line tells whether it starts a record or goes on with one.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from uuid import uuid4
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakecull.errors import UploadError
+from lakecull.functions.columns import as_names
+from lakecull.functions.text import decode_csv_field, outside_quotes
+from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.joins import anti_join
+from lakecull.sources.tables import Schema
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+class Uploads(NamedTuple):
+    """A report with a row per file, and the records of the files that were accepted.
+
+    The report has the ``file``, its ``record_count`` and ``bad_records``, the ``first_bad_record`` counted from 1 with
+    the ``reason``, whether it ends in an ``open_quote``, and the ``records_accepted`` with their ``bytes_accepted``.
+    """
+
+    report: DataFrame
+    rows: DataFrame
+
 
-from lakecull.sources.tables import Schema, ddl
+def screen_uploads(
+    spark: SparkSession, paths: str | Sequence[str], schema: Schema, sep: str = ",", header: bool = True
+) -> Uploads:
+    """Check every file to its end, and read those without a bad record as ``load_key_csv`` does."""
+    lines = _read_lines(spark, paths, len(schema), sep, header).rows
+    report = freeze(_report(lines, len(schema))).rows
+    accepted = anti_join(lines, "file", report.where("bad_records > 0").select("file"))
+    return Uploads(report, _decoded(accepted, schema, sep))
 
 
 def load_key_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: Schema,
-    sep: str = ",",
-    header: bool = True,
-    multiline: bool = True,
-    line_end: str | None = None,
+    spark: SparkSession, paths: str | Sequence[str], schema: Schema, sep: str = ",", header: bool = True
 ) -> DataFrame:
-    """Read CSV files by position, keeping repeats, padding, leading zeros and the quoted empty string.
+    """Read CSV files by position, keeping repeats, padding, leading zeros, quoted line breaks and the empty string.
+
+    Outside quotes, the line end of a file's first line closes a record. Blank records are skipped. A quote that is
+    never closed, any other line break outside quotes, or a wrong number of fields raises ``UploadError``.
+    """
+    lines = _read_lines(spark, paths, len(schema), sep, header)
+    if lines.measures["doubtful"]:
+        if bad := _report(lines.rows, len(schema)).where("bad_records > 0").orderBy("file").first():
+            raise UploadError(f"{unquote(bad.file)} is refused: {bad.reason} in record {bad.first_bad_record}")
+    return _decoded(lines.rows, schema, sep)
 
-    Blank lines are skipped. A record with too many or too few fields fails the job that reads it.
 
-    With ``multiline``, quoted values may hold line breaks and each file is read by one task; turn it off to split
-    very large files. Line ends are detected per file; name ``line_end`` to keep a quoted CR LF in a CR LF file as is.
+def _read_lines(spark: SparkSession, paths: str | Sequence[str], fields: int, sep: str, header: bool) -> Frozen:
+    """Each line with its ``record`` number, which is 0 for a header, and what it holds outside quotes."""
+    lines = _placed_lines(spark.read.text(list(as_names(paths)), lineSep="\n"))
+    # With a quote added at each of its loose ends, a line can be judged and decoded on its own.
+    balanced = F.expr("""if(open_before, '"', '') || text || if(open_after, '"', '')""")
+    judged = lines.withColumn("bare", outside_quotes(balanced)).select(
+        "file",
+        (F.col("records_before") + int(not header)).alias("record"),
+        F.struct("split", "line").alias("place"),
+        "text",
+        F.expr("open_before OR open_after AS spans_lines"),
+        F.expr("open_after AND ends_file AS open_quote"),
+        (F.col("bare").contains("\r") | F.expr("NOT (closes OR open_after OR ends_file)")).alias("line_break"),
+        F.regexp_count("bare", F.lit(re.escape(sep))).alias("separators"),
+        (F.octet_length(decode_csv_field(balanced)) + F.col("open_after").cast("int")).alias("size"),
+    )
+    # Most files need no second look: a record's separators must be added up only if it has any and spans lines.
+    doubtful = f"open_quote OR line_break OR separators <> {fields - 1} OR spans_lines AND {fields > 1}"
+    return freeze(judged, doubtful=F.bool_or(F.expr(doubtful)))
+
+
+def _placed_lines(text_files: DataFrame) -> DataFrame:
+    """Number the records of each file without bringing it into one task.
+
+    A split cannot know whether it starts inside quotes or which line end its file has, so it counts the records that it
+    closes in each of the four cases. Running sums over the splits then choose among those counts.
     """
-    return spark.read.csv(
-        paths if isinstance(paths, str) else list(paths),
-        schema=ddl(schema),
-        sep=sep,
-        header=header,
-        escape='"',
-        multiLine=multiline,
-        lineSep=line_end,
-        mode="FAILFAST",
-        # Spark reads "" as null unless null is given another spelling.
-        nullValue=uuid4().hex,
+    in_split, in_file = "PARTITION BY file, split ORDER BY line", "PARTITION BY file ORDER BY split"
+    lines = text_files.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+        r"endswith(value, '\r') AS has_cr",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    ).withColumn("odd", F.expr(f"sum(quotes) OVER ({in_split} ROWS UNBOUNDED PRECEDING) % 2 = 1"))
+
+    cases = [f"count_if(odd = {odd} AND {ending})" for odd in ("false", "true") for ending in ("true", "has_cr")]
+    totals = "sum(quotes) AS quotes", "min_by(has_cr, line) AS has_cr", "max(line) AS last"
+    splits = (
+        lines.groupBy("file", "split")
+        .agg(*map(F.expr, totals), F.array(*map(F.expr, cases)).alias("cases"))
+        .selectExpr(
+            "*",
+            f"sum(quotes) OVER ({in_file} {_EARLIER}) % 2 <=> 1 AS inside",
+            f"first(has_cr) OVER ({in_file}) AS crlf",
+        )
+        .selectExpr(
+            "file",
+            "split",
+            "inside",
+            "crlf",
+            f"coalesce(sum(cases[2 * int(inside) + int(crlf)]) OVER ({in_file} {_EARLIER}), 0) AS closed",
+            f"if(lead(split) OVER ({in_file}) IS NULL, last, NULL) AS last",
+        )
+    )
+    return (
+        lines.join(splits.hint("shuffle_hash"), ["file", "split"])
+        .selectExpr("*", "inside <> odd AS open_after", "inside = odd AND (has_cr OR NOT crlf) AS closes")
+        .selectExpr(
+            "*",
+            "open_after <> (quotes % 2 = 1) AS open_before",
+            "line <=> last AS ends_file",
+            "if(closes AND crlf, left(value, length(value) - 1), value) AS text",
+            f"closed + count_if(closes) OVER ({in_split} {_EARLIER}) AS records_before",
+        )
     )
+
+
+def _report(lines: DataFrame, fields: int) -> DataFrame:
+    fault = f"""CASE WHEN any(open_quote) THEN 'open_quote' WHEN any(line_break) THEN 'line_break'
+        WHEN record = 0 OR every(text = '') THEN NULL
+        WHEN sum(separators) > {fields - 1} THEN 'extra_field'
+        WHEN sum(separators) < {fields - 1} THEN 'missing_field' END"""
+    records = lines.groupBy("file", "record").agg(
+        F.expr(fault).alias("reason"), F.expr("any(record > 0 AND text <> '') AS filled"), F.sum("size").alias("size")
+    )
+    return records.groupBy("file").agg(
+        F.expr("max(record) AS record_count"),
+        F.expr("count(reason) AS bad_records"),
+        F.expr("min(record) FILTER (WHERE reason IS NOT NULL) AS first_bad_record"),
+        F.expr("min_by(reason, record) FILTER (WHERE reason IS NOT NULL) AS reason"),
+        F.expr("any(reason <=> 'open_quote') AS open_quote"),
+        F.expr("if(count(reason) = 0, count_if(filled), 0) AS records_accepted"),
+        F.expr("if(count(reason) = 0, sum(if(filled, size, 0)), 0) AS bytes_accepted"),
+    )
+
+
+def _decoded(lines: DataFrame, schema: Schema, sep: str) -> DataFrame:
+    lines = lines.where("record > 0")
+    in_order = r"array_join(sort_array(collect_list(struct(place, text))).text, '\n') AS text"
+    joined = lines.where("spans_lines").groupBy("file", "record").agg(F.expr(in_order))
+    records = lines.where("NOT spans_lines AND text <> ''").select("text").union(joined.select("text"))
+    field = f'((?:"[^"]*+"|[^"{re.escape(sep)}]++)*+){re.escape(sep)}'
+    split = records.select(F.regexp_extract_all(F.concat("text", F.lit(sep)), F.lit(field)).alias("fields"))
+    values = (decode_csv_field(F.get("fields", place)) for place in range(len(schema)))
+    return split.select(*(value.cast(sql_type).alias(name) for value, (name, sql_type) in zip(values, schema.items())))

@@ -226,3 +226,24 @@ def read_record(text: str | None) -> tuple[str, str | None]:
 
 def record_statuses(tables: Rows) -> list[tuple]:
     return [(row["file_name"], row["record_no"], *read_record(row["vendornumber"])) for row in tables["key_list"]]
+
+
+def read_upload(content: str) -> list[tuple[str, str | None]]:
+    """The status and value of each record that follows the header of a one-column CSV file."""
+    header, _, body = content.partition("\n")
+    line_end, records, record = "\r\n" if header.endswith("\r") else "\n", [], ""
+    for character in body:
+        record += character
+        if record.endswith(line_end) and record.count('"') % 2 == 0:
+            records.append(record.removesuffix(line_end))
+            record = ""
+    return [read_record(text) for text in records + [record] * bool(record)]
+
+
+def upload_report(content: str) -> tuple:
+    """Records, bad records, the first of those, whether a quote stays open, and the numbers and bytes accepted."""
+    records = read_upload(content)
+    bad = [number for number, (status, _) in enumerate(records, start=1) if status not in ("ok", "blank")]
+    accepted = [value.encode() for status, value in records if status == "ok" and not bad]
+    ends_open = content.count('"') % 2 == 1
+    return len(records), len(bad), min(bad, default=None), ends_open, len(accepted), sum(map(len, accepted))

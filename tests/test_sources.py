@@ -3,12 +3,11 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
-from lakecull import SchemaError, open_catalog, open_registry, open_tables
+from lakecull import SchemaError, UploadError, open_catalog, open_registry, open_tables
 from lakecull.jobs.worklist import KEY_FILE_SCHEMA, WORKLIST_SCHEMA, StoredWorklist, screen_key_records
-from lakecull.sources.key_files import load_key_csv
+from lakecull.sources.key_files import load_key_csv, screen_uploads
+from tests import brute_force
 from tests.comparing import assert_same_rows, values
 from tests.registries import ODD_NUMBERS, uploads, write_key_file
 
@@ -44,23 +43,66 @@ def test_payload_columns_are_required_only_on_request(spark, tmp_path):
         open_registry(spark, str(tmp_path), all_columns=True)["owned_record"]
 
 
-@pytest.mark.parametrize(("line_end", "named"), [("\n", None), ("\r\n", "\r\n")])
-def test_key_files_give_back_exactly_what_was_written(spark, tmp_path, line_end, named):
+def splitting(spark, size: str):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_key_files_give_back_exactly_what_was_written(spark, tmp_path, line_end):
     chance = random.Random(0)
-    # Made-up noise, enough to cross the reader's buffer boundaries several times.
+    # Made-up noise, enough for several splits to begin inside quotes.
     noise = ["".join(chance.choices('0a ,"\r\n\t\\#é😀', k=chance.randrange(40))) for _ in range(60_000)]
     numbers = ["007", "007", "null", *ODD_NUMBERS, *noise]
     files = [write_key_file(tmp_path / name, None, *numbers, None, line_end=line_end) for name in ("a.csv", "b.csv")]
-    loaded = load_key_csv(spark, files, KEY_FILE_SCHEMA, line_end=named)
+    loaded = load_key_csv(splitting(spark, "200k"), files, KEY_FILE_SCHEMA)
     assert_same_rows(loaded, [(number,) for number in numbers] * 2)
 
 
 def test_spreadsheet_line_ends_are_detected_and_other_dialects_can_be_named(spark, tmp_path):
     spreadsheet = write_key_file(tmp_path / "a.csv", "007", "x,y", line_end="\r\n")
     assert values(load_key_csv(spark, spreadsheet, KEY_FILE_SCHEMA)) == ["007", "x,y"]
-    (tmp_path / "b.csv").write_text("007;3\n")
+    (tmp_path / "b.csv").write_text('007;3\n"a;\nb";4')
     schema = {"number": "string", "tenant": "bigint"}
-    assert_same_rows(load_key_csv(spark, str(tmp_path / "b.csv"), schema, ";", False, multiline=False), [("007", 3)])
+    assert_same_rows(load_key_csv(spark, str(tmp_path / "b.csv"), schema, ";", False), [("007", 3), ("a;\nb", 4)])
+
+
+def test_quoting_may_start_anywhere_and_a_space_is_a_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfVendor Number\r\n"2"x\r\n \r\n\r\n"a\r\nb"\r\nlast')
+    assert values(load_key_csv(spark, str(tmp_path), KEY_FILE_SCHEMA)) == [" ", "2x", "a\r\nb", "last"]
+
+
+# Deliberately corrupted uploads.
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        ('Vendor Number\n1\n"junk\n2\na,b\n', "open_quote in record 2"),
+        ('"Vendor Number\n1\n', "open_quote in record 0"),
+        ("Vendor Number\n1\n2\r\n", "line_break in record 2"),
+        ("Vendor Number\r\n1\n2\r\n", "line_break in record 1"),
+        ("Vendor Number\r1\r2\r", "line_break in record 0"),
+    ],
+)
+def test_a_broken_file_is_refused_by_name(spark, tmp_path, content, fault):
+    (tmp_path / "my keys.csv").write_bytes(content.encode())
+    with pytest.raises(UploadError, match=f"my keys.csv is refused: {fault}"):
+        load_key_csv(spark, str(tmp_path), KEY_FILE_SCHEMA)
+
+
+def test_each_upload_is_judged_whole_wherever_its_splits_fall(spark, tmp_path):
+    chance, contents = random.Random(0), {}
+    # Made-up uploads, most of them corrupted.
+    for number, line_end in enumerate(["\n", "\r\n"] * 8):
+        records = chance.choices(["7", "", 'é"a\n""\r\nb"', '"', "\n", "\r", ","], [9, 3, 9, 1, 0.4, 0.4, 0.4], k=14)
+        contents[f"{number}.csv"] = line_end.join(["Number", *records, ""])
+        (tmp_path / f"{number}.csv").write_bytes(contents[f"{number}.csv"].encode())
+    report, rows = screen_uploads(splitting(spark, "32"), str(tmp_path), KEY_FILE_SCHEMA)
+    expected = {name: brute_force.upload_report(content) for name, content in contents.items()}
+    assert {row.file.rpartition("/")[2]: row[1:] for row in report.drop("reason").collect()} == expected
+    accepted = [brute_force.read_upload(contents[name]) for name, figures in expected.items() if not figures[1]]
+    assert 0 < len(accepted) < len(contents)
+    assert_same_rows(rows, [(value,) for records in accepted for status, value in records if status == "ok"])
 
 
 def test_loads_append_and_a_malformed_one_stages_nothing(spark, tmp_path):
@@ -68,10 +110,13 @@ def test_loads_append_and_a_malformed_one_stages_nothing(spark, tmp_path):
     assert dict(worklist.create().dtypes) == WORKLIST_SCHEMA
     worklist.load(good)
     (tmp_path / "bad.csv").write_text("Vendor Number\n008\n009,remove\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED"):
+    with pytest.raises(UploadError, match="bad.csv is refused: extra_field in record 2"):
         worklist.load([good, str(tmp_path / "bad.csv")])
     reloaded = StoredWorklist(spark, str(tmp_path / "worklist")).load(good)
     assert_same_rows(reloaded, [("007", *[None] * 7, False, None)] * 2)
+    lenient = StoredWorklist(spark, str(tmp_path / "worklist"))
+    assert values(lenient.load_accepted([good, str(tmp_path / "bad.csv")]), "reason") == ["extra_field", None]
+    assert values(lenient.rows) == ["007"] * 3
 
 
 def test_malformed_records_are_quarantined_with_their_place_and_reason(request_over):
