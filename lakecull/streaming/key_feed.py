@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakecull.concurrency import for_each
 from lakecull.jobs.request import NUMBER, Request, Scope, trashed_groups
 from lakecull.jobs.worklist import FLAG
-from lakecull.operators.cascade import Purge, cascade_purge
+from lakecull.operators.cascade import cascade_purge
 from lakecull.operators.filters import filter_not_null
-from lakecull.operators.frames import stack
 from lakecull.operators.frozen import freeze
 from lakecull.operators.joins import mark_members
-from lakecull.operators.keys import KEY
 from lakecull.operators.lookup import lookup
 from lakecull.operators.mutations import first_per_key
 from lakecull.plans.registry import DATA_TABLES, VENDOR
 from lakecull.plans.vendor import VENDOR_PLAN
 from lakecull.sources.files import refuse_overlap
 from lakecull.sources.tables import Tables
-from lakecull.sources.versions import Append, Change, Replace, Upsert, Version
+from lakecull.sources.versions import Change, Replace, Upsert, Version
 from lakecull.streaming.batches import start_job
 
 _WORKLIST = "worklist"
@@ -36,8 +35,6 @@ _WORKLIST_SCHEMA = {
     FLAG: "boolean",
 }
 
-_PENDING = "pending_keys"
-_PENDING_SCHEMA = {"key_set": "string", KEY: "bigint"}
 _RULE_KEYS = tuple(dict.fromkeys(rule.keys for rule in VENDOR_PLAN.rules))
 
 
@@ -70,36 +67,25 @@ def resolved_keys(version: Version) -> DataFrame:
 
 
 def start_purging(
-    uploads: DataFrame, source: Tables, scope: Scope, folder: str, every: str | None = None, rewrite_every: int = 10
+    uploads: DataFrame, source: Tables, scope: Scope, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Run the whole purge on each batch of numbers, and publish one version of all tables per batch.
 
-    Keys are always looked up in the unchanged source, so the outcome is that of one purge of all numbers so far.
-    Rewriting every table for every batch would be wasteful: a version holds the tables as last rewritten plus the keys
-    found since, and those keys are applied to the files on every ``rewrite_every``-th batch.
+    Keys are always looked up in the unchanged source, so the outcome is that of one purge of all numbers so far. The
+    first version holds every table, so a reader needs nothing but the folder. Later ones share the files of the tables
+    that lose no row.
     """
     refuse_overlap(source.spark, folder, source.folders())
     source.fetch(*DATA_TABLES)
 
     def purge(numbers: DataFrame, version: Version) -> Mapping[str, Change]:
-        found = Request(source, numbers, scope).keys.fetch(*_RULE_KEYS)
-        fresh = stack(keys.rows.select(F.lit(name).alias("key_set"), KEY) for name, keys in zip(_RULE_KEYS, found))
-        if (version.number + 1) % rewrite_every:
-            return {_PENDING: Append(fresh)}
-        pending = stack([version.table_or_empty(_PENDING, _PENDING_SCHEMA), fresh])
-        tables = {name: Replace(of.survivors) for name, of in _apply(source, version, pending).changed().items()}
-        return {**tables, _PENDING: Replace(fresh.limit(0))}
-
-    return start_job(uploads, folder, purge, every)
+        keys = dict(zip(_RULE_KEYS, Request(source, numbers, scope).keys.fetch(*_RULE_KEYS)))
+        batch = cascade_purge(source.updated(version.tables), VENDOR_PLAN, keys=keys)
 
+        def is_due(table: str) -> bool:
+            return table not in version.tables or not batch.verdicts[table].affected.isEmpty()
 
-def purged_tables(source: Tables, version: Version) -> Tables:
-    """The registry as one version of ``start_purging`` has it."""
-    pending = version.table_or_empty(_PENDING, _PENDING_SCHEMA)
-    current = source.updated(version.tables) if pending.isEmpty() else _apply(source, version, pending).next_state()
-    return current.only(*DATA_TABLES)
+        due = for_each(source.spark, DATA_TABLES, is_due)
+        return {table: Replace(batch.survivors(table)) for table in DATA_TABLES if due[table]}
 
-
-def _apply(source: Tables, version: Version, pending: DataFrame) -> Purge:
-    keys = {name: pending.where(F.col("key_set") == name).select(KEY) for name in _RULE_KEYS}
-    return cascade_purge(source.updated(version.tables), VENDOR_PLAN, keys=keys)
+    return start_job(uploads, folder, purge, every)
