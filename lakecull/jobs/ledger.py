@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecull.jobs.request import NUMBER, Scope
+from lakecull.operators.frozen import freeze
 from lakecull.operators.joins import anti_join
 from lakecull.operators.keys import KEY, distinct_keys
 from lakecull.operators.mutations import best_matches
 from lakecull.plans.registry import VENDOR
 from lakecull.sources.files import refuse_overlap
 from lakecull.sources.tables import Tables
-from lakecull.sources.versions import Replace, Upsert, open_version
+from lakecull.sources.versions import Append, Replace, Upsert, open_version
 
 LEDGER_SCHEMA = {
     NUMBER: "string",
@@ -25,11 +26,12 @@ LEDGER_SCHEMA = {
     "last_vendor_id": "bigint",
 }
 
-_LEDGER = "ledger"
+_LEDGER, _LISTINGS = "ledger", "listings"
+_LISTINGS_SCHEMA = {NUMBER: "string", "day": "date"}
 
 
 class PurgeLedger:
-    """The vendor table and the ledger in one folder. A batch commits both, and the fact that it ran, at once."""
+    """The vendor table and the ledger in one folder. A batch commits both, and the numbers it has seen, at once."""
 
     def __init__(self, source: Tables, scope: Scope, folder: str):
         refuse_overlap(source.spark, folder, source.folders())
@@ -55,13 +57,16 @@ class PurgeLedger:
         return self.entries
 
     def apply_batch(self, day: date, numbers: DataFrame) -> None:
-        """Remove each number's target among the remaining vendors. A day that has been applied is skipped."""
-        applied = self._version.notes.get("days", [])
-        if day.isoformat() in applied:
+        """Remove each number's target among the remaining vendors, once per number and day.
+
+        A further upload on a day adds the numbers that the day has not seen yet, and a replay changes nothing.
+        """
+        seen = self._version.table_or_empty(_LISTINGS, _LISTINGS_SCHEMA).where(F.col("day") == day).select(NUMBER)
+        fresh = freeze(anti_join(distinct_keys(numbers, NUMBER).toDF(NUMBER), NUMBER, seen))
+        if not fresh.count:
             return
-        vendors = self.vendors
-        taken = best_matches(numbers, vendors.where(self._scope.contains()), NUMBER, {"taken_id": "id"}, tie_break="id")
-        listed = distinct_keys(numbers, NUMBER).toDF(NUMBER).withColumn("day", F.lit(day))
+        vendors, listed = self.vendors, fresh.rows.withColumn("day", F.lit(day))
+        taken = best_matches(listed, vendors.where(self._scope.contains()), NUMBER, {"taken_id": "id"}, tie_break="id")
         entries = listed.join(taken.rows, NUMBER, "left").join(self.entries, NUMBER, "left").selectExpr(
             NUMBER,
             "least(first_day, day) AS first_day",
@@ -70,7 +75,7 @@ class PurgeLedger:
             "coalesce(vendors_removed, 0) + int(taken_id IS NOT NULL) AS vendors_removed",
             "coalesce(taken_id, last_vendor_id) AS last_vendor_id",
         )
-        changes = {_LEDGER: Upsert(entries, [NUMBER])}
+        changes = {_LEDGER: Upsert(entries, [NUMBER]), _LISTINGS: Append(listed)}
         if taken.count:
             changes[VENDOR] = Replace(anti_join(vendors, "id", taken.select(f"taken_id AS {KEY}")))
-        self._version = self._version.commit(changes, days=[*applied, day.isoformat()])
+        self._version = self._version.commit(changes)
