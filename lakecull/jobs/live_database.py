@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from uuid import uuid4
@@ -14,7 +15,7 @@ from lakecull.operators.cascade import Purge
 from lakecull.operators.dependencies import RemovalGraph, is_link_table
 from lakecull.operators.frames import literal_rows, stack, sum_by
 from lakecull.operators.frozen import freeze
-from lakecull.operators.keys import number_rows
+from lakecull.operators.keys import KEY, number_rows
 from lakecull.operators.verdicts import RULE_NO
 from lakecull.plans.model import Reference
 from lakecull.sources.database import Connect, create_batch_log, run_batches, statement_prefix, with_id_list
@@ -77,6 +78,15 @@ def _unordered_work(purge: Purge, references: Sequence[Reference]) -> Iterator[D
             yield _work(verdicts.removed.where(F.col(RULE_NO) == number), 0, rule.table, prefix, rule.column)
 
 
+def _digest(purge: Purge) -> str:
+    """Identify a purge by its rules and by the keys that each of them uses."""
+    purge.freeze_keys()
+    checksum = f"sum(cast(xxhash64({KEY}) AS decimal(38, 0))) AS checksum"
+    sums = stack(purge.keys_of(number).rows.selectExpr(f"{number} AS rule_no", checksum) for number in purge.rules)
+    described = [(purge.rules[number], total) for number, total in sorted(sums.collect())]
+    return hashlib.sha256(repr(described).encode()).hexdigest()
+
+
 def apply_purge_to_database(
     purge: Purge,
     references: Sequence[Reference],
@@ -91,10 +101,11 @@ def apply_purge_to_database(
     """Run ``plan_statements`` step by step, and report ``rows_deleted`` and ``references_cleared`` per table.
 
     The statements are saved in ``folder`` first. With ``resume``, the job takes them from there, runs only the batches
-    that the database has not committed yet, and reports the totals of the whole run.
+    that the database has not committed yet, and reports the totals of the whole run. A purge with other rules or keys
+    is refused.
     """
     parameters = {"batch_size": batch_size, "hold_referenced": hold_referenced}
-    run = Snapshot.begin(purge.spark, folder, purge.tables.folders(), parameters, resume)
+    run = Snapshot.begin(purge.spark, folder, purge.tables.folders(), {**parameters, "purge": _digest(purge)}, resume)
     statements = run.keep("reports", "statements", partial(plan_statements, purge, references, cut, **parameters)).rows
 
     create_batch_log(connect)

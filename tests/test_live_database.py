@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from lakecull import DestinationError
+from lakecull import DestinationError, Request
 from lakecull.jobs.live_database import apply_purge_to_database
 from lakecull.plans.registry import DATA_TABLES, ID_REFERENCES, REFERENCES, SCHEMAS, VENDOR_SERVICE
 from lakecull.sources.snapshot import Snapshot
@@ -44,7 +44,7 @@ def assert_database_holds(connect, tables):
             assert_same_rows(database.execute(f"SELECT * FROM {table}"), expected)
 
 
-def test_a_run_that_fails_midway_is_finished_by_the_next(spark, purge, connect, tangled_rows, tmp_path):
+def test_a_run_that_fails_midway_is_finished_by_the_next(spark, tangled, purge, connect, tangled_rows, tmp_path):
     folder = str(tmp_path / "run")
     apply = partial(apply_purge_to_database, purge, REFERENCES, [VENDOR_SERVICE], connect, folder, batch_size=25)
     execute(connect, "CREATE TRIGGER outage BEFORE DELETE ON owned_record BEGIN SELECT RAISE(ABORT, 'outage'); END")
@@ -53,6 +53,9 @@ def test_a_run_that_fails_midway_is_finished_by_the_next(spark, purge, connect,
     execute(connect, "DROP TRIGGER outage")
     with pytest.raises(DestinationError, match="stopped run"):
         apply()
+    other = Request(tangled.source, tangled.numbers.where("record_no < 9"), tangled.scope).purge()
+    with pytest.raises(DestinationError, match="was started with"):
+        apply_purge_to_database(other, *apply.args[1:], batch_size=25, resume=True)
 
     expected = brute_force.survivors(tangled_rows)
     lost = [(table, len(tangled_rows[table]) - len(expected[table])) for table in purge.plan.tables]
