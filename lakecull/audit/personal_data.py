@@ -65,6 +65,13 @@ def residual_mentions(request: Request) -> DataFrame:
     return mentions.agg(F.count_distinct("position").alias("mention_count"))
 
 
+def personal_texts(request: Request) -> DataFrame:
+    """The ``detail`` of the targets' names and address lines."""
+    records, (names, addresses) = request.source[OWNED_RECORD], request.keys.fetch("name", "address")
+    lines = semi_join(records.where("kind = 'address_line'"), "id", addresses)
+    return stack([semi_join(records, "id", names), lines]).select("detail")
+
+
 def target_dossiers(request: Request) -> DataFrame:
     """One nested document per target, with its names, address lines and the ids of its events in time order."""
     targets, records = request.targets, filter_not_null(request.source[OWNED_RECORD], "detail")
@@ -82,17 +89,27 @@ def target_dossiers(request: Request) -> DataFrame:
     for alias, column in zip(("mailing", "designated"), ADDRESS_COLUMNS):
         dossiers = lookup(dossiers, lines.select("id", f"texts AS {alias}"), {column: "id"})
 
-    events = request.source[VENDOR_CHILD].where("kind = 'vendor_event'")
-    events = semi_join(events, "clientownedvendor_id", request.target_ids())
-    in_time_order = "sort_array(collect_list(struct(isnull(createtime), createtime, id))).id AS events"
-    histories = events.selectExpr("clientownedvendor_id AS covid", "createtime", "id").distinct()
-    return dossiers.join(histories.groupBy("covid").agg(F.expr(in_time_order)), "covid", "left").selectExpr(
+    dossiers = dossiers.selectExpr(
         "covid AS vendor_id",
         NUMBER,
         "sort_array(coalesce(names, array())) AS vendor_names",
         "sort_array(array_union(coalesce(mailing, array()), coalesce(designated, array()))) AS address_lines",
-        "coalesce(events, array()) AS event_ids",
     )
+    # The pieces of a history come together only in the finished row, so no long list is sorted or joined.
+    parts = dossiers.unionByName(_event_pieces(request), allowMissingColumns=True).groupBy("vendor_id")
+    single = (F.first(name, ignorenulls=True).alias(name) for name in dossiers.columns[1:])
+    return parts.agg(*single, F.expr("flatten(sort_array(collect_list(piece)).ids) AS event_ids"))
+
+
+def _event_pieces(request: Request) -> DataFrame:
+    """Each target's event ids in time order, in numbered pieces. A long history is sorted by many tasks."""
+    events = request.source[VENDOR_CHILD].where("kind = 'vendor_event'")
+    events = semi_join(events, "clientownedvendor_id", request.target_ids())
+    events = events.selectExpr("clientownedvendor_id AS vendor_id", "isnull(createtime) AS undated", "createtime", "id")
+    ranged = freeze(events.distinct()).rows.repartitionByRange(*events.columns)
+    in_order = F.expr("sort_array(collect_list(struct(undated, createtime, id))).id AS ids")
+    pieces = ranged.withColumn("number", F.spark_partition_id()).groupBy("vendor_id", "number").agg(in_order)
+    return pieces.selectExpr("vendor_id", "struct(number, ids) AS piece")
 
 
 def export_target_dossiers(request: Request, destination: str) -> DataFrame:

@@ -13,40 +13,53 @@ from lakecull.operators.joins import semi_join
 from lakecull.operators.keys import KEY, Keys, freeze_keys
 from lakecull.operators.lookup import lookup
 
+# Two shortened texts meet under the position that both have lost; a shortened and a whole one under one of these.
+_LONGER = {"left": -1, "right": -2}
+
 
 def one_edit_pairs(left: Keys, right: Keys) -> DataFrame:
     """Every distinct ``left_text`` and ``right_text`` that differ by one inserted, deleted or replaced code point.
 
     Such texts become equal when one of them, or both at the same position, lose a character. So the two sides are
-    joined on hashes of those shortened forms, which pairs nothing but true neighbours and hash collisions, and the
-    few pairs are then checked exactly. Only hashes are shuffled per character, never the texts.
+    joined on hashes of those shortened forms, which pairs true neighbours once each and nothing else but hash
+    collisions, and the pairs are then checked exactly. The work is linear in the length of the texts.
     """
     spark = (left.rows if isinstance(left, Frozen) else left).sparkSession
     left, right = together(spark, partial(freeze_keys, left), partial(freeze_keys, right))
-    ours, theirs = together(
-        spark, lambda: freeze(_shortened(left, right, "left")), lambda: _shortened(right, left, "right")
-    )
-    candidates = (
-        lookup(theirs, ours, "form", "inner")
-        .where("left_gap = right_gap OR left_gap = 0 OR right_gap = 0")
-        .select("left_hash", "right_hash")
-        .distinct()
-    )
-    pairs = freeze(candidates).rows
+    ours, theirs = together(spark, partial(_forms, left, right, "left"), partial(_forms, right, left, "right"))
+    pairs = freeze(lookup(theirs.rows, ours, ["form", "edit"], "inner").drop("form", "edit")).rows
     for side, texts in (("left", left), ("right", right)):
         by_hash = texts.select(f"xxhash64({KEY}) AS {side}_hash", f"{KEY} AS {side}_text")
         pairs = lookup(pairs, by_hash, f"{side}_hash", "inner")
-    return pairs.where(F.levenshtein("left_text", "right_text", 1) == 1).select("left_text", "right_text")
+    shortened = (f"left({side}_text, {side}_gap - 1) || substr({side}_text, {side}_gap + 1)" for side in _LONGER)
+    return pairs.where(f"left_text <> right_text AND {' = '.join(shortened)}").select("left_text", "right_text")
 
 
-def _shortened(texts: Frozen, others: Frozen, side: str) -> DataFrame:
+def _forms(texts: Frozen, others: Frozen, side: str) -> Frozen:
     """The hashed ``form`` of each text without the character at ``gap``; gap 0 is the whole text.
 
-    A text takes quadratic time in its length, so it is skipped if no text on the other side has a fitting length.
+    A form's hash is the XOR of the hashes of its characters with their positions, so all forms of a text follow from
+    two running values: over the characters where they are, and over the characters moved up by one.
     """
     fitting = others.rows.selectExpr(f"explode(sequence(length({KEY}) - 1, length({KEY}) + 1))")
     kept = semi_join(texts.rows.withColumn("size", F.length(KEY)), "size", fitting)
-    forms = f"transform(sequence(0, size), gap -> xxhash64(left({KEY}, gap - 1) || substr({KEY}, gap + 1)))"
-    return kept.selectExpr(f"xxhash64({KEY}) AS {side}_hash", f"{forms} AS forms").selectExpr(
-        f"{side}_hash", f"posexplode_outer(forms) AS ({side}_gap, form)"
+    whole_texts = kept.selectExpr(f"xxhash64({KEY}) AS hash", KEY).repartition("hash")
+    characters = whole_texts.selectExpr("hash", f"posexplode_outer(regexp_extract_all({KEY}, '(?s).', 0)) AS (at, it)")
+
+    in_text = "PARTITION BY hash ORDER BY at"
+    so_far, overall = f"{in_text} ROWS UNBOUNDED PRECEDING", "PARTITION BY hash"
+    placed, moved = "if(it IS NULL, 0L, xxhash64(it, at))", "xxhash64(it, at - 1)"
+    before = f"bit_xor({placed}) OVER ({so_far}) ^ {placed}"
+    after = f"bit_xor({moved}) OVER ({overall}) ^ bit_xor({moved}) OVER ({so_far})"
+    hashed = characters.selectExpr(
+        "hash",
+        "at + 1 AS gap",
+        f"{before} ^ {after} AS shortened",
+        f"bit_xor({placed}) OVER ({overall}) AS whole",
+        # Losing any character of a run gives the same text.
+        f"NOT it <=> lag(it) OVER ({in_text}) AS starts_run",
     )
+    (shorter,) = (tag for name, tag in _LONGER.items() if name != side)
+    forms = f"""stack(3, shortened, gap, gap, shortened, if(starts_run, {_LONGER[side]}, NULL), gap,
+        whole, if(coalesce(gap, 1) = 1, {shorter}, NULL), 0) AS (form, edit, {side}_gap)"""
+    return freeze(hashed.selectExpr(f"hash AS {side}_hash", forms).where("edit IS NOT NULL"))

@@ -53,6 +53,13 @@ def test_all_pairs_one_edit_apart_are_found(either_spark):
     assert_same_rows(one_edit_pairs(rows, rows), expected)
 
 
+def test_very_long_and_repetitive_texts_are_matched_in_full(spark):
+    texts = ["é" * 100_000, "é" * 100_001, "é" * 50_000 + "b" + "é" * 49_999, "ab" * 50_000]
+    rows = spark.createDataFrame(zip(texts), "text string")
+    found = [tuple(map(texts.index, pair)) for pair in one_edit_pairs(rows, rows).collect()]
+    assert sorted(found) == [(0, 1), (0, 2), (1, 0), (2, 0)]
+
+
 def test_a_diff_covers_every_column_and_ignores_copies_and_map_order(spark):
     schema, long_text = "id bigint, note string, labels map<string, int>, tags array<string>", "x" * 100
     same = (1, None, {"a": 1, "b": None}, [None])
