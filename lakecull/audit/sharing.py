@@ -12,7 +12,7 @@ from lakecull.operators.frames import stack, sum_by
 from lakecull.operators.frozen import freeze
 from lakecull.operators.joins import mark_members
 from lakecull.operators.keys import KEY, guard_shared, key_values
-from lakecull.operators.lookup import lookup
+from lakecull.operators.lookup import KeyProfile, lookup
 from lakecull.operators.matching import Match, first_match
 from lakecull.plans.registry import ADDRESS_COLUMNS, GROUP, VENDOR
 
@@ -38,8 +38,10 @@ def shared_candidates(request: Request) -> DataFrame:
 def cross_tenant_exposure(request: Request) -> DataFrame:
     """The other tenants that have vendors who would lose an address, a group or a service."""
     vendors = request.source[VENDOR].where(F.col("client_id") != request.scope.tenant)
+    profile = KeyProfile(vendors, (column for columns in SHARED_RECORDS.values() for column in columns))
     for (record, columns), keys in zip(SHARED_RECORDS.items(), request.keys.fetch(*SHARED_RECORDS)):
-        vendors = first_match(vendors, dict(enumerate(Match(column, keys) for column in columns)), f"lost_{record}")
+        matches = dict(enumerate(Match(column, keys) for column in columns))
+        vendors = first_match(vendors, matches, f"lost_{record}", profile=profile)
     return (
         vendors.groupBy("client_id")
         .agg(

@@ -17,6 +17,7 @@ from lakecull.jobs.request import Request, Scope
 from lakecull.jobs.retained import master_vendor_connections
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, purge_vendors, sweep_residuals
 from lakecull.jobs.worklist import KEY_FILE_SCHEMA, resolve_targets
+from lakecull.operators.dependencies import RemovalGraph, holding_back
 from lakecull.operators.summaries import impact_report, table_totals
 from lakecull.plans.model import Mode
 from lakecull.plans.registry import DATA_TABLES, open_registry
@@ -60,7 +61,7 @@ def _request(spark: SparkSession, args: argparse.Namespace) -> Request:
 
 
 def _options(args: argparse.Namespace) -> PurgeOptions:
-    return PurgeOptions(args.mode, args.owners, args.roles, args.guarded, args.normalized)
+    return PurgeOptions(args.mode, args.owners, args.roles, args.guarded, args.normalized, args.restricted)
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -79,7 +80,10 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
 def _dry_run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Count the rows that each rule would affect."""
     options = _options(args)
-    _show(impact_report(_request(spark, args).purge(options.plan(), options.mode)).orderBy("rule_no"))
+    purge = _request(spark, args).purge(options.plan(), options.mode)
+    if options.restricted:
+        purge = holding_back(purge, options.references(), RemovalGraph.of(purge, options.references()).holders())
+    _show(impact_report(purge).orderBy("rule_no"))
     return DONE
 
 
@@ -126,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--owners", action="store_true", help="also remove owners and their collections")
     options.add_argument("--roles", action="store_true", help="also remove the representatives' roles")
     options.add_argument("--guarded", action="store_true", help="keep shared records that survivors still use")
+    options.add_argument("--restricted", action="store_true", help="keep every row that a remaining row refers to")
     options.add_argument("--normalized", action="store_true", help="the source has one table per kind of row")
     destination.add_argument("--destination", required=True, help="folder for the new snapshot")
 

@@ -1,7 +1,9 @@
-"""Single stages of the vendor purge, each judged on the tables it is given."""
+"""Single stages of the vendor purge, each judged on the tables it is given and published as a new snapshot."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from lakecull.concurrency import together
@@ -20,28 +22,27 @@ from lakecull.plans.vendor import ATTACHMENT_PLAN, Stage, stage_plan
 from lakecull.sources.tables import Changes
 
 
-def run_stage(request: Request, stage: Stage) -> Changes:
+def run_stage(request: Request, stage: Stage, destination: str) -> Changes:
     """Run one stage. The report has the ``change_type`` and ``row_count`` of each affected table and id."""
     purge = request.purge(stage_plan(stage))
     if stage is Stage.SUBJECTS:
         together(request.spark, purge.freeze_keys, lambda: checks.warn_about_vendor_subjects(purge))
-    return Changes(changed_ids(purge), purge.changed_tables())
+    published = purge.publish(destination)
+    return Changes(changed_ids(published), published.changed_tables())
 
 
-def purge_roles(request: Request) -> Changes:
+def purge_roles(request: Request, destination: str) -> Changes:
     """Run the role stage, and report for each removed role its rule and how many other vendors still hold it."""
-    purge = request.purge(stage_plan(Stage.ROLES))
-    removed, roles, others = together(
-        request.spark, lambda: purge.removed(OWNED_RECORD), lambda: request.keys["role"], request.other_vendors
-    )
-    per_role = removed.groupBy(F.col("id").alias(KEY), RULE_NAME).count()
+    publish = partial(request.purge(stage_plan(Stage.ROLES)).publish, destination)
+    purge, roles, others = together(request.spark, publish, lambda: request.keys["role"], request.other_vendors)
+    per_role = purge.removed(OWNED_RECORD).groupBy(F.col("id").alias(KEY), RULE_NAME).count()
     report = per_role.join(guard_shared(roles, key_values(others, *ROLE_COLUMNS)), KEY).selectExpr(
         f"{KEY} AS role_id", f"{RULE_NAME} AS rule_name", "count AS row_count", "holders AS other_vendors"
     )
     return Changes(report, purge.changed_tables())
 
 
-def purge_attachments(request: Request, strict: bool = False) -> Changes:
+def purge_attachments(request: Request, destination: str, strict: bool = False) -> Changes:
     """Remove the response files of purged services with their content, and report what each file frees.
 
     Shared content counts for every file, and ``still_used`` says that a surviving file loses it too. With ``strict``,
@@ -50,9 +51,11 @@ def purge_attachments(request: Request, strict: bool = False) -> Changes:
     purge = request.purge(ATTACHMENT_PLAN)
     if strict:
         checks.refuse_unreadable(checks.unreadable_stream_keys(purge.removed(FILE)))
+    # The snapshot keeps nothing of the removed content but its ids, so the bytes are counted in the input.
     chunks = purge.removed(CONTENT).selectExpr(
         f"streamid AS {KEY}", "1 AS chunk_count", "length(chunk_bytes) AS content_bytes"
     )
+    purge = purge.publish(destination, recorded=["streamid"])
     users = semi_join(key_values(purge.survivors(FILE), cast_key("streamid")), KEY, purge.keys["content"])
     contents = freeze(sum_by([KEY], chunks, users.selectExpr(KEY, "1 AS users")))
     files = purge.removed(FILE).select(F.col("id").alias("file_id"), cast_key("streamid").alias("stream_key"))

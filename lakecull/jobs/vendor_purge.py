@@ -19,9 +19,13 @@ from lakecull.jobs import checks
 from lakecull.jobs.request import NUMBER, Request, Scope
 from lakecull.jobs.worklist import FLAG, KEY_FILE_SCHEMA, resolve_targets
 from lakecull.operators.cascade import Purge, by_set_name, cascade_purge
+from lakecull.operators.dependencies import RemovalGraph, holding_back
 from lakecull.operators.filters import filter_flag
+from lakecull.operators.frames import sum_by
+from lakecull.operators.frozen import freeze
+from lakecull.operators.lookup import lookup
 from lakecull.operators.orphans import new_orphans
-from lakecull.operators.summaries import table_totals
+from lakecull.operators.summaries import every_id, impact_report, purge_totals
 from lakecull.plans.model import Mode, Plan, Reference
 from lakecull.plans.normalized import NORMALIZED_REFERENCES, normalized_plan
 from lakecull.plans.registry import FILE, OWNER, REFERENCES, open_registry
@@ -33,6 +37,7 @@ from lakecull.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 _KEYS, _REPORTS = "keys", "reports"
+_RECORDED, _ROW = ("kind",), ("row_id", "table_name")
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,7 @@ class PurgeOptions:
         roles: also remove the role records of the targets' representatives.
         guarded: keep any group, collection, service, address, file or content that survivors still use.
         normalized: the source has one table per kind of row, as the database does, instead of the stacked exports.
+        restricted: keep every row that a remaining row refers to, to any depth, so that no reference breaks.
     """
 
     mode: Mode = Mode.SNAPSHOT
@@ -52,6 +58,7 @@ class PurgeOptions:
     roles: bool = False
     guarded: bool = False
     normalized: bool = False
+    restricted: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", Mode(self.mode))
@@ -90,7 +97,8 @@ class VendorPurge:
     """One run of the purge into one destination.
 
     Every step saves its result there and is skipped if it finds one, so with ``resume`` a stopped run finishes from
-    its saved keys, even if the source has lost the targets in the meantime.
+    its saved keys, even if the source has lost the targets in the meantime. The ids that a written table has lost are
+    saved with it, so the reports of a resumed run are those of an unbroken one.
     """
 
     def __init__(
@@ -122,6 +130,15 @@ class VendorPurge:
         tables = self.request.source.updated(starts)
         return cascade_purge(tables, self.options.plan(), self.options.mode, keeper=partial(self.snapshot.keep, _KEYS))
 
+    @cached_property
+    def _applied(self) -> Purge:
+        return _as_allowed(self.purge, self.options, self.snapshot)
+
+    @cached_property
+    def outcome(self) -> Purge:
+        """The purge as it is stored: the survivors, and the id and kind of every row that went."""
+        return self._applied.written_to(self.snapshot, self.options.tables(), _RECORDED)
+
     def expectations(self, expected: Mapping[str, int]) -> DataFrame:
         """The result of each check."""
         name = "expectations-" + hashlib.sha256(json.dumps(expected, sort_keys=True).encode()).hexdigest()[:12]
@@ -129,8 +146,17 @@ class VendorPurge:
 
     def new_orphans(self) -> DataFrame:
         """The surviving rows that lose a parent."""
-        references = self.options.references()
-        return self.snapshot.keep(_REPORTS, "new_orphans", lambda: new_orphans(self.purge, references)).rows
+        so_far = self._applied.written_to(self.snapshot, self.snapshot.written(), _RECORDED)
+        return self.snapshot.keep(_REPORTS, "new_orphans", partial(new_orphans, so_far, self.options.references())).rows
+
+    def held_rows(self) -> DataFrame:
+        """The ids that a restricted purge spares, each with a remaining row that refers to it."""
+        return _holders(self.purge, self.options, self.snapshot).where("hold_depth IS NOT NULL")
+
+    def rule_counts(self) -> DataFrame:
+        """The rows that each rule has affected in the published snapshot."""
+        self.tables()
+        return self.snapshot.keep(_REPORTS, "rule_counts", lambda: impact_report(self.outcome).orderBy("rule_no")).rows
 
     def held_back(self) -> DataFrame:
         """The keys that a guarded purge spares, each with its guard."""
@@ -139,7 +165,7 @@ class VendorPurge:
     def unreadable_stream_keys(self) -> DataFrame:
         """The removed files whose content stays because their stream key is not a number."""
         report = self.snapshot.keep(
-            _REPORTS, "unreadable_stream_keys", lambda: checks.unreadable_stream_keys(self.purge.removed(FILE))
+            _REPORTS, "unreadable_stream_keys", lambda: checks.unreadable_stream_keys(self._applied.removed(FILE))
         )
         if report.count:
             log.warning("%d removed files have an unreadable stream key; their content stays.", report.count)
@@ -147,8 +173,8 @@ class VendorPurge:
 
     def write(self, *names: str) -> Tables:
         """Save all keys and write some tables ahead of the rest, without publishing."""
-        self.purge.freeze_keys()
-        return self.snapshot.write(self.purge.next_state().only(*names))
+        self._save_keys_and_reports()
+        return self.snapshot.write(self.outcome.next_state().only(*names))
 
     def publish(self, gates: Gates = Gates()) -> bool:
         """Do what is left to do, and say whether the snapshot is complete. It is not if a gate stopped the run."""
@@ -163,7 +189,7 @@ class VendorPurge:
         if not gates.allow_new_orphans and not self.new_orphans().isEmpty():
             log.warning("Nothing is published: some surviving rows would lose a parent.")
             return False
-        self.snapshot.publish(self.purge.next_state().only(*self.options.tables()))
+        self.snapshot.publish(self.outcome.next_state().only(*self.options.tables()))
         return True
 
     def _save_keys_and_reports(self) -> None:
@@ -176,12 +202,29 @@ class VendorPurge:
         return self.snapshot.tables(self.request.source.schemas)
 
     def totals(self) -> DataFrame:
-        """Each published table, as read back from storage, against the source."""
-        return table_totals(self.request.source, self.tables())
+        """What each published table has lost and kept, as read back; for a restricted purge also its ``rows_held``."""
+        tables = self.tables()
+        totals = purge_totals(self.outcome, list(tables))
+        if not self.options.restricted:
+            return totals
+        held = lookup(every_id(tables), freeze(self.held_rows().select(*_ROW)), _ROW, "semi")
+        with_held = sum_by(["table_name"], totals, held.selectExpr("table_name", "1 AS rows_held"))
+        return with_held.select(*totals.columns[:3], "rows_held", *totals.columns[3:])
+
+
+def _holders(purge: Purge, options: PurgeOptions, snapshot: Snapshot) -> DataFrame:
+    return snapshot.keep(_REPORTS, "holds", lambda: RemovalGraph.of(purge, options.references()).holders()).rows
+
+
+def _as_allowed(purge: Purge, options: PurgeOptions, snapshot: Snapshot) -> Purge:
+    """The purge itself, or if it is restricted, the part of it that breaks no reference."""
+    if not options.restricted:
+        return purge
+    return holding_back(purge, options.references(), _holders(purge, options, snapshot))
 
 
 def _digest(numbers: DataFrame) -> str:
-    """Identify a key list whatever its order and files. Reading it also finds malformed records before any write."""
+    """Identify a key list whatever its order and files."""
     present = numbers.where(f"{NUMBER} IS NOT NULL")
     count, total = present.selectExpr("count(*)", f"sum(cast(xxhash64({NUMBER}) AS decimal(38, 0)))").first()
     return f"{count}:{total}"
@@ -238,5 +281,6 @@ def sweep_residuals(tables: Tables, finished_run: str, destination: str) -> Purg
     sweep = cascade_purge(tables, plan, keys=fixed, earlier=saved, keeper=keeper)
     carry_over = [partial(keeper, name, lambda keys=keys: keys.rows) for name, keys in fixed.items()]
     together(tables.spark, sweep.freeze_keys, *carry_over)
+    sweep = _as_allowed(sweep, options, snapshot)
     snapshot.publish(sweep.next_state().only(*options.tables()))
     return sweep

@@ -25,10 +25,11 @@ def is_set(column: str) -> Column:
     return F.expr(f"getbit({BITS}, {_bit_of(column)}) <=> 1")
 
 
-def pack(rows: DataFrame, column: str, *by: str) -> DataFrame:
+def pack(rows: DataFrame, column: str, *by: str, **aggregates: Column) -> DataFrame:
     """The distinct values of an integer column as the ``_bits`` of each ``_word``, apart for each group of ``by``."""
     words = rows.groupBy(word_of(column).alias(WORD), *by)
-    return words.agg(F.expr(f"bit_or(shiftleft(1L, {_bit_of(column)})) AS {BITS}"))
+    others = (value.alias(name) for name, value in aggregates.items())
+    return words.agg(F.expr(f"bit_or(shiftleft(1L, {_bit_of(column)})) AS {BITS}"), *others)
 
 
 def unpack(words: DataFrame, column: str) -> DataFrame:

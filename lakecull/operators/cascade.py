@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from copy import copy
 from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakecull.concurrency import OnDemand, for_each
-from lakecull.functions.columns import pick
+from lakecull.functions.columns import pick, quoted
 from lakecull.operators.frozen import Frozen, stack_frozen
 from lakecull.operators.key_sets import Keeper, KeySets, keep_in_scratch
 from lakecull.operators.keys import Keys, freeze_keys
-from lakecull.operators.verdicts import RULE_NO, Verdicts
+from lakecull.operators.verdicts import RULE_NO, StoredVerdicts, Verdicts
 from lakecull.plans.model import Mode, Plan
 from lakecull.plans.validation import check_plan
+from lakecull.sources.snapshot import Snapshot
 from lakecull.sources.tables import Tables
 
 RULE_NAME = "_rule_name"
@@ -38,17 +41,18 @@ class Purge:
         self._keys_per_rule = dict(zip(self.rules, keys_per_rule or [keys] * len(self.rules)))
         self.verdicts = OnDemand(self.spark, {table: partial(self._judge, table) for table in tables})
 
-    def _keys_of(self, number: int) -> Frozen:
+    def keys_of(self, number: int) -> Frozen:
+        """The keys by which one rule judges."""
         return self._keys_per_rule[number][self.rules[number].keys]
 
     def _judge(self, table: str) -> Verdicts:
-        keys = for_each(self.spark, (no for no, rule in self.rules.items() if rule.table == table), self._keys_of)
+        keys = for_each(self.spark, (no for no, rule in self.rules.items() if rule.table == table), self.keys_of)
         rules = {number: (self.rules[number], keys[number]) for number in keys}
-        return Verdicts(self.tables[table], rules, self.plan.row_ids.get(table))
+        return Verdicts(self.tables[table], rules, self.plan.row_ids.get(table), self.keys.profiles[table])
 
     def freeze_keys(self) -> None:
         """Look up every key set now."""
-        for_each(self.spark, self.rules, self._keys_of)
+        for_each(self.spark, self.rules, self.keys_of)
 
     def changed(self) -> dict[str, Verdicts]:
         """The verdicts for each table that has rules."""
@@ -63,6 +67,10 @@ class Purge:
         names = ["", *(rule.name for rule in self.plan.rules)]
         return self.verdicts[table.lower()].removed.withColumn(RULE_NAME, pick(RULE_NO, names))
 
+    def removed_keys(self) -> dict[str, DataFrame]:
+        """The ids of the removed rows, by table."""
+        return {name: of.removed.select(quoted(self.tables.id_column(name))) for name, of in self.changed().items()}
+
     def removes_whole_ids(self, table: str) -> bool:
         """Whether rows with the same id are sure to share their fate. In a link table they are not."""
         id_column = self.tables.id_column(table).lower()
@@ -78,6 +86,32 @@ class Purge:
         """The next state of the tables that have rules."""
         return self.next_state().only(*self.plan.tables)
 
+    def written_to(self, snapshot: Snapshot, names: Collection[str], recorded: Sequence[str] | None = ()) -> Purge:
+        """This purge with some tables written to a snapshot when first needed, and read from there.
+
+        One pass writes a table's survivors and, apart from them, the id and the ``recorded`` columns of its affected
+        rows, or with None all their columns. Reports on the result need not judge the table again.
+        """
+
+        def stored(table: str) -> StoredVerdicts:
+            wanted = {name.lower() for name in (self.tables.id_column(table), *(recorded or ()))}
+            kept = [name for name in self.tables[table].columns if recorded is None or name.lower() in wanted]
+            rows, affected = snapshot.write_judged(table, lambda: self.verdicts[table].outcomes(kept), RULE_NO, kept)
+            removing = [number for number, rule in self.rules.items() if not rule.clears]
+            return StoredVerdicts(rows, affected.where(F.col(RULE_NO).isin(removing)), affected)
+
+        written, due = copy(self), set(names) & set(self.plan.tables)
+        makers = {table: partial(stored if table in due else self.verdicts.get, table) for table in self.tables}
+        written.verdicts = OnDemand(self.spark, makers)
+        return written
+
+    def publish(self, destination: str, recorded: Sequence[str] | None = ()) -> Purge:
+        """Write the tables that have rules as a new snapshot, and return this purge as ``written_to`` it."""
+        snapshot = Snapshot.begin(self.spark, destination, self.tables.folders())
+        written = self.written_to(snapshot, self.plan.tables, recorded)
+        snapshot.publish(written.changed_tables())
+        return written
+
 
 def cascade_purge(
     tables: Mapping[str, DataFrame],
@@ -112,7 +146,7 @@ def cascade_purge(
     for _, rules in groupby(plan.rules, key=lambda rule: rule.turns):
         done = len(keys_per_rule)
         left = Purge(tables, plan.with_rules(plan.rules[:done]), initial, keys_per_rule).next_state()
-        current = KeySets(left, plan, fixed, earlier, partial(_keep_after, keeper, done))
+        current = KeySets(left, plan, fixed, earlier, partial(_keep_after, keeper, done), initial.profiles)
         keys_per_rule += [current for _ in rules]
     return Purge(tables, plan, initial, keys_per_rule)
 

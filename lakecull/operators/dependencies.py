@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.operators.cascade import Purge
+from lakecull.operators.cascade import Purge, cascade_purge
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import anti_join
 from lakecull.operators.keys import KEY
 from lakecull.operators.lookup import lookup, mark_matches
 from lakecull.operators.orphans import dangling_links, vanished_nodes
 from lakecull.operators.propagation import find_cycles, propagate
-from lakecull.operators.references import NODE, ReferenceGraph, leading_to, reverse
-from lakecull.plans.model import Reference
+from lakecull.operators.references import NEXT, NODE, ReferenceGraph, leading_to, reverse
+from lakecull.plans.model import Plan, Reference, Rule
 from lakecull.sources.tables import Changes, Tables
 
 # Higher than any real wave, and still that high after any number of links has been added to it.
@@ -92,6 +92,23 @@ class RemovalGraph:
         held = propagate(self.graph, self.links, freeze(needed), to_children=False)
         return self.nodes.rows.join(held, list(NODE), "left").selectExpr(*NODE, "int(value) AS hold_depth")
 
+    def holders(self) -> DataFrame:
+        """``holds`` by table name. A held node comes with one row that stays and refers to it."""
+        holds = freeze(self.holds())
+        held = holds.where("hold_depth IS NOT NULL")
+        inbound = lookup(leading_to(self._inbound, held), held, NODE)
+        inbound = inbound.where("NOT from_removed OR hold_depth IS NOT NULL")
+        # The holder nearest to a row outside the purge explains most, and is never the held row itself.
+        nearest = F.expr("min(struct(hold_depth, reference_no, row_id)) AS holder")
+        holders = inbound.groupBy(*NEXT).agg(nearest).toDF(*NODE, "holder")
+        table, column = self.graph.reference_names()
+        return (
+            holds.rows.join(holders.hint("merge"), list(NODE), "left")
+            .withColumn("reference_no", F.col("holder.reference_no"))
+            .select(self.graph.table_name(), "row_id", "hold_depth", table, column, "holder.row_id")
+            .toDF("table_name", "row_id", "hold_depth", "holder_table", "holder_column", "holder_id")
+        )
+
     def without_held(self) -> RemovalGraph:
         """The part of the purge that leaves no surviving row without its parent."""
         free = freeze(self.holds().where("hold_depth IS NULL").select(*NODE))
@@ -137,6 +154,21 @@ def restricted_purge(purge: Purge, references: Sequence[Reference]) -> DataFrame
     return removal.holds().select(removal.graph.table_name(), "row_id", deletable, "hold_depth")
 
 
+def holding_back(purge: Purge, references: Sequence[Reference], holders: DataFrame) -> Purge:
+    """The part of a purge that breaks no reference, given its ``RemovalGraph.holders``. It clears no column."""
+    rules, keys = [], {}
+    for table in purge.plan.tables:
+        if is_link_table(purge, references, table):
+            own = {number: rule for number, rule in purge.rules.items() if rule.table == table and not rule.clears}
+            rules += own.values()
+            keys |= {rule.keys: purge.keys_of(number) for number, rule in own.items()}
+        else:
+            rules.append(Rule(table, purge.tables.id_column(table), f"free-{table}"))
+            free = holders.where((F.col("table_name") == table) & F.col("hold_depth").isNull())
+            keys[f"free-{table}"] = free.select("row_id")
+    return cascade_purge(purge.tables, Plan({}, tuple(rules), purge.plan.row_ids), keys=keys)
+
+
 def delete_waves(purge: Purge, references: Sequence[Reference], cut: Sequence[Reference] = ()) -> DataFrame:
     """Order the ids that a purge removes into waves, children first. ``cut`` references are cleared beforehand."""
     removal = RemovalGraph.of(purge, references)

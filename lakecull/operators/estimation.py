@@ -1,71 +1,125 @@
-"""Estimate how many rows a purge removes, by judging samples of the tables instead of all their rows."""
+"""Count what a purge would remove with a single scan of each table.
+
+The dry run reads a table for every key set that leads through it, and again to judge its rows. Here one pass does
+both. A row whose fate depends on a key set of its own table, such as a label of a record in the same table, waits as a
+count beside the key that it names, and the aggregation that builds the set also settles those counts.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
+from graphlib import CycleError, TopologicalSorter
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.concurrency import for_each
+from lakecull.concurrency import OnDemand
+from lakecull.functions.columns import as_column
 from lakecull.operators.frames import literal_rows
 from lakecull.operators.frozen import Frozen, freeze
-from lakecull.operators.joins import semi_join
 from lakecull.operators.key_sets import KeySets
-from lakecull.operators.keys import KEY, key_values
-from lakecull.operators.lookup import needs_shuffle
-from lakecull.operators.verdicts import Verdicts
+from lakecull.operators.keys import KEY
+from lakecull.operators.lookup import mark_matches
 from lakecull.plans.model import Plan
+from lakecull.plans.validation import check_plan
 from lakecull.sources.tables import Tables
 
-# With this many removed rows in the sample, the standard error of an estimate is at most 2% of it.
-ENOUGH_HITS = 2_500
-FIRST_SAMPLE_ROWS = 50_000
-
 
-def estimate_impact(
-    tables: Tables, plan: Plan, names: Sequence[str], first_sample_rows: int = FIRST_SAMPLE_ROWS
-) -> DataFrame:
+def estimate_impact(tables: Tables, plan: Plan, names: Sequence[str]) -> DataFrame:
     """``rows_before`` and ``estimated_deleted`` for each named table, for a purge in snapshot mode.
 
-    Key sets are exact and rows are sampled one by one, so a hot key is weighed like any other. A sample grows until
-    it holds enough removed rows, at worst to the whole table, so rare removals are counted rather than guessed.
+    No row is left out, so rare removals and hot keys are weighed in full. The figure is exact unless a row falls under
+    two rules that both use key sets of its own table; such a row counts twice.
     """
-    keys = KeySets(tables, plan)
-
-    def estimate(table: str) -> tuple[str, int, int]:
-        size = tables[table].count()
-        rules = [rule for rule in plan.rules if rule.table == table]
-        if not rules or not size:
-            return table, size, 0
-        key_sets = keys.fetch(*(rule.keys for rule in rules))
-        fraction = min(1.0, first_sample_rows / size)
-        while True:
-            sample = _sample(tables[table], fraction)
-            narrowed = [(rule, _seen_in(sample, rule.column, found)) for rule, found in zip(rules, key_sets)]
-            hits = Verdicts(sample, dict(enumerate(narrowed)), plan.row_ids.get(table)).removed.count()
-            if hits >= ENOUGH_HITS or fraction == 1:
-                return table, size, min(size, int(hits / fraction + 0.5))
-            fraction = min(1.0, fraction * 2 * ENOUGH_HITS / max(hits, 1))
+    check_plan(plan, tables)
+    built = _sets_by_table(plan, names)
+
+    def key_set(table: str, number: int) -> Frozen:
+        return passes[table].where(f"key_{number} IS NOT NULL").select(f"key_{number} AS {KEY}")
 
+    given = {name: partial(key_set, table, number) for table in names for number, name in enumerate(built[table])}
+    keys = KeySets(tables, plan, given)
+    passes = OnDemand(tables.spark, {table: partial(_scan, tables, plan, keys, table, built[table]) for table in names})
+    counts = [
+        (table, of.measures["size"] or 0, of.measures["lost"] or 0) for table, of in zip(names, passes.fetch(*names))
+    ]
     schema = {"table_name": "string", "rows_before": "bigint", "estimated_deleted": "bigint"}
-    return literal_rows(tables.spark, for_each(tables.spark, names, estimate).values(), schema)
+    return literal_rows(tables.spark, counts, schema)
+
+
+def _sets_by_table(plan: Plan, names: Sequence[str]) -> dict[str, list[str]]:
+    """The key sets that the pass over each table builds. Where passes would wait for each other, one builds none."""
+    needs, built = {name: plan.prerequisites(name) for name in plan.needed_sets()}, {}
+    for table in names:
+        own = [
+            name
+            for name in plan.needed_sets()
+            if {hop.table.lower() for hop in plan.key_sets[name].hops} == {table} and not plan.key_sets[name].guards
+        ]
+        tested = [rule.keys for rule in plan.rules if rule.table == table and rule.keys not in own]
+        awaited = [*tested, *(source for name in own for source in plan.key_sets[name].sources)]
+        merged = {**needs, **dict.fromkeys(own, [(table,)]), (table,): awaited}
+        try:
+            TopologicalSorter(merged).prepare()
+            needs, built[table] = merged, own
+        except CycleError:
+            built[table] = []
+    return built
+
+
+def _scan(tables: Tables, plan: Plan, keys: KeySets, table: str, own: Sequence[str]) -> Frozen:
+    """The keys that other tables need, in a column per set, measured with the table's ``size`` and what is ``lost``."""
+    columns = {name: f"key_{number}" for number, name in enumerate(own)}
+    entries = _entries(tables[table], plan, keys, table, columns)
+    for name, column in columns.items():
+        for included in keys.fetch(*plan.key_sets[name].includes):
+            members = included.rows.selectExpr(f"{KEY} AS {column}", "true AS member")
+            entries = entries.unionByName(members, allowMissingColumns=True)
+    settled = entries.groupBy(*columns.values()).agg(
+        F.expr("any(member) AS member"), F.expr("sum(size) AS size"), F.expr("sum(lost) AS lost")
+    )
+    elsewhere = {rule.keys for rule in plan.rules if rule.table != table}.union(
+        *map(plan.prerequisites, plan.needed_sets())
+    )
+    useful = ["size > 0 OR lost > 0", *(f"{columns[name]} IS NOT NULL" for name in own if name in elsewhere)]
+    lost = F.least(F.sum("size"), F.sum("lost"))
+    return freeze(settled.where(f"member AND ({' OR '.join(useful)})"), size=F.sum("size"), lost=lost)
+
+
+def _entries(rows: DataFrame, plan: Plan, keys: KeySets, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """For each row, one entry that counts it, one for each key that it adds to a set, and one for each it waits on."""
+    rules = [rule for rule in plan.rules if rule.table == table and not rule.clears]
+    direct = [rule for rule in rules if rule.keys not in columns]
+    hops = [(name, hop) for name in columns for hop in plan.key_sets[name].hops]
+    tests = [(rule.column, rule.keys) for rule in direct] + [(via, hop.among) for _, hop in hops for via in hop.via]
+    flags = {test: f"_hit_{number}" for number, test in enumerate(dict.fromkeys(tests))}
+    for ((column, _), flag), found in zip(flags.items(), keys.fetch(*(name for _, name in flags))):
+        rows = mark_matches(rows, found, {column: KEY}, flag, keys.profiles[table].of(column))
 
+    def holds(where: str | None, among: str | None = None, via: Sequence[str] = ()) -> str:
+        return f"(({where or 'true'}) AND ({' OR '.join(flags[it, among] for it in via) or 'true'})) <=> true"
 
-def _sample(rows: DataFrame, fraction: float) -> DataFrame:
-    """Draw rows by their place in their file, which treats copies separately and does not depend on the cluster."""
-    if fraction == 1:
-        return rows
-    try:
-        draw = F.shiftrightunsigned(F.xxhash64("_metadata.file_name", "_metadata.row_index"), 1)
-        return rows.where(draw < int(fraction * 2**63))
-    except AnalysisException:
-        return rows.sample(fraction, seed=0)
+    removed = F.expr(" OR ".join(holds(rule.where, rule.keys, [rule.column]) for rule in direct) or "false")
+    added = [(name, F.when(F.expr(holds(hop.where, hop.among, hop.via)), hop.value())) for name, hop in hops]
+    awaited = [
+        (rule.keys, F.when(~removed & F.expr(holds(rule.where)), as_column(rule.column)))
+        for rule in rules
+        if rule.keys in columns
+    ]
+    numbered, entry = list(enumerate([*added, *awaited], start=1)), F.col("_entry")
 
+    def key(name: str) -> Column:
+        return F.coalesce(*(F.when(entry == number, value) for number, (of, value) in numbered if of == name))
 
-def _seen_in(sample: DataFrame, column: str, keys: Frozen) -> Frozen:
-    """Cut a large key set down to the sample's values, so that neither has to be shuffled."""
-    if not needs_shuffle(sample, keys, {column: KEY}):
-        return keys
-    return freeze(semi_join(keys.rows, KEY, key_values(sample, column)))
+    present = F.array(F.lit(0), *(F.when(value.isNotNull(), number) for number, (_, value) in numbered))
+    return (
+        rows.withColumn("_entry", F.explode(present))
+        .where(entry.isNotNull())
+        .select(
+            *(key(name).alias(column) for name, column in columns.items()),
+            (entry <= len(added)).alias("member"),
+            (entry == 0).cast("int").alias("size"),
+            (((entry == 0) & removed) | (entry > len(added))).cast("int").alias("lost"),
+        )
+    )

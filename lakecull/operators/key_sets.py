@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecull.concurrency import OnDemand, together
@@ -13,8 +15,8 @@ from lakecull.functions.columns import as_column, each_value
 from lakecull.operators.filters import filter_scope
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze
-from lakecull.operators.joins import semi_join
 from lakecull.operators.keys import KEY, guard_shared, key_values, union_keys
+from lakecull.operators.lookup import KeyProfile, lookup
 from lakecull.operators.verdicts import Verdicts
 from lakecull.plans.model import Hop, Plan
 from lakecull.sources.tables import Tables
@@ -33,8 +35,25 @@ def keep_in_scratch(name: str, make: Callable[[], DataFrame]) -> Frozen:
 def hop_pairs(tables: Tables, hop: Hop) -> DataFrame:
     """The ``key`` that each row of a hop yields, beside each value (``_via``) through which the row can be reached."""
     rows = filter_scope(tables[hop.table], hop.where)
-    via = each_value(*hop.via) if len(hop.via) > 1 else as_column(hop.via[0])
-    return rows.select(hop.value().alias(KEY), via.alias(VIA)).where(f"{KEY} IS NOT NULL AND {VIA} IS NOT NULL")
+    return rows.select(hop.value().alias(KEY), _via(hop)).where(f"{KEY} IS NOT NULL AND {VIA} IS NOT NULL")
+
+
+def _via(hop: Hop) -> Column:
+    return (each_value(*hop.via) if len(hop.via) > 1 else as_column(hop.via[0])).alias(VIA)
+
+
+def _route(hop: Hop) -> str:
+    """Equal for hops that reach the same rows, whatever they yield."""
+    return repr(replace(hop, yields="", text_key=False))
+
+
+def key_profiles(tables: Tables, plan: Plan) -> Mapping[str, KeyProfile]:
+    """A profile of each table that serves every join that a plan makes with it."""
+
+    def profile(table: str) -> KeyProfile:
+        return KeyProfile(tables[table], (name for name in plan.key_columns(table) if tables.has_column(table, name)))
+
+    return OnDemand(tables.spark, {table: partial(profile, table) for table in tables})
 
 
 class KeySets(OnDemand[Frozen]):
@@ -50,14 +69,21 @@ class KeySets(OnDemand[Frozen]):
         given: Mapping[str, Callable[[], Frozen]] | None = None,
         earlier: Mapping[str, Frozen] | None = None,
         keeper: Keeper = keep_in_scratch,
+        profiles: Mapping[str, KeyProfile] | None = None,
     ):
         looked_up = {name: partial(keeper, name, partial(self._keys, name)) for name in plan.key_sets}
         super().__init__(tables.spark, {**looked_up, **(given or {})})
+        self.profiles = profiles or key_profiles(tables, plan)
         self._tables = tables
         self._plan = plan
         self._earlier = earlier or {}
         guarded = [name for name, key_set in plan.key_sets.items() if key_set.guards]
         self._unguarded = OnDemand(self.spark, {name: partial(self._freeze_candidates, name) for name in guarded})
+        routes = defaultdict(list)
+        for hop in (hop for name in plan.needed_sets() for hop in plan.key_sets[name].hops if hop.among):
+            routes[_route(hop)].append(hop)
+        shared = {route: partial(self._freeze_reached, hops) for route, hops in routes.items() if len(hops) > 1}
+        self._reached = OnDemand(self.spark, shared)
 
     def held_back(self) -> DataFrame:
         """The keys that guards kept out of their sets: ``key_set``, ``key_id``, and the guarding columns."""
@@ -96,8 +122,23 @@ class KeySets(OnDemand[Frozen]):
     def _follow(self, hop: Hop) -> DataFrame:
         if hop.among is None:
             return key_values(filter_scope(self._tables[hop.table], hop.where), hop.value())
-        return semi_join(hop_pairs(self._tables, hop), VIA, self[hop.among]).drop(VIA)
+        if _route(hop) in self._reached:
+            reached = self._reached[_route(hop)].rows
+            if hop.yields.lower() in reached.columns:
+                return key_values(reached, hop.value())
+        return self._among(hop_pairs(self._tables, hop), hop)
+
+    def _freeze_reached(self, hops: Sequence[Hop]) -> Frozen:
+        """Take a route once for all the hops that share it, and keep the columns that they yield."""
+        rows = filter_scope(self._tables[hops[0].table], hops[0].where)
+        yielded = (as_column(name).alias(name) for name in sorted({hop.yields.lower() for hop in hops}))
+        return freeze(self._among(rows.select(*yielded, _via(hops[0])).where(f"{VIA} IS NOT NULL"), hops[0]))
+
+    def _among(self, rows: DataFrame, hop: Hop) -> DataFrame:
+        hot = self.profiles[hop.table.lower()].of(*hop.via)
+        return lookup(rows, self[hop.among], {VIA: KEY}, "semi", hot).drop(VIA)
 
     def _survivors(self, table: str) -> DataFrame:
         rules = [(rule, self[rule.keys]) for rule in self._plan.rules if rule.table == table.lower()]
-        return Verdicts(self._tables[table], dict(enumerate(rules)), self._plan.row_ids.get(table)).survivors
+        row_id = self._plan.row_ids.get(table)
+        return Verdicts(self._tables[table], dict(enumerate(rules)), row_id, self.profiles[table]).survivors

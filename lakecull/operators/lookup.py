@@ -7,13 +7,15 @@ that key copied to meet them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from lakecull.concurrency import OnDemand
 from lakecull.functions.columns import as_column, as_names, quoted
 from lakecull.operators import bitmaps
 from lakecull.operators.frozen import Frozen, broadcast_limit, freeze
@@ -27,13 +29,31 @@ MAX_HASHED_BYTES = 32 * 1024**2
 
 # Columns that both sides have, or a mapping from columns of the rows to columns of the side. Put the id first.
 On = str | Sequence[str] | Mapping[str, str]
+# Gives the hot values of the rows' first key column. It is called only if the rows have to be shuffled.
+Hot = Callable[[], list[Any]]
 
 
-def lookup(rows: DataFrame, side: Frozen, on: On, how: str = "left") -> DataFrame:
+class KeyProfile:
+    """The hot keys of some columns of a table, found in one pass over a sample when a join first needs any.
+
+    They also serve for any rows that are derived from the table, which spares computing those twice.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Iterable[str]):
+        names = sorted({column.lower() for column in columns})
+        self._found = OnDemand(rows.sparkSession, {"keys": partial(_hot_keys_by_column, rows, names)})
+
+    def of(self, *columns: str) -> Hot:
+        """The keys that are hot in any of the columns."""
+        return lambda: list(dict.fromkeys(key for name in columns for key in self._found["keys"][name.lower()]))
+
+
+def lookup(rows: DataFrame, side: Frozen, on: On, how: str = "left", hot: Hot | None = None) -> DataFrame:
     """Join rows to a frozen side by equality, so that null matches nothing.
 
     ``how`` is ``inner``, or for a side with one row per key also ``left``, ``semi`` or ``anti``. The result has the
-    columns of ``rows`` in their order, followed by the side's other columns.
+    columns of ``rows`` in their order, followed by the side's other columns. Without ``hot``, rows that have to be
+    shuffled are sampled first.
     """
     pairs = _pairs(on)
     if how in ("semi", "anti") and _packed(rows, side, pairs):
@@ -42,10 +62,10 @@ def lookup(rows: DataFrame, side: Frozen, on: On, how: str = "left") -> DataFram
     other = side.rows.withColumnsRenamed({theirs: keys[ours] for ours, theirs in pairs.items()})
     if side.broadcastable:
         return _equi_join(rows, F.broadcast(other), keys, how)
-    return _salted_join(rows, other, side.size, keys, how)
+    return _salted_join(rows, other, side.size, keys, how, hot)
 
 
-def mark_matches(rows: DataFrame, side: Frozen, on: On, into: str) -> DataFrame:
+def mark_matches(rows: DataFrame, side: Frozen, on: On, into: str, hot: Hot | None = None) -> DataFrame:
     """All rows, with a flag that says whether the side has their key. The side has one row per key."""
     pairs = _pairs(on)
     if packed := _packed(rows, side, pairs):
@@ -53,7 +73,7 @@ def mark_matches(rows: DataFrame, side: Frozen, on: On, into: str) -> DataFrame:
         placed = rows.withColumn(bitmaps.WORD, bitmaps.word_of(id_column))
         joined = lookup(placed, packed, {bitmaps.WORD: bitmaps.WORD, **dict(others)})
         return joined.withColumn(into, bitmaps.is_set(id_column)).drop(bitmaps.WORD, bitmaps.BITS)
-    marked = lookup(rows, side.select(*map(quoted, pairs.values()), f"true AS {into}"), pairs)
+    marked = lookup(rows, side.select(*map(quoted, pairs.values()), f"true AS {into}"), pairs, hot=hot)
     return marked.withColumn(into, F.expr(f"{into} IS NOT NULL"))
 
 
@@ -85,10 +105,16 @@ def _equi_join(rows: DataFrame, other: DataFrame, keys: Mapping[str, str], how:
     return rows.join(other, F.expr(condition), how).drop(*keys.values())
 
 
-def _salted_join(rows: DataFrame, other: DataFrame, other_size: int, keys: Mapping[str, str], how: str) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ours, theirs = _whole_keys(rows, keys)
-    hot_here = hot_keys(rows, ours, tasks)
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted_join(
+    rows: DataFrame, other: DataFrame, other_size: int, keys: Mapping[str, str], how: str, hot: Hot | None
+) -> DataFrame:
+    tasks = _shuffle_tasks(rows)
+    ours, theirs = _whole_keys(rows, dict([next(iter(keys.items()))]) if hot else keys)
+    hot_here = hot() if hot else hot_keys(rows, ours, tasks)
     # Only an inner join may copy rows of its left side without changing the result.
     hot_there = [key for key in hot_keys(other, theirs, tasks) if key not in hot_here] if how == "inner" else []
     left = _with_salt(rows, "_salt", ours, tasks, spread=hot_here, copied=hot_there)
@@ -127,6 +153,13 @@ def _with_salt(rows: DataFrame, name: str, key: Column, salts: int, spread: list
 
 def hot_keys(rows: DataFrame, key: Column, min_rows: int) -> list[Any]:
     """The most frequent non-null keys among those that seem to have ``min_rows`` rows or more."""
-    counts = rows.select(key.alias("key")).dropna().sample(PROBE_FRACTION, seed=0).groupBy("key").count()
-    frequent = counts.where(F.col("count") > max(2.0, min_rows * PROBE_FRACTION))
-    return [row.key for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return _hot_keys_by_column(rows.select(key.alias("key")), ["key"], min_rows)["key"]
+
+
+def _hot_keys_by_column(rows: DataFrame, names: Sequence[str], min_rows: int | None = None) -> dict[str, list[Any]]:
+    columns = [f"key_{number}" for number in range(len(names))]
+    sample = rows.select(*map(quoted, names)).toDF(*columns).sample(PROBE_FRACTION, seed=0)
+    counts = sample.groupingSets([[column] for column in columns], *columns).count().dropna("all", subset=columns)
+    frequent = counts.where(F.col("count") > max(2.0, (min_rows or _shuffle_tasks(rows)) * PROBE_FRACTION))
+    found = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(names)).collect()
+    return {name: [row[place] for row in found if row[place] is not None] for place, name in enumerate(names)}

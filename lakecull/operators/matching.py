@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from lakecull.functions.columns import quoted
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze, stack_frozen
-from lakecull.operators.joins import mark_members
 from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import lookup, needs_shuffle
+from lakecull.operators.lookup import KeyProfile, lookup, mark_matches, needs_shuffle
 
 
 @dataclass(frozen=True)
@@ -25,30 +24,41 @@ class Match:
     where: str | None = None
 
 
-def first_match(rows: DataFrame, matches: Mapping[int, Match], into: str, row_id: str | None = None) -> DataFrame:
+def first_match(
+    rows: DataFrame,
+    matches: Mapping[int, Match],
+    into: str,
+    row_id: str | None = None,
+    profile: KeyProfile | None = None,
+) -> DataFrame:
     """Add a column with the lowest number whose match holds for the row, or null if none does.
 
     Small key sets are broadcast and cost no shuffle. Several large ones would each shuffle the whole table, so they
     are first folded into one verdict per id, using only key columns; the full rows then move once. That needs either
     a ``row_id``, a column on which only copies of a row agree, or matches that all test the same column.
+    A ``profile`` must cover that column and those of the matches.
     """
+    profile = profile or KeyProfile(rows, filter(None, [row_id, *(match.column for match in matches.values())]))
     direct = dict(matches)
     large = {number: match for number, match in matches.items() if needs_shuffle(rows, match.keys, {match.column: KEY})}
     outcomes = {}
-    if len(large) > 1 and (folded := _fold(rows, large, row_id)):
+    if len(large) > 1 and (folded := _fold(rows, large, row_id, profile)):
         column, verdicts = folded
-        rows = lookup(rows, freeze(verdicts.groupBy(KEY).agg(F.min("number").alias("_verdict"))), {column: KEY})
+        per_key = freeze(verdicts.groupBy(KEY).agg(F.min("number").alias("_verdict")))
+        rows = lookup(rows, per_key, {column: KEY}, hot=profile.of(column))
         outcomes["_verdict"] = "_verdict"
         direct = {number: match for number, match in matches.items() if number not in large}
     for number, match in direct.items():
         hit = f"_hit_{number}"
-        rows = mark_members(rows, match.column, match.keys, hit)
+        rows = mark_matches(rows, match.keys, {match.column: KEY}, hit, profile.of(match.column))
         outcomes[hit] = f"CASE WHEN {hit} AND ({match.where or 'true'}) THEN {number} END"
     lowest = f"least(int(NULL), {', '.join(outcomes.values()) or 'NULL'})"
     return rows.withColumn(into, F.expr(lowest)).drop(*outcomes)
 
 
-def _fold(rows: DataFrame, matches: Mapping[int, Match], row_id: str | None) -> tuple[str, DataFrame] | None:
+def _fold(
+    rows: DataFrame, matches: Mapping[int, Match], row_id: str | None, profile: KeyProfile
+) -> tuple[str, DataFrame] | None:
     """A column that settles all the matches, and the numbers of the matches that hold for each of its values."""
     columns = {match.column.lower() for match in matches.values()}
     if len(columns) == 1 and not any(match.where for match in matches.values()):
@@ -58,7 +68,8 @@ def _fold(rows: DataFrame, matches: Mapping[int, Match], row_id: str | None) ->
         return None
     set_numbers, key_sets = tag_key_sets(matches)
     probes = probe_rows(rows, row_id, matches, set_numbers)
-    return row_id, lookup(probes, key_sets, [KEY, "set_no"], "semi").selectExpr(f"row_id AS {KEY}", "number")
+    hot = profile.of(*(match.column for match in matches.values()))
+    return row_id, lookup(probes, key_sets, [KEY, "set_no"], "semi", hot).selectExpr(f"row_id AS {KEY}", "number")
 
 
 def tag_key_sets(matches: Mapping[int, Match]) -> tuple[dict[int, int], Frozen]:

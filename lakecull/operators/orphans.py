@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecull.operators.bitmaps import pack, unpack
+from lakecull.operators.bitmaps import BITS, WORD, pack, unpack
 from lakecull.operators.cascade import Purge
 from lakecull.operators.frames import create_staging, sum_by
 from lakecull.operators.frozen import Frozen, freeze
@@ -25,25 +25,31 @@ class Orphans(NamedTuple):
     rows: DataFrame
 
 
-def dangling_links(tables: Tables, graph: ReferenceGraph) -> DataFrame:
+def dangling_links(tables: Tables, graph: ReferenceGraph, named: DataFrame | None = None) -> DataFrame:
     """The links whose parent does not exist. To find those parents, only packed ids are shuffled."""
-    links = graph.links(tables)
+    named = _named_parents(tables, graph) if named is None else named
     parents = sorted({reference.parent for reference in graph.references})
-    present = pack(graph.all_nodes(tables, parents), "row_id", "table_no").withColumnRenamed("_bits", "present")
-    named = pack(reverse(links), "row_id", "table_no").join(present, ["_word", "table_no"], "left")
-    missing = unpack(named.withColumn("_bits", F.expr("_bits & ~coalesce(present, 0)")), "row_id")
-    return leading_to(links, freeze(missing.select(*NODE)))
+    present = pack(graph.all_nodes(tables, parents), "row_id", "table_no").withColumnRenamed(BITS, "present")
+    both = named.unionByName(present, allowMissingColumns=True).groupBy(WORD, "table_no")
+    missing = unpack(both.agg(F.expr(f"bit_or({BITS}) & ~coalesce(bit_or(present), 0) AS {BITS}")), "row_id")
+    return leading_to(graph.links(tables), freeze(missing.select(*NODE)))
+
+
+def _named_parents(tables: Tables, graph: ReferenceGraph) -> DataFrame:
+    """The ids that each reference names, packed, with the number of rows that name those of each word."""
+    return pack(reverse(graph.links(tables)), "row_id", "table_no", "reference_no", referring_rows=F.count("*"))
 
 
 def find_orphans(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> Orphans:
     """Find the rows with a non-null reference to a parent that does not exist. Repeated rows count each time."""
     tables, graph = Tables.of(tables), ReferenceGraph(references)
-    orphans = freeze(dangling_links(tables, graph)).rows
+    named = freeze(_named_parents(tables, graph)).rows
+    orphans = freeze(dangling_links(tables, graph, named)).rows
     per_parent = orphans.groupBy("reference_no", "next_id").count()
     summary = sum_by(
         ["reference_no"],
         graph.every_reference(tables.spark),
-        graph.links(tables).selectExpr("reference_no", "1 AS referring_rows"),
+        named.select("reference_no", "referring_rows"),
         per_parent.selectExpr("reference_no", "count AS orphan_rows", "1 AS missing_parents"),
     )
     return Orphans(

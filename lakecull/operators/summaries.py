@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ def _row_id(tables: Tables, table: str) -> str:
     return f"{quoted(tables.id_column(table))} AS row_id"
 
 
-def _size_and_checksum(tables: Tables, table: str) -> tuple[str, str]:
-    checksum = f"sum(try_cast({quoted(tables.id_column(table))} AS decimal(38, 0)))"
+def size_and_checksum(tables: Tables, table: str, columns: Sequence[str] | None = None) -> tuple[str, str]:
+    """SQL for a table's number of rows, and for the sum of some columns, by default its id."""
+    values = (f"coalesce(try_cast({quoted(it)} AS decimal(38, 0)), 0)" for it in columns or [tables.id_column(table)])
+    checksum = f"sum({' + '.join(values)})"
     return "count(*) AS rows_after", f"{checksum} AS surviving_id_sum"
 
 
@@ -65,6 +69,11 @@ def running_balance(purge: Purge) -> DataFrame:
     )
 
 
+def every_id(tables: Tables) -> DataFrame:
+    """The ``table_name`` and ``row_id`` of every row."""
+    return stack(labelled(name, rows, _row_id(tables, name)) for name, rows in tables.items())
+
+
 def removed_ids(purge: Purge) -> DataFrame:
     """One row per ``table_name`` and removed ``row_id``, with its ``row_count``."""
     rows = stack(labelled(name, of.removed, _row_id(purge.tables, name)) for name, of in purge.changed().items())
@@ -94,17 +103,31 @@ def table_totals(before: Tables, after: Tables) -> DataFrame:
     """Per table of ``after``: its rows before, deleted and after, and the sum of its ids as a checksum."""
     names = list(after)
     old = stack(labelled(name, rows, "count(*) AS rows_before") for name, rows in zip(names, before.fetch(*names)))
-    new = stack(labelled(name, after[name], *_size_and_checksum(after, name)) for name in names)
+    new = stack(labelled(name, after[name], *size_and_checksum(after, name)) for name in names)
     return sum_by(["table_name"], old, new).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after", "surviving_id_sum"
     )
 
 
+def purge_totals(purge: Purge, names: Sequence[str], summed: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Like ``table_totals``, but from the survivors and removed rows alone, so that the input need not exist any more.
+
+    The checksum of a table in ``summed`` is taken over those columns instead of its id.
+    """
+    parts = []
+    for name, of in zip(names, purge.verdicts.fetch(*names)):
+        parts.append(labelled(name, of.survivors, *size_and_checksum(purge.tables, name, (summed or {}).get(name))))
+        parts.append(labelled(name, of.removed, "count(*) AS rows_deleted"))
+    return sum_by(["table_name"], stack(parts[::2]), stack(parts[1::2])).selectExpr(
+        "table_name", "rows_after + rows_deleted AS rows_before", "rows_deleted", "rows_after", "surviving_id_sum"
+    )
+
+
 def kind_totals(tables: Tables, kind_column: str = "kind") -> DataFrame:
     """``rows_after`` and the sum of their ids per ``table_name`` and ``kind``."""
     return stack(
         rows.groupBy(F.expr(_kind(rows, kind_column)))
-        .agg(*map(F.expr, _size_and_checksum(tables, name)))
+        .agg(*map(F.expr, size_and_checksum(tables, name)))
         .select(F.lit(name).alias("table_name"), "*")
         for name, rows in tables.items()
     )

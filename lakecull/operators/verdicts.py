@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecull.functions.columns import as_column, quoted
 from lakecull.operators.frozen import Frozen
+from lakecull.operators.lookup import KeyProfile
 from lakecull.operators.matching import Match, first_match
 from lakecull.operators.mutations import assign
 from lakecull.plans.model import Rule
@@ -17,10 +19,21 @@ from lakecull.plans.model import Rule
 RULE_NO = "_rule_no"
 
 
+class StoredVerdicts(NamedTuple):
+    """``Verdicts`` as read back from where a table was written."""
+
+    survivors: DataFrame
+    removed: DataFrame
+    affected: DataFrame
+
+
 class Verdicts:
     """What some numbered rules, each with its keys, do to every row of a table."""
 
-    def __init__(self, rows: DataFrame, rules: Mapping[int, tuple[Rule, Frozen]], row_id: str | None = None):
+    def __init__(
+        self, rows: DataFrame, rules: Mapping[int, tuple[Rule, Frozen]], row_id: str | None, profile: KeyProfile
+    ):
+        self._names, self._profile = rows.columns, profile
         self._columns = [quoted(name) for name in rows.columns]
         self._matches = {number: Match(rule.column, keys, rule.where) for number, (rule, keys) in rules.items()}
         self._cleared: dict[int, str] = {}
@@ -38,7 +51,7 @@ class Verdicts:
         """Put the first of some rules that matches into ``_match``, without joining again for a repeated test."""
         repeats = {number: earlier for number in numbers for earlier in self._cleared if self._repeats(number, earlier)}
         fresh = {number: self._matches[number] for number in numbers if number not in repeats}
-        rows = first_match(rows, fresh, "_match", row_id)
+        rows = first_match(rows, fresh, "_match", row_id, self._profile)
         for number, earlier in repeats.items():
             rows = rows.withColumn("_match", F.expr(f"least(_match, nvl2(_cleared_by_{earlier}, {number}, NULL))"))
         return rows
@@ -77,8 +90,22 @@ class Verdicts:
         exploded = self._as_input().selectExpr(*self._columns, f"explode(array({numbers})) AS {RULE_NO}")
         return exploded.where(f"{RULE_NO} IS NOT NULL")
 
+    def outcomes(self, recorded: Collection[str] | None = None) -> DataFrame:
+        """``survivors`` with rule 0 and ``affected`` in one pass. The latter keep only the ``recorded`` columns."""
+        numbers = ", ".join([*(f"_cleared_by_{number}" for number in self._cleared), f"coalesce({RULE_NO}, 0)"])
+        rows = self._rows.withColumn(RULE_NO, F.expr(f"explode(array({numbers}))" if self._cleared else numbers))
+        originals = self._originals()
+
+        def value(name: str) -> str:
+            before = originals.get(name.lower(), quoted(name)) if recorded is None or name in recorded else "NULL"
+            return f"if({RULE_NO} = 0, {quoted(name)}, {before}) AS {quoted(name)}"
+
+        return rows.where(f"{RULE_NO} IS NOT NULL").selectExpr(*map(value, self._names), RULE_NO)
+
+    def _originals(self) -> dict[str, str]:
+        """For each cleared column, the one that holds what it had in the input."""
+        return {column.lower(): f"_before_{number}" for number, column in reversed(self._cleared.items())}
+
     def _as_input(self) -> DataFrame:
-        originals: dict[str, Column] = {}
-        for number, column in self._cleared.items():
-            originals.setdefault(column.lower(), F.col(f"_before_{number}"))
+        originals = {column: F.col(saved) for column, saved in self._originals().items()}
         return assign(self._rows, F.lit(True), originals) if originals else self._rows

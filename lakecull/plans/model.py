@@ -166,6 +166,21 @@ class Plan:
         ]
         return self.with_rules(sorted(parts, key=lambda rule: (rule.turns[0].stage, rule.turns[0].late)))
 
+    def key_columns(self, table: str) -> list[str]:
+        """The columns on which a table may be joined."""
+        hops = [hop for key_set in self.key_sets.values() for hop in key_set.hops if hop.table.lower() == table]
+        tested = [rule.column for rule in self.rules if rule.table == table]
+        return [*filter(None, [self.row_ids.get(table)]), *tested, *(column for hop in hops for column in hop.via)]
+
+    def needed_sets(self) -> list[str]:
+        """The sets of this plan that its rules depend on."""
+        needed, pending = [], [rule.keys for rule in self.rules]
+        while pending:
+            if (name := pending.pop()) in self.key_sets and name not in needed:
+                needed.append(name)
+                pending += self.prerequisites(name)
+        return needed
+
     def prerequisites(self, name: str) -> list[str]:
         """The sets that must be known before this one: its sources, and those that decide who guards it."""
         key_set = self.key_sets[name]

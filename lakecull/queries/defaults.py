@@ -20,9 +20,14 @@ def default_request(spark: SparkSession, data_dir: str) -> Request:
     return Request(tables, tables[KEY_LIST], MISTAKEN_IMPORT)
 
 
+def new_destination(spark: SparkSession) -> str:
+    """An unused folder for a snapshot."""
+    return scratch_path(spark, "snapshot")
+
+
 def publish(tables: Tables) -> Tables:
     """Write tables as a snapshot in a new folder, and return them as read back."""
-    return write_snapshot(tables, scratch_path(tables.spark, "snapshot"))
+    return write_snapshot(tables, new_destination(tables.spark))
 
 
 def deliver(changes: Changes) -> DataFrame:

@@ -18,10 +18,9 @@ from lakecull.plans.orders import low_balance_plan, order_window_plan
 from lakecull.plans.registry import DATA_TABLES, KEY_LIST, open_registry
 from lakecull.plans.vendor import VENDOR_PLAN
 from lakecull.queries import shared_sql as sql
-from lakecull.queries.defaults import MISTAKEN_IMPORT, default_request, deliver, publish
+from lakecull.queries.defaults import MISTAKEN_IMPORT, default_request, deliver, new_destination, publish
 from lakecull.queries.shared_sql import among
 from lakecull.sources.folders import open_tables
-from lakecull.workspace import scratch_path
 
 DEPARTING_TENANT = 1510
 OVERLAPPING_REQUESTS = (
@@ -54,7 +53,7 @@ UNION ALL SELECT 'clientownedvendor', 'detach', count(*) FROM targets
 
 
 def estimate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many rows each table would lose, from samples of the large tables."""
+    """How many rows each table would lose, from a single scan of each."""
     return estimation.estimate_impact(default_request(spark, data_dir).tables, VENDOR_PLAN, DATA_TABLES)
 
 
@@ -67,7 +66,7 @@ def purge_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the purge only if it finds nothing that an unused import should not have; return the checks."""
     gates = Gates(expectations={**UNUSED_IMPORT, "unknown_rule": 0})
-    run = VendorPurge(default_request(spark, data_dir), scratch_path(spark, "snapshot"))
+    run = VendorPurge(default_request(spark, data_dir), new_destination(spark))
     run.publish(gates)
     return run.expectations(gates.expectations)
 
@@ -89,7 +88,7 @@ SELECT check_name, 0::BIGINT AS expected, actual, coalesce(actual = 0, false) AS
 
 def new_orphans_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the purge only if no surviving row loses a parent; return the rows that would."""
-    run = VendorPurge(default_request(spark, data_dir), scratch_path(spark, "snapshot"))
+    run = VendorPurge(default_request(spark, data_dir), new_destination(spark))
     run.publish()
     return run.new_orphans()
 
@@ -106,7 +105,7 @@ ANTI JOIN removed child ON child.table_name = l.table_name AND child.row_id = l.
 
 def guarded_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the purge without the shared records that survivors still use; return each table's totals."""
-    run = VendorPurge(default_request(spark, data_dir), scratch_path(spark, "snapshot"), PurgeOptions(guarded=True))
+    run = VendorPurge(default_request(spark, data_dir), new_destination(spark), PurgeOptions(guarded=True))
     run.publish(Gates(allow_new_orphans=True))
     return run.totals()
 
@@ -141,6 +140,30 @@ doomed_contents AS (
 """
 
 
+def reference_safe_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the purge without the rows that survivors still need, through the orphan gate; return the totals."""
+    run = VendorPurge(default_request(spark, data_dir), new_destination(spark), PurgeOptions(restricted=True))
+    run.publish()
+    return run.totals()
+
+
+RESTRICTED_TOTALS_SQL = f"""
+WITH RECURSIVE {sql.PURGE}, {sql.LINKS},
+candidates AS (SELECT DISTINCT table_name, row_id FROM judged WHERE rule_name IS NOT NULL),
+inbound AS (SELECT l.* FROM links l SEMI JOIN candidates c ON c.table_name = parent_table AND c.row_id = parent_id),
+held(table_name, row_id) AS (
+    SELECT parent_table, parent_id FROM inbound ANTI JOIN candidates USING (table_name, row_id)
+    UNION SELECT parent_table, parent_id FROM inbound JOIN held USING (table_name, row_id)),
+fates AS (
+    SELECT table_name, judged.row_id, held.row_id IS NOT NULL AS is_held, rule_name IS NULL OR is_held AS stays
+    FROM judged LEFT JOIN held USING (table_name, row_id))
+SELECT table_name, count(row_id) AS rows_before, count(*) FILTER (NOT stays) AS rows_deleted,
+    count(*) FILTER (is_held) AS rows_held, count(*) FILTER (stays) AS rows_after,
+    coalesce(sum(row_id) FILTER (stays), 0)::DECIMAL(38, 0) AS surviving_id_sum
+FROM {sql.EVERY_TABLE} LEFT JOIN fates USING (table_name) GROUP BY table_name
+"""
+
+
 def multi_request_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one snapshot for three overlapping requests; return what each matches and what it is first to remove."""
     tables = open_registry(spark, data_dir)
@@ -178,9 +201,17 @@ OFFBOARDING_TOTALS_SQL = f"WITH {sql.purge_sql(_WHOLE_TENANT)} {sql.TABLE_TOTALS
 
 
 def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove customers in debt and suppliers with a low balance, in both modes; return the count after each rule."""
+    """Remove customers in debt and suppliers with a low balance, in both modes; return the count after each rule.
+
+    Each mode publishes its survivors, and the removed rows with the number of their rule.
+    """
     tables, plan = open_tables(spark, data_dir), low_balance_plan(customer_below=0, supplier_below=1000)
-    balances = for_each(spark, Mode, lambda mode: summaries.running_balance(cascade.cascade_purge(tables, plan, mode)))
+
+    def run(mode: Mode) -> DataFrame:
+        published = cascade.cascade_purge(tables, plan, mode).publish(new_destination(spark), recorded=None)
+        return summaries.running_balance(published)
+
+    balances = for_each(spark, Mode, run)
     return stack(balance.select(F.lit(mode.value).alias("run_mode"), "*") for mode, balance in balances.items())
 
 

@@ -12,7 +12,7 @@ from lakecull.operators.frames import stack
 from lakecull.plans.registry import KEY_LIST, open_registry
 from lakecull.plans.vendor import Stage
 from lakecull.queries import shared_sql as sql
-from lakecull.queries.defaults import default_request, deliver, publish
+from lakecull.queries.defaults import default_request, deliver, new_destination, publish
 from lakecull.queries.shared_sql import affected_ids, among
 from lakecull.workspace import scratch_path
 
@@ -20,7 +20,7 @@ EARLIER_VENDORS = Scope(1509, "2021-01-01", "2023-08-15")
 
 
 def _removed_by(stage: Stage, spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliver(stages.run_stage(default_request(spark, data_dir), stage)).drop("change_type")
+    return stages.run_stage(default_request(spark, data_dir), stage, new_destination(spark)).report.drop("change_type")
 
 
 def validate_key_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ UNION ALL {affected_ids("monitor_detail", _RECORD_DETAILS)}
 
 def purge_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: detach the targets, then remove the services with their other rows, files and content."""
-    return deliver(stages.run_stage(default_request(spark, data_dir), Stage.SERVICES))
+    return stages.run_stage(default_request(spark, data_dir), Stage.SERVICES, new_destination(spark)).report
 
 
 SERVICE_CHANGES_SQL = f"""
@@ -116,7 +116,7 @@ UNION ALL {affected_ids("stream_content", among("streamid", "files", "stream_key
 
 def purge_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove only the response files of purged services and their content; return the bytes that each file frees."""
-    return deliver(stages.purge_attachments(default_request(spark, data_dir)))
+    return stages.purge_attachments(default_request(spark, data_dir), new_destination(spark)).report
 
 
 REMOVED_FILES_SQL = f"""
@@ -191,7 +191,7 @@ UNION ALL {affected_ids("monitor_child", among("vendorowner_id", "reached_owners
 
 def purge_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optional stage: remove the flagged groups' owners and collections, and detach master vendors from those."""
-    return deliver(stages.run_stage(default_request(spark, data_dir), Stage.OWNERS))
+    return stages.run_stage(default_request(spark, data_dir), Stage.OWNERS, new_destination(spark)).report
 
 
 OWNER_CHANGES_SQL = f"""
@@ -205,7 +205,7 @@ UNION ALL {affected_ids("vendor_child", among("vendorownercollection_id", "colle
 
 def purge_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optional stage: remove the role records of both representatives of each target."""
-    return deliver(stages.purge_roles(default_request(spark, data_dir)))
+    return stages.purge_roles(default_request(spark, data_dir), new_destination(spark)).report
 
 
 REMOVED_ROLES_SQL = f"""

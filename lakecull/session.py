@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # About four million ids: below this, tables are purged without being shuffled.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # A table's survivors and the changes of each rule are written in one pass, without sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streaming state has a row per listed number and is never evicted, so it should not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -35,6 +35,14 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def make_folders(self, *folders: str) -> None:
+        for folder in folders:
+            self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise DestinationError(f"{source} could not be moved to {target}")
+
     def canonical(self, path: str) -> str:
         """The absolute form of a path, with its scheme and with local links resolved."""
         qualified = self._system.makeQualified(self._path(path))
@@ -78,6 +86,23 @@ class FileSystem:
             self._system.delete(self._path(folder), True)
 
 
+class OwnFolders:
+    """The folders that a job has made under new names in this run. They are the only ones that it may remove."""
+
+    def __init__(self, files: FileSystem):
+        self._files = files
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        self._made.add(folder)
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder if it is one of these, and leave any other alone."""
+        if folder in self._made:
+            self._files._system.delete(self._files._path(folder), True)
+            self._made.remove(folder)
+
+
 def refuse_overlap(spark: SparkSession, destination: str, inputs: Iterable[str]) -> None:
     """Raise if the destination is, contains or lies inside one of the inputs."""
     target = join_path(FileSystem(spark, destination).canonical(destination), "")

@@ -5,14 +5,14 @@ record names that folder, so a stopped run can go on where it left off::
 
     _parameters.json                what the run was asked to do
     _progress/<kind>/<name>.json    one record per finished piece
-    <kind>/<name>/<attempt>/        Parquet files; kinds are tables, keys and reports
+    <kind>/<name>/<attempt>/        Parquet files; kinds are tables, changes, keys and reports
     _complete.json                  written last; lists the tables
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from lakecull.concurrency import for_each
 from lakecull.errors import DestinationError
+from lakecull.functions.columns import quoted
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.sources.files import FileSystem, join_path, refuse_overlap
 from lakecull.sources.tables import Schema, Tables
@@ -93,12 +94,40 @@ class Snapshot:
         """Write tables without publishing them, and return them as read back. They may serve as input on resuming."""
         return self._open(self._write_missing(tables), tables.schemas, folders=[])
 
+    def write_judged(
+        self, name: str, make: Callable[[], DataFrame], verdict: str, recorded: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write the rows whose integer ``verdict`` is 0 as a table, and in the same pass the others as its changes.
+
+        Returns both as read back, the changes with their ``recorded`` columns and their verdict.
+        """
+
+        def write(path: str) -> Record:
+            rows, kept, changes = make(), f"{verdict}=0", join_path("changes", name, uuid4().hex[:12])
+            rows.write.partitionBy(verdict).parquet(path)
+            self._files.make_folders(join_path(path, kept), join_path(self.folder, changes))
+            for part in self._files.names(path):
+                if part.startswith(f"{verdict}=") and part != kept:
+                    self._files.move(join_path(path, part), join_path(self.folder, changes, part))
+            return {"schema": rows.drop(verdict).schema.jsonValue(), "part": kept, "changes": changes}
+
+        record = self._once("tables", name, write)
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]).add(verdict, "integer"))
+        changed = reader.parquet(join_path(self.folder, record["changes"]))
+        return self._read(record), changed.select(*map(quoted, recorded), verdict)
+
+    def written(self) -> list[str]:
+        """The names of the tables that are finished."""
+        entries = self._files.names(join_path(self.folder, "_progress", "tables"))
+        return [entry.removesuffix(".json") for entry in entries if not entry.startswith(".")]
+
     def _write_missing(self, tables: Tables) -> dict[str, Record]:
-        def write(name: str, path: str) -> Record:
-            tables[name].write.parquet(path)
-            return {"schema": tables[name].schema.jsonValue()}
+        def write(rows: DataFrame, path: str) -> Record:
+            rows.write.parquet(path)
+            return {"schema": rows.schema.jsonValue()}
 
-        return for_each(self.spark, tables, lambda name: self._once("tables", name, partial(write, name)))
+        # A table is opened first, since opening it may be what writes it.
+        return for_each(self.spark, tables, lambda name: self._once("tables", name, partial(write, tables[name])))
 
     def publish(self, tables: Tables) -> Tables:
         """Write what is missing, mark the snapshot complete, and return its tables as read back from storage."""
@@ -128,7 +157,7 @@ class Snapshot:
 
     def _read(self, record: Record) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(join_path(self.folder, record["folder"]))
+        return self.spark.read.schema(schema).parquet(join_path(self.folder, record["folder"], record.get("part", "")))
 
     def _frozen(self, record: Record) -> Frozen:
         return Frozen(self._read(record), record["count"], record["size"])

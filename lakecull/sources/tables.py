@@ -90,6 +90,10 @@ class Tables(OnDemand[DataFrame]):
         """The table's first declared column, or else its first column."""
         return next(iter(self.schemas.get(name.lower()) or self[name].columns))
 
+    def has_column(self, name: str, column: str) -> bool:
+        """Whether a table has a column, in any case."""
+        return column.lower() in (present.lower() for present in self[name].columns)
+
     def folders(self) -> set[str]:
         """Every place that these tables are read from."""
         return self._folders.union(*map(input_folders, self._given))

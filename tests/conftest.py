@@ -52,6 +52,8 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The supplied tables, and registries built to be awkward."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
     built = {"tangled": tangled_registry(seed=1), "chained": chained_registry(length=70), "empty": {}}
     return {
         "small": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),

@@ -2,12 +2,14 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakecull import Hop, KeySet, Mode, Plan, PlanError, Reference, Rule, cascade_purge, impact_report, write_snapshot
 from lakecull.operators.dependencies import delete_waves
 from lakecull.operators.orphans import new_orphans
 from lakecull.plans.cascading import dependents_plan
+from lakecull.sources.snapshot import read_snapshot
 from tests.comparing import assert_same_rows, values
 
 PAYLOAD = (
@@ -55,6 +57,23 @@ def test_sequential_lookups_miss_what_earlier_rules_removed(forum):
     assert counts(cascade_purge(forum, PLAN, Mode.SEQUENTIAL)) == [1, 0, 2]
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_published_survivors_and_tagged_removed_rows_together_are_the_input(forum, tmp_path, mode):
+    purge = cascade_purge(forum, PLAN, mode)
+    published = purge.publish(str(tmp_path), recorded=None)
+    for table in ("Posts", "likes"):
+        survivors, removed = read_snapshot(purge.spark, str(tmp_path))[table], published.removed(table)
+        assert all("/changes/" in path for path in removed.inputFiles())
+        assert_same_rows(removed, purge.removed(table))
+        assert_same_rows(survivors.union(removed.drop("_rule_no", "_rule_name")), forum[table])
+
+
+def test_by_default_a_snapshot_keeps_only_the_ids_of_removed_rows(forum, tmp_path):
+    cascade_purge(forum, PLAN).publish(str(tmp_path))
+    (file,) = (tmp_path / "changes" / "posts").rglob("*.parquet")
+    assert_same_rows(pq.ParquetFile(file).read().to_pylist(), [(10, *[None] * 5)])
+
+
 def test_columns_of_any_type_and_name_pass_through(forum, tmp_path):
     written = write_snapshot(cascade_purge(forum, PLAN).changed_tables(), str(tmp_path / "out"))["posts"]
     assert written.dtypes == forum["Posts"].dtypes

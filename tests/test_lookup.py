@@ -113,6 +113,13 @@ def test_many_large_key_sets_shuffle_the_full_rows_once(shuffling_spark, capsys)
     assert physical_plan(marked, capsys).count("Join ") == 1
 
 
+@pytest.mark.parametrize("row_id", ["parent", None])
+def test_hot_keys_from_a_profile_are_spread_too(uncoalesced, row_id):
+    rows, keys = skewed_rows(uncoalesced).selectExpr("*", "-parent AS other"), freeze(uncoalesced.range(9).toDF("key"))
+    marked = first_match(rows, {1: Match("other", keys), 2: Match("parent", keys)}, "rule", row_id)
+    assert marked.where("rule = 2").count() == ROWS // 3 + 3 and largest_share(marked) < 0.2
+
+
 def test_rows_are_numbered_across_many_ranges(uncoalesced):
     numbered = number_rows(uncoalesced.range(0, 15_000, 3).repartition(5), [F.desc("id")], "position")
     assert_same_rows(numbered, [(15_000 - 3 * position, position) for position in range(1, 5001)])

@@ -35,8 +35,8 @@ def nodes(report):
 
 
 @pytest.mark.parametrize("stage", Stage)
-def test_a_stage_changes_exactly_the_rows_it_reports(tangled, tangled_rows, stage):
-    report, tables = stages.run_stage(tangled, stage)
+def test_a_stage_changes_exactly_the_rows_it_reports(tangled, tangled_rows, stage, tmp_path):
+    report, tables = stages.run_stage(tangled, stage, str(tmp_path))
     deleted, detached = (nodes(report.where(F.col("change_type") == change)) for change in ("deleted", "detached"))
     expected = {
         table: [row | {DETACHED_COLUMNS[table]: None} if (table, row.get("id")) in detached else row for row in rows]
@@ -47,14 +47,14 @@ def test_a_stage_changes_exactly_the_rows_it_reports(tangled, tangled_rows, stag
 
 
 @pytest.mark.parametrize(("subject", "warnings"), [({"vendor_id": 1}, 1), ({"vendorgroup_id": 2}, 0)])
-def test_removing_a_vendors_own_subject_gives_a_warning(request_over, caplog, subject, warnings):
+def test_removing_a_vendors_own_subject_gives_a_warning(request_over, caplog, subject, warnings, tmp_path):
     request = request_over(
         key_list=uploads("A"),
         clientownedvendor=[vendor(1, "A", vendorgroup_id=2)],
         clientownedvendorgroup=[trashed_group(2)],
         monitoredsubject2=[{"id": 3, **subject}],
     )
-    assert stages.run_stage(request, Stage.SUBJECTS).tables[SUBJECT].isEmpty()
+    assert stages.run_stage(request, Stage.SUBJECTS, str(tmp_path)).tables[SUBJECT].isEmpty()
     assert caplog.text.count("through vendor_id") == warnings
 
 
@@ -115,6 +115,15 @@ def test_a_later_day_takes_the_next_vendor_but_a_replayed_day_does_not(request_o
     assert values(ledger.vendors) == [3]
 
 
+def test_a_second_upload_on_a_day_adds_its_new_numbers_and_a_replay_nothing(spark, request_over, tmp_path):
+    request = request_over(key_list=uploads("A", "B"), clientownedvendor=list(map(vendor, (1, 2, 3), "AAB")))
+    ledger, day = PurgeLedger(request.source, request.scope, str(tmp_path)), date(2023, 8, 16)
+    for numbers in (request.numbers.where("vendornumber = 'A'"), request.numbers, request.numbers):
+        ledger.apply_batch(day, numbers)
+    assert_same_rows(ledger.entries, [("A", day, day, 1, 1, 1), ("B", day, day, 1, 1, 3)])
+    assert values(ledger.vendors) == [2] and open_version(spark, str(tmp_path)).number == 2
+
+
 def test_only_months_that_lose_rows_are_rewritten(spark, request_over, tmp_path):
     placed = [(holder, datetime(2023, month, 1)) for holder, month in ((1, 6), (2, 7), (1, 8), (2, 8))]
     children = [

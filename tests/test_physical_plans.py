@@ -1,31 +1,53 @@
 """What Spark actually reads and shuffles during a whole purge."""
 
 import re
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from lakecull import Gates, VendorPurge
-from lakecull.plans.registry import DATA_TABLES, MONITOR_DETAIL, VENDOR
+from lakecull.plans.registry import DATA_TABLES, MONITOR_CHILD, MONITOR_DETAIL, OWNED_RECORD, VENDOR, VENDOR_CHILD
+from lakecull.queries import integrity, purges, stages
 from lakecull.queries.defaults import default_request
 
 
-def written_plans(spark, threshold: str, data_dir: str, destination) -> dict[str, str]:
-    """Run a purge, and return the physical plan of everything that it writes, by path."""
-    session, plans, write = spark.newSession(), {}, DataFrameWriter.parquet
+def plans_of(spark, threshold: str, job) -> dict[str, str]:
+    """Run a job in a new session, and return the physical plan of all that it writes, by path, or collects."""
+    session, plans, numbers = spark.newSession(), {}, count()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    frame = type(session.range(0))
+    write, collect = DataFrameWriter.parquet, frame.collect
 
     def record_and_write(writer, path):
         plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
         write(writer, path)
 
+    def record_and_collect(rows):
+        plans[f"collected/rows/{next(numbers)}"] = rows._jdf.queryExecution().executedPlan().toString()
+        return collect(rows)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record_and_write)
-        VendorPurge(default_request(session, data_dir), str(destination)).publish(Gates(allow_new_orphans=True))
+        patch.setattr(frame, "collect", record_and_collect)
+        job(session).collect()
     return plans
 
 
+def written_plans(spark, threshold: str, data_dir: str, destination) -> dict[str, str]:
+    def purge(session):
+        run = VendorPurge(default_request(session, data_dir), str(destination))
+        run.publish(Gates(allow_new_orphans=True))
+        return run.totals()
+
+    return plans_of(spark, threshold, purge)
+
+
+def scans(plans, table: str) -> int:
+    return sum(plan.count(f"/{table}.parquet]") for plan in plans.values())
+
+
 @pytest.fixture(scope="module")
 def broadcasting(spark, data_dirs, tmp_path_factory):
     return written_plans(spark, "10m", data_dirs["tangled"], tmp_path_factory.mktemp("out"))
@@ -66,3 +88,27 @@ def test_notes_and_blobs_are_read_only_to_be_written_and_nothing_is_paired_blind
     heavy = {path: plan for path, plan in plans.items() if re.search("ReadSchema: .*(detail|chunk_bytes):", plan)}
     assert len(heavy) == len(rewrites(heavy)) == 5
     assert not any(re.search("Cartesian|NestedLoop|Python", plan) for plan in plans.values())
+
+
+def test_the_largest_table_is_read_for_its_keys_and_its_rows_and_twice_more_to_be_shuffled(broadcasting, shuffling):
+    assert (scans(broadcasting, MONITOR_DETAIL), scans(shuffling, MONITOR_DETAIL)) == (2, 4)
+
+
+def test_a_stage_reports_on_a_table_without_judging_it_again(spark, data_dirs):
+    plans = plans_of(spark, "10m", lambda session: stages.purge_vendors(session, data_dirs["tangled"]))
+    assert [scans(plans, table) for table in (MONITOR_CHILD, VENDOR_CHILD, OWNED_RECORD)] == [1, 1, 1]
+
+
+def test_orphans_take_one_scan_for_ids_and_two_for_references(spark, data_dirs):
+    plans = plans_of(spark, "10m", lambda session: integrity.find_orphans(session, data_dirs["tangled"]))
+    assert scans(plans, MONITOR_DETAIL) == 3
+
+
+@pytest.mark.parametrize(("threshold", "passes"), [("10m", 1), ("-1", 2)])
+def test_the_estimate_reads_fewer_rows_than_the_dry_run(spark, data_dirs, tangled_rows, threshold, passes):
+    estimate, dry_run = (
+        plans_of(spark, threshold, lambda session, query=query: query(session, data_dirs["tangled"]))
+        for query in (purges.estimate_impact, purges.impact_report)
+    )
+    rows_read = [sum(scans(it, name) * len(rows) for name, rows in tangled_rows.items()) for it in (estimate, dry_run)]
+    assert scans(estimate, MONITOR_DETAIL) == passes and rows_read[0] < 0.7 * rows_read[1]

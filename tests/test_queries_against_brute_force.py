@@ -39,7 +39,7 @@ MODELS = {
 
 
 @pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("setting", ["tangled", "chained", *slow("small", "packed", "shuffled", "empty")])
+@pytest.mark.parametrize("setting", ["tangled", "chained", "shuffled", *slow("small", "packed", "empty")])
 def test_query_matches_plain_python(query, setting, settings, run_ahead):
     (model, columns), (_, data_dir) = MODELS[query], settings[setting]
     result = run_ahead(query, setting)

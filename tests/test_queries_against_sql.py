@@ -3,13 +3,14 @@
 import pytest
 
 from lakecull.queries import building_blocks, integrity, maintenance, purges, request_audits, stages
-from tests.comparing import assert_matches_sql, slow
+from tests.comparing import assert_matches_sql
 
 SPECIFICATIONS = {
     purges.impact_report: purges.ROWS_PER_RULE_SQL,
     purges.check_expectations: purges.EXPECTATION_RESULTS_SQL,
     purges.new_orphans_gate: purges.NEW_ORPHANS_SQL,
     purges.guarded_purge: purges.GUARDED_TOTALS_SQL,
+    purges.reference_safe_purge: purges.RESTRICTED_TOTALS_SQL,
     purges.multi_request_purge: purges.ROWS_PER_REQUEST_SQL,
     purges.tenant_offboarding: purges.OFFBOARDING_TOTALS_SQL,
     purges.cascade_purge: purges.LOW_BALANCE_COUNTS_SQL,
@@ -87,8 +88,17 @@ SPECIFICATIONS = {
 }
 
 
-@pytest.mark.parametrize("query", SPECIFICATIONS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("setting", ["supplied", "tangled", *slow("packed", "shuffled", "empty")])
+def case(query, setting):
+    """Purges and their stages take the paths for huge inputs in every run, the other queries in the full one."""
+    is_purge = query.__module__ in (purges.__name__, stages.__name__)
+    always = setting in ("supplied", "tangled") or (setting == "shuffled" and is_purge)
+    return pytest.param(query, setting, id=f"{setting}-{query.__name__}", marks=() if always else pytest.mark.slow)
+
+
+SETTINGS = ("supplied", "tangled", "packed", "shuffled", "empty")
+
+
+@pytest.mark.parametrize(("query", "setting"), [case(query, name) for name in SETTINGS for query in SPECIFICATIONS])
 def test_query_matches_its_sql(query, setting, settings, run_ahead):
     _, data_dir = settings[setting]
     assert_matches_sql(run_ahead(query, setting), SPECIFICATIONS[query], data_dir)

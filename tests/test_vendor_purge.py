@@ -10,9 +10,12 @@ from lakecull import (
     Gates,
     Mode,
     PurgeOptions,
+    Request,
     SchemaError,
     UnreadableKeyError,
+    UploadError,
     VendorPurge,
+    impact_report,
     open_registry,
     purge_vendors,
     sweep_residuals,
@@ -89,6 +92,30 @@ def test_a_stopped_run_finishes_from_its_saved_keys(spark, tangled, tangled_rows
     assert start().snapshot.is_complete and files(destination) == finished
 
 
+def test_a_resumed_run_reports_what_an_unbroken_one_does(tangled, tmp_path):
+    unbroken, stopped = VendorPurge(tangled, str(tmp_path / "unbroken")), str(tmp_path / "stopped")
+    partly_purged = tangled.source.updated(VendorPurge(tangled, stopped).write(VENDOR, GROUP))
+    resumed = VendorPurge(Request(partly_purged, tangled.numbers, tangled.scope), stopped, resume=True)
+    assert not resumed.publish() and not unbroken.publish()
+    assert_same_rows(resumed.new_orphans(), unbroken.new_orphans())
+    assert resumed.publish(UNGATED) and unbroken.publish(UNGATED)
+    assert_same_rows(resumed.totals(), unbroken.totals())
+    assert_same_rows(resumed.rule_counts(), impact_report(unbroken.purge))
+
+
+def test_a_restricted_purge_passes_the_orphan_gate_and_names_a_holder_for_each_row(tangled, tangled_rows, tmp_path):
+    run = VendorPurge(tangled, str(tmp_path), PurgeOptions(restricted=True))
+    assert run.publish()
+    depths = {(table, row_id): depth for table, row_id, _, depth in brute_force.restricted_purge(tangled_rows)}
+    assert_same_tables(run.tables(), brute_force.without(tangled_rows, {node for node in depths if not depths[node]}))
+
+    held, links = run.held_rows().collect(), brute_force.links(tangled_rows)
+    assert {row[:2]: row.hold_depth for row in held} == {node: depth for node, depth in depths.items() if depth}
+    for row in held:
+        holder = row.holder_table, row.holder_id
+        assert (holder, row[:2]) in links and depths.get(holder, 0) == row.hold_depth - 1
+
+
 def test_nothing_is_written_if_a_table_is_missing_or_the_destination_holds_the_keys(spark, tangled, tmp_path):
     key_file = write_key_file(tmp_path / "keys.csv", "1")
     with pytest.raises(SchemaError, match="stream_content"):
@@ -98,6 +125,14 @@ def test_nothing_is_written_if_a_table_is_missing_or_the_destination_holds_the_k
     assert [path.name for path in tmp_path.iterdir()] == ["keys.csv"]
 
 
+def test_a_stray_quote_in_a_key_file_stops_the_purge_before_anything_is_written(spark, tangled, tmp_path):
+    # A deliberately corrupted upload.
+    (tmp_path / "keys.csv").write_text('Vendor Number\n1\n"junk\n2\n3\n')
+    with pytest.raises(UploadError, match="keys.csv"):
+        purge_vendors(spark, str(tmp_path / "keys.csv"), tangled.source, MISTAKEN_IMPORT, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_in_sequential_mode_the_content_stays_behind(request_over, tmp_path):
     run = VendorPurge(request_over(**one_vendor()), str(tmp_path), PurgeOptions(Mode.SEQUENTIAL))
     assert run.publish()
