@@ -1,12 +1,14 @@
 """The vendor purge for the registry as its database has it, with a table of its own for every kind of row.
 
-Here the ids of different kinds may collide and link tables have no id at all, so the rules follow from foreign keys.
+Here the ids of different kinds may collide and link tables have no id at all, so each rule follows one foreign key.
 """
 
 from __future__ import annotations
 
-from lakecull.plans.cascading import dependents_plan
-from lakecull.plans.model import Hop, KeySet, Plan, Reference, Rule
+from collections import Counter
+from dataclasses import replace
+
+from lakecull.plans.model import Hop, KeySet, Plan, Reference, Rule, Turn
 from lakecull.plans.registry import (
     ADDRESS_COLUMNS,
     FILE,
@@ -18,7 +20,7 @@ from lakecull.plans.registry import (
     VENDOR,
     VENDOR_SERVICE,
 )
-from lakecull.plans.vendor import GUARDS, ROLE_GUARDS, SELECTED_SETS
+from lakecull.plans.vendor import GUARDS, ROLE_GUARDS, SELECTED_SETS, Stage
 
 OWNER_LINK = "vendorowner_monitorservice2"
 
@@ -94,26 +96,136 @@ NORMALIZED_REFERENCES = (
     *(Reference(part, "id", tables[-1]) for tables in (_ADDRESS_TABLES, _FILE_TABLES) for part in tables[:-1]),
 )
 
-_ATTACHMENTS = {
-    "request": KeySet(Hop(_REQUEST, "id", via="monitorservice_id", among="service")),
+# The table that holds each kind of row. Rules are named after the kind that they remove.
+TABLE_OF_KIND = {
+    "vendor": VENDOR,
+    "group": GROUP,
+    "subject": SUBJECT,
+    "service": SERVICE,
+    "item": "monitoritem",
+    "record": "monitorrecord",
+    "status_log": "monitorservicestatuslog2",
+    "request": _REQUEST,
+    "service_period": "monitorserviceactiveperiod",
+    "vendor_period": "monitoredcovactiveperiod",
+    "owner_link": OWNER_LINK,
+    "object": "monitorobject",
+    "intermediate": "intermediatemonitorrecord",
+    "item_period": "monitoritemactiveperiod",
+    "intermediate_label": "intermediatemonitorrecordlabel_assignments",
+    "record_note": "monitorrecordnote",
+    "status_log_user": "monitorservicestatuslog2_users",
+    "request_item": "monitorservicerequest2_monitoritem",
+    "request_log": _REQUEST_LOG,
+    "vendor_event": "clientownedvendorevent",
+    "vendor_label": "clientownedvendorlabel_assignments",
+    "accounting": "lawsonvendor",
+    "group_move": "covmovedgroupsauditevent",
+    "sync": "ptidsyncdata",
+    "enrollment": "enrollmentmetadata",
+    "tax_form": "clientownedvendorgroup_w9",
+    "compliance_event": "compliancestatusevent",
+    "noncompliance_reason": "noncompliancereasons",
+    "signup_code": "signupcode",
+    "new_reason": "compliancestatusevent_newnoncompliancereasons",
+    "old_reason": "compliancestatusevent_oldnoncompliancereasons",
+    **{table: table for table in _ADDRESS_TABLES},
+    "file": FILE,
+    "file_entry": "filesystementity",
+    "content": "stream",
+}
+
+# The sets of rows that have children of their own: the kind of those rows, and the set that they hang on.
+_PARENT_SETS = {
+    **{kind: (kind, "service") for kind in ("item", "record", "status_log", "request")},
+    "intermediate": ("intermediate", "item"),
+    "group_subject": ("subject", "group"),
+    "vendor_subject": ("subject", "target"),
+    "compliance_event": ("compliance_event", "group"),
+}
+_TABLE_OF_SET = {"target": VENDOR, "group": GROUP, "service": SERVICE, "owner": OWNER} | {
+    name: TABLE_OF_KIND[kind] for name, (kind, _) in _PARENT_SETS.items()
+}
+
+# The order of the removals in each stage: a key set, and the kinds of rows that go with it. Children come first.
+_ORDER = {
+    Stage.RECORDS: (
+        ("record", "record_note"),
+        ("service", "record"),
+        ("intermediate", "intermediate_label", "intermediate"),
+    ),
+    Stage.SERVICES: (
+        ("target", "detach"),
+        ("service", "owner_link"),
+        ("status_log", "status_log_user"),
+        ("service", "status_log"),
+        ("item", "request_item", "item_period"),
+        ("service", "service_period", "item"),
+        ("request", "request_item"),
+        ("file", "file", "file_entry"),
+        ("content", "content"),
+        ("request", "request_log"),
+        ("service", "request", "vendor_period", "service"),
+    ),
+    Stage.SUBJECTS: (
+        ("item", "request_item"),
+        ("group_subject", "object"),
+        ("vendor_subject", "object"),
+        ("target", "subject"),
+        ("group", "subject"),
+    ),
+    Stage.VENDORS: (
+        ("target", "vendor_event", "enrollment", "vendor_label", "accounting", "group_move", "vendor_period", "sync"),
+        ("target", "vendor"),
+        ("mailing", *_ADDRESS_TABLES),
+        ("designated", *_ADDRESS_TABLES),
+    ),
+    Stage.GROUPS: (
+        ("group", "enrollment", "subject", "tax_form"),
+        ("compliance_event", "new_reason", "old_reason"),
+        ("group", "compliance_event", "noncompliance_reason", "signup_code", "group"),
+    ),
+    Stage.OWNER_LINKS: (("owner", "subject", "owner_link"),),
+}
+
+
+def _key_column(table: str, keys: str) -> str:
+    """The column in which a table holds the keys of a set: its foreign key to their table, or else its own id."""
+    referring = (it.column for it in NORMALIZED_REFERENCES if (it.table, it.parent) == (table, _TABLE_OF_SET.get(keys)))
+    return next(referring, "streamid" if keys == "content" else "id")
+
+
+def _ordered_rules() -> list[Rule]:
+    """A rule is named after its kind and, if that has several rules, its key set. A second pass ends in ``again``."""
+    steps = [(stage, keys, kind) for stage, order in _ORDER.items() for keys, *kinds in order for kind in kinds]
+    rules, rules_per_kind = {}, Counter(kind for _, _, kind in steps)
+    for stage, keys, kind in steps:
+        turn = Turn(stage, late=keys == "content")
+        if kind == "detach":
+            rules[kind] = Rule(VENDOR, "id", keys, turn, clears=VENDOR_SERVICE.column)
+            continue
+        name, table = f"{kind}/{keys}" if rules_per_kind[kind] > 1 else kind, TABLE_OF_KIND[kind]
+        rules[f"{name}_again" if name in rules else name] = Rule(table, _key_column(table, keys), keys, turn)
+    return [replace(rule, name=name) for name, rule in rules.items()]
+
+
+_KEY_SETS = {
+    **SELECTED_SETS,
+    **{
+        name: KeySet(Hop(TABLE_OF_KIND[kind], "id", via=_key_column(TABLE_OF_KIND[kind], parent), among=parent))
+        for name, (kind, parent) in _PARENT_SETS.items()
+    },
     "file": KeySet(Hop(_REQUEST_LOG, "response_id", via="servicerequest_id", among="request")),
     "content": KeySet(Hop(FILE, "streamid", via="id", among="file", text_key=True)),
 }
-_ROOTS = {SERVICE: "service", VENDOR: "target", GROUP: "group"}
 
 
 def normalized_plan(owners: bool = False, roles: bool = False, guarded: bool = False) -> Plan:
-    """The same purge as ``vendor_plan``. In sequential mode it also leaves file content behind."""
-    dependents = dependents_plan(_CASCADES, _ROOTS)
-    rules = [
-        Rule(VENDOR, "id", "target", name="detach", clears=VENDOR_SERVICE.column),
-        *(Rule(table, "id", "file") for table in _FILE_TABLES),
-        Rule("stream", "streamid", "content"),
-        *dependents.rules,
-        *(Rule(table, "vendorowner_id", "owner") for table in (SUBJECT, OWNER_LINK)),
-        *(Rule(table, "id", keys) for table, keys in _ROOTS.items()),
-        *(Rule(table, "id", role, name=role) for role in ("mailing", "designated") for table in _ADDRESS_TABLES),
-    ]
+    """The same purge as ``vendor_plan``, in 50 rules. In sequential mode it also leaves file content behind.
+
+    Two of the rules are second passes, which find nothing unless rows were added while the purge ran.
+    """
+    rules = _ordered_rules()
     if owners:
         rules += [
             Rule(OWNER, _COLLECTION_ID, "collection"),
@@ -122,7 +234,6 @@ def normalized_plan(owners: bool = False, roles: bool = False, guarded: bool = F
         ]
     if roles:
         rules += [Rule("role", "id", f"{rank}_role", name=rank) for rank in ("primary", "secondary")]
-    key_sets = {**SELECTED_SETS, **_ATTACHMENTS, **dependents.key_sets}
-    plan = Plan(key_sets, tuple(rules), row_ids=dict.fromkeys([*_CHILDREN, OWNER], "id"))
+    plan = Plan(_KEY_SETS, tuple(rules), row_ids=dict.fromkeys([*_CHILDREN, OWNER], "id"))
     guards = {**GUARDS, "file": (_RESPONSE_FILE,), **(ROLE_GUARDS if roles else {})}
     return plan.with_guards(**guards) if guarded else plan

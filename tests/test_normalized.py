@@ -7,14 +7,15 @@ from functools import partial
 
 import pytest
 
-from lakecull import Gates, Mode, PurgeOptions, Request, VendorPurge
+from lakecull import Gates, Mode, PurgeOptions, Request, VendorPurge, impact_report
 from lakecull.jobs.live_database import apply_purge_to_database
 from lakecull.operators.frames import literal_rows
 from lakecull.plans.normalized import NORMALIZED_REFERENCES
 from lakecull.plans.registry import SCHEMAS, VENDOR_SERVICE
 from tests import brute_force
 from tests.brute_force import column, having
-from tests.comparing import assert_same_rows, assert_same_tables
+from tests.comparing import assert_same_rows, assert_same_tables, values
+from tests.registries import trashed_group, uploads, vendor
 
 OPTIONS = PurgeOptions(normalized=True)
 SHARED_TABLES = ("clientownedvendor", "clientownedvendorgroup", "vendorowner", "monitoredsubject2", "monitorservice2")
@@ -74,6 +75,50 @@ def test_links_and_files_follow_the_ids_of_their_own_parent_table(published, nar
         assert_same_rows(published.tables()[table], [row for row in narrow_rows[table] if row not in removed])
 
 
+def test_each_of_the_fifty_rules_counts_what_its_statement_would(published, narrow_rows, tangled_rows):
+    tables, plan = {**tangled_rows, **narrow_rows}, OPTIONS.plan()
+    selected = ("target", "group", "owner", "service", "mailing", "designated")
+    keys = {name: set(values(published.purge.keys[name].rows)) for name in selected}
+
+    def ids(table, **wanted):
+        return column(having(tables[table], **{name: keys[among] for name, among in wanted.items()}), "id")
+
+    keys["item"] = ids("monitoritem", monitorservice_id="service")
+    keys["record"] = ids("monitorrecord", monitorservice_id="service")
+    keys["request"] = ids("monitorservicerequest2", monitorservice_id="service")
+    keys["status_log"] = ids("monitorservicestatuslog2", service_id="service")
+    keys["intermediate"] = ids("intermediatemonitorrecord", monitoritem_id="item")
+    keys["group_subject"] = ids("monitoredsubject2", vendorgroup_id="group")
+    keys["vendor_subject"] = ids("monitoredsubject2", vendor_id="target")
+    keys["compliance_event"] = ids("compliancestatusevent", vendorgroup_id="group")
+    keys["file"] = column(having(tables["monitorservicerequestlog"], servicerequest_id=keys["request"]), "response_id")
+    keys["content"] = {brute_force.stream_key(it["streamid"]) for it in having(tables["fileentity"], id=keys["file"])}
+
+    expected = []
+    for number, rule in enumerate(plan.rules, start=1):
+        matched = having(tables[rule.table], **{rule.column: keys[rule.keys]})
+        expected.append((number, rule.table, rule.name, len(matched)))
+        if not rule.clears:
+            tables[rule.table] = [row for row in tables[rule.table] if row not in matched]
+    assert_same_rows(published.rule_counts(), expected)
+    counts = {name: count for _, _, name, count in expected}
+    assert len(counts) == 50 and counts["request_item/item_again"] == counts["subject/group_again"] == 0
+
+
+def test_a_subject_of_a_vendor_and_a_group_loses_its_objects_by_group_and_goes_by_vendor(spark, request_over):
+    request = request_over(
+        key_list=uploads("A"),
+        clientownedvendor=[vendor(1, "A", vendorgroup_id=2)],
+        clientownedvendorgroup=[trashed_group(2)],
+        monitoredsubject2=[{"id": 3, "vendor_id": 1, "vendorgroup_id": 2}],
+    )
+    source = request.source.updated({"monitorobject": spark.range(3, 4).toDF("monitorsubject_id")})
+    plan = OPTIONS.plan().with_rules(OPTIONS.plan().rules[21:25])
+    report = impact_report(Request(source, request.numbers, request.scope).purge(plan))
+    expected = {"object/group_subject": 1, "object/vendor_subject": 0, "subject/target": 1, "subject/group": 0}
+    assert dict(report.select("rule_name", "rows_affected").collect()) == expected
+
+
 def test_sequential_mode_differs_only_in_the_content(narrow, published):
     in_order = narrow.purge(OPTIONS.plan(), Mode.SEQUENTIAL).changed_tables()
     assert_same_tables(in_order, published.tables().updated({"stream": narrow.source["stream"]}))
