@@ -12,17 +12,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import accumulate, batched, chain, count, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecull.functions.columns import as_column
-from lakecull.llm.tasks import map_batches, record_batch, rows_of
-from lakecull.llm.tokenizing import ID_BYTES, read_tokenizer, worker_encoder
+from lakecull.llm.tasks import map_batches, record_batch, text_slices
+from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, read_tokenizer, worker_encoder
 
 # The heuristic chooses among this many pieces, or among fewer if they already hold this many tokens.
 POOL_PIECES, POOL_TOKENS = 4096, 4 * 1024**2
@@ -53,19 +53,19 @@ class Piece(NamedTuple):
     doc_tokens: int
     start: int
     loss_tokens: int
-    ids: memoryview
+    ids: np.ndarray
 
     @property
     def length(self) -> int:
-        return len(self.ids) // ID_BYTES
+        return len(self.ids)
 
     def cut(self, tokens: int, loss_tokens: int) -> tuple[Piece, Piece]:
         """The longest beginning within both limits, and the rest."""
         prompt = self.length - self.loss_tokens
         length = min(self.length, tokens, prompt + loss_tokens)
-        loss, split = max(0, length - prompt), length * ID_BYTES
-        head = self._replace(loss_tokens=loss, ids=self.ids[:split])
-        return head, self._replace(start=self.start + length, loss_tokens=self.loss_tokens - loss, ids=self.ids[split:])
+        head = self._replace(loss_tokens=max(0, length - prompt), ids=self.ids[:length])
+        left = self.loss_tokens - head.loss_tokens
+        return head, self._replace(start=self.start + length, loss_tokens=left, ids=self.ids[length:])
 
 
 def pack_examples(
@@ -87,10 +87,13 @@ def pack_examples(
     Sequence ids are unique but not consecutive. Null texts and prompts are empty. Every row is an example of its own,
     even with a null or repeated id, and other columns are ignored. The same partitions always give the same packing.
     """
+    def utf8(column: str | None) -> Column:
+        return F.coalesce(as_column(column).cast("string"), F.lit("")).cast("binary") if column else F.lit(b"")
+
     rows = examples.select(
+        F.concat(utf8(prompt), utf8("text")).alias("content"),
+        F.length(utf8(prompt)).alias("prompt_bytes"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        (as_column(prompt) if prompt else F.lit(None)).cast("string").cast("binary").alias("prompt"),
-        F.col("text").cast("string").cast("binary").alias("text"),
     )
     # A fixed order lets a task that runs again repeat its decisions; the hash mixes the sources within a partition.
     ordered = rows.sortWithinPartitions(F.xxhash64("doc_id"), *rows.columns).withColumn("part", F.spark_partition_id())
@@ -107,7 +110,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.rpad(ids, length * ID_BYTES, F.lit(pad_id.to_bytes(ID_BYTES, "little"))).alias("ids"),
+            F.rpad(ids, length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("segments"),
         )
     )
@@ -116,7 +119,7 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame
 def fill_sequences(pool: Sequence[Piece], limits: SequenceLimits, max_gap: int | None = None) -> Iterator[list[Piece]]:
     """Deal pieces that are each within the limits into sequences. Of equally good pieces, the earlier one is taken."""
     pool, capacity = list(pool), np.array(astuple(limits), float)
-    demands = np.array([[piece.length for piece in pool], [1] * len(pool), [piece.loss_tokens for piece in pool]], float)
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pool], float).reshape(-1, 3).T.copy()
     # Demands and room count as shares of the capacity, and a dimension weighs as much as the pool needs of it.
     weights = demands.sum(axis=1) / capacity**3
     waiting = np.ones(len(pool), bool)
@@ -138,29 +141,31 @@ def fill_sequences(pool: Sequence[Piece], limits: SequenceLimits, max_gap: int |
 def _pack_partition(
     definition: str, end_id: int, limits: SequenceLimits, max_gap: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = rows_of(batches)
-    if (first := next(rows, None)) is None:
+    if (first := next(batches, None)) is None:
         return
-    sequence_ids = count(first[-1] << 32)
-    for pool in _pools(_pieces(definition, end_id, limits, chain([first], rows))):
-        placed = []
-        for sequence, sequence_id in zip(fill_sequences(pool, limits, max_gap), sequence_ids):
-            offset = 0
-            for it in sequence:
-                placed.append((it.doc_id, it.start, it.length, it.loss_tokens, it.doc_tokens, sequence_id, offset, it.ids))
-                offset += it.length
-        yield record_batch(_PIECES, *zip(*placed))
-
-
-def _pieces(definition: str, end_id: int, limits: SequenceLimits, rows: Iterable[tuple]) -> Iterator[Piece]:
-    encoder, end = worker_encoder(definition), end_id.to_bytes(ID_BYTES, "little")
-    for doc_id, prompt, text, _ in rows:
-        answer = encoder.encode(text) + end
-        ids = memoryview(encoder.encode(prompt) + answer)
-        rest = Piece(doc_id, len(ids) // ID_BYTES, 0, len(answer) // ID_BYTES, ids)
-        while rest.length:
-            piece, rest = rest.cut(limits.tokens, limits.loss_tokens)
-            yield piece
+    sequence_ids = count(first["part"][0].as_py() << 32)
+    for pool in _pools(_pieces(definition, end_id, limits, chain([first], batches))):
+        for some in batched(zip(fill_sequences(pool, limits, max_gap), sequence_ids), 256):
+            yield record_batch(_PIECES, *zip(*chain.from_iterable(starmap(_placed, some))))
+
+
+def _placed(sequence: Sequence[Piece], sequence_id: int) -> Iterator[tuple]:
+    for it, offset in zip(sequence, accumulate((it.length for it in sequence), initial=0)):
+        yield it.doc_id, it.start, it.length, it.loss_tokens, it.doc_tokens, sequence_id, offset, it.ids.tobytes()
+
+
+def _pieces(definition: str, end_id: int, limits: SequenceLimits, batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
+    encoder, end = worker_encoder(definition), np.array([end_id], ID_TYPE)
+    slices = (columns for batch in batches for columns in text_slices(*batch.columns, size=SLICE_BYTES))
+    for contents, sizes, doc_ids, _ in slices:
+        halves = [half for text, size in zip(contents, sizes.to_pylist()) for half in (text[:size], text[size:])]
+        for doc_id, (prompt, answer) in zip(doc_ids.to_pylist(), batched(encoder.encode(halves), 2)):
+            ids = np.concatenate([prompt, answer, end])
+            rest = Piece(doc_id, len(ids), 0, len(answer) + 1, ids)
+            while rest.length > limits.tokens or rest.loss_tokens > limits.loss_tokens:
+                piece, rest = rest.cut(limits.tokens, limits.loss_tokens)
+                yield piece
+            yield rest
 
 
 def _pools(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:

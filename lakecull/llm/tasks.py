@@ -56,15 +56,16 @@ def _ship(context: SparkContext) -> None:
 
 def record_batch(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
     """A batch from one list or array per column."""
-    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)], schema)
+    arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    return pa.record_batch(arrays, schema)
 
 
-def text_slices(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[Any, ...]]:
+def text_slices(texts: pa.Array, *others: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[Any, ...]]:
     """The rows in slices of bounded size: the texts as UTF-8 bytes, with null as empty, then the other columns."""
     texts = texts.cast(pa.large_binary())
     ends, start = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         yield [text or b"" for text in texts[start:stop].to_pylist()], *(column[start:stop] for column in others)
         start = stop
 

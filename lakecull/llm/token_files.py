@@ -36,8 +36,8 @@ from lakecull.errors import DestinationError
 from lakecull.llm.arrays import eight_bytes_at, runs
 from lakecull.llm.shared_files import open_file, publishing
 from lakecull.llm.tables import identified_texts
-from lakecull.llm.tasks import map_batches, record_batch, rows_of
-from lakecull.llm.tokenizing import ID_BYTES, id_count, read_tokenizer, worker_encoder
+from lakecull.llm.tasks import map_batches, record_batch, rows_of, text_slices
+from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, id_count, read_tokenizer, worker_encoder
 from lakecull.sources.files import FileSystem, join_path
 
 BLOCK_IDS = 16_384
@@ -135,7 +135,7 @@ class TokenDataset:
         raise KeyError(doc_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Each ``doc_id`` with its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
+        """Each ``doc_id`` with its ``start``, ``n_tokens``, and ``ids`` as little-endian 32-bit integers."""
         return map_batches(spark.range(len(self.files), numPartitions=len(self.files) or 1), self._read, _DOCUMENTS)
 
     def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +167,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         raise DestinationError(f"{folder} is not empty")
     folder, bits = files.canonical(folder), max(id_count(definition) - 1, end_id, 1).bit_length()
 
-    texts = identified_texts(documents).selectExpr("doc_id", "binary(text) AS text")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = identified_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     written = sorted(map_batches(ordered, partial(_write_range, folder, definition, end_id, bits), _WRITTEN).collect())
     starts = list(accumulate((file.ids for file in written), initial=0))
     entries = [FileEntry(it.name, it.first_doc, it.last_doc, start)._asdict() for it, start in zip(written, starts)]
@@ -179,8 +178,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 def _write_range(
     folder: str, definition: str, end_id: int, bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = worker_encoder(definition), end_id.to_bytes(ID_BYTES, "little")
-    documents = ((doc_id, encoder.encode(text) + end) for doc_id, text in rows_of(batches))
+    encoder, end = worker_encoder(definition), np.array(end_id, ID_TYPE).tobytes()
+    documents = (
+        (doc_id, ids.tobytes() + end)
+        for batch in batches
+        for texts, doc_ids in text_slices(batch["text"], batch["doc_id"], size=SLICE_BYTES)
+        for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts))
+    )
     for number, first in enumerate(documents):
         name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}-{uuid4().hex[:12]}.bits"
         with publishing(join_path(folder, name)) as stream:
@@ -191,7 +195,7 @@ def _write_range(
 def _write_file(stream: BinaryIO, documents: Iterator[tuple[int, bytes]], bits: int) -> tuple[int, int]:
     """Write documents until they end or the file is full. Gives the last ``doc_id`` and the number of ids."""
     offsets, checksums, doc_ids, starts, waiting = [0], [], [], [0], bytearray()
-    block_bytes = BLOCK_IDS * ID_BYTES
+    block_bytes = BLOCK_IDS * ID_TYPE.itemsize
 
     def write_blocks(at_least: int) -> None:
         while len(waiting) >= at_least:
@@ -203,7 +207,7 @@ def _write_file(stream: BinaryIO, documents: Iterator[tuple[int, bytes]], bits:
 
     for doc_id, ids in documents:
         doc_ids.append(doc_id)
-        starts.append(starts[-1] + len(ids) // ID_BYTES)
+        starts.append(starts[-1] + len(ids) // ID_TYPE.itemsize)
         waiting.extend(ids)
         write_blocks(at_least=block_bytes)
         if starts[-1] >= FILE_IDS or len(doc_ids) == FILE_DOCUMENTS:

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-import json
 import os
-import re
-from array import array
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import batched, chain
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
-
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 32
-# A word with the white space before it. It ends only where a space or a line feed follows a visible character.
-_CHUNK = re.compile(r"\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
+from lakecull.llm.arrays import groups, offsets_of, ranges, share_of
+from lakecull.llm.words import Words
+
+ID_TYPE = np.dtype("<u4")
+# Texts are tokenized this many bytes at a time.
+SLICE_BYTES = 1024**2
+
+# What a worker remembers takes about 70 MB.
+_REMEMBERED_CHUNKS, _REMEMBERED_IDS = 2 * 1024**2, 9 * 1024**2
+# The last byte but one of every white space character beyond ASCII, in UTF-8.
+_WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_BREAKS, _STOPS = b" \n", b".,;:!?"
+_OTHER, _BREAK, _STOP = range(3)
+_BYTE_CLASSES = bytes(_BREAK if code in _BREAKS else _STOP if code in _STOPS else _OTHER for code in range(256))
+# A word that is a single token in most vocabularies.
+_DIVIDER = b" ~"
 # Shows up any tokenizer whose ids for a word depend on its neighbours or on its place in the text.
-_PROBE = "It's 12 o'clock.\nNew  line,\n\n\tand of the Été  (x)! \n  end "
+_PROBE = "It's 12 o'clock, e.g. at example.com.\nNew  line:\n\n\tand of the Été  (x)! Why?; \n  end ".encode()
 
 
 def read_tokenizer(file: str) -> str:
-    """The definition in a ``tokenizers`` JSON file. A relative name is taken from ``$TOKENIZER_DIR``, if that is set."""
+    """The definition in a ``tokenizers`` JSON file. A relative name is taken from ``$TOKENIZER_DIR``, if it is set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
@@ -31,45 +41,92 @@ def id_count(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
-class Encoder(dict[str, bytes]):
+class Encoder:
     """Encodes whole texts, without special tokens. The spelling of a special token in a text is ordinary text.
 
-    Most tokenizers split at white space before they merge anything. With those, each distinct word is encoded once,
-    which is several times faster and gives the same ids.
+    Most tokenizers split at white space and punctuation before they merge anything. With those, a word goes to the
+    tokenizer only if its 64-bit hash is not remembered, which is several times faster and gives the same ids.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        splits = json.loads(definition)["pre_tokenizer"] is not None
-        self.by_word = splits and self._encode_by_word(_PROBE) == self._encode(_PROBE)
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers; none for null."""
-        decoded = text.decode(errors="replace") if text else ""
-        return self._encode_by_word(decoded) if self.by_word else self._encode(decoded)
-
-    def _encode_by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
-
-    def _encode(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
-        if len(self) >= _REMEMBERED_CHUNKS:
-            # Frequent words turn up early, so the newer half is the one to forget.
-            for _ in range(len(self) // 2):
-                self.popitem()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self[chunk] = ids
-        return ids
+        self._divider_ids = self._encode([_DIVIDER])[0]
+        self._forget()
+        splits = self._tokenizer.pre_tokenizer is not None
+        self.by_word = splits and np.array_equal(self._encode_by_word([_PROBE])[0], self._encode([_PROBE])[0])
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text."""
+        ids, offsets = self._encode_by_word(texts) if self.by_word else self._encode(texts)
+        return np.split(ids, offsets[1:-1])
+
+    def _encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        batches = batched((text.decode(errors="replace") for text in texts), 16)
+        ids = [it.ids for batch in batches for it in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode``, but many words to a call, since a call costs more than a word."""
+        if len(self._divider_ids) == 1:
+            ids, _ = self._encode([_DIVIDER.join([*batch, b""]) for batch in batched(words, 256)])
+            dividers = np.flatnonzero(ids == self._divider_ids)
+            if len(dividers) == len(words):
+                return np.delete(ids, dividers), np.append(0, dividers - np.arange(len(dividers)))
+        return self._encode(words)
+
+    def _encode_by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self._ids) > _REMEMBERED_IDS * ID_TYPE.itemsize:
+            self._forget()
+        chunks = _chunks(texts)
+        hashes = chunks.hashes()
+        known = self._slots[share_of(hashes, len(self._slots))]
+
+        # A text's first chunk and a stop need not start a word, and its last chunk need not end one.
+        is_word = np.isin(np.frombuffer(chunks.data, np.uint8)[chunks.starts], list(_BREAKS))
+        is_word[chunks.offsets[chunks.offsets > 0] - 1] = False
+        missed = known["hash"] != hashes
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode)):
+            unknown = np.flatnonzero(missed & chosen)
+            order, firsts, repeats = groups(hashes[unknown])
+            new = unknown[order[firsts]]
+            spans = zip(chunks.starts[new].tolist(), chunks.ends[new].tolist())
+            entries = self._remember(hashes[new], *encode([chunks.data[start:end] for start, end in spans]))
+            known[unknown[order]] = entries.repeat(repeats)
+
+        places = ranges(known["start"].astype(np.int64), known["length"])
+        return np.frombuffer(self._ids, ID_TYPE).take(places), offsets_of(known["length"])[chunks.offsets]
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        starts = len(self._ids) // ID_TYPE.itemsize + offsets[:-1]
+        entries = np.rec.fromarrays([hashes, starts, np.diff(offsets)], self._slots.dtype)
+        self._slots[share_of(hashes, len(self._slots))] = entries
+        self._ids += ids.tobytes()
+        return entries
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_REMEMBERED_CHUNKS, [("hash", np.uint64), ("start", np.uint32), ("length", np.uint32)])
+        self._ids = bytearray()
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
-    """The encoder that a Python worker keeps from one task to the next."""
+    """The encoder that a Python worker keeps from one task to the next. A task has one core, so it uses no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
+
+
+def _chunks(texts: Sequence[bytes]) -> Words:
+    """Cut where a space or line feed follows a visible character, and where a stop follows an ASCII letter."""
+    data = b"".join([b"  ", *texts])
+    codes, classes = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
+    places = np.flatnonzero(classes[2:] != _OTHER) + 2
+    before = codes[places - 1]
+    is_visible = (before > 0x20) & ((before < 0x80) | ~np.isin(codes[places - 2], _WIDE_SPACE_MARKS))
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    cuts, text_edges = np.zeros(len(data) + 1, bool), offsets_of(list(map(len, texts))) + 2
+    cuts[places[np.where(classes[places] == _BREAK, is_visible, is_letter)]] = cuts[text_edges] = True
+    edges = np.flatnonzero(cuts)
+    return Words(data, edges[:-1], edges[1:], np.searchsorted(edges, text_edges))

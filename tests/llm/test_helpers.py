@@ -20,7 +20,8 @@ from lakecull.llm.kneser_ney import _add_up
 from lakecull.llm.words import Words
 from tests.llm.corpora import table
 
-FRAGMENTS = [*"ab1.' \n\t\r\x1c\x85\xa0\u2003\u0301éΣİ😀\x00", "  ", "'s", "'ll", "abcdefgh", "<|endoftext|>"]
+FRAGMENTS = [*"aB1.,~' \n\t\r\x1c\x85\xa0\u2003\u1680\u205f\u3000\u0301éΣİ😀\x00"]
+FRAGMENTS += ["  ", "'s", "'ll", "abcdefgh", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -35,9 +36,8 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, width
     assert len(pairs) == len(dict(pairs)) == len(set(hashes.tolist()))
 
 
-def test_slices_are_bounded_and_cover_every_row(monkeypatch):
-    monkeypatch.setattr(tasks, "SLICE_BYTES", 4)
-    slices = tasks.text_slices(pa.array(["ab", None, "cd", "e", "too long", "é"]), pa.array(range(6)))
+def test_slices_are_bounded_and_cover_every_row():
+    slices = tasks.text_slices(pa.array(["ab", None, "cd", "e", "too long", "é"]), pa.array(range(6)), size=4)
     assert [(texts, ids.to_pylist()) for texts, ids in slices] == [
         ([b"ab", b"", b"cd"], [0, 1, 2]),
         ([b"e"], [3]),
@@ -53,27 +53,30 @@ def encoders(request):
     return tokenizing.Encoder(tokenizing.read_tokenizer(request.param)), plain
 
 
-@given(text=TEXTS)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=3))
 @settings(deadline=None, max_examples=1000)
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, text):
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, plain = encoders
     assert encoder.by_word
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4")
-    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    found = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in found] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_the_encoder_forgets_words_instead_of_growing(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 50)
-    (encoder, plain), text = encoders, " ".join(map(str, range(500)))
-    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == plain.encode(text).ids
-    assert len(encoder) <= 50
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_CHUNKS", 16)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 500)
+    plain, encoder = encoders[1], tokenizing.Encoder(encoders[1].to_str())
+    for start in range(0, 2000, 20):
+        text = " ".join(map(str, range(start, start + 50)))
+        assert encoder.encode([text.encode()])[0].tolist() == plain.encode(text).ids
+        assert len(encoder._ids) <= 4 * 700
 
 
 def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     plain = Tokenizer.from_str(tokenizing.read_tokenizer("byte_bpe_50k.json"))
     plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    ids = tokenizing.Encoder(plain.to_str()).encode(b"one\ntwo")
-    assert np.frombuffer(ids, "<u4").tolist() == plain.encode("one\ntwo").ids
+    (ids,) = tokenizing.Encoder(plain.to_str()).encode([b"one\ntwo"])
+    assert ids.tolist() == plain.encode("one\ntwo").ids
 
 
 @pytest.mark.parametrize(("fan_out", "shuffles"), [(1024, 1), (2, 3)])

@@ -28,7 +28,7 @@ def encode():
 
 
 def piece(number, length, loss_tokens):
-    return Piece(number, length, 0, loss_tokens, memoryview(bytes(4 * length)))
+    return Piece(number, length, 0, loss_tokens, np.zeros(length, "<u4"))
 
 
 def grouped(rows, key, order):
@@ -53,7 +53,7 @@ def test_every_token_is_placed_once_within_all_limits(sizes, max_gap):
         assert_within(LIMITS, sequence)
 
     def tokens(pieces):
-        return [(it.doc_id, it.start + at, at >= it.length - it.loss_tokens) for it in pieces for at in range(it.length)]
+        return [(it.doc_id, it.start + n, n >= it.length - it.loss_tokens) for it in pieces for n in range(it.length)]
 
     assert sorted(tokens(it for sequence in sequences for it in sequence)) == tokens(pool)
     assert max_gap is not None or sum(map(len, sequences)) == len(pool)
