@@ -67,7 +67,8 @@ class PurgeLedger:
             return
         vendors, listed = self.vendors, fresh.rows.withColumn("day", F.lit(day))
         taken = best_matches(listed, vendors.where(self._scope.contains()), NUMBER, {"taken_id": "id"}, tie_break="id")
-        entries = listed.join(taken.rows, NUMBER, "left").join(self.entries, NUMBER, "left").selectExpr(
+        known = listed.join(taken.as_side, NUMBER, "left").join(self.entries.hint("merge"), NUMBER, "left")
+        entries = known.selectExpr(
             NUMBER,
             "least(first_day, day) AS first_day",
             "greatest(last_day, day) AS last_day",

@@ -38,7 +38,7 @@ class Tombstones:
     def add(self, request: Request) -> None:
         """Mark the request's targets, each from the first ``received_at`` of its number."""
         first_listed = request.numbers.groupBy(NUMBER).agg(F.min("received_at").alias("hidden_from"))
-        marks = request.targets.rows.join(first_listed, NUMBER).selectExpr("covid AS vendor_id", "hidden_from")
+        marks = first_listed.join(request.targets.as_side, NUMBER).selectExpr("covid AS vendor_id", "hidden_from")
         self._version, self._earliest = self._version.commit({_TABLE: Append(marks)}), None
 
     def _marks(self) -> Frozen:

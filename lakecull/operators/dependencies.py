@@ -90,7 +90,8 @@ class RemovalGraph:
         """Every node with its ``hold_depth``: 1 if a surviving row refers to it, more if a held row does, else null."""
         needed = reverse(self._inbound.where("NOT from_removed")).selectExpr(*NODE, "1 AS value").distinct()
         held = propagate(self.graph, self.links, freeze(needed), to_children=False)
-        return self.nodes.rows.join(held, list(NODE), "left").selectExpr(*NODE, "int(value) AS hold_depth")
+        depths = self.nodes.rows.join(held.hint("merge"), list(NODE), "left")
+        return depths.selectExpr(*NODE, "int(value) AS hold_depth")
 
     def holders(self) -> DataFrame:
         """``holds`` by table name. A held node comes with one row that stays and refers to it."""

@@ -47,6 +47,11 @@ class Frozen:
     def broadcastable(self) -> bool:
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def as_side(self) -> DataFrame:
+        """The rows for a join without hot keys. Left to itself, Spark would go by their compressed size."""
+        return F.broadcast(self.rows) if self.broadcastable else self.rows.hint("merge")
+
     def select(self, *expressions: str) -> Frozen:
         """The same rows with columns renamed, dropped or tagged with a constant, which keeps the size bound."""
         return replace(self, rows=self.rows.selectExpr(*expressions))

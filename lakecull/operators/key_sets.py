@@ -89,7 +89,7 @@ class KeySets(OnDemand[Frozen]):
         """The keys that guards kept out of their sets: ``key_set``, ``key_id``, and the guarding columns."""
         self.fetch(*self._unguarded)
         return stack(
-            candidates.rows.join(self[name].rows, KEY, "anti").select(
+            candidates.rows.join(self[name].as_side, KEY, "anti").select(
                 F.lit(name).alias("key_set"),
                 F.col(KEY).alias("key_id"),
                 F.lit(", ".join(f"{by.table}.{by.column}" for by in self._plan.key_sets[name].guards)).alias("guard"),

@@ -79,7 +79,7 @@ def new_orphans(purge: Purge, references: Sequence[Reference]) -> DataFrame:
     cleared = {rule.table for rule in purge.plan.rules if rule.clears}
     altered = [table for table in purge.plan.tables if table in cleared or not purge.removes_whole_ids(table)]
     links = graph.links(purge.tables.updated(purge.next_state().only(*altered)))
-    return _named(leading_to(links, vanished).distinct().join(vanished.rows, list(NODE), "anti"), graph)
+    return _named(leading_to(links, vanished).distinct().join(vanished.as_side, list(NODE), "anti"), graph)
 
 
 def _named(links: DataFrame, graph: ReferenceGraph) -> DataFrame:
