@@ -52,8 +52,13 @@ ALL_GROUPS_SQL = "SELECT * FROM clientownedvendorgroup"
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded numbers widened to the worklist's ten columns."""
-    return _blank_worklist(default_request(spark, data_dir))
+    """Each group's id and flag, widened by a default status and a null note. An unknown flag stays unknown."""
+    schema = {"id": "bigint", "status": "string", "trashed": "boolean", "note": "string"}
+    groups = open_registry(spark, data_dir)[GROUP].select("trashed", "id")
+    return frames.fill_defaults(groups, schema, {"status": "unchecked", "trashed": False})
+
+
+WIDENED_GROUPS_SQL = "SELECT id, 'unchecked' AS status, trashed, NULL::VARCHAR AS note FROM clientownedvendorgroup"
 
 
 def create_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ SPECIFICATIONS = {
     maintenance.purge_master_vendors: maintenance.REMOVED_MASTER_VENDORS_SQL,
     building_blocks.scan_table: building_blocks.ALL_GROUPS_SQL,
     building_blocks.create_staging: building_blocks.BLANK_WORKLIST_SQL,
-    building_blocks.fill_defaults: building_blocks.BLANK_WORKLIST_SQL,
+    building_blocks.fill_defaults: building_blocks.WIDENED_GROUPS_SQL,
     building_blocks.insert_select: building_blocks.STAGED_ADDRESSES_SQL,
     building_blocks.write_snapshot: building_blocks.UNFLAGGED_GROUPS_SQL,
     building_blocks.project_rename: building_blocks.CAPTURED_IDS_SQL,
