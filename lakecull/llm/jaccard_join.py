@@ -113,7 +113,10 @@ class JaccardJoin:
 
         # In a fixed order, a task that runs again forms the same batches and so sends each record to the same shard.
         bundles = map_texts(self._texts.sortWithinPartitions("doc_id", "text"), sign, BUNDLES, "doc_id")
-        return settle(sharding.reduce(bundles, _bucket_members, _MEMBERS).distinct())
+        # Two near copies meet in as many shards as they share signatures, so memberships are merged once more.
+        merging = Sharding(sharding.shards, hash_rows, _each_once)
+        memberships = sharding.reduce(bundles, lambda _, records: merging.bundles(_bucket_members(records)), BUNDLES)
+        return settle(merging.reduce(memberships, lambda _, records: _each_once(records).view(np.int64), _MEMBERS))
 
     @cached_property
     def _members(self) -> Frozen:
@@ -180,16 +183,19 @@ def _mark_crowds(records: Records) -> Records:
     return signatures, ids, states
 
 
-def _bucket_members(_shard: int, records: Records) -> tuple[np.ndarray, np.ndarray]:
+def _bucket_members(records: Records) -> Records:
     """A bucket that is all here is named after its lowest member at once, which merges most of a document's buckets."""
     order, starts, lengths = groups(records[0])
-    signatures, ids, states = (column[order].view(np.int64) for column in records)
+    signatures, ids, states = (column[order] for column in records)
     scattered = np.maximum.reduceat(states, starts) != _PLAIN
-    names = np.where(scattered, signatures[starts], mix(np.minimum.reduceat(ids, starts)).view(np.int64))
+    names = np.where(scattered, signatures[starts], mix(np.minimum.reduceat(ids.view(np.int64), starts)))
     shared = (scattered | (lengths > 1)).repeat(lengths)
-    buckets, ids = names.repeat(lengths)[shared], ids[shared]
-    order, starts, _ = groups(hash_rows([buckets, ids]))
-    return buckets[order[starts]], ids[order[starts]]
+    return names.repeat(lengths)[shared], ids[shared]
+
+
+def _each_once(records: Records) -> np.ndarray:
+    order, starts, _ = groups(hash_rows(records))
+    return np.array([column[order[starts]] for column in records])
 
 
 def _with_strays(members: DataFrame, roots: Frozen) -> DataFrame:
