@@ -41,6 +41,8 @@ from lakecull.operators.lookup import lookup
 SIGNATURES_PER_SHARD = 1_500_000
 # A block of a neighbourhood holds about this many shingles or this many sets, and a tile is one or two blocks.
 BLOCK_SHINGLES, BLOCK_SETS = 512 * 1024, 1024
+# Tiles that only have to meet the pivot are cheaper the smaller they are, so those get this share of a block.
+_FIRST_PASS_SHARE = 1 / 8
 # A shingle is common if it makes up one in so many of all, so at most that many are collected and broadcast.
 MAX_COMMON_SHINGLES = 1024**2
 
@@ -72,17 +74,19 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``doc_id``, a higher ``other_id``, and their ``similarity``."""
-        everyone = self._members.rows.selectExpr("*", "block AS stray_block", "blocks AS stray_blocks")
+        everyone = self._members.rows.selectExpr("*", "true AS is_stray", "total AS stray_total")
         links = self._verify(_crossed_tiles(everyone), spanning=False)
         return links.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
 
     def components(self) -> DataFrame:
         """For each row its ``doc_id``, ``n_shingles``, and as ``component_id`` the lowest id that links lead to."""
         members = self._members.rows
-        with_pivots = members.selectExpr("xxhash64(pivot, block) AS tile", "explode(array(doc_id, pivot)) AS doc_id")
+        tile = f"xxhash64(pivot, {_block(f'total / {_FIRST_PASS_SHARE}')}) AS tile"
+        with_pivots = members.selectExpr(tile, "explode(array(doc_id, pivot)) AS doc_id")
         roots = connected_components(self._verify(with_pivots).drop("similarity").union(self.copies()))
-        if self._members.measures["split"]:
-            links = settle(self._verify(_crossed_tiles(_with_strays(members.where("blocks > 1"), roots))))
+        if (self._members.measures["largest"] or 0) > _FIRST_PASS_SHARE:
+            divided = members.where(F.col("total") > _FIRST_PASS_SHARE)
+            links = settle(self._verify(_crossed_tiles(_with_strays(divided, roots))))
             if links.count:
                 roots = connected_components(links.rows.drop("similarity").union(roots.rows))
         labelled = lookup(self._profiles.rows.select("doc_id", "size"), roots, {"doc_id": "node"})
@@ -120,14 +124,14 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> Frozen:
-        """The representatives in each neighbourhood of two or more, each in one of the ``blocks`` of its ``pivot``."""
+        """The neighbourhoods of two or more representatives: ``pivot``, ``doc_id``, its ``load`` and their ``total``."""
         tied = tie_members(self._buckets().rows, "doc_id", ["bucket"]).toDF("doc_id", "pivot").distinct()
         representatives = self._filled.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id"))
         load = F.least(F.lit(1.0), F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)))
         members = settle(tied.join(representatives.select("doc_id", load.alias("load")).hint("merge"), "doc_id"))
-        sizes = members.rows.groupBy("pivot").agg(F.expr("ceil(sum(load)) AS blocks"), F.expr("count(*) AS members"))
+        sizes = members.rows.groupBy("pivot").agg(F.expr("sum(load) AS total"), F.expr("count(*) AS members"))
         placed = lookup(members.rows, settle(sizes.where("members > 1").drop("members")), "pivot", "inner")
-        return settle(placed.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block"), split=F.expr("any(blocks > 1)"))
+        return settle(placed, largest=F.max("total"))
 
     @cached_property
     def _sets(self) -> Frozen:
@@ -163,7 +167,8 @@ def _profile(width: int, texts: Sequence[bytes], ids: pa.Array) -> tuple:
     sets = shingle_sets(texts, width)
     shingles = np.sort(np.concatenate(sets)).view(np.int64)
     starts, counts = runs(shingles)
-    recurring = pa.StructArray.from_arrays([shingles[starts[counts > 2]], counts[counts > 2]], type=_FREQUENT.value_type)
+    often = counts > 2
+    recurring = pa.StructArray.from_arrays([shingles[starts[often]], counts[often]], type=_FREQUENT.value_type)
     frequent = pa.ListArray.from_arrays([0, *[len(recurring)] * len(sets)], recurring)
     return ids, [len(it) for it in sets], [xxhash.xxh3_128_digest(it.tobytes()) for it in sets], frequent
 
@@ -198,22 +203,28 @@ def _each_once(records: Records) -> np.ndarray:
     return np.array([column[order[starts]] for column in records])
 
 
+def _block(total: str) -> str:
+    return f"pmod(xxhash64(doc_id), ceil({total}))"
+
+
 def _with_strays(members: DataFrame, roots: Frozen) -> DataFrame:
-    """The neighbourhoods that have strays, which are members outside their largest component, with those in blocks."""
+    """The neighbourhoods that have strays, which are the members outside their largest component."""
     labelled = settle(lookup(members, roots, {"doc_id": "node"}).withColumn("root", F.coalesce("root", "doc_id")))
     parts = labelled.rows.groupBy("pivot", "root").agg(F.sum("load").alias("load"))
     largest = parts.groupBy("pivot").agg(
-        F.expr("max(struct(load, root)).root AS main"), F.expr("ceil(sum(load) - max(load)) AS stray_blocks")
+        F.expr("max(struct(load, root)).root AS main"), F.expr("sum(load) - max(load) AS stray_total")
     )
-    placed = lookup(labelled.rows, settle(largest.where("stray_blocks > 0")), "pivot", "inner")
-    return placed.selectExpr("*", "if(root <> main, pmod(xxhash64(doc_id), stray_blocks), NULL) AS stray_block")
+    placed = lookup(labelled.rows, settle(largest.where("stray_total > 0")), "pivot", "inner")
+    return placed.withColumn("is_stray", F.expr("root <> main"))
 
 
 def _crossed_tiles(members: DataFrame) -> DataFrame:
     """A tile for each block of a neighbourhood's strays with each block of all its members."""
-    strays = members.where("stray_block IS NOT NULL").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-    everyone = members.withColumn("stray_block", F.expr("explode(sequence(0L, stray_blocks - 1))"))
-    return strays.unionByName(everyone).selectExpr("xxhash64(pivot, stray_block, block) AS tile", "doc_id")
+    strays = members.where("is_stray").selectExpr(
+        "doc_id", "pivot", f"{_block('stray_total')} AS across", "explode(sequence(0L, ceil(total) - 1)) AS down"
+    )
+    everyone = members.selectExpr("doc_id", "pivot", "explode(sequence(0L, ceil(stray_total) - 1))", _block("total"))
+    return strays.union(everyone).selectExpr("xxhash64(pivot, across, down) AS tile", "doc_id")
 
 
 def _tile_links(threshold: Fraction, spanning: bool, rows: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:

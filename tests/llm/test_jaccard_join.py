@@ -43,8 +43,8 @@ def texts():
 @pytest.fixture(scope="module")
 def true_links(texts):
     pairs = combinations([(doc, own) for doc, own in enumerate(map(shingles, texts)) if own], 2)
-    sized = ((one, other, len(a & b), len(a) + len(b)) for (one, a), (other, b) in pairs)
-    return [(one, other, both / (total - both)) for one, other, both, total in sized if 100 * both >= 85 * (total - both)]
+    sized = ((one, other, len(a & b), len(a) + len(b) - len(a & b)) for (one, a), (other, b) in pairs)
+    return [(one, other, both / either) for one, other, both, either in sized if 100 * both >= 85 * either]
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +88,8 @@ def test_links_and_copies_together_are_all_similar_pairs(join, texts, true_links
 
 
 def test_odd_rows_and_columns_pass_through_the_filter(shuffling_spark):
-    rows = [(-5, "a b"), (-5, "a b"), (2**62, "A  b"), (None, "a b"), (3, None), (4, None), (6, "c"), (6, "d"), (7, "d")]
+    rows = [(-5, "a b"), (-5, "a b"), (2**62, "A  b"), (None, "a b"), (3, None), (4, None)]
+    rows += [(6, "c"), (6, "d"), (7, "d")]
     kept = drop_near_duplicates(cluttered(table(shuffling_spark, rows))).collect()
     assert_same_rows([row[:2] for row in kept], [row for row in rows if row[0] not in (2**62, 7)])
     assert_clutter_intact(kept)
