@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import count, repeat
 from operator import itemgetter
 
@@ -38,8 +39,8 @@ from lakecull.operators.lookup import lookup
 # About a million windows.
 TEXT_BYTES_PER_SHARD = 7 * 1024**2
 # An automaton takes about 50 bytes per word.
-WORDS_PER_AUTOMATON = 1_000_000
-DOCUMENTS_PER_TASK = 8192
+WORDS_PER_AUTOMATON = 250_000
+DOCUMENTS_PER_TASK = 2048
 
 # A window seen in one document so far, one seen in several, and a record that says that a document has a window which
 # an earlier one now stands for.
@@ -110,7 +111,7 @@ def _locate(texts: DataFrame, width: int) -> DataFrame:
     )
     streamed = _with_texts(texts, tasks, "task").selectExpr("explode(items) AS task", "false", "doc_id", "text")
     rows = patterns.union(streamed).selectExpr("task", "is_passage", "doc_id", "xxhash64(text)", "binary(text)")
-    return map_groups(rows, _match, _LOCATED, F.desc("is_passage"))
+    return map_groups(rows, partial(_match, width), _LOCATED, F.desc("is_passage"))
 
 
 def _shard(first_document: str, automata: int) -> str:
@@ -194,7 +195,7 @@ def _recurring_windows(_shard: int, records: Records) -> tuple:
     return ids.view(np.int64), starts.view(np.int64), patterns.view(np.int64), follows, np.arange(len(ids)) < kept.sum()
 
 
-def _match(rows: Iterable[tuple[bool, int, int, bytes | None]]) -> Iterator[tuple]:
+def _match(width: int, rows: Iterable[tuple[bool, int, int, bytes | None]]) -> Iterator[tuple]:
     """Compile the passages, which come first, and stream the documents through them. A word is one symbol."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     symbols = defaultdict(count(1).__next__)
@@ -207,11 +208,19 @@ def _match(rows: Iterable[tuple[bool, int, int, bytes | None]]) -> Iterator[tupl
         elif len(automaton):
             if automaton.kind != ahocorasick.AHOCORASICK:
                 automaton.make_automaton()
-            matches = automaton.iter(tuple(map(symbols.get, words, repeat(0))))
-            if occurrences := [(last + 1 - length, last + 1, first) for last, (length, first) in matches]:
+            if occurrences := list(_search(automaton, tuple(map(symbols.get, words, repeat(0))), width)):
                 yield doc_id, text_hash, occurrences
 
 
+def _search(automaton: ahocorasick.Automaton, symbols: tuple[int, ...], width: int) -> Iterator[tuple[int, int, int]]:
+    """Symbol 0 is a word that no passage has, so only the stretches of a full window between two of those can match."""
+    breaks = np.flatnonzero(np.array((0, *symbols, 0)) == 0)
+    for stretch in np.flatnonzero(np.diff(breaks) > width):
+        start, after = breaks[stretch : stretch + 2].tolist()
+        for last, (length, first) in automaton.iter(symbols[start : after - 1]):
+            yield start + last + 1 - length, start + last + 1, first
+
+
 def _trim(texts: Sequence[bytes], starts: pa.Array, ends: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
     """What is left of each text without the given ranges of words, or null if it is whole, and its counts of words."""
     words = Words.of(texts)
