@@ -34,9 +34,8 @@ _SCREEN_SLOTS = 2**22
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
-_NOTICE = pa.struct(
-    {"license": pa.string(), "category": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()}
-)
+_PLACE = {"start": pa.int64(), "end": pa.int64()}
+_NOTICE = pa.struct({"license": pa.string(), "category": pa.string(), "containment": pa.float64(), **_PLACE})
 _FINDINGS = pa.schema({"licenses": pa.list_(pa.string()), "category": pa.string(), "notices": pa.list_(_NOTICE)})
 
 

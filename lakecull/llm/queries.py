@@ -90,7 +90,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model from whose training one document in five is held out."""
-    documents = scan_table(spark, data_dir, "documents").select("doc_id", _in_fold(0, 5).alias("held_out"), "text", "lang")
+    held_out = _in_fold(0, 5).alias("held_out")
+    documents = scan_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
     identifier = train_language_identifier(documents.where("NOT held_out"))
     return identifier.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -26,7 +26,7 @@ _TRACKING = r"(?i)^(utm_\w*|gclid|fbclid|msclkid|ref)(=|\z)"
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(_part(url, r"://([^/?#]*)"), string.ascii_uppercase, string.ascii_lowercase)
+    return _lower(_part(url, r"://([^/?#]*)"))
 
 
 def url_path(url: Column) -> Column:
@@ -42,8 +42,9 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
     path = F.rtrim(url_path(url), F.lit("/"))
-    parameters = F.filter(F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&"), lambda it: (it != "") & ~it.rlike(_TRACKING))
-    query = F.nullif(F.array_join(F.array_sort(parameters), "&"), F.lit(""))
+    parameters = F.split(_part(url, r"://[^?#]*\??([^#]*)"), "&")
+    meaningful = F.filter(parameters, lambda it: (it != "") & ~it.rlike(_TRACKING))
+    query = F.nullif(F.array_join(F.array_sort(meaningful), "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
@@ -81,6 +82,10 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: DataFrame, bits_per_
     )
 
 
+def _lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _part(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
@@ -94,7 +99,7 @@ _address_key, _rule_key = partial(_key, "address "), partial(_key, "rule ")
 
 def _entries(blocked: DataFrame, rules: DataFrame) -> Frozen:
     """A row per ``key``. ``shapes`` are the distinct numbers of host labels and path characters that rules have."""
-    host = F.translate(F.nullif(F.col("host").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    host = _lower(F.nullif(F.col("host").cast("string"), F.lit("")))
     path = F.coalesce(F.col("path").cast("string"), F.lit(""))
     from_rules = rules.select(
         _rule_key(host, path).alias("key"),
@@ -107,9 +112,9 @@ def _entries(blocked: DataFrame, rules: DataFrame) -> Frozen:
         from_rules.unionByName(from_list, allowMissingColumns=True)
         .where("key IS NOT NULL")
         .groupBy("key", "rule")
-        .agg(F.max("blocks").alias("blocks"), F.max("shape").alias("shape"), F.expr("any(blocks IS NULL) AS unreadable"))
+        .agg(F.max("blocks").alias("blocks"), F.max("shape").alias("shape"), F.expr("any(blocks IS NULL) AS unclear"))
     )
-    return freeze(merged, shapes=F.collect_set("shape"), unreadable=F.bool_or("unreadable"))
+    return freeze(merged, shapes=F.collect_set("shape"), unreadable=F.bool_or("unclear"))
 
 
 def _keys(shapes: list[list[int]]) -> Column:

@@ -26,11 +26,8 @@ def test_retrieval_loses_nothing_that_exact_containment_finds():
     # Made-up licenses, and damaged copies of them at every alignment to the windows.
     wordings = [prose(chance, length, 10**9) for length in (3, 4, 7, 14, 27, 60, 104, 300)]
     templates = [LicenseTemplate(str(number), "permissive", " ".join(it)) for number, it in enumerate(wordings)]
-    texts = [
-        [*prose(chance, chance.randrange(700)), *edited(chance, it, chance.randrange(len(it) // 9 + 2)), *prose(chance, n)]
-        for it in wordings
-        for n in range(25)
-    ]
+    copies = [edited(chance, it, chance.randrange(len(it) // 9 + 2)) for it in wordings * 25]
+    texts = [[*prose(chance, chance.randrange(700)), *it, *prose(chance, chance.randrange(25))] for it in copies]
     shares = [[len(shingles(it) & shingles(text)) / len(shingles(it)) for it in wordings] for text in texts]
     expected = [[(str(number), share) for number, share in enumerate(own) if share >= 0.8] for own in shares]
     found = TemplateIndex(templates, 0.8, 3, 1e-6).notices([" ".join(text).encode() for text in texts])
@@ -76,4 +73,5 @@ def test_the_license_lines_of_the_documents_are_found(spark, data_dirs):
         for row in pq.read_table(f"{data_dirs['supplied']}/documents.parquet").to_pylist()
     }
     assert any(expected.values())
-    assert dict(queries.license_notices(spark, data_dirs["supplied"]).select("doc_id", "licenses").collect()) == expected
+    found = queries.license_notices(spark, data_dirs["supplied"])
+    assert dict(found.select("doc_id", "licenses").collect()) == expected
