@@ -108,7 +108,7 @@ def train_language_identifier(
 
 
 def keep_identified(
-    documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.2, wanted: Sequence[str] | None = None
+    documents: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.35, wanted: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text is identified with at least that score, as one of ``wanted`` if given.
 
