@@ -28,7 +28,7 @@ _SPARE_HASHES = 2
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Every document and item (``item_id``, ``text``) where the document has at least that share of the item's shingles.
+    """Each document and item (``item_id``, ``text``) where the document has that share of the item's shingles.
 
     Words are runs of letters and digits in lower case, and a shingle is ``width`` of them. The result has ``doc_id``,
     ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio ``containment``. It is exact: no pair is missed.
@@ -40,19 +40,14 @@ def find_contamination(documents: DataFrame, items: DataFrame, width: int = 5, t
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
     share = Fraction(threshold).limit_denominator(10_000)
     texts, sized = identified_texts(documents), _sized_items(items, width, share)
-    candidates = freeze(_candidates(texts, _sketches(sized, width, share), width))
-
-    suspects = semi_join(texts, "doc_id", candidates.rows.select("doc_id"))
-    paired = lookup(suspects, candidates, "doc_id", "inner")
-    paired = lookup(paired, sized.select("item", "item_id", "words AS item_words", "size", "needed"), "item", "inner")
-    shared = F.size(F.array_intersect(_shingles("item_words", width), _shingles("words", width)))
+    searched = freeze(sized.rows.select("item", "words", "size", "needed").distinct())
+    verified = freeze(_verified(texts, _candidates(texts, _sketches(searched, width, share), width), searched, width))
     return (
-        paired.withColumn("words", _words("text"))
-        .select("doc_id", "item_id", "size", "needed", shared.cast("bigint").alias("shared"))
+        lookup(verified.rows, sized.select("item", "item_id", "size"), "item", "inner")
         .groupBy("doc_id", "item_id")
-        .agg(F.expr("max(struct(shared / size AS containment, size, shared, needed)) AS best"))
-        .where("best.shared >= best.needed")
-        .selectExpr("doc_id", "item_id", "best.size AS item_shingles", "best.shared AS shared_shingles", "best.containment")
+        .agg(F.expr("max(struct(shared / size AS containment, size, shared)) AS best"))
+        .select("doc_id", "item_id", "best.size", "best.shared", "best.containment")
+        .withColumnsRenamed({"size": "item_shingles", "shared": "shared_shingles"})
     )
 
 
@@ -66,15 +61,15 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text).cast("string")), _SEPARATORS), "")
 
 
-def _positions(words: str, width: int) -> Column:
+def _positions(words: str | Column, width: int) -> Column:
     return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
 
 
-def _shingle_words(words: str, position: Column, width: int) -> list[Column]:
+def _shingle_words(words: str | Column, position: Column, width: int) -> list[Column]:
     return [F.get(words, position + step) for step in range(width)]
 
 
-def _shingles(words: str, width: int) -> Column:
+def _shingles(words: str | Column, width: int) -> Column:
     return F.transform(_positions(words, width), lambda at: F.concat_ws(" ", *_shingle_words(words, at, width)))
 
 
@@ -95,16 +90,13 @@ def _sketches(items: Frozen, width: int, share: Fraction) -> Frozen:
     """A row per ``item`` and ``hash`` of its sketch, with the number of ``hits`` that any match has in the sketch."""
     hashes = F.transform(_positions("words", width), lambda at: F.xxhash64(*_shingle_words("words", at, width)))
     length = F.col("partition") - _needed("partition", share) + 1 + _SPARE_HASHES
-    sketched = (
-        items.rows.dropDuplicates(["item"])
-        .withColumn("partition", F.expr("shiftleft(1L, length(bin(size - 1)))"))
-        .withColumn("sketch", F.slice(F.array_sort(F.array_distinct(hashes)), 1, length.cast("int")))
-    )
+    partitioned = items.rows.withColumn("partition", F.expr("shiftleft(1L, length(bin(size - 1)))"))
+    sketched = partitioned.withColumn("sketch", F.slice(F.array_sort(F.array_distinct(hashes)), 1, length.cast("int")))
     hits = "size(sketch) - (size - needed) AS hits"
     return freeze(sketched.selectExpr("item", "partition", "needed", hits, "explode_outer(sketch) AS hash"))
 
 
-def _candidates(texts: DataFrame, sketches: Frozen, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, sketches: Frozen, width: int) -> Frozen:
     # There is a partition per power of two, so at most 32.
     partitions = sketches.rows.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
     ceilings = [F.when(F.size("words") - width + 1 >= needed, ceiling) for _, needed, ceiling in partitions]
@@ -116,4 +108,18 @@ def _candidates(texts: DataFrame, sketches: Frozen, width: int) -> DataFrame:
         F.col("hash") <= F.greatest(F.lit(None), F.lit(None), *ceilings)
     )
     matches = lookup(sketched.select("doc_id", "hash"), sketches.select("hash", "item", "hits"), "hash", "inner")
-    return matches.groupBy("doc_id", "item", "hits").count().where("count >= hits").select("doc_id", "item")
+    return freeze(matches.groupBy("doc_id", "item", "hits").count().where("count >= hits").select("doc_id", "item"))
+
+
+def _verified(texts: DataFrame, candidates: Frozen, items: Frozen, width: int) -> DataFrame:
+    """The candidates with enough ``shared`` shingles. A document is shingled once, however many items it may hold."""
+    listed = lookup(candidates.rows, items, "item").groupBy("doc_id")
+    wanted = freeze(listed.agg(F.collect_list(F.struct(*items.rows.columns)).alias("items")))
+    suspects = lookup(semi_join(texts, "doc_id", wanted.rows.select("doc_id")), wanted, "doc_id")
+
+    shingled = F.transform("items", lambda item: item.withField("shingles", _shingles(item["words"], width)))
+    lacking = F.array_except(F.flatten("items.shingles"), _shingles("words", width))
+    compared = suspects.withColumns({"items": shingled, "words": _words("text")}).withColumn("lacking", lacking)
+    shared = F.expr("size - array_size(array_intersect(lacking, shingles)) AS shared")
+    counted = compared.select("doc_id", "lacking", F.inline_outer("items")).select("doc_id", "item", "needed", shared)
+    return counted.groupBy("doc_id", "item", "needed").agg(F.max("shared").alias("shared")).where("shared >= needed")

@@ -124,7 +124,7 @@ class JaccardJoin:
 
     @cached_property
     def _members(self) -> Frozen:
-        """The neighbourhoods of two or more representatives: ``pivot``, ``doc_id``, its ``load`` and their ``total``."""
+        """Neighbourhoods of two or more representatives: ``pivot``, ``doc_id``, its ``load`` and their ``total``."""
         tied = tie_members(self._buckets().rows, "doc_id", ["bucket"]).toDF("doc_id", "pivot").distinct()
         representatives = self._filled.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id"))
         load = F.least(F.lit(1.0), F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)))
