@@ -9,17 +9,21 @@ import numpy as np
 
 # The constants of the SplitMix64 generator.
 _INCREMENT, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# So many values stay in the processor's cache from one operation to the next.
+_CACHED_VALUES = 8192
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into unsigned 64-bit hashes, one to one."""
-    mixed = values.astype(np.uint64)
-    mixed += _INCREMENT
-    mixed ^= mixed >> 30
-    mixed *= _FIRST_MULTIPLIER
-    mixed ^= mixed >> 27
-    mixed *= _SECOND_MULTIPLIER
-    mixed ^= mixed >> 31
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        part = mixed.reshape(-1)[start : start + _CACHED_VALUES]
+        part += _INCREMENT
+        part ^= part >> 30
+        part *= _FIRST_MULTIPLIER
+        part ^= part >> 27
+        part *= _SECOND_MULTIPLIER
+        part ^= part >> 31
     return mixed
 
 
@@ -59,9 +63,22 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers, but faster: their leading bits are sorted with their places."""
+    places = 2 ** len(keys).bit_length() - 1
+    packed = keys.astype(np.uint64)
+    packed <<= 64 - int(packed.max(initial=1)).bit_length()
+    packed &= 2**64 - 1 - places
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, places, out=packed).view(np.int64)
+    nearly = keys.take(order)
+    return order[nearly.argsort(kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
 def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that sorts the keys, and the start and length of each key's run in that order."""
-    order = np.argsort(keys)
+    order = sort_order(keys)
     return order, *runs(keys[order])
 
 

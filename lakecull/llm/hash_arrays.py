@@ -13,9 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from lakecull.llm.arrays import groups, hash_rows, mix, narrowed, offsets_of, runs, share_of
+from lakecull.llm.arrays import groups, hash_rows, mix, narrowed, offsets_of, runs, share_of, sort_order
 from lakecull.llm.shared_files import memory_map, publishing
 from lakecull.sources.files import join_path
 
@@ -27,7 +26,7 @@ _MAPPED_SHARDS = 16_384
 @dataclass(frozen=True)
 class _Shard:
     directory: np.ndarray
-    # Row i holds the stored bits of entry i and of as many following ones as the largest bucket has.
+    # Item i holds the stored bits of entry i and of as many following ones as the largest bucket has.
     stretches: np.ndarray
     codes: np.ndarray
     tuples: np.ndarray
@@ -36,8 +35,9 @@ class _Shard:
         """Which of the keys are present, and their codes."""
         hashes = mix(keys)
         first = self.directory[share_of(hashes, len(self.directory))].astype(np.int64)
-        equal = self.stretches[first] == hashes.astype(np.uint32)[:, None]
-        present, steps = np.divmod(np.flatnonzero(equal), equal.shape[1])
+        width = self.stretches.itemsize // 4
+        equal = self.stretches[first].view(np.uint32) == hashes.astype(np.uint32).repeat(width)
+        present, steps = np.divmod(np.flatnonzero(equal), width)
         return present, self.codes.take(first[present] + steps, mode="clip")
 
 
@@ -57,7 +57,7 @@ class HashArrays:
         codes[by_value] = np.repeat(np.arange(len(starts)), lengths)
 
         hashes, buckets = mix(keys), len(keys) // _KEYS_PER_BUCKET + 1
-        order, sizes = np.argsort(hashes), np.bincount(share_of(hashes, buckets), minlength=buckets)
+        order, sizes = sort_order(hashes), np.bincount(share_of(hashes, buckets), minlength=buckets)
         arrays = {
             "directory": narrowed(offsets_of(sizes)[:-1]),
             "hashes": np.pad(hashes[order].astype(np.uint32), (0, sizes.max()), mode="edge"),
@@ -70,14 +70,15 @@ class HashArrays:
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros where it is absent."""
-        shards, values = share_of(keys, self.shards), np.zeros((len(keys), self.fields), np.int64)
-        order = np.argsort(narrowed(shards), kind="stable")
+        shards, found = share_of(keys, self.shards), [np.zeros((1, self.fields), np.uint8)]
+        order, answers, answered = np.argsort(narrowed(shards), kind="stable"), np.zeros(len(keys), np.int64), 1
         for start, length in zip(*runs(shards[order])):
             rows = order[start : start + length]
             if stored := _open(self._location(shards[rows[0]]), self.fields):
                 present, codes = stored.find(keys[rows])
-                values[rows[present]] = stored.tuples.take(codes, axis=0)
-        return values
+                answers[rows[present]] = np.arange(answered, answered := answered + len(codes))
+                found.append(stored.tuples.take(codes, axis=0))
+        return np.concatenate(found, dtype=np.int64, casting="unsafe").take(answers, axis=0)
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of values in one shard, and how many keys have each."""
@@ -94,4 +95,5 @@ def _open(location: str, fields: int) -> _Shard | None:
     if (mapped := memory_map(location)) is None:
         return None
     directory, hashes, codes, tuples = (it.values.to_numpy() for it in pa.ipc.open_file(mapped).get_batch(0).columns)
-    return _Shard(directory, sliding_window_view(hashes, len(hashes) - len(codes)), codes, tuples.reshape(-1, fields))
+    stretches = np.ndarray(len(codes) + 1, f"V{4 * (len(hashes) - len(codes))}", hashes, strides=(4,))
+    return _Shard(directory, stretches, codes, tuples.reshape(-1, fields))

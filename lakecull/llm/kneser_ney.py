@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecull.errors import DestinationError
-from lakecull.llm.arrays import groups, hash_rows, mix, offsets_of, ranges
+from lakecull.llm.arrays import groups, hash_rows, mix, offsets_of, ranges, sort_order
 from lakecull.llm.bundles import BUNDLES, Records, Sharding
 from lakecull.llm.hash_arrays import HashArrays
 from lakecull.llm.tables import settle, shard_count
@@ -100,24 +100,24 @@ class KneserNeyModel:
 
     def _score(self, texts: Sequence[bytes]) -> Sequence[np.ndarray]:
         hashes, lengths = _tokens(texts)
-        seen, ids = self.vocabulary.arrays.get(hashes).T
+        seen, ids = _get_repeated(self.vocabulary.arrays, hashes).T
         padded, places = _padded(ids, lengths, len(self.grams))
 
         ones, twos = self.grams[0].lowest[:2]
-        totals, followers = np.array(self.grams[0].total), np.array([ones, twos, self.grams[0].keys - ones - twos])
-        probabilities, keys = np.full(len(ids), 1 / (self.vocabulary.keys + 1)), np.zeros(len(padded), np.uint64)
+        contexts = np.array([[0, self.grams[0].total, ones, twos, self.grams[0].keys - ones - twos]])
+        # Every position but the first gets a probability; the entry of the one before it is its next context.
+        probabilities, keys = np.full(len(padded) - 1, 1 / (self.vocabulary.keys + 1)), np.zeros_like(padded)
         for table in self.grams:
             keys = mix(np.roll(keys, 1) + padded)
-            entries, discounts = table.arrays.get(keys), table.discounts
-            counts = entries[places, 0]
-            mass = counts - discounts.take(counts, mode="clip") + (followers @ discounts[1:]) * probabilities
+            entries = _get_repeated(table.arrays, keys) if table is self.grams[0] else table.arrays.get(keys)
+            counts, totals, discounts = entries[1:, 0], contexts[:, 1], table.discounts
+            mass = counts - discounts.take(counts, mode="clip") + (contexts[:, 2:] @ discounts[1:]) * probabilities
             np.divide(mass, totals, out=probabilities, where=totals > 0)
-            if table is not self.grams[-1]:
-                totals, followers = entries[places - 1, 1], entries[places - 1, 2:]
+            contexts = entries[:-1]
 
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
         base = np.log10((seen + 1) / (self.vocabulary.total + self.vocabulary.keys + 1))
-        scores = per_text(np.log10(probabilities))
+        scores = per_text(np.log10(probabilities[places - 1]))
         return lengths, per_text(np.sign(seen)), per_text(base), scores, 10 ** (-scores / lengths)
 
 
@@ -167,9 +167,17 @@ def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.offsets[1:], _END_HASH), words.counts + 1
 
 
+def _get_repeated(arrays: HashArrays, keys: np.ndarray) -> np.ndarray:
+    """Look each distinct key up only once."""
+    order, starts, lengths = groups(keys)
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.arange(len(starts)).repeat(lengths)
+    return arrays.get(keys[order[starts]]).take(numbers, axis=0)
+
+
 def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of begin tokens before each text, and the place of each id among them."""
-    places = ranges(offsets_of(lengths + order - 1)[:-1] + order - 1, lengths)
+    places = ranges(offsets_of(lengths + order - 1)[:-1] + order, lengths)
     padded = np.full(places[-1] + 1, _BEGIN_ID, np.uint64)
     padded[places] = ids
     return padded, places
@@ -177,7 +185,7 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 
 def _grams(vocabulary: HashArrays, order: int, texts: Sequence[bytes]) -> Records:
     hashes, lengths = _tokens(texts)
-    padded, places = _padded(vocabulary.get(hashes)[:, 1], lengths, order)
+    padded, places = _padded(_get_repeated(vocabulary, hashes)[:, 1], lengths, order)
     return _with_ones([padded[places - back] for back in reversed(range(order))])
 
 
@@ -191,11 +199,16 @@ def _gram_keys(order: int, records: Records) -> np.ndarray:
 
 def _add_up(width: int, records: Records) -> Records:
     """One record per value of the first ``width`` columns, with the sums of the others, sorted by the first."""
-    order, starts, _ = groups(records[0] if width == 1 else hash_rows(records[:width]))
-    ascending = np.argsort(records[0][order[starts]])
-    firsts = order[starts[ascending]]
-    sums = (np.add.reduceat(column[order], starts, dtype=np.uint64)[ascending] for column in records[width:])
-    return [*(column[firsts] for column in records[:width]), *sums]
+    order, starts, lengths = groups(records[0] if width == 1 else hash_rows(records[:width]))
+    ascending = sort_order(records[0][order[starts]])
+    starts, lengths = starts[ascending], lengths[ascending]
+    firsts, repeated = order[starts], np.flatnonzero(lengths > 1)
+    merged = [column[firsts].astype(np.uint64, copy=False) for column in records]
+    # Most n-grams occur once, so only the others are summed.
+    rows, edges = order[ranges(starts[repeated], lengths[repeated])], offsets_of(lengths[repeated])[:-1]
+    for sums, column in zip(merged[width:], records[width:]):
+        sums[repeated] = np.add.reduceat(column[rows].astype(np.uint64, copy=False), edges)
+    return merged
 
 
 def _store_words(vocabulary: HashArrays, shard: int, records: Records) -> tuple[list[int], list[bytes]]:
