@@ -256,8 +256,9 @@ def purge_vendors(
         The run with its reports. Its snapshot is complete unless a gate stopped it.
     """
     tables = open_registry(spark, source) if isinstance(source, str) else source
-    request = Request(tables, load_key_csv(spark, key_files, KEY_FILE_SCHEMA), scope)
-    run = VendorPurge(request, destination, options, resume, other_inputs=as_names(key_files))
+    load = partial(load_key_csv, spark, key_files, KEY_FILE_SCHEMA)
+    numbers, _ = together(spark, load, partial(tables.fetch, *options.tables()))
+    run = VendorPurge(Request(tables, numbers, scope), destination, options, resume, other_inputs=as_names(key_files))
     run.publish(gates)
     return run
 
