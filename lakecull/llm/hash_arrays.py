@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakecull.llm.arrays import groups, hash_rows, mix, narrowed, offsets_of, runs, share_of, sort_order
-from lakecull.llm.shared_files import memory_map, publishing
+from lakecull.llm.shared_files import exists, memory_map, publishing
 from lakecull.sources.files import join_path
 
 _KEYS_PER_BUCKET = 8
@@ -43,7 +43,10 @@ class _Shard:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A map in a folder, with ``fields`` non-negative integers per key. Shards divide the range of the keys evenly."""
+    """A map in a folder, with ``fields`` non-negative integers per key. Shards divide the range of the keys evenly.
+
+    Even a shard without keys has a file, so reading one that was lost raises ``FileNotFoundError``.
+    """
 
     folder: str
     shards: int
@@ -68,6 +71,12 @@ class HashArrays:
         with publishing(self._location(shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
             writer.write_batch(batch)
 
+    def write_empty_if_absent(self, shard: int) -> None:
+        """Store a shard that no key has reached."""
+        if not exists(self._location(shard)):
+            nothing = np.zeros(0, np.uint64)
+            self.write(shard, nothing, [nothing] * self.fields)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros where it is absent."""
         shards, found = share_of(keys, self.shards), [np.zeros((1, self.fields), np.uint8)]
@@ -92,8 +101,10 @@ class HashArrays:
 
 @lru_cache(_MAPPED_SHARDS)
 def _open(location: str, fields: int) -> _Shard | None:
-    if (mapped := memory_map(location)) is None:
+    """A mapped shard, or None if it has no keys."""
+    batch = pa.ipc.open_file(memory_map(location)).get_batch(0)
+    directory, hashes, codes, tuples = (column.values.to_numpy() for column in batch.columns)
+    if not len(codes):
         return None
-    directory, hashes, codes, tuples = (it.values.to_numpy() for it in pa.ipc.open_file(mapped).get_batch(0).columns)
     stretches = np.ndarray(len(codes) + 1, f"V{4 * (len(hashes) - len(codes))}", hashes, strides=(4,))
     return _Shard(directory, stretches, codes, tuples.reshape(-1, fields))

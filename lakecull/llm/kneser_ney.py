@@ -94,7 +94,7 @@ class KneserNeyModel:
         ``n_tokens`` includes the end token, and ``n_known`` counts the tokens seen in training. ``score`` is the
         text's log10 probability and ``base_score`` the same under add-one unigrams; ``perplexity`` is per token.
         These replace columns of the same names. A null text is scored as an empty one, and repeated rows each get
-        their scores.
+        their scores. If a file of the model is missing, the job fails.
         """
         return annotate(documents, self._score, _SCORES)
 
@@ -125,7 +125,8 @@ def train_kneser_ney(documents: DataFrame, order: int = 3, folder: str | None =
     """Count a model over every whole ``text`` and store it in a new shared folder, by default in scratch space.
 
     A null text counts as an empty one, and repeated rows count each time. A model of no rows knows no token and gives
-    every text the probability 1.
+    every text the probability 1. If the stored counts do not add up, as in a folder that the executors do not share,
+    ``DestinationError`` is raised and the model stays unfinished.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -147,7 +148,10 @@ def train_kneser_ney(documents: DataFrame, order: int = 3, folder: str | None =
         counts = steps[n].reduce(counts, partial(_store_grams, n, grams[n - 1], steps.get(n - 1)), BUNDLES)
     settle(counts)
 
-    tallies = [{name: it for name, it in asdict(table).items() if name != "arrays"} for table in _tally(spark, tables)]
+    stored = _tally(spark, tables)
+    if not _adds_up(*stored):
+        raise DestinationError(f"{folder} lacks some counts: it is not shared, or the documents changed meanwhile")
+    tallies = [{name: it for name, it in asdict(table).items() if name != "arrays"} for table in stored]
     files.write_record(join_path(folder, _MODEL_FILE), {"order": order, "shards": shards, "tallies": tallies})
     return KneserNeyModel.load(spark, folder)
 
@@ -236,11 +240,21 @@ def _store_grams(
     return suffixes[0] + prefixes[0], suffixes[1] + prefixes[1]
 
 
+def _adds_up(vocabulary: Counts, *grams: Counts) -> bool:
+    """Each token ends one n-gram of the highest order, and each distinct n-gram continues one of the next lower."""
+    return [table.total for table in grams] == [*(table.keys for table in grams[1:]), vocabulary.total]
+
+
 def _tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Counts]:
+    """Complete the tables with their empty shards, and sum up what they hold."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(tables), len(_TALLIES) - 1), np.int64)
         for (shard,) in rows_of(batches):
             for row, table in zip(sums, tables):
+                if shard >= table.shards:
+                    continue
+                table.write_empty_if_absent(shard)
                 values, keys = table.histogram(shard)
                 counts = values[:, 0]
                 row += keys @ (counts > 0), keys @ counts, *(keys @ (counts == n) for n in (1, 2, 3, 4))

@@ -15,8 +15,10 @@ from pyspark import SparkFiles
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    if ":/" not in location:
+        return fs.LocalFileSystem(), os.path.abspath(location)
     # Hadoop writes its locations without percent-encoding.
-    return fs.FileSystem.from_uri(quote(location, safe="/:@")) if ":/" in location else (fs.LocalFileSystem(), location)
+    return fs.FileSystem.from_uri(quote(location, safe="/:@"))
 
 
 @contextmanager
@@ -31,21 +33,25 @@ def publishing(location: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
+def exists(location: str) -> bool:
+    """Whether a file has been published under this name."""
+    system, path = _resolve(location)
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for random access."""
     system, path = _resolve(location)
     return system.open_input_file(path)
 
 
-def memory_map(location: str) -> pa.Buffer | None:
-    """Map a file that never changes, or give None if there is none.
+def memory_map(location: str) -> pa.Buffer:
+    """Map a file that never changes.
 
     The workers of a machine share the mapped pages. A file in a remote store is first copied, once per executor, to
     the folder that Spark keeps for the application's files.
     """
     system, path = _resolve(location)
-    if system.get_file_info(path).type == fs.FileType.NotFound:
-        return None
     if not isinstance(system, fs.LocalFileSystem):
         path = os.path.abspath(SparkFiles.get(hashlib.sha256(location.encode()).hexdigest()))
         if not os.path.exists(path):

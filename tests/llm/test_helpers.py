@@ -105,5 +105,9 @@ def test_hash_arrays_give_back_their_values_in_few_bytes(tmp_path):
     for shard in (0, 2):
         own = stored & (share_of(keys, 3) == shard)
         arrays.write(shard, keys[own], list(values[own].T))
+    with pytest.raises(FileNotFoundError):
+        arrays.get(keys)
+    for shard in range(3):
+        arrays.write_empty_if_absent(shard)
     assert (arrays.get(keys) == values * stored[:, None]).all()
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.arrow")) < 6 * stored.sum()

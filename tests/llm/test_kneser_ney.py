@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 
 from lakecull import DestinationError
-from lakecull.llm import queries
+from lakecull.llm import kneser_ney, queries
 from lakecull.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, lowered, table, words_of
 
@@ -89,6 +90,19 @@ def test_a_model_of_nothing_knows_nothing(spark):
     assert scored.collect() == [(1, "a b", 0.0, 3, 0, 0.0, 1.0)]
 
 
+def test_training_that_loses_a_shard_finishes_no_model(spark, tmp_path, monkeypatch):
+    store, elsewhere, folder = kneser_ney._store_grams, str(tmp_path / "unshared"), str(tmp_path / "model")
+
+    def store_one_astray(order, arrays, lower, shard, records):
+        return store(order, replace(arrays, folder=elsewhere) if shard == 0 else arrays, lower, shard, records)
+
+    monkeypatch.setattr(kneser_ney, "_store_grams", store_one_astray)
+    with pytest.raises(DestinationError, match="lacks some counts"):
+        train_kneser_ney(table(spark, enumerate(zipf_texts(0, 100))), 2, folder)
+    with pytest.raises(DestinationError, match="no finished model"):
+        KneserNeyModel.load(spark, folder)
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, data_dirs):
     scored = queries.language_model_scores(spark, data_dirs["supplied"]).toPandas()
     held_out = scored[scored.held_out]
