@@ -34,7 +34,8 @@ class Sharding:
 
     ``combine`` pre-aggregates records before every shuffle; they compress best if it sorts them by their first column.
     A task addresses at most ``fan_out`` shards, so that bundles stay large. More shards take more shuffles, as in a
-    tree aggregation.
+    tree aggregation. Shards get a task each up to ``fan_out`` or ``spark.sql.shuffle.partitions``, whichever is more.
+    Beyond that a task works through several, one at a time, so that a huge corpus does not make millions of tasks.
     """
 
     shards: int
@@ -79,7 +80,8 @@ class Sharding:
             records = _unpack_all(bundle.as_py() for bundle in table["bundle"])
             return pa.Table.from_batches([record_batch(schema, *function(table["shard"][0].as_py(), records))])
 
-        by_shard = bundles.repartitionById(self.shards, "shard").groupBy("shard")
+        most_tasks = max(self.fan_out, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        by_shard = bundles.repartitionById(min(self.shards, most_tasks), "shard").groupBy("shard")
         return by_shard.applyInArrow(apply, from_arrow_schema(schema))
 
 

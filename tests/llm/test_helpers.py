@@ -79,9 +79,9 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     assert ids.tolist() == plain.encode("one\ntwo").ids
 
 
-@pytest.mark.parametrize(("fan_out", "shuffles"), [(1024, 1), (2, 3)])
-def test_all_records_of_a_key_meet_in_one_shard(spark, fan_out, shuffles):
-    sharding = Sharding(7, itemgetter(0), partial(_add_up, 1), fan_out)
+@pytest.mark.parametrize(("shards", "fan_out", "shuffles", "reducers"), [(7, 1024, 1, 7), (7, 2, 3, 7), (30, 6, 2, 8)])
+def test_all_records_of_a_key_meet_in_one_shard(spark, shards, fan_out, shuffles, reducers):
+    sharding = Sharding(shards, itemgetter(0), partial(_add_up, 1), fan_out)
     numbers = [number % 300 if number % 3 else 0 for number in range(3000)]
 
     def emit(texts):
@@ -89,12 +89,12 @@ def test_all_records_of_a_key_meet_in_one_shard(spark, fan_out, shuffles):
 
     def total(shard, records):
         keys, counts = sharding.combine(records)
-        assert (share_of(keys, 7) == shard).all()
+        assert (share_of(keys, shards) == shard).all()
         return keys.view(np.int64), counts
 
     bundles = tasks.map_texts(table(spark, enumerate(map(str, numbers))), emit, BUNDLES)
     totals = sharding.reduce(bundles, total, pa.schema({"key": pa.int64(), "total": pa.int64()}))
-    assert len(sharding.strides) == shuffles
+    assert len(sharding.strides) == shuffles and totals.rdd.getNumPartitions() == reducers
     assert sorted(totals.collect()) == sorted(Counter(mix(np.array(numbers)).view(np.int64).tolist()).items())
 
 
