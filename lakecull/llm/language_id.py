@@ -11,8 +11,9 @@ once, and scoring a batch of texts is a single matrix product. N-grams are hashe
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import batched, chain
 
@@ -21,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecull.errors import DestinationError
 from lakecull.llm.arrays import distinct
+from lakecull.llm.shared_files import exists, open_file, publishing
 from lakecull.llm.tables import unwrap, wrap
 from lakecull.llm.tasks import annotate, map_batches, map_texts, record_batch, text_slices
 from lakecull.operators.frozen import freeze
@@ -59,6 +62,21 @@ class LanguageIdentifier:
     grams: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, file: str) -> LanguageIdentifier:
+        """The model that ``save`` stored."""
+        with open_file(file) as source, np.load(io.BytesIO(source.read())) as arrays:
+            return cls(arrays["languages"].tolist(), int(arrays["longest"]), arrays["grams"], arrays["weights"])
+
+    def save(self, file: str) -> None:
+        """Store the model in a new file, so that later jobs can apply it to corpora that have no labels."""
+        if exists(file):
+            raise DestinationError(f"{file} exists already")
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **asdict(self))
+        with publishing(file) as stream:
+            stream.write(archive.getvalue())
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Every row with ``lang_pred`` and ``score`` for its whole ``text``, and nothing but that. Nothing is shuffled.
 

@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from lakecull import DestinationError
 from lakecull.llm import queries
 from lakecull.llm.language_id import (
     LandmarkKernel,
+    LanguageIdentifier,
     _balanced_sample,
     keep_identified,
     spectrum,
@@ -56,6 +58,14 @@ def test_new_texts_get_their_language_and_odd_ones_none(spark, identifier):
     assert_clutter_intact(predicted)
 
 
+def test_a_saved_model_predicts_the_same_and_is_not_overwritten(identifier, tmp_path):
+    texts = [b"", *(sentence(random.Random(3), lang).encode() for lang in SYLLABLES)]
+    identifier.save(file := str(tmp_path / "models" / "languages.npz"))
+    assert LanguageIdentifier.load(file).classify(texts) == identifier.classify(texts)
+    with pytest.raises(DestinationError, match="exists"):
+        identifier.save(file)
+
+
 def test_the_filter_rejects_foreign_and_unwanted_texts(spark, identifier):
     chance = random.Random(2)
     texts = [sentence(chance, "ka"), sentence(chance, "el"), "这是另一种完全不同的文字，没有学过", None]
