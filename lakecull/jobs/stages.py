@@ -51,11 +51,11 @@ def purge_attachments(request: Request, destination: str, strict: bool = False)
     purge = request.purge(ATTACHMENT_PLAN)
     if strict:
         checks.refuse_unreadable(checks.unreadable_stream_keys(purge.removed(FILE)))
-    # The snapshot keeps nothing of the removed content but its ids, so the bytes are counted in the input.
+    # A snapshot must not keep the removed content, only how much of it there was.
+    purge = purge.publish(destination, recorded=["streamid"], sized=["chunk_bytes"])
     chunks = purge.removed(CONTENT).selectExpr(
-        f"streamid AS {KEY}", "1 AS chunk_count", "length(chunk_bytes) AS content_bytes"
+        f"streamid AS {KEY}", "1 AS chunk_count", "bigint(string(chunk_bytes)) AS content_bytes"
     )
-    purge = purge.publish(destination, recorded=["streamid"])
     users = semi_join(key_values(purge.survivors(FILE), cast_key("streamid")), KEY, purge.keys["content"])
     contents = freeze(sum_by([KEY], chunks, users.selectExpr(KEY, "1 AS users")))
     files = purge.removed(FILE).select(F.col("id").alias("file_id"), cast_key("streamid").alias("stream_key"))

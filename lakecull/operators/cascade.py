@@ -86,17 +86,22 @@ class Purge:
         """The next state of the tables that have rules."""
         return self.next_state().only(*self.plan.tables)
 
-    def written_to(self, snapshot: Snapshot, names: Collection[str], recorded: Sequence[str] | None = ()) -> Purge:
+    def written_to(
+        self, snapshot: Snapshot, names: Collection[str], recorded: Sequence[str] | None = (), sized: Sequence[str] = ()
+    ) -> Purge:
         """This purge with some tables written to a snapshot when first needed, and read from there.
 
         One pass writes a table's survivors and, apart from them, the id and the ``recorded`` columns of its affected
-        rows, or with None all their columns. Reports on the result need not judge the table again.
+        rows, or with None all their columns. Of the binary columns in ``sized`` it records the length, as digits.
+        Reports on the result need not judge the table again.
         """
 
         def stored(table: str) -> StoredVerdicts:
-            wanted = {name.lower() for name in (self.tables.id_column(table), *(recorded or ()))}
+            wanted = {name.lower() for name in (self.tables.id_column(table), *(recorded or ()), *sized)}
             kept = [name for name in self.tables[table].columns if recorded is None or name.lower() in wanted]
-            rows, affected = snapshot.write_judged(table, lambda: self.verdicts[table].outcomes(kept), RULE_NO, kept)
+            rows, affected = snapshot.write_judged(
+                table, lambda: self.verdicts[table].outcomes(kept, sized), RULE_NO, kept
+            )
             removing = [number for number, rule in self.rules.items() if not rule.clears]
             return StoredVerdicts(rows, affected.where(F.col(RULE_NO).isin(removing)), affected)
 
@@ -105,10 +110,10 @@ class Purge:
         written.verdicts = OnDemand(self.spark, makers)
         return written
 
-    def publish(self, destination: str, recorded: Sequence[str] | None = ()) -> Purge:
+    def publish(self, destination: str, recorded: Sequence[str] | None = (), sized: Sequence[str] = ()) -> Purge:
         """Write the tables that have rules as a new snapshot, and return this purge as ``written_to`` it."""
         snapshot = Snapshot.begin(self.spark, destination, self.tables.folders())
-        written = self.written_to(snapshot, self.plan.tables, recorded)
+        written = self.written_to(snapshot, self.plan.tables, recorded, sized)
         snapshot.publish(written.changed_tables())
         return written
 

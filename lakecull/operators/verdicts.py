@@ -90,14 +90,20 @@ class Verdicts:
         exploded = self._as_input().selectExpr(*self._columns, f"explode(array({numbers})) AS {RULE_NO}")
         return exploded.where(f"{RULE_NO} IS NOT NULL")
 
-    def outcomes(self, recorded: Collection[str] | None = None) -> DataFrame:
-        """``survivors`` with rule 0 and ``affected`` in one pass. The latter keep only the ``recorded`` columns."""
+    def outcomes(self, recorded: Collection[str] | None = None, sized: Collection[str] = ()) -> DataFrame:
+        """``survivors`` with rule 0 and ``affected`` in one pass.
+
+        The latter keep only the ``recorded`` columns. Those that are ``sized``, which must be binary, hold the digits
+        of their length in place of their content.
+        """
         numbers = ", ".join([*(f"_cleared_by_{number}" for number in self._cleared), f"coalesce({RULE_NO}, 0)"])
         rows = self._rows.withColumn(RULE_NO, F.expr(f"explode(array({numbers}))" if self._cleared else numbers))
         originals = self._originals()
 
         def value(name: str) -> str:
             before = originals.get(name.lower(), quoted(name)) if recorded is None or name in recorded else "NULL"
+            if name.lower() in map(str.lower, sized):
+                before = f"binary(string(length({before})))"
             return f"if({RULE_NO} = 0, {quoted(name)}, {before}) AS {quoted(name)}"
 
         return rows.where(f"{RULE_NO} IS NOT NULL").selectExpr(*map(value, self._names), RULE_NO)

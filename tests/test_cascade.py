@@ -74,6 +74,13 @@ def test_by_default_a_snapshot_keeps_only_the_ids_of_removed_rows(forum, tmp_pat
     assert_same_rows(pq.ParquetFile(file).read().to_pylist(), [(10, *[None] * 5)])
 
 
+def test_a_snapshot_can_keep_the_length_of_removed_bytes_in_their_place(forum, tmp_path):
+    published = cascade_purge(forum, PLAN).publish(str(tmp_path), sized=["DATA"])
+    (file,) = (tmp_path / "changes" / "posts").rglob("*.parquet")
+    assert_same_rows(pq.ParquetFile(file).read().to_pylist(), [(10, *[None] * 4, b"2")])
+    assert [row.data for row in published.survivors("posts").collect()] == [b"\x00\xff"] * 2
+
+
 def test_columns_of_any_type_and_name_pass_through(forum, tmp_path):
     written = write_snapshot(cascade_purge(forum, PLAN).changed_tables(), str(tmp_path / "out"))["posts"]
     assert written.dtypes == forum["Posts"].dtypes

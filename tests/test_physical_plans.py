@@ -99,6 +99,11 @@ def test_a_stage_reports_on_a_table_without_judging_it_again(spark, data_dirs):
     assert [scans(plans, table) for table in (MONITOR_CHILD, VENDOR_CHILD, OWNED_RECORD)] == [1, 1, 1]
 
 
+def test_removed_content_is_measured_while_the_rest_is_written(spark, data_dirs):
+    plans = plans_of(spark, "10m", lambda session: stages.purge_attachments(session, data_dirs["tangled"]))
+    assert scans(plans, "stream_content") == 1
+
+
 def test_orphans_take_one_scan_for_ids_and_two_for_references(spark, data_dirs):
     plans = plans_of(spark, "10m", lambda session: integrity.find_orphans(session, data_dirs["tangled"]))
     assert scans(plans, MONITOR_DETAIL) == 3
