@@ -20,17 +20,21 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakecull.llm.arrays import ranges, runs
+from lakecull.llm.tables import settle
 from lakecull.llm.tasks import record_batch, ship_library
+from lakecull.operators.joins import anti_join
 
 # The number of vector components in a segment of the index, and in a block of queries.
 SEGMENT_VALUES, BLOCK_VALUES = 512 * 1024, 4 * 1024**2
+# A query whose probes find fewer candidates per wanted neighbour, in all segments together, is searched exhaustively.
+CANDIDATES_PER_NEIGHBOUR = 10
 
-_NEIGHBOURS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "candidates": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -54,15 +58,28 @@ def nearest_neighbours(
     """The ``k`` nearest vectors found for each query, as ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id or a vector
-    of another length. Ties go to the smaller id. Where the probes find fewer than ten candidates per wanted neighbour
-    in a segment, all of it is ranked, so a query gets ``k`` neighbours if there are as many. Without ``hashing``, the
-    search is exhaustive.
+    of another length. Ties go to the smaller id. The queries whose probes find too few candidates in the whole index
+    are compared with every vector in a second pass, so each gets ``k`` neighbours if there are as many. Without
+    ``hashing``, the search is exhaustive for all.
 
     Rows without an id, and vectors that are null, zero, or hold null or non-finite components, take no part. Rows that
     share an id count as one, with their best score.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    vectors, queries = _usable(vectors), _usable(queries)
+    ranked = _ranked(vectors, queries, k, hashing)
+    if hashing is None:
+        return ranked.drop("candidates", "neighbours")
+    served = settle(ranked.where(f"candidates >= {CANDIDATES_PER_NEIGHBOUR * k} AND neighbours >= {k}")).rows
+    starved = settle(anti_join(queries, "vec_id", served.selectExpr("query_id AS vec_id")))
+    if starved.count:
+        served = served.union(_ranked(vectors, starved.rows, k, None))
+    return served.drop("candidates", "neighbours")
+
+
+def _ranked(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe | None) -> DataFrame:
+    """The best ``k`` of each query, with the ``candidates`` that it met and the ``neighbours`` that segments named."""
     ship_library(vectors.sparkSession)
     (indexed, segments), (asked, blocks) = _dealt(vectors, SEGMENT_VALUES), _dealt(queries, BLOCK_VALUES)
     indexed = indexed.selectExpr("*", "part AS segment", f"explode(sequence(0L, {blocks - 1})) AS block")
@@ -76,9 +93,15 @@ def nearest_neighbours(
     meeting = ("dimensions", "segment", "block")
     pairs = indexed.groupBy(*meeting).cogroup(asked.groupBy(*(f"query_{name}" for name in meeting)))
     found = pairs.applyInArrow(search, from_arrow_schema(_NEIGHBOURS))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    merged = found.groupBy("query_id", "vec_id").agg(F.expr("max(score) AS score"), F.expr("sum(candidates) AS met"))
+    return merged.selectExpr(
+        "query_id",
+        "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
+        "vec_id",
+        "score",
+        "sum(met) OVER (PARTITION BY query_id) AS candidates",
+        "count(*) OVER (PARTITION BY query_id) AS neighbours",
+    ).where(F.col("rank") <= k)
 
 
 def measure_recall(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe = Multiprobe()) -> float:
@@ -150,14 +173,17 @@ def _likely_crossings(projections: int, count: int) -> np.ndarray:
     return np.array([np.isin(range(boundaries), crossed) for crossed in islice(by_distance(), count)], np.int64).T
 
 
-def _dealt(rows: DataFrame, values_per_part: int) -> tuple[DataFrame, int]:
-    """The usable vectors, each with its number of ``dimensions`` and a ``part``, and the number of parts."""
+def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS embedding")
     largest = "greatest(array_max(embedding), -array_min(embedding))"
     complete = "get(sort_array(embedding), 0) IS NOT NULL"
-    usable = typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
-    parts = max(1, math.ceil((typed.selectExpr("sum(array_size(embedding))").first()[0] or 0) / values_per_part))
-    return usable.selectExpr("*", "size(embedding) AS dimensions", f"pmod(xxhash64(vec_id), {parts}) AS part"), parts
+    return typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
+
+
+def _dealt(vectors: DataFrame, values_per_part: int) -> tuple[DataFrame, int]:
+    """Each vector with its number of ``dimensions`` and a ``part``, and the number of parts."""
+    parts = max(1, math.ceil((vectors.selectExpr("sum(size(embedding))").first()[0] or 0) / values_per_part))
+    return vectors.selectExpr("*", "size(embedding) AS dimensions", f"pmod(xxhash64(vec_id), {parts}) AS part"), parts
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,19 +199,28 @@ def _search(segment: pa.Table, block: pa.Table, k: int, hashing: Multiprobe | No
         return []
     ids, vectors, norms = _matrix(segment)
     tables = HashTables(vectors / norms[:, None], hashing) if hashing else None
-    query_ids, neighbours, cosines = [], [], []
+    # So many of the best rows are sure to hold k different ids.
+    enough = k + len(ids) - len(np.unique(ids))
+    query_ids, neighbours, cosines, candidates = [], [], [], []
     for query_id, query, norm in zip(*_matrix(block)):
-        eligible = ids != query_id
-        if tables and (probed := eligible & tables.candidates(query / norm)).sum() >= 10 * k:
-            eligible = probed
-        rows = np.flatnonzero(eligible)
+        rows = np.flatnonzero(tables.candidates(query / norm)) if tables else np.arange(len(ids))
+        if not len(rows := rows[ids[rows] != query_id]):
+            continue
         # Unlike a matrix product, this sums every row in the same order, so that copies of a vector tie.
-        scores, best = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm), {}
-        for place in np.lexsort((ids[rows], -scores)):
-            best.setdefault(ids[rows[place]], scores[place])
-            if len(best) == k:
-                break
+        best = _best(ids[rows], np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm), k, enough)
         query_ids += [query_id] * len(best)
         neighbours += best
         cosines += best.values()
-    return [record_batch(_NEIGHBOURS, query_ids, neighbours, cosines)]
+        candidates += [len(rows), *[0] * (len(best) - 1)]
+    return [record_batch(_NEIGHBOURS, query_ids, neighbours, cosines, candidates)]
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int, enough: int) -> dict[int, float]:
+    """The ``k`` ids with the highest scores. Only ``enough`` rows, and those that tie with them, are sorted."""
+    cut, best = max(0, len(scores) - enough), {}
+    leading = np.flatnonzero(scores >= np.partition(scores, cut)[cut])
+    for place in leading[np.lexsort((ids[leading], -scores[leading]))]:
+        best.setdefault(ids[place], scores[place])
+        if len(best) == k:
+            break
+    return best

@@ -49,6 +49,30 @@ def test_segments_and_blocks_together_find_the_nearest(spark, monkeypatch):
     assert len(found) == 24 * 3 and measure_recall(vectors, asked, 3) == 1
 
 
+def test_the_result_does_not_depend_on_the_number_of_segments(spark, monkeypatch):
+    units, hashing = clustered(1200), Multiprobe(tables=2, projections=12, probes=16)
+    tables, expected, starved = HashTables(units, hashing), [], 0
+    for query in range(0, len(units), 25):
+        others = np.arange(len(units)) != query
+        probed = others & tables.candidates(units[query])
+        starved += (too_few := probed.sum() < 3 * search.CANDIDATES_PER_NEIGHBOUR)
+        rows = np.flatnonzero(others if too_few else probed)
+        nearest = rows[np.argsort(-units[rows] @ units[query])[:3]]
+        expected += [(query, rank, vec_id) for rank, vec_id in enumerate(nearest, 1)]
+    assert 0 < starved < len(expected) // 3
+
+    monkeypatch.setattr(search, "SEGMENT_VALUES", 32 * 40)
+    vectors = table(spark, enumerate(units.tolist()), VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), 3, hashing)
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
+def test_many_rows_of_one_id_do_not_leave_a_query_short(spark):
+    vectors = table(spark, [(0, [1.0, 0.0]), *[(1, [1.0, 0.0])] * 40, (2, [-1.0, 0.0])], VECTORS)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 2, Multiprobe(tables=1, probes=1))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, -1.0)]
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (4, [1.0, 0.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1.0, -np.inf]]
