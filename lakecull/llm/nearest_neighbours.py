@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakecull.llm.arrays import ranges, runs
 from lakecull.llm.tables import settle
-from lakecull.llm.tasks import record_batch, ship_library
+from lakecull.llm.tasks import record_batch
 from lakecull.operators.joins import anti_join
+from lakecull.shipping import ship_library
 
 # The number of vector components in a segment of the index, and in a block of queries.
 SEGMENT_VALUES, BLOCK_VALUES = 512 * 1024, 4 * 1024**2

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import groupby
 from operator import itemgetter
-from pathlib import Path
-from threading import Lock
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakecull.llm.arrays import offsets_of
 from lakecull.llm.tables import unwrap, wrap
-from lakecull.sources.files import FileSystem, join_path
-from lakecull.workspace import run_folder
+from lakecull.shipping import ship_library
 
 # Texts are worked on this many bytes at a time, which takes about 100 MB of arrays. A longer text is taken alone.
 SLICE_BYTES = 3 * 1024**2
@@ -31,28 +24,6 @@ SLICE_BYTES = 3 * 1024**2
 # Takes some texts, and the same rows of any further columns; gives one sequence of values per output column.
 TextFunction = Callable[..., Sequence[Any]]
 
-_SHIPPING = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, whether or not it is installed there."""
-    with _SHIPPING:
-        _ship(spark.sparkContext)
-
-
-@cache
-def _ship(context: SparkContext) -> None:
-    package, archive = Path(__file__).resolve().parents[1], io.BytesIO()
-    if not package.is_dir():
-        return
-    with zipfile.ZipFile(archive, "w") as zipped:
-        for source in sorted(package.rglob("*.py")):
-            zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    path = join_path(run_folder(spark), f"{package.name}-{context.applicationId}.zip")
-    FileSystem(spark, path).write_bytes(path, archive.getvalue())
-    context.addPyFile(path)
-
 
 def record_batch(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
     """A batch from one list or array per column."""
