@@ -8,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecull.llm import filter_audit
 from lakecull.llm.decontamination import find_contamination
+from lakecull.llm.html_extraction import extract_main_text
+from lakecull.llm.importance_resampling import HashedGrams, ImportanceModel, draw
 from lakecull.llm.jaccard_join import JaccardJoin
 from lakecull.llm.kneser_ney import train_kneser_ney
 from lakecull.llm.language_id import train_language_identifier
@@ -112,3 +115,63 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours, among all embeddings, of those whose id is divisible by 50."""
     embeddings = scan_table(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank if it is in the tenth that is drawn."""
+    documents, target = scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "benchmark")
+    model = ImportanceModel.fit(documents, target, HashedGrams(longest=1, buckets=10_000))
+    drawn = draw(model.weigh(documents), share=0.1, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, at every step of every order."""
+    filters = {
+        "A": filter_audit.fewer_words_than(100),
+        "B": filter_audit.distinct_words_below(80),
+        "C": filter_audit.capitals_above(10),
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": filter_audit.TableWide.COPY,
+    }
+    documents, labels = scan_table(spark, data_dir, "documents"), scan_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(documents, labels, filters, part="lang")
+
+
+FILTER_STEPS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, if(len(words) < 100, 'A', '') || if(100 * len(list_distinct(words)) < 80 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM worded
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS it
+), steps AS (
+    SELECT a.it || b.it || c.it || d.it || e.it AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e WHERE list_unique([a.it, b.it, c.it, d.it, e.it]) = 5
+), fates AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, steps
+), counted AS (
+    SELECT part, filter_order, step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+        count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+        count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+        count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+        count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost
+    FROM fates GROUP BY part, filter_order, step
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(scan_table(spark, data_dir, "pages").select("page_id", "url", "html"))
