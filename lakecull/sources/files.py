@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,16 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def plain_path(uri: str) -> str:
+    """A file as Spark names it in ``inputFiles`` and ``_metadata``, in the spelling of ``FileSystem.qualified``."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -35,6 +47,13 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def sizes(self, folder: str) -> Iterator[tuple[str, int]]:
+        """Every file at any depth of a folder, hidden ones too, with its length."""
+        listing = self._system.listFiles(self._path(folder), True)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().toString(), status.getLen()
+
     def make_folders(self, *folders: str) -> None:
         for folder in folders:
             self._system.mkdirs(self._path(folder))
@@ -43,6 +62,10 @@ class FileSystem:
         if not self._system.rename(self._path(source), self._path(target)):
             raise DestinationError(f"{source} could not be moved to {target}")
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def canonical(self, path: str) -> str:
         """The absolute form of a path, with its scheme and with local links resolved."""
         qualified = self._system.makeQualified(self._path(path))

@@ -1,4 +1,4 @@
-"""Open the tables of an export folder, a finished snapshot or a catalog database."""
+"""Open the tables of an export folder, a finished snapshot, a versioned store or a catalog database."""
 
 from __future__ import annotations
 
@@ -8,22 +8,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecull.errors import SchemaError
+from lakecull.concurrency import for_each
+from lakecull.errors import DestinationError, SchemaError
 from lakecull.functions.columns import quoted
-from lakecull.sources.files import FileSystem, join_path
+from lakecull.sources.files import FileSystem, join_path, refuse_overlap
 from lakecull.sources.snapshot import PARAMETERS_FILE, read_snapshot
 from lakecull.sources.tables import Schema, Tables
+from lakecull.sources.versions import VERSIONS_FOLDER, Staged, Version, open_version
 
 
 def open_tables(
     spark: SparkSession, folder: str, schemas: Mapping[str, Schema] | None = None, file_format: str = "parquet"
 ) -> Tables:
-    """The tables of a finished snapshot, or of a folder with one ``<table>`` or ``<table>.<format>`` entry each."""
+    """The tables of a folder with one ``<table>`` or ``<table>.<format>`` entry each.
+
+    It may also be a finished snapshot, or a versioned store, whose latest version is then taken.
+    """
     listing = FileSystem(spark, folder).names(folder)
     if not listing:
         raise SchemaError(f"{folder} does not exist or holds no tables")
     if PARAMETERS_FILE in listing:
         return read_snapshot(spark, folder, schemas)
+    if VERSIONS_FOLDER in listing:
+        return Tables(spark, {}, schemas).updated(open_version(spark, folder).tables)
     entries = defaultdict(list)
     for entry in listing:
         if not entry.startswith(("_", ".")):
@@ -37,6 +44,21 @@ def open_tables(
     return Tables(spark, {name: partial(read, name, found) for name, found in entries.items()}, schemas, [folder])
 
 
+def adopt_tables(spark: SparkSession, source: str, store: str, names: Sequence[str] | None = None) -> Version:
+    """Start a store whose first version consists of the Parquet files of an export or snapshot, without copying any.
+
+    The store relies on those files for as long as a version lists them, and never changes them. It takes all tables
+    unless some are named.
+    """
+    refuse_overlap(spark, store, [source])
+    for folder in (source, store):
+        if open_version(spark, folder).number:
+            raise DestinationError(f"{folder} is a store already")
+    tables = open_tables(spark, source)
+    adopted = for_each(spark, tables.only(*(names or tables)), lambda name: Staged.adopting(tables[name]))
+    return open_version(spark, store).commit(adopted)
+
+
 def open_catalog(spark: SparkSession, database: str, schemas: Mapping[str, Schema] | None = None) -> Tables:
     """The tables of one database in the session's catalog."""
     names = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]

@@ -79,7 +79,7 @@ class Snapshot:
             frozen = freeze(make(), path)
             return {"schema": frozen.rows.schema.jsonValue(), "count": frozen.count, "size": frozen.size}
 
-        return self._frozen(self._once(kind, name, write))
+        return self._frozen(self.once(kind, name, write))
 
     def kept(self, kind: str) -> dict[str, Frozen]:
         """Everything of one kind that ``keep`` has saved."""
@@ -111,7 +111,7 @@ class Snapshot:
                     self._files.move(join_path(path, part), join_path(self.folder, changes, part))
             return {"schema": rows.drop(verdict).schema.jsonValue(), "part": kept, "changes": changes}
 
-        record = self._once("tables", name, write)
+        record = self.once("tables", name, write)
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]).add(verdict, "integer"))
         changed = reader.parquet(join_path(self.folder, record["changes"]))
         return self._read(record), changed.select(*map(quoted, recorded), verdict)
@@ -127,26 +127,39 @@ class Snapshot:
             return {"schema": rows.schema.jsonValue()}
 
         # A table is opened first, since opening it may be what writes it.
-        return for_each(self.spark, tables, lambda name: self._once("tables", name, partial(write, tables[name])))
+        return for_each(self.spark, tables, lambda name: self.once("tables", name, partial(write, tables[name])))
 
     def publish(self, tables: Tables) -> Tables:
         """Write what is missing, mark the snapshot complete, and return its tables as read back from storage."""
         if not self.is_complete:
-            self._files.write_record(join_path(self.folder, COMPLETE_FILE), self._write_missing(tables))
+            self.complete(self._write_missing(tables))
         return self.tables(tables.schemas)
 
-    def tables(self, schemas: Mapping[str, Schema] | None = None) -> Tables:
-        """The tables of the finished snapshot."""
+    def publish_with(self, names: Iterable[str], write: Callable[[str, str], Record]) -> None:
+        """Like ``publish``, for a layout of the caller's own: ``write`` stores the named table in a new folder."""
+        self.complete(for_each(self.spark, names, lambda name: self.once("tables", name, partial(write, name))))
+
+    def complete(self, records: Mapping[str, Record]) -> None:
+        """Mark the snapshot complete with the tables that these records describe."""
+        self._files.write_record(join_path(self.folder, COMPLETE_FILE), records)
+
+    def records(self) -> dict[str, Record]:
+        """The record of each table of the finished snapshot."""
         records = self._files.read_record(join_path(self.folder, COMPLETE_FILE))
         if records is None:
             raise DestinationError(f"{self.folder} is not a finished snapshot")
-        return self._open(records, schemas, folders=[self.folder])
+        return records
+
+    def tables(self, schemas: Mapping[str, Schema] | None = None) -> Tables:
+        """The tables of the finished snapshot."""
+        return self._open(self.records(), schemas, folders=[self.folder])
 
     def _open(self, records: Mapping[str, Record], schemas: Mapping[str, Schema] | None, folders: list[str]) -> Tables:
         sources = {name: partial(self._read, record) for name, record in records.items()}
         return Tables(self.spark, sources, schemas, folders)
 
-    def _once(self, kind: str, name: str, write: Callable[[str], Record]) -> Record:
+    def once(self, kind: str, name: str, write: Callable[[str], Record]) -> Record:
+        """The record of a piece of work. Unless that is finished, ``write`` does it in a new folder first."""
         progress = join_path(self.folder, "_progress", kind, f"{name}.json")
         record = self._files.read_record(progress)
         if record is None:
@@ -156,8 +169,9 @@ class Snapshot:
         return record
 
     def _read(self, record: Record) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(join_path(self.folder, record["folder"], record.get("part", "")))
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        folder = join_path(self.folder, record["folder"], record.get("part", ""))
+        return reader.parquet(folder, recursiveFileLookup=record.get("nested", False))
 
     def _frozen(self, record: Record) -> Frozen:
         return Frozen(self._read(record), record["count"], record["size"])

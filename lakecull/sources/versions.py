@@ -1,7 +1,8 @@
 """Tables that change together in numbered versions, for jobs that run again and again.
 
-A version is one small record that lists the Parquet folders of each table. A commit writes new folders first and
-its record last, so a stop at any point leaves the previous version readable.
+A version is one record that lists the Parquet folders of each table, and single files where it has only a part of a
+folder. Versions share whatever does not change. A commit writes new folders first and its record last, so a stop at any
+point leaves the previous version readable.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from hashlib import md5
+from posixpath import basename, dirname
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,16 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecull.concurrency import for_each
+from lakecull.errors import DestinationError
 from lakecull.functions.columns import quoted
-from lakecull.operators.frames import create_staging
-from lakecull.sources.files import FileSystem, join_path
-from lakecull.sources.tables import Schema, Tables
+from lakecull.operators.frames import create_staging, stack
+from lakecull.sources.files import FileSystem, join_path, literal_path, plain_path
+from lakecull.sources.tables import Schema, Tables, input_folders
 
 # Each append or upsert adds a folder. This many folders of one generation are merged into one of the next, so both the
 # number of folders and the number of times that a row is rewritten grow only with the logarithm of the commits.
 MERGE_WIDTH = 8
 
-_VERSION = "_version"
+VERSIONS_FOLDER, FILE = "_versions", "_file"
+_VERSION, _REPLACES = "_version", "_replaces"
 
 Entry = dict[str, Any]
 
@@ -66,11 +71,38 @@ class ReplacePartitions:
     dropped: Collection[str] = ()
 
 
-Change = Replace | Append | Upsert | ReplacePartitions
+@dataclass(frozen=True)
+class ReplaceFiles:
+    """The ``files`` leave the table, and each of these rows enters the successor of the one that is its ``_file``."""
+
+    rows: DataFrame
+    files: Collection[str]
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A change whose files are written already."""
+
+    entry: Entry
+
+    @classmethod
+    def adopting(cls, scan: DataFrame) -> Staged:
+        """The table becomes the Parquet files that a plain scan reads, where they lie."""
+        listing = {"folders": sorted(map(plain_path, scan.inputFiles())), "schema": scan.schema.jsonValue()}
+        return cls({**_NO_TABLE, **listing, **{"adopted_from": folder for folder in input_folders(scan)}})
+
+
+Change = Replace | Append | Upsert | ReplacePartitions | ReplaceFiles | Staged
 
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _partition_value(entry: Entry, path: str) -> str:
+    """The partition of a folder or file. The successor of a file inherits it."""
+    folder = path if "=" in basename(path) else dirname(path)
+    return entry.get("inherited", {}).get(folder, unquote(basename(folder).partition("=")[2]))
+
+
+def _is_adopted(path: str) -> bool:
+    return ":/" in path
 
 
 @dataclass(frozen=True)
@@ -89,7 +121,8 @@ class Version:
     @cached_property
     def tables(self) -> Tables:
         sources = {name: partial(self._read_table, entry) for name, entry in self.entries.items()}
-        return Tables(self.spark, sources, folders=[self.folder])
+        adopted = (entry["adopted_from"] for entry in self.entries.values() if "adopted_from" in entry)
+        return Tables(self.spark, sources, folders=[self.folder, *adopted])
 
     def table_or_empty(self, name: str, schema: Schema) -> DataFrame:
         """A table, or an empty one if it has not been written yet."""
@@ -98,20 +131,39 @@ class Version:
     def partitions(self, name: str, values: Collection[str]) -> DataFrame:
         """The rows of some partitions of a table; no other file is opened."""
         entry = self.entries[name]
-        return self._scan(entry, [folder for folder in entry["folders"] if _partition_value(folder) in values])
+        return self._scan(entry, [path for path in entry["folders"] if _partition_value(entry, path) in values])
+
+    def located(self, name: str, files: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, each with its ``_file``. If some ``files`` are named, no other is opened."""
+        entry = self.entries[name]
+        if entry["key"]:
+            raise DestinationError(f"the files of {name} hold upserts, which only make sense together")
+        paths = entry["folders"] if files is None else self._as_listed(files)
+        return self._scan(entry, paths, F.col("_metadata.file_path").alias(FILE))
+
+    def lineage(self) -> Column:
+        """A key that a ``_file`` of this version shares with the file that it was in the previous one."""
+        successor = f"/v{self.number}-[0-9a-f]+/{_REPLACES}=([0-9a-f]+)/[^/]+$"
+        return F.coalesce(F.nullif(F.regexp_extract(FILE, successor, 1), F.lit("")), file_key())
 
     def commit(self, changes: Mapping[str, Change], **notes: Any) -> Version:
         """Publish the next version. Fails if someone else has published it in the meantime."""
-        written = for_each(self.spark, changes, lambda name: self._write(name, changes[name]))
+        written = for_each(self.spark, changes, lambda name: self.stage(name, changes[name]).entry)
         record = {"entries": {**self.entries, **written}, "notes": {**self.notes, **notes}}
         FileSystem(self.spark, self.folder).write_record(_record_path(self.folder, self.number + 1), record)
         return Version(self.spark, self.folder, self.number + 1, **record)
 
+    def stage(self, name: str, change: Change) -> Staged:
+        """Write the files of a change ahead of its commit. No reader sees them yet."""
+        return change if isinstance(change, Staged) else Staged(self._write(name, change))
+
     def _write(self, name: str, change: Change) -> Entry:
         fresh = join_path(name, f"v{self.number + 1}-{uuid4().hex[:12]}")
         stored = _NO_TABLE if isinstance(change, Replace) else self.entries.get(name, _NO_TABLE)
         if isinstance(change, ReplacePartitions):
             return self._write_partitions(stored, change, fresh)
+        if isinstance(change, ReplaceFiles):
+            return self._write_successors(stored, change, fresh)
         if isinstance(change, Upsert):
             return self._add(stored, change.rows.withColumn(_VERSION, F.lit(self.number + 1)), list(change.key), fresh)
         return self._add(stored, change.rows, [], fresh)
@@ -124,18 +176,48 @@ class Version:
             rows = _newest(rows, key) if key else rows
         rows.write.parquet(join_path(self.folder, fresh))
         folders = [*stored["folders"][:untouched], fresh]
-        return {"folders": folders, "additions": additions, "key": key, "schema": rows.schema.jsonValue()}
+        return {**stored, "folders": folders, "additions": additions, "key": key, "schema": rows.schema.jsonValue()}
 
     def _write_partitions(self, stored: Entry, change: ReplacePartitions, fresh: str) -> Entry:
         path = join_path(self.folder, fresh)
         change.rows.withColumn(change.name, change.value).write.partitionBy(change.name).parquet(path)
-        kept = [folder for folder in stored["folders"] if _partition_value(folder) not in change.dropped]
+        kept = [it for it in stored["folders"] if _partition_value(stored, it) not in change.dropped]
         added = [join_path(fresh, part) for part in FileSystem(self.spark, path).names(path) if "=" in part]
-        return {**_NO_TABLE, "folders": [*kept, *added], "schema": change.rows.schema.jsonValue()}
+        return {**stored, **_NO_TABLE, "folders": [*kept, *added], "schema": change.rows.schema.jsonValue()}
 
-    def _scan(self, entry: Entry, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*(join_path(self.folder, folder) for folder in folders))
+    def _write_successors(self, stored: Entry, change: ReplaceFiles, fresh: str) -> Entry:
+        """Give every file a folder of its own for its survivors, which keeps the sizes and the clustering of files."""
+        path = join_path(self.folder, fresh)
+        change.rows.withColumn(_REPLACES, file_key()).drop(FILE).write.partitionBy(_REPLACES).parquet(path)
+        written, leaving = set(FileSystem(self.spark, path).names(path)), self._as_listed(change.files)
+        pairs = zip(leaving, (f"{_REPLACES}={md5(file.encode()).hexdigest()}" for file in change.files))
+        added = {join_path(fresh, new): _partition_value(stored, old) for old, new in pairs if new in written}
+
+        broken = set(stored["folders"]).intersection(map(dirname, leaving))
+        loose = self._as_listed(self._scan(stored, sorted(broken)).inputFiles()) if broken else []
+        kept = sorted({*stored["folders"], *loose}.difference(broken, leaving))
+        in_use = {*kept, *map(dirname, kept)}
+        inherited = {folder: value for folder, value in stored.get("inherited", {}).items() if folder in in_use}
+        return {**stored, **_NO_TABLE, "folders": [*kept, *added], "inherited": inherited | added}
+
+    def _as_listed(self, files: Collection[str]) -> list[str]:
+        """Files as a record names them: from the store's folder, unless they were adopted."""
+        own = join_path(FileSystem(self.spark, self.folder).qualified(self.folder), "")
+        return [plain_path(file).removeprefix(own) for file in files]
+
+    def _scan(self, entry: Entry, paths: Sequence[str], *extra: Column) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+
+        def read(some: Sequence[str], **options: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).options(**options).parquet(*map(literal_path, some))
+            return rows.select(*map(quoted, schema.names), *extra) if options or extra else rows
+
+        own = [join_path(self.folder, path) for path in paths if not _is_adopted(path)]
+        if len(own) == len(paths):
+            return read(own)
+        # Adopted files may keep some columns in the names of their folders.
+        adopted = read(list(filter(_is_adopted, paths)), basePath=entry["adopted_from"])
+        return stack([adopted, read(own)]) if own else adopted
 
     def _read_table(self, entry: Entry) -> DataFrame:
         rows = self._scan(entry, entry["folders"])
@@ -144,6 +226,11 @@ class Version:
         return (_newest(rows, entry["key"]) if len(entry["folders"]) > 1 else rows).drop(_VERSION)
 
 
+def file_key() -> Column:
+    """A short name for a row's ``_file``."""
+    return F.md5(FILE)
+
+
 def _folders_to_merge(additions: int) -> int:
     """How many of the latest folders join an addition: they carry over like the digits of a counter."""
     return 0 if additions % MERGE_WIDTH else MERGE_WIDTH - 1 + _folders_to_merge(additions // MERGE_WIDTH)
@@ -155,7 +242,7 @@ def _newest(deltas: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _record_path(folder: str, number: int) -> str:
-    return join_path(folder, "_versions", f"{number:010d}.json")
+    return join_path(folder, VERSIONS_FOLDER, f"{number:010d}.json")
 
 
 def open_version(spark: SparkSession, folder: str, number: int | None = None) -> Version:
