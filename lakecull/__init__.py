@@ -2,13 +2,14 @@
 
 from lakecull.errors import DestinationError, PlanError, PurgeError, SchemaError, UnreadableKeyError, UploadError
 from lakecull.jobs.request import Request, Scope
+from lakecull.jobs.store_purge import StorePurge
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, VendorPurge, purge_vendors, sweep_residuals
 from lakecull.operators.cascade import Purge, cascade_purge
 from lakecull.operators.summaries import impact_report
 from lakecull.plans.model import Hop, KeySet, Mode, Plan, Reference, Rule, Turn
 from lakecull.plans.registry import open_registry
 from lakecull.session import build_session
-from lakecull.sources.folders import open_catalog, open_tables
+from lakecull.sources.folders import adopt_tables, open_catalog, open_tables
 from lakecull.sources.snapshot import read_snapshot, write_snapshot
 from lakecull.sources.tables import Tables
 from lakecull.workspace import scratch_scope
@@ -29,11 +30,13 @@ __all__ = [
     "Rule",
     "SchemaError",
     "Scope",
+    "StorePurge",
     "Tables",
     "Turn",
     "UnreadableKeyError",
     "UploadError",
     "VendorPurge",
+    "adopt_tables",
     "build_session",
     "cascade_purge",
     "impact_report",

@@ -108,6 +108,7 @@ class VendorPurge:
         options: PurgeOptions = PurgeOptions(),
         resume: bool = False,
         other_inputs: Sequence[str] = (),
+        **other_parameters: str | int,
     ):
         self.request = request
         self.options = options
@@ -115,7 +116,7 @@ class VendorPurge:
             request.spark, partial(request.source.fetch, *options.tables()), partial(_digest, request.numbers)
         )
         scope = {name: str(value) for name, value in asdict(request.scope).items()}
-        parameters = {"scope": scope, "numbers": numbers, "options": asdict(options)}
+        parameters = {"scope": scope, "numbers": numbers, "options": asdict(options), **other_parameters}
         inputs = [*request.source.folders(), *map(unquote, request.numbers.inputFiles()), *other_inputs]
         self.snapshot = Snapshot.begin(request.spark, destination, inputs, parameters, resume)
 
@@ -189,9 +190,12 @@ class VendorPurge:
         if not gates.allow_new_orphans and not self.new_orphans().isEmpty():
             log.warning("Nothing is published: some surviving rows would lose a parent.")
             return False
-        self.snapshot.publish(self.outcome.next_state().only(*self.options.tables()))
+        self._publish_tables()
         return True
 
+    def _publish_tables(self) -> None:
+        self.snapshot.publish(self.outcome.next_state().only(*self.options.tables()))
+
     def _save_keys_and_reports(self) -> None:
         steps = [self.purge.freeze_keys, self.unreadable_stream_keys]
         steps.append(partial(checks.warn_about_vendor_subjects, self.purge))
@@ -204,13 +208,16 @@ class VendorPurge:
     def totals(self) -> DataFrame:
         """What each published table has lost and kept, as read back; for a restricted purge also its ``rows_held``."""
         tables = self.tables()
-        totals = purge_totals(self.outcome, list(tables))
+        totals = self._totals(list(tables))
         if not self.options.restricted:
             return totals
         held = lookup(every_id(tables), freeze(self.held_rows().select(*_ROW)), _ROW, "semi")
         with_held = sum_by(["table_name"], totals, held.selectExpr("table_name", "1 AS rows_held"))
         return with_held.select(*totals.columns[:3], "rows_held", *totals.columns[3:])
 
+    def _totals(self, names: Sequence[str]) -> DataFrame:
+        return purge_totals(self.outcome, names)
+
 
 def _holders(purge: Purge, options: PurgeOptions, snapshot: Snapshot) -> DataFrame:
     return snapshot.keep(_REPORTS, "holds", lambda: RemovalGraph.of(purge, options.references()).holders()).rows

@@ -39,16 +39,21 @@ class Purge:
         self.keys = keys
         self.rules = dict(enumerate(plan.rules, start=1))
         self._keys_per_rule = dict(zip(self.rules, keys_per_rule or [keys] * len(self.rules)))
-        self.verdicts = OnDemand(self.spark, {table: partial(self._judge, table) for table in tables})
+        self.verdicts = OnDemand(self.spark, {table: partial(self.judge, table) for table in tables})
 
     def keys_of(self, number: int) -> Frozen:
         """The keys by which one rule judges."""
         return self._keys_per_rule[number][self.rules[number].keys]
 
-    def _judge(self, table: str) -> Verdicts:
+    def rules_of(self, table: str) -> dict[int, tuple[Rule, Frozen]]:
+        """The numbered rules of one table, each with its keys."""
         keys = for_each(self.spark, (no for no, rule in self.rules.items() if rule.table == table), self.keys_of)
-        rules = {number: (self.rules[number], keys[number]) for number in keys}
-        return Verdicts(self.tables[table], rules, self.plan.row_ids.get(table), self.keys.profiles[table])
+        return {number: (self.rules[number], keys[number]) for number in keys}
+
+    def judge(self, table: str, rows: DataFrame | None = None) -> Verdicts:
+        """Apply a table's rules to all its rows, or to some that are given, which may have further columns."""
+        rules, rows = self.rules_of(table), self.tables[table] if rows is None else rows
+        return Verdicts(rows, rules, self.plan.row_ids.get(table), self.keys.profiles[table])
 
     def freeze_keys(self) -> None:
         """Look up every key set now."""

@@ -12,6 +12,7 @@ from lakecull.concurrency import for_each
 from lakecull.jobs.request import NUMBER, Request, Scope, trashed_groups
 from lakecull.jobs.worklist import FLAG
 from lakecull.operators.cascade import cascade_purge
+from lakecull.operators.file_rewrites import file_rewrite
 from lakecull.operators.filters import filter_not_null
 from lakecull.operators.frozen import freeze
 from lakecull.operators.joins import mark_members
@@ -72,8 +73,8 @@ def start_purging(
     """Run the whole purge on each batch of numbers, and publish one version of all tables per batch.
 
     Keys are always looked up in the unchanged source, so the outcome is that of one purge of all numbers so far. The
-    first version holds every table, so a reader needs nothing but the folder. Later ones share the files of the tables
-    that lose no row.
+    first version holds every table, so a reader needs nothing but the folder. Later ones replace only the files that
+    lose rows, and share all others.
     """
     refuse_overlap(source.spark, folder, source.folders())
     source.fetch(*DATA_TABLES)
@@ -82,10 +83,9 @@ def start_purging(
         keys = dict(zip(_RULE_KEYS, Request(source, numbers, scope).keys.fetch(*_RULE_KEYS)))
         batch = cascade_purge(source.updated(version.tables), VENDOR_PLAN, keys=keys)
 
-        def is_due(table: str) -> bool:
-            return table not in version.tables or not batch.verdicts[table].affected.isEmpty()
+        def change(table: str) -> Change | None:
+            return file_rewrite(version, batch, table) if version.number else Replace(batch.survivors(table))
 
-        due = for_each(source.spark, DATA_TABLES, is_due)
-        return {table: Replace(batch.survivors(table)) for table in DATA_TABLES if due[table]}
+        return {table: due for table, due in for_each(source.spark, DATA_TABLES, change).items() if due}
 
     return start_job(uploads, folder, purge, every)
