@@ -27,7 +27,7 @@ _TOTALS = {"table_name": "string", "rows_deleted": "bigint", "references_cleared
 def plan_statements(
     purge: Purge,
     references: Sequence[Reference],
-    cut: Sequence[Reference],
+    cut: Sequence[Reference] | None,
     batch_size: int = 1000,
     hold_referenced: bool = False,
 ) -> DataFrame:
@@ -36,10 +36,12 @@ def plan_statements(
     Step 0 empties link tables and clears references: the ``cut`` ones, those that close a cycle of removed rows, and
     those that the plan clears on survivors. Each later step deletes one wave, children first. With
     ``hold_referenced``, rows that a survivor still needs stay, which lets the statements pass enforced foreign keys.
+    If ``cut`` is None, the references that take the fewest updates are chosen.
     """
     removal = RemovalGraph.of(purge, references)
     if hold_referenced:
         removal = removal.without_held()
+    cut = removal.choose_cut() if cut is None else cut
     work = freeze(stack([*_ordered_work(purge, removal, cut), *_unordered_work(purge, references)]).distinct()).rows
 
     # Runs of neighbouring ids keep a statement within few index pages.
@@ -90,7 +92,7 @@ def _digest(purge: Purge) -> str:
 def apply_purge_to_database(
     purge: Purge,
     references: Sequence[Reference],
-    cut: Sequence[Reference],
+    cut: Sequence[Reference] | None,
     connect: Connect,
     folder: str,
     connections: int = 8,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from lakecull.operators.lookup import lookup, mark_matches
 from lakecull.operators.orphans import dangling_links, vanished_nodes
 from lakecull.operators.propagation import find_cycles, propagate
 from lakecull.operators.references import NEXT, NODE, ReferenceGraph, leading_to, reverse
+from lakecull.plans.cuts import cheapest_cut, cut_report
 from lakecull.plans.model import Plan, Reference, Rule
 from lakecull.sources.tables import Changes, Tables
 
@@ -115,6 +116,18 @@ class RemovalGraph:
         free = freeze(self.holds().where("hold_depth IS NULL").select(*NODE))
         return RemovalGraph(self.graph, free, self._inbound.drop("from_removed"))
 
+    def linked_rows(self) -> dict[Reference, int]:
+        """For each reference, the removed rows that refer through it to a removed row: what clearing it would cost."""
+        counts = dict(self.links(self.graph.references).groupBy("reference_no").count().collect())
+        return {reference: counts.get(number, 0) for number, reference in enumerate(self.graph.references)}
+
+    def choose_cut(self) -> list[Reference]:
+        """The cheapest references to clear before ordering the rows. A table keeps its costliest one to itself."""
+        costs = self.linked_rows()
+        loops = sorted((reference for reference in costs if reference.table == reference.parent), key=costs.get)
+        kept = {reference.table: reference for reference in loops}
+        return [*cheapest_cut(costs), *(reference for reference in loops if reference != kept[reference.table])]
+
     def cycle_links(self, cut: Sequence[Reference]) -> Frozen:
         """The links that lie on a cycle of removed rows once the ``cut`` references are ignored."""
         loops = _self_references([reference for reference in self.graph.references if reference not in cut])
@@ -170,7 +183,16 @@ def holding_back(purge: Purge, references: Sequence[Reference], holders: DataFra
     return cascade_purge(purge.tables, Plan({}, tuple(rules), purge.plan.row_ids), keys=keys)
 
 
-def delete_waves(purge: Purge, references: Sequence[Reference], cut: Sequence[Reference] = ()) -> DataFrame:
-    """Order the ids that a purge removes into waves, children first. ``cut`` references are cleared beforehand."""
+def plan_cycle_cuts(purge: Purge, references: Sequence[Reference], not_null: Collection[Reference] = ()) -> DataFrame:
+    """Measure a purge's links, and give the ``cut_report`` of the references to clear and the order of the tables."""
+    return cut_report(purge.spark, RemovalGraph.of(purge, references).linked_rows(), not_null)
+
+
+def delete_waves(purge: Purge, references: Sequence[Reference], cut: Sequence[Reference] | None = None) -> DataFrame:
+    """Order the ids that a purge removes into waves, children first.
+
+    The ``cut`` references are cleared beforehand; by default, those that take the fewest updates.
+    """
     removal = RemovalGraph.of(purge, references)
+    cut = removal.choose_cut() if cut is None else cut
     return removal.waves(cut, removal.cycle_links(cut)).select(removal.graph.table_name(), "row_id", "wave_no")

@@ -124,6 +124,11 @@ def delete_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.delete_waves(default_request(spark, data_dir).purge(), REFERENCES, cut=[VENDOR_SERVICE])
 
 
+def cheapest_delete_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purge's rows in waves, after clearing whichever references take the fewest updates."""
+    return dependencies.delete_waves(default_request(spark, data_dir).purge(), REFERENCES)
+
+
 def sweep_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair incomplete purges without their keys: remove dependents whose parent is gone, until none is left."""
     return deliver(dependencies.sweep_orphans(open_registry(spark, data_dir), DEPENDENT_REFERENCES))

@@ -35,7 +35,7 @@ def test_rows_with_two_parents_on_a_cycle_get_their_shortest_depth(spark):
 
 def test_waves_need_the_cycle_of_tables_to_be_cut(tangled):
     with pytest.raises(ValueError, match="monitorservice_id"):
-        delete_waves(tangled.purge(), REFERENCES)
+        delete_waves(tangled.purge(), REFERENCES, cut=())
 
 
 def test_components_of_long_paths_in_any_order(spark):
