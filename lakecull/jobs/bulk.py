@@ -26,12 +26,8 @@ def offboard_tenant(tables: Tables, tenant: int) -> Purge:
     return cascade_purge(with_targets, VENDOR_PLAN, keys={"group": groups.select("id")})
 
 
-def purge_requests(tables: Tables, numbers: DataFrame, scopes: Sequence[Scope]) -> Changes:
-    """Serve one key list for several scopes in a single pass. A row goes if any of them would remove it.
-
-    Requests are numbered from 1 and each is judged on the unchanged input. Per ``request_no`` and ``table_name``, the
-    report has ``rows_matched``, and as ``rows_deleted`` those of them that no earlier request matches.
-    """
+def trace_requests(tables: Tables, numbers: DataFrame, scopes: Sequence[Scope]) -> Trace:
+    """The purges of one key list in several scopes, in a single pass, labelled with a ``request_no`` from 1."""
     targets = targets_per_scope(tables, numbers, scopes).rows
     flagged = filter_flag(targets, FLAG)
     starts = {
@@ -42,8 +38,16 @@ def purge_requests(tables: Tables, numbers: DataFrame, scopes: Sequence[Scope])
         "target_service": (flagged, "monitorservice_id"),
     }
     seeds = {name: rows.selectExpr(f"{column} AS {KEY}", "request_no") for name, (rows, column) in starts.items()}
-    trace = Trace(tables, VENDOR_PLAN, seeds)
+    return Trace(tables, VENDOR_PLAN, seeds)
+
 
+def purge_requests(tables: Tables, numbers: DataFrame, scopes: Sequence[Scope]) -> Changes:
+    """Serve one key list for several scopes in a single pass. A row goes if any of them would remove it.
+
+    Requests are numbered from 1 and each is judged on the unchanged input. Per ``request_no`` and ``table_name``, the
+    report has ``rows_matched``, and as ``rows_deleted`` those of them that no earlier request matches.
+    """
+    trace = trace_requests(tables, numbers, scopes)
     first_request = "min(request_no) OVER (PARTITION BY row_id, table_name)"
     counts = trace.removals().selectExpr(
         "request_no",

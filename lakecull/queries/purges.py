@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecull.audit import manifest
+from lakecull.audit.overlap import RequestSketches
 from lakecull.concurrency import for_each
-from lakecull.jobs import bulk
+from lakecull.jobs import bulk, rehearsal
 from lakecull.jobs.checks import UNUSED_IMPORT
 from lakecull.jobs.request import Scope
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, VendorPurge
@@ -15,12 +18,13 @@ from lakecull.operators import cascade, estimation, summaries
 from lakecull.operators.frames import stack
 from lakecull.plans.model import Mode
 from lakecull.plans.orders import low_balance_plan, order_window_plan
-from lakecull.plans.registry import DATA_TABLES, KEY_LIST, open_registry
+from lakecull.plans.registry import DATA_TABLES, KEY_LIST, SCHEMAS, open_registry
 from lakecull.plans.vendor import VENDOR_PLAN
 from lakecull.queries import shared_sql as sql
 from lakecull.queries.defaults import MISTAKEN_IMPORT, default_request, deliver, new_destination, publish
 from lakecull.queries.shared_sql import among
 from lakecull.sources.folders import open_tables
+from lakecull.workspace import scratch_path
 
 DEPARTING_TENANT = 1510
 OVERLAPPING_REQUESTS = (
@@ -186,6 +190,53 @@ LEFT JOIN matches USING (request_no, table_name) GROUP BY request_no, table_name
 """
 
 
+def estimate_request_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sketches of the three overlapping requests, and estimate from them alone what each set of them shares."""
+    tables, folder = open_registry(spark, data_dir), scratch_path(spark, "sketches")
+    scopes = {str(number): scope for number, scope in enumerate(OVERLAPPING_REQUESTS, start=1)}
+    RequestSketches(spark, folder).add_scopes(tables, tables[KEY_LIST], scopes)
+    return RequestSketches(spark, folder).overlap(it for size in (1, 2, 3) for it in combinations(scopes, size))
+
+
+# The true figures. The estimates equal them for as long as a set of requests removes at most 16,384 ids of a table.
+EXACT_OVERLAP_SQL = f"""
+WITH matches AS (SELECT DISTINCT * FROM ({_MATCHES_PER_REQUEST})),
+sets AS (
+    SELECT unnest(['1', '2', '3', '1+2', '1+3', '2+3', '1+2+3']) AS request_set, table_name FROM {sql.EVERY_TABLE}),
+ids AS (
+    SELECT table_name, request_set, row_id, count(*) = len(string_split(request_set, '+')) AS in_all
+    FROM sets JOIN matches USING (table_name) WHERE contains(request_set, request_no::VARCHAR)
+    GROUP BY table_name, request_set, row_id)
+SELECT table_name, request_set, count(row_id) AS approx_any, count(*) FILTER (in_all) AS approx_all
+FROM sets LEFT JOIN ids USING (table_name, request_set) GROUP BY table_name, request_set
+"""
+
+
+def extract_rehearsal_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of all that the purge touches, without personal values; return what the purge removes from it."""
+    return rehearsal.rehearse(default_request(spark, data_dir), new_destination(spark))
+
+
+def _copied_sql(table: str) -> str:
+    personal = " + ".join(f"count({name})" for name in SCHEMAS[table] if name in rehearsal.PERSONAL_COLUMNS)
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_copied,
+    coalesce(sum({sql.id_of(table)}), 0)::DECIMAL(38, 0) AS copied_id_sum, ({personal or 0})::BIGINT AS values_blanked,
+    count(rule_name) AS rows_deleted
+FROM judged_{table} WHERE {sql.id_of(table)} IN (SELECT row_id FROM taken WHERE table_name = '{table}')"""
+
+
+REHEARSAL_TOTALS_SQL = f"""
+WITH RECURSIVE {sql.PURGE}, {sql.LINKS},
+removed AS (SELECT DISTINCT table_name AS parent_table, row_id AS parent_id FROM judged WHERE rule_name IS NOT NULL),
+touched AS (
+    FROM (FROM removed UNION SELECT table_name, row_id FROM links SEMI JOIN removed USING (parent_table, parent_id))),
+taken(table_name, row_id) AS (
+    FROM touched UNION SELECT parent_table, parent_id FROM links JOIN taken USING (table_name, row_id))
+{sql.union_all(map(_copied_sql, DATA_TABLES))}
+"""
+
+
 def tenant_offboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the registry without one departing tenant; return each table's totals."""
     tables = open_registry(spark, data_dir)
