@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from lakecull.concurrency import together
 from lakecull.functions.text import tokens
 from lakecull.jobs.request import NUMBER, Request
+from lakecull.operators.anonymity import Anonymized, anonymize
 from lakecull.operators.filters import filter_not_null
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import semi_join
 from lakecull.operators.keys import key_values
 from lakecull.operators.lookup import lookup
-from lakecull.plans.registry import ADDRESS_COLUMNS, MONITOR_DETAIL, OWNED_RECORD, OWNER, VENDOR_CHILD
+from lakecull.operators.shared_bytes import find_shared_bytes
+from lakecull.plans.registry import ADDRESS_COLUMNS, CONTENT, MONITOR_DETAIL, OWNED_RECORD, OWNER, VENDOR_CHILD
 from lakecull.plans.vendor import VENDOR_PLAN
 from lakecull.sources.files import refuse_overlap
 
@@ -46,6 +48,18 @@ def retained_report(request: Request, fields: Mapping[str, tuple[str, str, str]]
     )
 
 
+def anonymize_retained_vendors(request: Request, k: int = 5) -> Anonymized:
+    """The vendors that stay, in classes of at least ``k`` that tenant, creation day and spend cannot tell apart."""
+    traits = {"client": "client_id", "day": F.col("createtime").cast("date"), "spend": "annual_spend"}
+    return anonymize(request.other_vendors(), "id", traits, k)
+
+
+def surviving_content(request: Request, shortest: int = 48) -> DataFrame:
+    """The stored contents that stay although they are a purged one, or have ``shortest`` bytes in a row of one."""
+    chunks = request.source[CONTENT].select("streamid", "chunk_no", "chunk_bytes")
+    return find_shared_bytes(chunks, request.keys["content"], shortest).withColumnRenamed("content_id", "streamid")
+
+
 def residual_mentions(request: Request) -> DataFrame:
     """The surviving notes that name a target's number as a whole token, and how often each does.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakecull.queries import building_blocks, integrity, maintenance, purges, request_audits, stages
+from lakecull.queries import building_blocks, integrity, layouts, maintenance, privacy, purges, request_audits, stages
 from tests.comparing import assert_matches_sql
 
 SPECIFICATIONS = {
@@ -15,6 +15,11 @@ SPECIFICATIONS = {
     purges.tenant_offboarding: purges.OFFBOARDING_TOTALS_SQL,
     purges.cascade_purge: purges.LOW_BALANCE_COUNTS_SQL,
     purges.purge_order_window: purges.ORDER_WINDOW_TOTALS_SQL,
+    purges.extract_rehearsal_copy: purges.REHEARSAL_TOTALS_SQL,
+    layouts.adopted_store_purge: layouts.SURVIVOR_TOTALS_SQL,
+    layouts.bucketed_purge: layouts.SURVIVOR_TOTALS_SQL,
+    layouts.bucketed_membership: layouts.DETAILS_OF_PURGED_ITEMS_SQL,
+    privacy.find_surviving_content: privacy.SURVIVING_CONTENT_SQL,
     stages.resolve_targets: stages.WORKLIST_SQL,
     stages.refresh_worklist: stages.REFRESHED_WORKLIST_SQL,
     stages.collect_key_sets: stages.KEY_SETS_SQL,
