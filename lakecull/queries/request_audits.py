@@ -61,15 +61,11 @@ def key_format_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_list.key_format_mismatches(default_request(spark, data_dir))
 
 
-def _plain_sql(column: str) -> str:
-    bare = rf"""regexp_replace({column}, '[ \t\r\n\xA0"]', '', 'g')"""
-    return f"ltrim(translate({bare}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0')"
-
-
 FORMAT_MISMATCHES_SQL = f"""
 WITH {_UNMATCHED}
 SELECT listed_number, vendor_id, vendornumber, count(*) OVER (PARTITION BY listed_number) AS candidate_count
-FROM unmatched JOIN candidates ON {_plain_sql("listed_number")} = nullif({_plain_sql("vendornumber")}, '')
+FROM unmatched
+JOIN candidates ON {sql.plain_form_sql("listed_number")} = nullif({sql.plain_form_sql("vendornumber")}, '')
 """
 
 

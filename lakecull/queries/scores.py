@@ -1,4 +1,4 @@
-"""Held-out scores that rank vendors and groups for a person to look at."""
+"""Scores that rank vendors and groups for a person to look at."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecull.plans.registry import open_registry
+from lakecull.queries import shared_sql as sql
 from lakecull.queries.defaults import default_request
-from lakecull.scoring import registry_models
+from lakecull.scoring import key_matches, registry_models
 from lakecull.scoring.cross_fit import Scores
 from lakecull.sources.files import FileSystem, join_path
 from lakecull.workspace import scratch_path
@@ -30,3 +31,27 @@ def predict_trashed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each group was discarded, also where its flag is unknown. The held-out quality is saved."""
     scores = registry_models.predict_trashed_groups(open_registry(spark, data_dir))
     return _report_quality(scores, scratch_path(spark, "trashed-groups"))
+
+
+def score_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each vendor that a listed number could mean is meant. The fitted parameters are saved."""
+    pairs, model = key_matches.score_key_matches(default_request(spark, data_dir))
+    model.parameters(spark).write.json(scratch_path(spark, "linkage-parameters"))
+    return pairs
+
+
+# All columns but the probability.
+CANDIDATE_PAIRS_SQL = f"""
+SELECT listed_number, v.id AS vendor_id, count(*) OVER (PARTITION BY listed_number) AS candidate_count,
+    if(listed_number = vendornumber, '1', '0') || if(v.client_id = 1509, '1', '0')
+    || if(v.createtime > TIMESTAMP '2023-08-14' AND v.createtime < TIMESTAMP '2023-08-16', '1', '0')
+    || if(trashed, '1', '0') AS agreement
+FROM (SELECT DISTINCT vendornumber AS listed_number FROM key_list)
+JOIN clientownedvendor v ON {sql.plain_form_sql("listed_number")} = nullif({sql.plain_form_sql("vendornumber")}, '')
+LEFT JOIN clientownedvendorgroup g ON g.id = v.vendorgroup_id
+"""
+
+
+def doubtful_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets that are probably not meant, and the vendors that probably are but would stay."""
+    return key_matches.doubtful_targets(default_request(spark, data_dir))

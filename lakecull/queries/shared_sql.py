@@ -14,6 +14,11 @@ IN_SCOPE = scope_sql()
 STREAM_KEY = "CASE WHEN regexp_full_match(streamid, ' *[+-]?[0-9]+ *') THEN try_cast(trim(streamid) AS BIGINT) END"
 
 
+def plain_form_sql(column: str) -> str:
+    bare = rf"""regexp_replace({column}, '[ \t\r\n\xA0"]', '', 'g')"""
+    return f"ltrim(translate({bare}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0')"
+
+
 def selection_sql(in_scope: str = IN_SCOPE) -> str:
     """``targets`` and ``flagged_groups``."""
     return f"""
