@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,14 +22,14 @@ from lakecull.operators.frames import literal_rows, stack, sum_by
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.lookup import lookup
 from lakecull.operators.summaries import removed_ids
-from lakecull.sources.files import FileSystem, join_path, refuse_overlap
-from lakecull.sources.snapshot import PARAMETERS_FILE
+from lakecull.plans.registry import DATA_TABLES, SCHEMAS
+from lakecull.sources.files import refuse_overlap
+from lakecull.sources.inventory import format_of, read_files, table_like, tables_in
 from lakecull.workspace import scratch_scope
 
 _COUNTS = ("rows_stored", "purged_rows", "number_rows", "personal_rows")
 _FINDINGS = {"file": "string", **dict.fromkeys(_COUNTS, "bigint"), "unreadable": "bigint"}
-# By file extension. Any other file has to be Parquet.
-_FORMATS = {"json": "json", "orc": "orc", "csv": "text", "txt": "text"}
+_KNOWN = {name: SCHEMAS[name] for name in DATA_TABLES}
 
 
 class Traces(NamedTuple):
@@ -43,13 +42,18 @@ class Traces(NamedTuple):
 def locate_purged_data(request: Request, places: Mapping[str, str], destination: str) -> Traces:
     """Search every table in some named folders for what a request removes, and store the counts in a new folder.
 
-    ``purged_rows`` have an id that the purge removes from the table of their name. ``number_rows`` have a text, at any
-    depth, that is a target's number or has it as a token, and ``personal_rows`` one that is a target's name or address
-    line. A table with a file that cannot be read is never clean. The values looked for are not kept anywhere.
+    All files are searched, also in hidden folders and abandoned attempts. ``purged_rows`` have an id that the purge
+    removes from the table of their name, or under any other name, from the table whose columns they have.
+    ``number_rows`` have a text, at any depth, that is a target's number or has it as a token, and ``personal_rows`` one
+    that is a target's name or address line. The values looked for are not kept anywhere.
+
+    A file is ``unreadable`` if Spark cannot read it, or if it belongs to a table of the registry and lacks that
+    table's id column. A table with such a file is never clean.
     """
     spark = request.spark
     refuse_overlap(spark, destination, [*places.values(), *request.source.folders()])
-    tables = {(place, name): files for place, folder in places.items() for name, files in _tables_in(spark, folder)}
+    listings = for_each(spark, places, lambda place: tables_in(spark, places[place], _KNOWN))
+    tables = {(place, name): files for place, listing in listings.items() for name, files in listing.items()}
     with scratch_scope(spark):
         # A request of its own keeps the frozen targets inside the scratch folder too.
         sought = _sought(Request(request.source, request.numbers, request.scope))
@@ -59,7 +63,8 @@ def locate_purged_data(request: Request, places: Mapping[str, str], destination:
             listed = literal_rows(spark, [(None, 0, 0, 0, 0, 0)], _FINDINGS)
             return stack([listed, *counts]).select(*map(F.lit, table), "*").toDF("place", "table_name", *_FINDINGS)
 
-        findings = freeze(stack(for_each(spark, tables, search).values()), destination).rows
+        nothing = literal_rows(spark, [], {"place": "string", "table_name": "string", **_FINDINGS})
+        findings = freeze(stack([nothing, *for_each(spark, tables, search).values()]), destination).rows
     traces = " + ".join([*_COUNTS[1:], "unreadable"])
     totals = sum_by(["place", "table_name"], findings.drop("file")).withColumn("is_clean", F.expr(f"{traces} = 0"))
     return Traces(totals.drop("unreadable"), findings.where(f"{traces} > 0"))
@@ -74,22 +79,6 @@ def _sought(request: Request) -> Frozen:
     return freeze(stack([ids, numbers, personal.distinct()]), shortest=F.min(length), longest=F.max(length))
 
 
-def _tables_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, list[str]]]:
-    """Each table of a folder with all its data files. A snapshot keeps its tables one level down, by kind."""
-    system, tables = FileSystem(spark, folder), defaultdict(list)
-
-    def entries(parent: str) -> list[str]:
-        return [join_path(parent, name) for name in system.names(parent) if not name.startswith(("_", "."))]
-
-    if not system.exists(folder):
-        raise FileNotFoundError(f"{folder} does not exist")
-    parents = entries(folder) if PARAMETERS_FILE in system.names(folder) else [folder]
-    for entry in (entry for parent in parents for entry in entries(parent)):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(entry).inputFiles()
-        tables[entry.rpartition("/")[2].lower().removesuffix(".parquet")] += sorted(map(unquote, files))
-    return iter(tables.items())
-
-
 def _readable_parts(
     count: Callable[[Sequence[str]], DataFrame], spark: SparkSession, files: Sequence[str]
 ) -> Iterator[DataFrame]:
@@ -98,7 +87,7 @@ def _readable_parts(
         return
     try:
         yield freeze(count(files)).rows
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, OSError):
         if len(files) == 1:
             yield literal_rows(spark, [(files[0], 0, 0, 0, 0, 1)], _FINDINGS)
         else:
@@ -106,30 +95,37 @@ def _readable_parts(
                 yield from _readable_parts(count, spark, half)
 
 
-def _count_traces(spark: SparkSession, sought: Frozen, table: str, files: Sequence[str]) -> DataFrame:
+def _count_traces(spark: SparkSession, sought: Frozen, name: str, files: Sequence[str]) -> DataFrame:
     by_format = defaultdict(list)
     for file in files:
-        by_format[_FORMATS.get(file.rpartition(".")[2], "parquet")].append(file)
+        by_format[format_of(file)].append(file)
     sizes, hits = [], []
-    for file_format, paths in by_format.items():
-        rows = spark.read.load(paths, file_format, mergeSchema=True, mode="FAILFAST")
+    for paths in by_format.values():
+        rows = read_files(spark, paths, header=True)
+        table = name if name in _KNOWN else table_like(rows, _KNOWN)
+        id_column = next(iter(_KNOWN[table])) if table else None
+        if has_id := id_column in map(str.lower, rows.columns):
+            row_id = as_column(id_column).try_cast("bigint")
+        else:
+            rows, row_id = read_files(spark, paths, header=False), F.lit(None)
         file = F.col("_metadata.file_path").alias("file")
         texts = _texts(F.struct(*map(as_column, rows.columns)), rows.schema).alias("texts")
-        row_id = as_column(rows.columns[0]).cast("string").alias("id")
-        cells = rows.select(file, F.monotonically_increasing_id().alias("row"), row_id, texts)
-        sizes.append(rows.select(file, F.lit(1).alias("rows_stored"), F.lit(0).alias("unreadable")))
+        cells = rows.select(file, F.monotonically_increasing_id().alias("row"), row_id.alias("id"), texts)
+        unjudged = F.lit(int(bool(table) and not has_id)).alias("unreadable")
+        sizes.append(rows.select(file).groupBy("file").agg(F.count("*").alias("rows_stored"), unjudged))
         hits.append(lookup(_probes(cells, sought, table), sought, ["value", "kind"], "semi").drop("value").distinct())
-    kinds = (f"id of {table}", "number", "personal")
-    flags = ((F.col("kind") == kind).cast("int").alias(name) for kind, name in zip(kinds, _COUNTS[1:]))
+    kinds = zip(("id of ", "number", "personal"), _COUNTS[1:])
+    flags = (F.col("kind").startswith(kind).cast("int").alias(count) for kind, count in kinds)
     return sum_by(["file"], *sizes, stack(hits).select("file", *flags)).select(*_FINDINGS)
 
 
-def _probes(cells: DataFrame, sought: Frozen, table: str) -> DataFrame:
+def _probes(cells: DataFrame, sought: Frozen, table: str | None) -> DataFrame:
     """Every ``value`` of a row that could be sought, with its ``kind``. Few words are as long as a number."""
     words = F.flatten(F.transform("texts", lambda text: tokens(text)))
     lengths = F.lit(sought.measures["shortest"]), F.lit(sought.measures["longest"])
     numbers = F.filter(F.array_union("texts", words), lambda word: F.length(word).between(*lengths))
-    kinds = F.create_map(F.lit(f"id of {table}"), F.array("id"), F.lit("number"), numbers, F.lit("personal"), "texts")
+    ids = F.array(F.col("id").cast("string"))
+    kinds = F.create_map(F.lit(f"id of {table}"), ids, F.lit("number"), numbers, F.lit("personal"), "texts")
     lists = cells.select("file", "row", F.explode(kinds).alias("kind", "values"))
     return lists.select("file", "row", "kind", F.explode("values").alias("value"))
 

@@ -23,3 +23,11 @@ class UploadError(PurgeError):
 
 class UnreadableKeyError(PurgeError):
     """A selected row holds a text key that is not a number, and the caller asked for strictness."""
+
+
+class UnfinishedErasureError(PurgeError):
+    """No version reads the erased rows any more, but the ``folders`` of an earlier run may still hold them."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"the erasure is not finished until these folders are removed: {', '.join(folders)}")
+        self.folders = folders

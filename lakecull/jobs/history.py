@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecull.concurrency import for_each
-from lakecull.errors import DestinationError
+from lakecull.errors import DestinationError, UnfinishedErasureError
 from lakecull.functions.times import Moment, parse_moment, timestamp_bound
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen
@@ -19,7 +19,7 @@ from lakecull.operators.keys import Keys, freeze_keys
 from lakecull.operators.summaries import labelled, size_and_checksum
 from lakecull.sources.files import FileSystem, OwnFolders, join_path, refuse_overlap
 from lakecull.sources.tables import Tables
-from lakecull.sources.versions import Replace, Version, open_version
+from lakecull.sources.versions import VERSIONS_FOLDER, Replace, Version, open_version
 
 _STAMP = "%Y%m%dT%H%M%S.%f"
 
@@ -29,7 +29,7 @@ class History:
 
     Erasing switches each moment to rewritten tables in one step, so a stop leaves every moment readable and the next
     start finishes. The replaced files are then removed if this object wrote them. The library removes nothing that it
-    merely found: ``superseded`` lists those folders for their owner to remove, after which no erased row is left.
+    merely found: ``erase`` then reports itself unfinished, and names those folders for their owner to remove.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,8 +46,7 @@ class History:
 
     def moments(self) -> list[datetime]:
         """The moments that are stored, in order."""
-        stamps = (datetime.strptime(name, _STAMP) for name in self._files.names(self._folder))
-        return [moment for moment in stamps if self._version(moment).number]
+        return [moment for moment in self._begun() if self._version(moment).number]
 
     def tables(self, as_of: Moment) -> Tables:
         """The tables of one stored moment."""
@@ -56,12 +55,16 @@ class History:
     def erase(self, ids: Mapping[str, Keys]) -> DataFrame:
         """Remove the rows with these ids, by table, from every moment, and return ``totals``.
 
-        A table that has none of them keeps its files, so erasing again changes nothing.
+        A table that has none of them keeps its files, so erasing again changes nothing. This returns only if no file
+        of the store can hold an erased row. Otherwise it raises ``UnfinishedErasureError`` after all moments have been
+        switched, and succeeds once the folders that the error names are gone.
         """
         frozen = for_each(self._spark, ids, lambda table: freeze_keys(ids[table]))
         for_each(self._spark, self.moments(), partial(self._erase_from, frozen))
         for folder in self.superseded():
             self._own.discard(folder)
+        if left := self.superseded():
+            raise UnfinishedErasureError(left)
         return self.totals()
 
     def totals(self) -> DataFrame:
@@ -78,11 +81,16 @@ class History:
     def superseded(self) -> list[str]:
         """The folders of replaced tables and of stopped attempts, which no moment reads any more."""
         folders = []
-        for version in map(self._version, self.moments()):
-            for table, entry in version.entries.items():
+        for version in map(self._version, self._begun()):
+            in_use = {folder for entry in version.entries.values() for folder in entry["folders"]}
+            for table in set(self._files.names(version.folder)) - {VERSIONS_FOLDER}:
                 stored = (join_path(table, name) for name in self._files.names(join_path(version.folder, table)))
-                folders += [join_path(version.folder, folder) for folder in stored if folder not in entry["folders"]]
-        return folders
+                folders += [join_path(version.folder, folder) for folder in stored if folder not in in_use]
+        return sorted(folders)
+
+    def _begun(self) -> list[datetime]:
+        """The moments that have a folder, even if storing them was stopped."""
+        return [datetime.strptime(name, _STAMP) for name in self._files.names(self._folder)]
 
     def _version(self, as_of: Moment) -> Version:
         return open_version(self._spark, join_path(self._folder, parse_moment(as_of).strftime(_STAMP)))

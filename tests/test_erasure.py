@@ -1,5 +1,6 @@
 """Erasing a purge from older versions, and finding what is left of it. Names and addresses are made up."""
 
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -7,10 +8,12 @@ import pytest
 
 from lakecull import Tables
 from lakecull.audit.traces import locate_purged_data
+from lakecull.errors import UnfinishedErasureError
 from lakecull.jobs.history import History
+from lakecull.plans.registry import GROUP, OWNED_RECORD, VENDOR
 from lakecull.sources.versions import Version
 from tests.comparing import assert_same_rows, values
-from tests.registries import uploads, vendor, write_key_file
+from tests.registries import trashed_group, uploads, vendor, write_key_file
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2023, 2, 1, 12)
 
@@ -41,7 +44,7 @@ def test_erased_rows_leave_every_file_and_other_tables_keep_theirs(spark, histor
     assert files(tmp_path) == stored
 
 
-def test_another_run_finishes_a_stopped_erasure_and_only_lists_what_it_did_not_write(spark, history, tmp_path):
+def test_a_restarted_erasure_is_unfinished_until_what_it_did_not_write_is_gone(spark, history, tmp_path):
     commit, ids, before = Version.commit, {"a": spark.range(1)}, files(tmp_path)
 
     def fail_for_the_newer(version, changes, **notes):
@@ -54,8 +57,65 @@ def test_another_run_finishes_a_stopped_erasure_and_only_lists_what_it_did_not_w
         history.erase(ids)
     restarted = History(spark, str(tmp_path))
     assert [values(restarted.tables(as_of)["a"]) for as_of in restarted.moments()] == [[1, 2], list(range(6))]
+    with pytest.raises(UnfinishedErasureError) as unfinished:
+        restarted.erase(ids)
+    assert values(restarted.totals(), "rows_deleted") == [0, 0, 1, 1]
+    assert len(unfinished.value.folders) == 2 and before.items() <= files(tmp_path).items()
+    for folder in unfinished.value.folders:
+        shutil.rmtree(folder)
     assert values(restarted.erase(ids), "rows_deleted") == [0, 0, 1, 1]
-    assert len(restarted.superseded()) == 2 and before.items() <= files(tmp_path).items()
+
+
+@pytest.fixture
+def one_target(request_over):
+    return request_over(
+        key_list=uploads("V-1"),
+        clientownedvendor=[vendor(1, "V-1", name_id=4, mailingaddress_id=5, vendorgroup_id=3), vendor(2, "V-10")],
+        clientownedvendorgroup=[trashed_group(3), trashed_group(1509)],
+        owned_record=[
+            {"id": 4, "kind": "name", "detail": 'Example, "Ann"'},
+            {"id": 5, "kind": "address_line", "detail": "1 Sample Road\nFlat 2"},
+            {"id": 6, "kind": "name", "detail": "Bo"},
+        ],
+    )
+
+
+def test_a_reopened_history_is_found_dirty_for_as_long_as_its_erasure_is_unfinished(spark, one_target, tmp_path):
+    store = str(tmp_path / "history")
+
+    def search(name):
+        return locate_purged_data(one_target, {"history": store}, str(tmp_path / name)).tables.drop("place")
+
+    History(spark, store).store(OLD, one_target.source.only(GROUP))
+    with pytest.raises(UnfinishedErasureError) as unfinished:
+        History(spark, store).erase({GROUP: one_target.keys["group"]})
+    assert_same_rows(search("first"), [(GROUP, 3, 1, 0, 0, False)])
+    shutil.rmtree(*unfinished.value.folders)
+    assert_same_rows(search("second"), [(GROUP, 1, 0, 0, 0, True)])
+
+
+def test_hidden_folders_other_formats_and_other_names_hide_nothing(spark, one_target, tmp_path):
+    groups, vendors, records = (rows.coalesce(1) for rows in one_target.source.fetch(GROUP, VENDOR, OWNED_RECORD))
+    groups.write.parquet(str(tmp_path / "stopped" / GROUP / "_temporary" / "0" / "attempt"))
+    vendors.write.parquet(str(tmp_path / "renamed" / "_backup"))
+    records.write.csv(str(tmp_path / "csv" / OWNED_RECORD), header=True, escape='"', compression="gzip")
+    records.where("id = 6").write.csv(str(tmp_path / "headless" / OWNED_RECORD))
+    groups.write.json(str(tmp_path / "json" / f"{GROUP}.json"))
+    (tmp_path / "dotted").mkdir()
+    pq.write_table(groups.toArrow(), tmp_path / "dotted" / ".old[1].parquet")
+
+    places = {folder.name: str(folder) for folder in tmp_path.iterdir()}
+    assert_same_rows(
+        locate_purged_data(one_target, places, str(tmp_path / "findings")).tables,
+        [
+            ("stopped", GROUP, 2, 1, 0, 0, False),
+            ("renamed", "_backup", 2, 1, 1, 0, False),
+            ("csv", OWNED_RECORD, 3, 1, 0, 2, False),
+            ("headless", OWNED_RECORD, 1, 0, 0, 0, False),
+            ("json", GROUP, 2, 1, 0, 0, False),
+            ("dotted", ".old[1]", 0, 0, 0, 0, False),
+        ],
+    )
 
 
 def test_traces_are_found_at_any_depth_and_an_unreadable_file_is_never_clean(spark, request_over, tmp_path):
