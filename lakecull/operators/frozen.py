@@ -25,8 +25,12 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session that is a size, in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from lakecull.errors import UploadError
 from lakecull.functions.columns import as_names
 from lakecull.functions.text import decode_csv_field, outside_quotes
-from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.frozen import Frozen, freeze, size_setting
 from lakecull.operators.joins import anti_join
 from lakecull.sources.tables import Schema
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_CLOSES = "NOT open_after AND (has_cr OR NOT crlf)"
 
 
 class Uploads(NamedTuple):
@@ -83,12 +84,7 @@ def _read_lines(spark: SparkSession, paths: str | Sequence[str], fields: int, se
 
 
 def _placed_lines(text_files: DataFrame) -> DataFrame:
-    """Number the records of each file without bringing it into one task.
-
-    A split cannot know whether it starts inside quotes or which line end its file has, so it counts the records that it
-    closes in each of the four cases. Running sums over the splits then choose among those counts.
-    """
-    in_split, in_file = "PARTITION BY file, split ORDER BY line", "PARTITION BY file ORDER BY split"
+    """Each line with the quoting at both its ends and the records before it. Small files take a single shuffle."""
     lines = text_files.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
@@ -96,7 +92,36 @@ def _placed_lines(text_files: DataFrame) -> DataFrame:
         "value",
         r"endswith(value, '\r') AS has_cr",
         """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    ).withColumn("odd", F.expr(f"sum(quotes) OVER ({in_split} ROWS UNBOUNDED PRECEDING) % 2 = 1"))
+    )
+    task_bytes = size_setting(lines.sparkSession, "spark.sql.files.maxPartitionBytes")
+    all_small = text_files.where(f"_metadata.file_size > {task_bytes}").isEmpty()
+    return (_by_file if all_small else _by_split)(lines).selectExpr(
+        "*",
+        "open_after <> (quotes % 2 = 1) AS open_before",
+        "if(closes AND crlf, left(value, length(value) - 1), value) AS text",
+    )
+
+
+def _by_file(lines: DataFrame) -> DataFrame:
+    in_file = "PARTITION BY file ORDER BY split, line"
+    quoted = lines.selectExpr(
+        "*",
+        f"sum(quotes) OVER ({in_file} ROWS UNBOUNDED PRECEDING) % 2 = 1 AS open_after",
+        f"first(has_cr) OVER ({in_file} ROWS UNBOUNDED PRECEDING) AS crlf",
+        f"lead(line) OVER ({in_file}) IS NULL AS ends_file",
+    )
+    before = f"count_if({_CLOSES}) OVER ({in_file} {_EARLIER}) AS records_before"
+    return quoted.selectExpr("*", f"{_CLOSES} AS closes", before)
+
+
+def _by_split(lines: DataFrame) -> DataFrame:
+    """Number the records of each file without bringing it into one task.
+
+    A split cannot know whether it starts inside quotes or which line end its file has, so it counts the records that it
+    closes in each of the four cases. Running sums over the splits then choose among those counts.
+    """
+    in_split, in_file = "PARTITION BY file, split ORDER BY line", "PARTITION BY file ORDER BY split"
+    lines = lines.withColumn("odd", F.expr(f"sum(quotes) OVER ({in_split} ROWS UNBOUNDED PRECEDING) % 2 = 1"))
 
     cases = [f"count_if(odd = {odd} AND {ending})" for odd in ("false", "true") for ending in ("true", "has_cr")]
     totals = "sum(quotes) AS quotes", "min_by(has_cr, line) AS has_cr", "max(line) AS last"
@@ -119,14 +144,9 @@ def _placed_lines(text_files: DataFrame) -> DataFrame:
     )
     return (
         lines.join(splits.hint("shuffle_hash"), ["file", "split"])
-        .selectExpr("*", "inside <> odd AS open_after", "inside = odd AND (has_cr OR NOT crlf) AS closes")
-        .selectExpr(
-            "*",
-            "open_after <> (quotes % 2 = 1) AS open_before",
-            "line <=> last AS ends_file",
-            "if(closes AND crlf, left(value, length(value) - 1), value) AS text",
-            f"closed + count_if(closes) OVER ({in_split} {_EARLIER}) AS records_before",
-        )
+        .selectExpr("*", "inside <> odd AS open_after", "line <=> last AS ends_file")
+        .selectExpr("*", f"{_CLOSES} AS closes")
+        .selectExpr("*", f"closed + count_if(closes) OVER ({in_split} {_EARLIER}) AS records_before")
     )
 
 
