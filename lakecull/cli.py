@@ -10,24 +10,29 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecull.audit import key_list, manifest, personal_data, sharing, volume
+from lakecull.audit import key_list, manifest, personal_data, sharing, traces, volume
 from lakecull.errors import PurgeError
 from lakecull.jobs.bulk import offboard_tenant
+from lakecull.jobs.rehearsal import rehearse
 from lakecull.jobs.request import Request, Scope
 from lakecull.jobs.retained import master_vendor_connections
+from lakecull.jobs.scope_layout import cluster_vendors
+from lakecull.jobs.store_purge import StorePurge
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, purge_vendors, sweep_residuals
 from lakecull.jobs.worklist import KEY_FILE_SCHEMA, resolve_targets
-from lakecull.operators.dependencies import RemovalGraph, holding_back
+from lakecull.operators.dependencies import RemovalGraph, holding_back, plan_cycle_cuts
 from lakecull.operators.summaries import impact_report, table_totals
 from lakecull.plans.model import Mode
-from lakecull.plans.registry import DATA_TABLES, open_registry
+from lakecull.plans.registry import DATA_TABLES, REFERENCES, VENDOR, open_registry
+from lakecull.scoring import key_matches
 from lakecull.session import build_session
 from lakecull.sources.files import refuse_overlap
+from lakecull.sources.folders import adopt_tables
 from lakecull.sources.key_files import load_key_csv
 from lakecull.sources.snapshot import write_snapshot
 from lakecull.workspace import scratch_scope
 
-DONE, REFUSED, STOPPED_BY_GATE = 0, 1, 3
+DONE, REFUSED, STOPPED_BY_GATE, NOT_CLEAN = 0, 1, 3, 4
 ROWS_SHOWN = 60
 
 REPORTS: dict[str, Callable[[Request], DataFrame]] = {
@@ -45,6 +50,11 @@ REPORTS: dict[str, Callable[[Request], DataFrame]] = {
     "retained": personal_data.retained_report,
     "mentions": personal_data.residual_mentions,
     "manifest": manifest.purge_manifest,
+    "matches": lambda request: key_matches.score_key_matches(request).pairs,
+    "doubts": key_matches.doubtful_targets,
+    "cuts": lambda request: plan_cycle_cuts(request.purge(), REFERENCES),
+    "surviving-content": personal_data.surviving_content,
+    "anonymous-release": lambda request: personal_data.anonymize_retained_vendors(request).release(),
 }
 
 
@@ -65,10 +75,17 @@ def _options(args: argparse.Namespace) -> PurgeOptions:
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Remove the listed vendors and publish a new snapshot."""
+    """Remove the listed vendors and publish a new snapshot, or the next version of a store."""
     gates = Gates(dict(args.expect), args.allow_new_orphans, args.strict_stream_keys)
     scope, options = _scope(args), _options(args)
-    run = purge_vendors(spark, args.keys, args.source, scope, args.destination, options, gates, args.resume)
+    if args.versioned:
+        refuse_overlap(spark, args.destination, args.keys)
+        numbers = load_key_csv(spark, args.keys, KEY_FILE_SCHEMA)
+        run = StorePurge(args.source, numbers, scope, args.destination, options, args.resume)
+        if run.publish(gates):
+            _show(run.files().groupBy("file_action").count())
+    else:
+        run = purge_vendors(spark, args.keys, args.source, scope, args.destination, options, gates, args.resume)
     if run.snapshot.is_complete:
         _show(run.totals().orderBy("table_name"))
         return DONE
@@ -114,6 +131,31 @@ def _offboard(spark: SparkSession, args: argparse.Namespace) -> int:
     return DONE
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Start a versioned store from the files of an export, without copying them."""
+    adopt_tables(spark, args.source, args.destination)
+    return DONE
+
+
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the vendors in Z-order of tenant and creation time."""
+    _show(cluster_vendors(open_registry(spark, args.source)[VENDOR], args.destination, args.blocks).blocks)
+    return DONE
+
+
+def _rehearse(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Copy what a purge touches, without personal values, and try the purge on that copy."""
+    _show(rehearse(_request(spark, args), args.destination).orderBy("table_name"))
+    return DONE
+
+
+def _locate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Search folders for what the purge removes from the source."""
+    found = traces.locate_purged_data(_request(spark, args), dict(zip(args.places, args.places)), args.destination)
+    _show(found.tables.orderBy("is_clean", "place", "table_name"))
+    return DONE if found.files.isEmpty() else NOT_CLEAN
+
+
 def _expectation(text: str) -> tuple[str, int]:
     name, _, count = text.partition("=")
     return name, int(count)
@@ -121,7 +163,7 @@ def _expectation(text: str) -> tuple[str, int]:
 
 def _parser() -> argparse.ArgumentParser:
     source, tenant, request, options, destination = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    source.add_argument("--source", required=True, help="folder of exported tables, or a finished snapshot")
+    source.add_argument("--source", required=True, help="folder of exported tables, a finished snapshot or a store")
     tenant.add_argument("--tenant", required=True, type=int)
     request.add_argument("--keys", required=True, nargs="+", help="CSV files of vendor numbers, each with a header")
     request.add_argument("--after", required=True, help="start of the window, excluded; a date means its midnight")
@@ -132,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--guarded", action="store_true", help="keep shared records that survivors still use")
     options.add_argument("--restricted", action="store_true", help="keep every row that a remaining row refers to")
     options.add_argument("--normalized", action="store_true", help="the source has one table per kind of row")
-    destination.add_argument("--destination", required=True, help="folder for the new snapshot")
+    destination.add_argument("--destination", required=True, help="new folder for what is written")
 
     parser = argparse.ArgumentParser(prog="lakecull", description="Scoped, cascading purges of a vendor registry.")
     commands = parser.add_subparsers(required=True)
@@ -147,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--allow-new-orphans", action="store_true", help="publish even if survivors lose a parent")
     purge.add_argument("--strict-stream-keys", action="store_true", help="fail if a removed file's key is unreadable")
     purge.add_argument("--resume", action="store_true", help="finish a stopped run from its saved keys")
+    purge.add_argument(
+        "--versioned", action="store_true", help="replace files in the source store; the destination gets the reports"
+    )
     command("dry-run", _dry_run, tenant, request, options)
     report = command("report", _report, tenant, request)
     report.add_argument("name", choices=REPORTS)
@@ -154,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     sweep = command("sweep", _sweep, destination)
     sweep.add_argument("--finished-run", required=True, help="destination of the purge or sweep whose keys are used")
     command("offboard", _offboard, tenant, destination)
+    command("adopt", _adopt, destination)
+    command("cluster", _cluster, destination).add_argument("--blocks", type=int, default=64)
+    command("rehearse", _rehearse, tenant, request, destination)
+    command("locate", _locate, tenant, request, destination).add_argument("--places", required=True, nargs="+")
     return parser
 
 

@@ -50,3 +50,15 @@ def test_offboarding_leaves_all_other_tenants_vendors(spark, data_dirs, tangled_
     assert cli.main(arguments, spark) == cli.DONE
     others = [row for row in tangled_rows[VENDOR] if row["client_id"] != 1510]
     assert_same_rows(open_registry(spark, str(tmp_path))[VENDOR], others)
+
+
+def test_an_export_is_adopted_purged_by_file_and_searched(spark, request_arguments, tangled_rows, tmp_path, capsys):
+    store, export = str(tmp_path / "store"), request_arguments[1]
+    assert cli.main(["adopt", "--source", export, "--destination", store], spark) == cli.DONE
+    purge = ["purge", *request_arguments, "--source", store, "--destination", str(tmp_path / "run"), "--versioned"]
+    assert cli.main([*purge, "--allow-new-orphans"], spark) == cli.DONE
+    assert "rewritten" in capsys.readouterr().out
+    assert cli.main(["cluster", "--source", store, "--destination", str(tmp_path / "z")], spark) == cli.DONE
+    assert_same_tables(open_registry(spark, str(tmp_path / "z")), brute_force.survivors(tangled_rows))
+    search = ["--places", f"{export}/{VENDOR}.parquet", "--destination", str(tmp_path / "found")]
+    assert cli.main(["locate", *request_arguments, *search], spark) == cli.NOT_CLEAN
