@@ -35,7 +35,7 @@ class TableWide(Enum):
 # Each filter by its letter: the condition under which a row fails it.
 Filters = Mapping[str, Column | TableWide]
 
-# A level holds the prefixes of one length. ``applied`` has the bits of a prefix's filters, and ``bit`` that of the next.
+# A level holds the prefixes of one length. ``applied`` has the bits of a prefix's filters; ``bit`` is the next one's.
 _PREFIX_METRICS = """
 WITH RECURSIVE prefixes(part, prefix, applied, kept, removed, redundant, unique_fails, good_lost, toxic_lost) AS (
     SELECT part, '', 0, 0L, 0L, 0L, 0L, 0L, 0L FROM {parts}

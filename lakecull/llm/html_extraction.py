@@ -62,8 +62,8 @@ class LineBlocks:
         longest = max(found, key=lambda stretch: stretch.length)
         counting = [
             number
-            for number, stretch in enumerate(found)
-            if stretch is longest or (stretch.peak >= self.min_peak and stretch.length >= self.min_share * longest.length)
+            for number, it in enumerate(found)
+            if it is longest or (it.peak >= self.min_peak and it.length >= self.min_share * longest.length)
         ]
         kept = [line for it in found[counting[0] : counting[-1] + 1] for line in lines[it.surge : it.dive] if line.text]
         before = next((line for line in reversed(lines[: found[counting[0]].surge]) if line.text), Line())

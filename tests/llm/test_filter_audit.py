@@ -31,10 +31,10 @@ def failures(doc_id, text, documents):
 
 def brute_force(documents, labels, letters):
     good, toxic = ({row[0] for row in labels if row[place] == 1} - {None} for place in (1, 2))
-    judged = [(doc_id, lang or "", failures(doc_id, text, documents) & set(letters)) for doc_id, text, lang in documents]
+    judged = [(doc_id, lang or "", failures(doc_id, text, documents)) for doc_id, text, lang in documents]
     rows, shapley = [], Counter()
     for part in {part for _, part, _ in judged}:
-        everyone = [(doc_id, failed) for doc_id, own, failed in judged if own == part]
+        everyone = [(doc_id, failed & set(letters)) for doc_id, own, failed in judged if own == part]
         for order in map("".join, permutations(letters)):
             left = everyone
             for step, letter in enumerate(order, start=1):

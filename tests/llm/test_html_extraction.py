@@ -20,6 +20,7 @@ FIRST, SECOND = ("The river rose overnight. " * 12).strip(), ("By noon the bridg
 BODY, ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>", f"Flood {FIRST} {SECOND} End."
 MENU = "<ul>" + "<li><a href='/x'>A section with a rather long name</a>" * 40 + "</ul>"
 CHATTER = "I have an opinion about this and will share it at length. " * 30
+SOUP = "< > </ <p> </p> <a> </a> <div> </div> <li> <td> <svg> </svg> <h1> <!-- =' x &".split()
 
 LAYOUTS = {
     "declared": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{BODY}</article>"
@@ -69,7 +70,7 @@ def test_stretches_are_the_runs_of_text_that_no_blank_window_parts(lengths, wind
     assert list(LineBlocks(window).stretches(lengths)) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a> </a> <div> </div> <li> <td> <svg> </svg> <h1> <!-- =' x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
