@@ -30,7 +30,8 @@ from lakecull.llm.tasks import annotate, map_batches, map_texts, record_batch, t
 from lakecull.operators.frozen import freeze
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# The sample has room for so many texts of each language, which bounds the languages and with them the model.
+MIN_QUOTA = 32
 
 _GRAM_BITS = 18
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -107,8 +108,12 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn ``lang`` from ``text``, on at most ``max_rows`` whole texts drawn evenly from the languages.
 
-    Rows with a null label or without a letter teach nothing, and repeated rows count once. The sample depends on the
-    texts and labels alone, not on their order. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
+    Rows with a null label or without a letter teach nothing, and repeated rows count once, so neither can crowd a
+    language's other texts out. A language with few texts gives all of them and leaves the rest of its share to the
+    others. The sample depends on the texts and labels alone, not on their order.
+
+    If there are more than ``max_rows / MIN_QUOTA`` labels, those with the fewest distinct texts are not learned, the
+    alphabetically later ones first. Their texts are then scored like any unlabelled ones.
     """
     sample, languages = _balanced_sample(labelled, max_rows)
     chosen = sample.orderBy("draw").limit(landmarks)
@@ -172,18 +177,28 @@ def _columns_of(grams: np.ndarray) -> np.ndarray:
 
 def _balanced_sample(labelled: DataFrame, max_rows: int) -> tuple[DataFrame, list[str]]:
     """The sample and its languages. Any number of rows with the lowest ``draw`` is again a balanced sample."""
-    rows = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").where("lang IS NOT NULL")
-    counts = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    surplus = chain.from_iterable((F.lit(lang), F.lit(count * len(counts) / max_rows)) for lang, count in counts)
+    rows = labelled.selectExpr("string(text) AS text", "string(lang) AS lang")
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = dict(sizes.orderBy(F.desc("texts"), "lang").take(max(1, max_rows // MIN_QUOTA)))
+    quota = _quota(sorted(counts.values()), max_rows)
+    surplus = chain.from_iterable((F.lit(lang), F.lit(count / quota)) for lang, count in counts.items())
     draw = (F.xxhash64("text", "lang") / 2.0**64 + 0.5) * (F.create_map(*surplus)[F.col("lang")] if counts else 1)
-    drawn = freeze(rows.withColumn("draw", draw).where((F.col("draw") <= 1) & F.col("text").rlike(r"\p{L}")).distinct())
+    drawn = freeze(rows.withColumn("draw", draw).where(F.col("draw") <= 1).distinct())
     lowest = drawn.rows.select("draw", "lang").orderBy("draw").limit(max_rows)
     cutoff, languages = lowest.agg(F.max("draw"), F.collect_set("lang")).first()
     return drawn.rows.where(F.col("draw") <= F.lit(cutoff)), sorted(languages)
 
 
+def _quota(ascending: Sequence[int], max_rows: int) -> float:
+    """The most texts that one language may give, if those with fewer give all of theirs."""
+    for place, count in enumerate(ascending):
+        if count * (len(ascending) - place) > max_rows:
+            return max_rows / (len(ascending) - place)
+        max_rows -= count
+    return max(ascending, default=1)
+
+
 def _normal_equations(
     landmarks: Sequence[np.ndarray], languages: Sequence[str], longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Language identification on held-out texts, and its kernel against sets of n-grams."""
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -80,6 +81,43 @@ def test_the_sample_is_bounded_and_keeps_rare_languages(spark):
     assert sizes["rare"] == 30 and 50 < sizes["usual"] <= 170
 
 
+@pytest.mark.parametrize("flood", ["string(NULL)", "string(id)", "'λα'"])
+def test_nulls_digits_or_copies_do_not_crowd_a_language_out(spark, flood):
+    chance = random.Random(4)
+    real = table(spark, [(n, sentence(chance, lang), lang) for n, lang in enumerate([*SYLLABLES] * 60)], LABELLED)
+    flooded = real.union(spark.range(500_000).selectExpr("id", flood, "'el'"))
+    assert keep_identified(real, train_language_identifier(flooded, max_rows=120, landmarks=30)).count() == 180
+
+
+def test_hundreds_of_stray_labels_neither_fail_nor_cost_a_document(spark):
+    chance = random.Random(5)
+    rows = [(n, sentence(chance, lang), lang if n >= 300 else f"x{n}") for n, lang in enumerate([*SYLLABLES] * 700)]
+    documents = table(spark, rows, LABELLED)
+    identifier = train_language_identifier(documents)
+    assert len(identifier.languages) == 256 and set(SYLLABLES) < set(identifier.languages)
+    assert keep_identified(documents.where("doc_id >= 300"), identifier).count() == 1800
+
+
+def test_scores_are_those_of_a_plain_kernel_ridge_regression_and_ties_go_to_the_first_language(spark):
+    chance, languages = random.Random(6), sorted(SYLLABLES)
+    known = [(None, sentence(chance, lang, 4), lang) for lang in languages * 5]
+    new = [sentence(chance, lang) for lang in languages * 3]
+
+    def kernel(texts):
+        padded = [f" {text} " for text in (*texts, *(text for _, text, _ in known))]
+        grams = [{text[at : at + n] for n in (1, 2, 3, 4) for at in range(len(text) - n + 1)} for text in padded]
+        ours, theirs = grams[: len(texts)], grams[len(texts) :]
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in theirs] for a in ours])
+
+    targets = [[lang == language for language in languages] for _, _, lang in known]
+    estimates = kernel(new) @ np.linalg.solve(kernel([text for _, text, _ in known]) + 0.01 * np.eye(15), targets)
+    names, scores = train_language_identifier(table(spark, known, LABELLED)).classify([it.encode() for it in new])
+    assert names == languages * 3 and scores == pytest.approx(estimates.max(axis=1).clip(0, 1), abs=1e-4)
+
+    undecided = train_language_identifier(table(spark, [(1, "kami", "zz"), (2, "kami", "aa")], LABELLED))
+    assert undecided.classify([b"kami"])[0] == ["aa"]
+
+
 def test_without_labels_nothing_is_identified_and_no_text_rejected(spark):
     identifier, documents = train_language_identifier(table(spark, [], LABELLED)), table(spark, [(1, "a"), (2, "1")])
     assert identifier.predict(table(spark, [])).isEmpty()
@@ -91,4 +129,5 @@ def test_held_out_documents_are_identified(spark, data_dirs):
     documents = pd.read_parquet(f"{data_dirs['supplied']}/documents.parquet")
     predicted = queries.predicted_languages(spark, data_dirs["supplied"]).toPandas().merge(documents)
     assert len(predicted) == len(documents)
+    assert list(predicted.held_out) == [crc32(str(doc_id).encode()) % 5 == 0 for doc_id in predicted.doc_id]
     assert (predicted.lang_pred == predicted.lang)[predicted.held_out].mean() > 0.98
