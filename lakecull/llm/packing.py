@@ -102,12 +102,17 @@ def pack_examples(
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """A row per sequence: its ``ids`` padded to ``length``, and its ``segments`` for attention and loss masks."""
+    """A row per sequence: its ``ids`` padded to ``length``, and its ``segments`` for attention and loss masks.
+
+    A sequence with more ids fails the job; none is ever cut. No pieces give no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "ids")))
     ids = F.aggregate("parts", F.lit(b""), lambda before, part: F.concat(before, part["ids"]))
+    too_long = F.raise_error(F.format_string(f"sequence %d has more than {length} ids", "sequence_id"))
+    ids = F.when(F.col("tokens") <= length, ids).otherwise(too_long)
     return (
         pieces.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
+        .agg(parts.alias("parts"), F.sum("length").alias("tokens"))
         .select(
             "sequence_id",
             F.rpad(ids, length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),

@@ -17,7 +17,7 @@ from lakecull.llm.kneser_ney import train_kneser_ney
 from lakecull.llm.language_id import train_language_identifier
 from lakecull.llm.license_scan import scan_licenses
 from lakecull.llm.nearest_neighbours import nearest_neighbours
-from lakecull.llm.packing import pack_examples
+from lakecull.llm.packing import SequenceLimits, pack_examples
 from lakecull.llm.substring_dedup import remove_repeated_passages
 from lakecull.llm.token_files import write_token_files
 from lakecull.sources.folders import scan_table
@@ -48,6 +48,11 @@ WITH worded AS (
             || ' ' || lead(word, 3) OVER in_text || ' ' || lead(word, 4) OVER in_text AS shingle
         FROM placed WINDOW in_text AS (PARTITION BY is_item, id ORDER BY place)
     ) WHERE shingle IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT text.is_item, text.id, array_to_string(short.words, ' ') AS shingle
+    FROM worded short, worded text
+    WHERE short.is_item AND len(short.words) BETWEEN 1 AND 4 AND (NOT text.is_item OR text.words = short.words)
+        AND contains(' ' || array_to_string(text.words, ' ') || ' ', ' ' || array_to_string(short.words, ' ') || ' ')
 ), items AS (
     SELECT id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 )
@@ -84,6 +89,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_for_pretraining(scan_table(spark, data_dir, "documents"))
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchanges of all conversations in sequences of at most 2048 tokens, 6 segments and 1664 tokens with loss.
+
+    An exchange is an assistant's turn with the turn before it as its prompt, or any other turn as a prompt alone. Its
+    ``example_id`` is the xxhash64 of its conversation and its answer's turn. Of differing copies of a turn, the
+    alphabetically last counts.
+    """
+    turns, answers = scan_table(spark, data_dir, "conversations"), F.col("role").eqNullSafe("assistant")
+    example = F.xxhash64("conv_id", F.col("turn") + (~answers).cast("int")).alias("doc_id")
+    exchanges = turns.groupBy(example).agg(
+        F.max(F.when(~answers, F.col("text"))).alias("prompt"), F.max(F.when(answers, F.col("text"))).alias("text")
+    )
+    limits = SequenceLimits(tokens=2048, segments=6, loss_tokens=1664)
+    pieces = pack_examples(exchanges, "byte_bpe_50k.json", end_id=1, limits=limits, prompt="prompt")
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnsRenamed({"doc_id": "example_id", "ids": "ids_crc32"})
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from bit-packed token files."""
     documents = scan_table(spark, data_dir, "documents")

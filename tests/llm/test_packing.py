@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from lakecull.llm import queries
@@ -59,6 +60,22 @@ def test_every_token_is_placed_once_within_all_limits(sizes, max_gap):
     assert max_gap is not None or sum(map(len, sequences)) == len(pool)
 
 
+@given(st.lists(st.tuples(st.sampled_from([8, 16, 40, 128]), st.sampled_from([0, 8, 64])), min_size=1, max_size=30))
+@settings(deadline=None)
+def test_placement_is_that_of_a_plain_dot_product_packer_with_ties_to_the_earlier_piece(sizes):
+    # Limits that are powers of two keep the arithmetic exact.
+    capacity, waiting = (128, 4, 64), {n: (length, 1, min(length, loss)) for n, (length, loss) in enumerate(sizes)}
+    pool, expected = [piece(number, length, loss) for number, (length, _, loss) in waiting.items()], []
+    weights = [sum(demands) / limit**3 for demands, limit in zip(zip(*waiting.values()), capacity)]
+    while waiting:
+        expected.append([])
+        room = np.array(capacity)
+        while fitting := [number for number, demand in waiting.items() if (demand <= room).all()]:
+            expected[-1].append(max(fitting, key=lambda number: sum(weights * room * waiting[number])))
+            room -= waiting.pop(expected[-1][-1])
+    assert [[it.doc_id for it in own] for own in fill_sequences(pool, SequenceLimits(*capacity))] == expected
+
+
 def test_examples_heavy_in_different_ways_are_paired():
     pool = [piece(number, 50, 10) for number in range(10)] + [piece(number, 50, 50) for number in range(10, 20)]
     assert len(list(fill_sequences(pool, LIMITS))) == 10
@@ -95,6 +112,30 @@ def test_null_and_repeated_ids_are_examples_of_their_own(spark):
     assert pack_examples(table(spark, []), TOKENIZER, 1).isEmpty()
 
 
+def test_assembling_never_cuts_ids(spark):
+    pieces = pack_examples(table(spark, [(1, "a b c d e f g h i j")]), TOKENIZER, 1)
+    with pytest.raises(SparkRuntimeException, match="more than 4 ids"):
+        assemble_sequences(pieces, length=4, pad_id=0).collect()
+    assert assemble_sequences(pieces.limit(0), length=4, pad_id=0).isEmpty()
+
+
+def test_all_three_limits_bind_on_the_conversations(spark, data_dirs, encode):
+    pieces = queries.packed_conversations(spark, data_dirs["supplied"]).collect()
+    turns = pq.read_table(f"{data_dirs['supplied']}/conversations.parquet").to_pylist()
+    sizes, ends = [(it["role"], len(encode(it["text"]))) for it in turns], len(grouped(pieces, "example_id", "start"))
+    assert sum(it.length for it in pieces) == ends + sum(size for _, size in sizes)
+    assert sum(it.loss_tokens for it in pieces) == ends + sum(size for role, size in sizes if role == "assistant")
+
+    demands, binding = np.array([(it.length, 1, it.loss_tokens) for it in pieces]), set()
+    sequence_ids = np.array([it.sequence_id for it in pieces])
+    for number in set(sequence_ids):
+        room = (2048, 6, 1664) - demands[sequence_ids == number].sum(axis=0)
+        excess = demands[sequence_ids > number] > room
+        assert (room >= 0).all()
+        binding.update(excess[excess.sum(axis=1) == 1].argmax(axis=1))
+    assert binding == {0, 1, 2}
+
+
 def test_the_documents_pack_with_little_padding(spark, data_dirs, encode):
     pieces = queries.packed_pieces(spark, data_dirs["supplied"]).collect()
     by_document, by_sequence = grouped(pieces, "doc_id", "start"), grouped(pieces, "sequence_id", "offset")
