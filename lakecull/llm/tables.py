@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecull.functions.columns import quoted
@@ -12,6 +15,9 @@ from lakecull.operators.frozen import Frozen, freeze
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_SETTLING_LOCK = Lock()
+_settling: dict[SparkSession, tuple[int, str]] = {}
+
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id."""
@@ -26,13 +32,26 @@ def shard_count(documents: DataFrame, text_bytes_per_shard: int) -> int:
 
 def settle(rows: DataFrame, **measures: Column) -> Frozen:
     """Freeze rows, and have Spark release the shuffle files behind them at once instead of at a garbage collection."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return freeze(rows, **measures)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session, so of several threads the first one turns it on and the last one back."""
+    with _SETTLING_LOCK:
+        threads, before = _settling.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _settling[spark] = threads + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        with _SETTLING_LOCK:
+            threads, before = _settling.pop(spark)
+            if threads > 1:
+                _settling[spark] = threads - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
