@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
-last return the columns of the documents.
+last return the columns of the documents, extra ones included, whatever their names. Every stage reads texts whole,
+however long they are, as long as one fits in memory about thirty times over, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -20,17 +21,29 @@ from lakecull.sources.folders import scan_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages with which the corpus is labelled."""
+    """Drop the documents that are in none of the languages with which the corpus is labelled.
+
+    Null, empty and letterless texts go. A null label is not learned from, but its document is judged like any other.
+    Repeated rows fare alike, and a tie between two languages changes nothing.
+    """
     return keep_identified(docs, train_language_identifier(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First means the lowest id, so there is no tie. Rows that share an id stay or go together. Rows without an id, and
+    null and empty texts, are copies of nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has, and drop the documents of which nothing else is left."""
+    """Cut out the passages that an earlier document has, and drop the documents of which nothing else is left.
+
+    Earlier means a lower id, so rows that share one never cut each other. Rows without an id, and null and empty texts,
+    stay as they are. ``n_chars`` is counted anew only where something was cut.
+    """
     wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     trimmed = remove_repeated_passages(wrapped.withColumn("row", F.col("row").dropFields("text")))
     kept = trimmed.where("n_removed = 0 OR n_removed < n_words")
@@ -39,12 +52,20 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    A document that exactly reaches the threshold goes, and so do all rows that share its id. Rows without an id, and
+    null and empty texts, stay. An empty benchmark drops nothing.
+    """
     return decontaminate(docs, scan_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences."""
+    """Place the documents' tokens in sequences.
+
+    Every row is packed, even with a null or repeated id; a null or empty text is just the end token. Ties between
+    pieces are broken by a hash of the id. Extra columns are left behind.
+    """
     return pack_for_pretraining(docs)
 
 
