@@ -7,16 +7,19 @@ the item it contains, however long the document is.
 
 Items are partitioned by size, in powers of two. A partition has its own sketch length, chosen so that a document with
 enough of an item cannot lack the whole sketch, and its own ceiling on hashes. A document is sketched only up to the
-ceilings of the partitions that it is large enough to contain. Candidates are verified on the shingles themselves.
+ceilings of the partitions that it is large enough to contain. Short items have high ceilings, so a Bloom filter of the
+items' sketches then drops nearly all other hashes before any join. Candidates are verified on the shingles themselves.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecull.llm.bloom import BlockedBloomFilter
 from lakecull.llm.tables import identified_texts, unwrap, wrap
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import anti_join, semi_join
@@ -33,15 +36,16 @@ def find_contamination(documents: DataFrame, items: DataFrame, width: int = 5, t
     Words are runs of letters and digits in lower case, and a shingle is ``width`` of them. The result has ``doc_id``,
     ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio ``containment``. It is exact: no pair is missed.
 
-    A null text, or one of fewer words than a shingle, matches nothing, and neither does a row without an id. Rows that
-    share an id give one pair, with their highest containment. Other columns are ignored.
+    An item with fewer words is one shingle of its own length, so an item of one common word matches most documents. A
+    null text, one without words, and a row without an id match nothing. Rows that share an id give one pair, with
+    their highest containment. Other columns are ignored.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
     share = Fraction(threshold).limit_denominator(10_000)
     texts, sized = identified_texts(documents), _sized_items(items, width, share)
-    searched = freeze(sized.rows.select("item", "words", "size", "needed").distinct())
-    verified = freeze(_verified(texts, _candidates(texts, _sketches(searched, width, share), width), searched, width))
+    searched = freeze(sized.rows.select("item", "words", "width", "size", "needed").distinct())
+    verified = freeze(_verified(texts, _candidates(texts, _sketches(searched, width, share)), searched))
     return (
         lookup(verified.rows, sized.select("item", "item_id", "size"), "item", "inner")
         .groupBy("doc_id", "item_id")
@@ -61,16 +65,17 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.col(text).cast("string")), _SEPARATORS), "")
 
 
-def _positions(words: str | Column, width: int) -> Column:
+def _positions(words: str | Column, width: int | Column) -> Column:
     return F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width))
 
 
-def _shingle_words(words: str | Column, position: Column, width: int) -> list[Column]:
-    return [F.get(words, position + step) for step in range(width)]
+def _hash_at(words: str, position: Column, width: int) -> Column:
+    """The hash of a shingle. Places beyond the last word are left out, so a short item hashes as its own words."""
+    return F.xxhash64(*(F.get(words, position + step) for step in range(width)))
 
 
-def _shingles(words: str | Column, width: int) -> Column:
-    return F.transform(_positions(words, width), lambda at: F.concat_ws(" ", *_shingle_words(words, at, width)))
+def _shingles(words: str | Column, width: Column) -> Column:
+    return F.transform(_positions(words, width), lambda at: F.array_join(F.slice(words, at + 1, width), " "))
 
 
 def _needed(size: str, share: Fraction) -> Column:
@@ -79,46 +84,56 @@ def _needed(size: str, share: Fraction) -> Column:
 
 
 def _sized_items(items: DataFrame, width: int, share: Fraction) -> Frozen:
-    """The items that have a shingle. Those with the same words share an ``item`` key and are searched once."""
+    """The items that have a word. Those with the same words share an ``item`` key and are searched once."""
     worded = items.where("item_id IS NOT NULL").select("item_id", _words("text").alias("words")).distinct()
-    sized = worded.withColumn("size", F.size(F.array_distinct(_shingles("words", width))).cast("bigint"))
+    worded = worded.where("size(words) > 0").withColumn("width", F.least(F.size("words"), F.lit(width)))
+    sized = worded.withColumn("size", F.size(F.array_distinct(_shingles("words", F.col("width")))).cast("bigint"))
     keyed = sized.withColumns({"item": F.unhex(F.md5(F.array_join("words", " "))), "needed": _needed("size", share)})
-    return freeze(keyed.where("size > 0"))
+    return freeze(keyed)
 
 
 def _sketches(items: Frozen, width: int, share: Fraction) -> Frozen:
-    """A row per ``item`` and ``hash`` of its sketch, with the number of ``hits`` that any match has in the sketch."""
-    hashes = F.transform(_positions("words", width), lambda at: F.xxhash64(*_shingle_words("words", at, width)))
+    """A row per ``item`` and ``key`` of its sketch, with the number of ``hits`` that any match has in the sketch."""
+    hashes = F.transform(_positions("words", F.col("width")), lambda at: _hash_at("words", at, width))
     length = F.col("partition") - _needed("partition", share) + 1 + _SPARE_HASHES
     partitioned = items.rows.withColumn("partition", F.expr("shiftleft(1L, length(bin(size - 1)))"))
     sketched = partitioned.withColumn("sketch", F.slice(F.array_sort(F.array_distinct(hashes)), 1, length.cast("int")))
     hits = "size(sketch) - (size - needed) AS hits"
-    return freeze(sketched.selectExpr("item", "partition", "needed", hits, "explode_outer(sketch) AS hash"))
-
-
-def _candidates(texts: DataFrame, sketches: Frozen, width: int) -> Frozen:
-    # There is a partition per power of two, so at most 32.
-    partitions = sketches.rows.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
-    ceilings = [F.when(F.size("words") - width + 1 >= needed, ceiling) for _, needed, ceiling in partitions]
+    return freeze(sketched.selectExpr("item", "width", "partition", "needed", hits, "explode_outer(sketch) AS key"))
+
+
+def _document_sketches(texts: DataFrame, sketches: Frozen) -> Frozen:
+    """Each ``doc_id`` with every ``key`` of its shingles that may be in an item's sketch."""
+    # There is a partition per power of two and per length of the items that are shorter than a shingle.
+    partitions = sketches.rows.groupBy("width", "partition").agg(F.min("needed"), F.max("key")).collect()
+    ceilings, keys = defaultdict(list), []
+    for width, _, needed, ceiling in partitions:
+        ceilings[width].append(F.when(F.size("words") - width + 1 >= needed, ceiling))
+    for width, own in ceilings.items():
+        key = _hash_at("words", F.col("at"), width)
+        keys.append(F.when(key <= F.greatest(F.lit(None), *own), key))
     # The outer form keeps the optimizer from deriving a filter that would split every text a second time.
     shingles = texts.select("doc_id", _words("text").alias("words")).select(
-        "doc_id", "words", F.explode_outer(_positions("words", width)).alias("at")
-    )
-    sketched = shingles.withColumn("hash", F.xxhash64(*_shingle_words("words", F.col("at"), width))).where(
-        F.col("hash") <= F.greatest(F.lit(None), F.lit(None), *ceilings)
+        "doc_id", "words", F.explode_outer(_positions("words", min(ceilings, default=1))).alias("at")
     )
-    matches = lookup(sketched.select("doc_id", "hash"), sketches.select("hash", "item", "hits"), "hash", "inner")
+    sketched = shingles.select("doc_id", F.explode_outer(F.array(*keys).cast("array<bigint>")).alias("key"))
+    return freeze(BlockedBloomFilter.of(sketches).possible_hits(sketched.where("key IS NOT NULL")))
+
+
+def _candidates(texts: DataFrame, sketches: Frozen) -> Frozen:
+    matches = lookup(_document_sketches(texts, sketches).rows, sketches.select("key", "item", "hits"), "key", "inner")
     return freeze(matches.groupBy("doc_id", "item", "hits").count().where("count >= hits").select("doc_id", "item"))
 
 
-def _verified(texts: DataFrame, candidates: Frozen, items: Frozen, width: int) -> DataFrame:
+def _verified(texts: DataFrame, candidates: Frozen, items: Frozen) -> DataFrame:
     """The candidates with enough ``shared`` shingles. A document is shingled once, however many items it may hold."""
     listed = lookup(candidates.rows, items, "item").groupBy("doc_id")
     wanted = freeze(listed.agg(F.collect_list(F.struct(*items.rows.columns)).alias("items")))
     suspects = lookup(semi_join(texts, "doc_id", wanted.rows.select("doc_id")), wanted, "doc_id")
 
-    shingled = F.transform("items", lambda item: item.withField("shingles", _shingles(item["words"], width)))
-    lacking = F.array_except(F.flatten("items.shingles"), _shingles("words", width))
+    shingled = F.transform("items", lambda item: item.withField("shingles", _shingles(item["words"], item["width"])))
+    own = F.flatten(F.array_compact(F.transform(F.array_distinct("items.width"), lambda it: _shingles("words", it))))
+    lacking = F.array_except(F.flatten("items.shingles"), own)
     compared = suspects.withColumns({"items": shingled, "words": _words("text")}).withColumn("lacking", lacking)
     shared = F.expr("size - array_size(array_intersect(lacking, shingles)) AS shared")
     counted = compared.select("doc_id", "lacking", F.inline_outer("items")).select("doc_id", "item", "needed", shared)

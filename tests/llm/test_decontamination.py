@@ -1,11 +1,12 @@
 """Benchmark decontamination against a comparison of every document with every item."""
 
 import random
+from fractions import Fraction
 
 import pytest
 import regex
 
-from lakecull.llm import queries
+from lakecull.llm import decontamination, queries
 from lakecull.llm.decontamination import decontaminate, find_contamination
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, edited, prose, table
@@ -13,9 +14,9 @@ from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, edite
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text):
+def shingles(text, widths=(1, 2, 3, 4, 5)):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    return {tuple(words[at : at + n]) for n in widths for at in range(max(len(words) - n + 1, bool(words)))}
 
 
 def test_exactly_the_documents_with_enough_of_an_item_are_found(either_spark):
@@ -23,12 +24,13 @@ def test_exactly_the_documents_with_enough_of_an_item_are_found(either_spark):
     quoted = [prose(chance, length) for length in (5, 6, 9, 14, 20, 21, 36, 37, 68, 150, 400)]
     items = [*enumerate([*map(" ".join, quoted), " ".join(quoted[3]), "too short an item", *ODD_TEXTS])]
     texts = [*ODD_TEXTS, "too short an item", " ".join(quoted[0]), "!! ".join(quoted[4]).upper()]
+    texts += ["This is too short an item, really", "one, too short an", "it ends on too short an item"]
     texts.append(" ".join([*prose(chance, 40_000), *quoted[1]]))
     for words in quoted * 12:
         damaged = edited(chance, words[chance.randrange(len(words) // 4 + 1) :], chance.randrange(len(words) // 30 + 2))
         texts.append(" ".join([*prose(chance, chance.randrange(200)), *damaged, *prose(chance, chance.randrange(9))]))
 
-    sets = [(item, shingles(text)) for item, text in items]
+    sets = [(item, shingles(text, [5])) for item, text in items]
     overlaps = [
         (doc, item, len(wanted), len(wanted & own), len(wanted & own) / len(wanted))
         for doc, own in enumerate(map(shingles, texts))
@@ -58,6 +60,24 @@ def test_an_empty_table_gives_no_pair(spark, documents, items):
     assert find_contamination(table(spark, rows * documents), table(spark, rows * items, ITEMS)).isEmpty()
 
 
+def test_the_query_finds_items_shorter_than_a_shingle(spark, tmp_path):
+    texts = ["What is the capital? Paris!", "the capital is what", "Paris", "what is the capital of France"]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [(7, "what is the capital"), (8, "paris")], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = queries.benchmark_contamination(spark, str(tmp_path))
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 7), (0, 8), (2, 8), (3, 7)])
+    assert_matches_sql(found, queries.CONTAINED_ITEMS_SQL, str(tmp_path))
+
+
+def test_few_shingles_reach_the_join_even_if_short_items_lift_the_ceilings(spark):
+    chance = random.Random(1)
+    items = table(spark, [(n, " ".join(prose(chance, 6))) for n in range(500)], ITEMS)
+    share = Fraction(4, 5)
+    sketches = decontamination._sketches(decontamination._sized_items(items, 5, share), 5, share)
+    documents = table(spark, [(n, " ".join(prose(chance, 1000))) for n in range(100)])
+    assert decontamination._document_sketches(documents, sketches).count < 0.003 * 100_000
+
+
 def test_the_query_matches_its_sql_and_runs_no_python(spark, data_dirs):
     found = queries.benchmark_contamination(spark, data_dirs["supplied"])
     assert_matches_sql(found, queries.CONTAINED_ITEMS_SQL, data_dirs["supplied"])

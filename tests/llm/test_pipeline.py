@@ -3,8 +3,10 @@
 import random
 
 import corpus_pipeline
+from lakecull.llm.queries import pack_for_pretraining
+from lakecull.llm.tasks import SLICE_BYTES
 from lakecull.operators.frozen import freeze
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 from tests.llm.corpora import assert_clutter_intact, cluttered, edited, prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -50,3 +52,16 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("benchmark", ITEMS)):
         table(spark, [], schema).write.parquet(str(tmp_path / name))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_whole_run_packs_the_clean_documents_and_a_text_longer_than_a_slice(spark, tmp_path):
+    chance = random.Random(1)
+    texts = [" ".join(prose(chance, 200)) for _ in range(5)]
+    own = " ".join(prose(chance, SLICE_BYTES // 5)) + " "
+    rows = [(n, text, "xx", "web", len(text)) for n, text in enumerate([*texts, texts[0], own + texts[1], "!"])]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents"))
+    table(spark, [(1, texts[4])], ITEMS).write.parquet(str(tmp_path / "benchmark"))
+    kept = [(n, text) for n, text in enumerate([*texts[:4], None, None, own]) if text]
+    packings = corpus_pipeline.run(spark, str(tmp_path)), pack_for_pretraining(table(spark, kept))
+    assert len(own) > SLICE_BYTES
+    assert_same_rows(*(pieces.groupBy("doc_id").sum("length") for pieces in packings))
