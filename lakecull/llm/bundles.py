@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakecull.llm.arrays import narrowed, runs, share_of
-from lakecull.llm.tasks import record_batch
+from lakecull.llm.tasks import record_batch, release_memory
 
 # Columns of unsigned 64-bit integers, all of one length.
 Records = Sequence[np.ndarray]
@@ -77,8 +77,10 @@ class Sharding:
         self, bundles: DataFrame, function: Callable[[int, Records], Sequence[Any]], schema: pa.Schema
     ) -> DataFrame:
         def apply(table: pa.Table) -> pa.Table:
-            records = _unpack_all(bundle.as_py() for bundle in table["bundle"])
-            return pa.Table.from_batches([record_batch(schema, *function(table["shard"][0].as_py(), records))])
+            shard, packed = table["shard"][0].as_py(), (bundle.as_py() for bundle in table["bundle"])
+            result = record_batch(schema, *function(shard, _unpack_all(packed)))
+            release_memory()
+            return pa.Table.from_batches([result])
 
         most_tasks = max(self.fan_out, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         by_shard = bundles.repartitionById(min(self.shards, most_tasks), "shard").groupBy("shard")

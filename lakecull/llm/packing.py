@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakecull.functions.columns import as_column
 from lakecull.llm.tasks import map_batches, record_batch, text_slices
-from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, read_tokenizer, worker_encoder
+from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, read_tokenizer, task_encoder
 
 # The heuristic chooses among this many pieces, or among fewer if they already hold this many tokens.
 POOL_PIECES, POOL_TOKENS = 4096, 4 * 1024**2
@@ -160,7 +160,7 @@ def _placed(sequence: Sequence[Piece], sequence_id: int) -> Iterator[tuple]:
 
 
 def _pieces(definition: str, end_id: int, limits: SequenceLimits, batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-    encoder, end = worker_encoder(definition), np.array([end_id], ID_TYPE)
+    encoder, end = task_encoder(definition), np.array([end_id], ID_TYPE)
     slices = (columns for batch in batches for columns in text_slices(*batch.columns, size=SLICE_BYTES))
     for contents, sizes, doc_ids, _ in slices:
         halves = [half for text, size in zip(contents, sizes.to_pylist()) for half in (text[:size], text[size:])]

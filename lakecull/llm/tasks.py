@@ -1,8 +1,14 @@
-"""Run Python on the executors, over Arrow batches of bounded size."""
+"""Run Python on the executors, over Arrow batches of bounded size.
+
+Spark reuses Python workers, and an executor keeps more of them than it has cores. So every task hands its memory back
+when it ends; otherwise each idle worker would hold as much as its hungriest task ever took.
+"""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -25,6 +31,13 @@ SLICE_BYTES = 3 * 1024**2
 TextFunction = Callable[..., Sequence[Any]]
 
 
+def release_memory() -> None:
+    """Return the memory that Arrow and numpy have freed to the operating system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def record_batch(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
     """A batch from one list or array per column."""
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
@@ -53,7 +66,12 @@ def map_batches(
 ) -> DataFrame:
     """Apply a function to the batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    return rows.mapInArrow(partial(_releasing, function), from_arrow_schema(schema))
+
+
+def _releasing(function: Callable[[Iterator[Any]], Iterable[Any]], batches: Iterator[Any]) -> Iterator[Any]:
+    yield from function(batches)
+    release_memory()
 
 
 def map_texts(rows: DataFrame, function: TextFunction, schema: pa.Schema, *others: str) -> DataFrame:
@@ -70,9 +88,12 @@ def map_texts(rows: DataFrame, function: TextFunction, schema: pa.Schema, *other
 def text_udf(spark: SparkSession, function: TextFunction, schema: pa.Schema) -> Callable[..., Column]:
     """A function of a text column and further columns that gives one struct per row."""
 
-    def apply(*inputs: pa.Array) -> pa.Array:
-        batches = [record_batch(schema, *function(*columns)) for columns in text_slices(*inputs)]
-        return pa.concat_batches(batches).to_struct_array()
+    def compute(inputs: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        slices = text_slices(*inputs) if isinstance(inputs, tuple) else text_slices(inputs)
+        return pa.concat_batches([record_batch(schema, *function(*columns)) for columns in slices]).to_struct_array()
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _releasing(partial(map, compute), batches)
 
     ship_library(spark)
     # Otherwise the optimizer would evaluate the function once more for a filter on its result.

@@ -37,7 +37,7 @@ from lakecull.llm.arrays import eight_bytes_at, runs
 from lakecull.llm.shared_files import open_file, publishing
 from lakecull.llm.tables import identified_texts
 from lakecull.llm.tasks import map_batches, record_batch, rows_of, text_slices
-from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, id_count, read_tokenizer, worker_encoder
+from lakecull.llm.tokenizing import ID_TYPE, SLICE_BYTES, id_count, read_tokenizer, task_encoder
 from lakecull.sources.files import FileSystem, join_path
 
 BLOCK_IDS = 16_384
@@ -178,7 +178,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 def _write_range(
     folder: str, definition: str, end_id: int, bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end = worker_encoder(definition), np.array(end_id, ID_TYPE).tobytes()
+    encoder, end = task_encoder(definition), np.array(end_id, ID_TYPE).tobytes()
     documents = (
         (doc_id, ids.tobytes() + end)
         for batch in batches

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
@@ -18,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 # Texts are tokenized this many bytes at a time.
 SLICE_BYTES = 1024**2
 
-# What a worker remembers takes about 70 MB.
+# What an encoder remembers takes about 70 MB.
 _REMEMBERED_CHUNKS, _REMEMBERED_IDS = 2 * 1024**2, 9 * 1024**2
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -111,9 +110,8 @@ class Encoder:
         self._ids = bytearray()
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(definition: str) -> Encoder:
-    """The encoder that a Python worker keeps from one task to the next. A task has one core, so it uses no threads."""
+def task_encoder(definition: str) -> Encoder:
+    """An encoder that lives as long as its task. A task has one core, so it uses no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
