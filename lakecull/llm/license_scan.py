@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import OrderedDict, defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakecull.llm.arrays import hash_rows, mix, offsets_of, ranges, share_of
-from lakecull.llm.license_templates import CATEGORIES, COMMON_LICENSES, LicenseTemplate
+from lakecull.llm.arrays import hash_rows, mix, offsets_of, ranges, runs, share_of
+from lakecull.llm.license_templates import CATEGORIES, QUALIFIERS, RESERVATION, LicenseTemplate, common_licenses
 from lakecull.llm.tasks import annotate
 from lakecull.llm.words import Words
 
@@ -30,9 +30,16 @@ _ROWS_PER_BAND = 2
 # A notice may be this much longer than its template, through names and dates that were filled in.
 _STRETCH = 1.25
 _SCREEN_SLOTS = 2**22
+# A wording names its own license within so many words. Later on, it may speak of others.
+_TITLE_WORDS = 24
+# "All rights reserved" within so many words of a grant belongs to that grant's copyright line.
+_COPYRIGHT_REACH = 60
+# A version is one word, and the same word with or without a final ".0".
+_POINT_ZERO, _POINT = re.compile(rb"\.(?<=\d\.)0\b"), re.compile(rb"\.(?<=\d\.)(?=\d)")
 # Latin-1 signs such as the copyright sign, and typographic quotes and dashes, in UTF-8.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _FOLDING = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+_QUALIFIERS = {word.encode() for word in QUALIFIERS}
 
 _PLACE = {"start": pa.int64(), "end": pa.int64()}
 _NOTICE = pa.struct({"license": pa.string(), "category": pa.string(), "containment": pa.float64(), **_PLACE})
@@ -51,21 +58,26 @@ class Notice(NamedTuple):
 
 def scan_licenses(
     documents: DataFrame,
-    templates: Sequence[LicenseTemplate] = COMMON_LICENSES,
+    templates: Sequence[LicenseTemplate] | None = None,
     threshold: float = 0.8,
     width: int = 3,
     miss_probability: float = 1e-6,
 ) -> DataFrame:
     """Every row with the ``notices`` in its whole ``text``, their ``licenses``, and the most restrictive ``category``.
 
-    A template is found where one window has at least the share ``threshold`` of its distinct shingles of ``width``
-    words, whatever their punctuation and the case of A to Z. The bands miss such a window with at most the given
-    probability. Each template is reported at its best and then earliest place, and not if a better match overlaps it,
-    which tells versions of a license apart. Nothing is shuffled.
+    A template, by default one of ``common_licenses``, is found where a stretch of about its length has at least the
+    share ``threshold`` of its distinct shingles of ``width`` words, whatever their punctuation and the case of A to Z.
+    The license's version and qualifiers must be among them. The bands miss such a stretch with at most the given
+    probability. Nothing is shuffled.
+
+    Every place is reported. Where matches overlap, the one with the most shingles found less shingles missing wins,
+    so a full text outranks its relatives and the licenses that it mentions. Ties go to the shorter match, then to the
+    earlier, then to the first name. A reservation of rights next to a grant is its copyright line and no notice.
 
     A text without a notice, such as a null or empty one, has empty lists and a null category. Repeated rows stay, and
     the new columns replace those of the same names.
     """
+    templates = common_licenses() if templates is None else templates
     index = documents.sparkSession.sparkContext.broadcast(TemplateIndex(templates, threshold, width, miss_probability))
     return annotate(documents, lambda texts: _summarize(index.value.notices(texts)), _FINDINGS)
 
@@ -89,40 +101,55 @@ class TemplateIndex:
         self._templates, self._threshold, self._width = list(templates), threshold, width
 
         hashes, counts = Words.of(self._texts).windows(width)
-        self._screen = np.zeros(_SCREEN_SLOTS, bool)
-        self._screen[share_of(hashes, _SCREEN_SLOTS)] = True
         by_stride = defaultdict(dict)
         for number, (first, count) in enumerate(zip(offsets_of(counts), counts)):
             by_stride[2 ** math.ceil(math.log2(count * _STRETCH))][number] = np.unique(hashes[first : first + count])
         self._groups = [_Bands(stride, sets, threshold, miss_probability) for stride, sets in by_stride.items()]
+        # A slot has a bit for each group whose templates may have a shingle with such a hash.
+        self._screen = np.zeros(_SCREEN_SLOTS, np.min_scalar_type(2 ** len(by_stride) - 1))
+        for bit, sets in enumerate(by_stride.values()):
+            self._screen[share_of(np.concatenate(list(sets.values())), _SCREEN_SLOTS)] |= 1 << bit
 
     def notices(self, texts: Sequence[bytes]) -> list[list[Notice]]:
         """The notices of each UTF-8 text, in the order of their places."""
-        words = Words.of([_fold(text) for text in texts])
-        hashes, counts = words.windows(self._width)
-        offsets, found = offsets_of(counts), [[] for _ in texts]
-        familiar = offsets_of(self._screen[share_of(hashes, _SCREEN_SLOTS)])
-        for text in np.flatnonzero(np.diff(familiar[offsets])):
-            first, last = offsets[text : text + 2]
-            best = {}
-            for group in self._groups:
-                for start, stop, number in group.retrieve(hashes[first:last], familiar[first : last + 1]):
-                    places = words.offsets[text] + start, words.offsets[text] + stop + self._width - 2
-                    notice = self._verify(number, words.data[words.starts[places[0]] : words.ends[places[1]]], start)
-                    if notice and (number not in best or notice.containment > best[number].containment):
-                        best[number] = notice
-            found[text] = _unrivalled(list(best.values()))
-        return found
-
-    def _verify(self, number: int, window: bytes, start: int) -> Notice | None:
-        wanted, places = set(self._shingles(self._texts[number])), {}
-        for place, shingle in enumerate(self._shingles(window), start):
-            if shingle in wanted:
-                places.setdefault(shingle, place)
-        if (containment := len(places) / len(wanted)) < self._threshold:
-            return None
-        name, category, _ = self._templates[number]
-        return Notice(name, category, containment, min(places.values()), max(places.values()) + self._width)
+        words, matches = Words.of([_fold(text) for text in texts]), defaultdict(set)
+        for text, start, stop, number in self._retrieve(*words.windows(self._width)):
+            first, last = words.offsets[text] + start, words.offsets[text] + stop + self._width - 2
+            matches[text].update(self._verify(number, words.data[words.starts[first] : words.ends[last]], start))
+        return [_unrivalled(matches[text]) if text in matches else [] for text in range(len(texts))]
+
+    def _retrieve(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Each text and range of its shingles that shares a band with a template, and that template's number."""
+        offsets, marks = offsets_of(counts), self._screen[share_of(hashes, _SCREEN_SLOTS)]
+        marked = np.flatnonzero(marks)
+        for bit, group in enumerate(self._groups):
+            familiar = marked[marks[marked] >> bit & 1 > 0]
+            owners = np.searchsorted(offsets, familiar, "right") - 1
+            starts, lengths = runs(owners)
+            for start, length in np.column_stack([starts, lengths])[lengths >= group.least_shared]:
+                first, last = offsets[owners[start] : owners[start] + 2]
+                for found in group.retrieve(hashes[first:last], familiar[start : start + length] - first):
+                    yield owners[start], *found
+
+    def _verify(self, number: int, window: bytes, start: int) -> Iterator[tuple[int, Notice]]:
+        """A match, after its evidence, for each stretch of the window that has enough of a template."""
+        (name, category, _), template = self._templates[number], list(self._shingles(self._texts[number]))
+        wanted, reach = set(template), math.ceil(len(template) * _STRETCH)
+        found = [(place, shingle) for place, shingle in enumerate(self._shingles(window), start) if shingle in wanted]
+        telling = {word for word in _fold(name.encode()).split() if word[:1].isdigit()} | _QUALIFIERS
+        title = self._texts[number].split()[:_TITLE_WORDS]
+        demands = [{shingle for shingle in wanted if word in shingle} for word in telling.intersection(title)]
+
+        # Going backwards, this holds where each shingle next occurs within reach, the farthest first.
+        ahead: OrderedDict[tuple[bytes, ...], int] = OrderedDict()
+        for place, shingle in reversed(found):
+            ahead[shingle] = place
+            ahead.move_to_end(shingle)
+            while (last := next(iter(ahead.values()))) >= place + reach:
+                ahead.popitem(last=False)
+            containment = len(ahead) / len(wanted)
+            if containment >= self._threshold and not any(map(ahead.keys().isdisjoint, demands)):
+                yield 2 * len(ahead) - len(wanted), Notice(name, category, containment, place, last + self._width)
 
     def _shingles(self, text: bytes) -> Iterator[tuple[bytes, ...]]:
         words = text.split()
@@ -134,7 +161,7 @@ class _Bands:
 
     def __init__(self, stride: int, sets: dict[int, np.ndarray], threshold: float, miss_probability: float):
         smallest = min(map(len, sets.values()))
-        self._stride, self._least_shared = stride, max(1, math.floor(threshold * smallest))
+        self._stride, self.least_shared = stride, max(1, math.floor(threshold * smallest))
         similarity = threshold * smallest / (2 * stride + (1 - threshold) * smallest)
         self._seeds = mix(np.arange(bands_for(similarity, miss_probability) * _ROWS_PER_BAND))
         keys = np.concatenate([self._keys(shingles) for shingles in sets.values()])
@@ -144,12 +171,12 @@ class _Bands:
     def retrieve(self, hashes: np.ndarray, familiar: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The range of each window of a text's shingles, with each template that shares a band with it.
 
-        ``familiar`` is a running count of the shingles that may occur in a template. A window with too few of them
+        ``familiar`` has the places of the shingles that may occur in a template. A window with too few of them
         could not be verified, so it is not hashed.
         """
         starts = np.arange(0, max(len(hashes) - self._stride, 1), self._stride)
         stops = np.minimum(starts + 2 * self._stride, len(hashes))
-        promising = familiar[stops] - familiar[starts] >= self._least_shared
+        promising = np.searchsorted(familiar, stops) - np.searchsorted(familiar, starts) >= self.least_shared
         for start, stop in zip(starts[promising].tolist(), stops[promising].tolist()):
             keys = self._keys(hashes[start:stop])
             low, high = (np.searchsorted(self._sorted_keys, keys, side) for side in ("left", "right"))
@@ -162,17 +189,29 @@ class _Bands:
 
 
 def _fold(text: bytes) -> bytes:
-    """Lower-case A to Z and turn punctuation into spaces."""
+    """Lower-case A to Z and turn punctuation into spaces, except for the points of a version."""
     if b"\xc2" in text or b"\xe2" in text:
         text = _WIDE_PUNCTUATION.sub(b" ", text)
-    return text.translate(_FOLDING)
-
-
-def _unrivalled(notices: Sequence[Notice]) -> list[Notice]:
-    def beaten(it: Notice) -> bool:
-        return any(to.containment > it.containment and to.start < it.end and it.start < to.end for to in notices)
-
-    return sorted((notice for notice in notices if not beaten(notice)), key=lambda notice: (notice.start, notice))
+    return _POINT.sub(b"p", _POINT_ZERO.sub(b"", text)).translate(_FOLDING)
+
+
+def _unrivalled(matches: Collection[tuple[int, Notice]]) -> list[Notice]:
+    """The matches in order of their places, without those that better ones cover by half or only continue."""
+    taken, kept = np.zeros(max((notice.end for _, notice in matches), default=0), bool), []
+    for *_, notice in sorted((-evidence, it.end - it.start, it.start, it) for evidence, it in matches):
+        if 2 * np.count_nonzero(words := taken[notice.start : notice.end]) < len(words):
+            is_continuation = words.any() and any(_overlap(notice, it) for it in kept if it.license == notice.license)
+            words[:] = True
+            kept += [] if is_continuation else [notice]
+    reservations = {notice for notice in kept if notice.license == RESERVATION}
+    for notice in reservations:
+        taken[notice.start : notice.end] = False
+    lines = {it for it in reservations if taken[max(it.start - _COPYRIGHT_REACH, 0) : it.end + _COPYRIGHT_REACH].any()}
+    return sorted(set(kept) - lines, key=lambda notice: notice.start)
+
+
+def _overlap(one: Notice, other: Notice) -> bool:
+    return one.start < other.end and other.start < one.end
 
 
 def _summarize(found: Sequence[Sequence[Notice]]) -> tuple[list, list, Sequence]:

@@ -1,7 +1,14 @@
-"""The wordings by which common licenses are recognized."""
+"""The wordings by which common licenses are recognized: full texts, standard headers and short notices.
+
+The folder ``licenses`` has the long licenses as their stewards publish them, each under its SPDX identifier. They are
+patterns to search for, and none of them applies to this library.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -14,68 +21,106 @@ class LicenseTemplate(NamedTuple):
 
 
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
+CATEGORIES = ("public-domain", "permissive", "copyleft", "no-derivatives", "non-commercial", "proprietary")
+
+RESERVATION = "LicenseRef-Proprietary"
+
+# The words, besides its version, that set a license apart from its relatives. A match may not lack them.
+QUALIFIERS = frozenset("lesser library affero nc nd sa noncommercial noderivs noderivatives sharealike".split())
 
-# Short notices, and the standard passages by which each license is granted.
+# The texts of the short licenses, and the passages that they are made of.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including without
+    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software"""
+_MIT = f"""{_MIT_GRANT}, and to permit persons to whom the Software is furnished to do so, subject to the following
+    conditions: The above copyright notice and this permission notice shall be included in all copies or substantial
+    portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+    INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+    SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met"""
+_BSD_TWO_CLAUSES = f"""{_BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_BSD_THIRD_CLAUSE = """nor the names of its contributors may be used to endorse or promote products derived from this
+    software without specific prior written permission."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial
+    applications, and to alter it and redistribute it freely, subject to the following restrictions"""
+
+# Short notices and standard headers.
 _WORDINGS = {
-    ("CC0-1.0", "public-domain"): ("CC0 1.0 Universal", "under CC0 1.0"),
+    ("CC0-1.0", "public-domain"): ("CC0 1.0 Universal", "under CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("Unlicense", "public-domain"): ("This is free and unencumbered software released into the public domain.",),
-    ("MIT", "permissive"): (
-        "under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction, including without '
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software",
-    ),
+    ("MIT", "permissive"): ("under the MIT License", _MIT_GRANT, _MIT),
     ("Apache-2.0", "permissive"): (
         "Apache License, Version 2.0",
+        "Apache License 2.0",
         "under the Apache 2.0 License",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    ("BSD-2-Clause", "permissive"): (
-        "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
+    ("BSD-2-Clause", "permissive"): ("BSD 2-Clause License", _BSD_GRANT, _BSD_TWO_CLAUSES),
     ("BSD-3-Clause", "permissive"): (
         "BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission",
-    ),
-    ("ISC", "permissive"): (
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        _BSD_THIRD_CLAUSE,
+        f"{_BSD_TWO_CLAUSES} Neither the name of the copyright holder {_BSD_THIRD_CLAUSE}",
     ),
-    ("CC-BY-4.0", "permissive"): ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    ("CC-BY-SA-4.0", "copyleft"): ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("ISC", "permissive"): ("under the ISC License", _ISC_GRANT),
+    ("Zlib", "permissive"): ("under the zlib License", _ZLIB_GRANT),
+    ("Artistic-1.0-Perl", "permissive"): ("under the same terms as Perl itself",),
+    ("MPL-1.1", "copyleft"): ("Mozilla Public License Version 1.1",),
     ("MPL-2.0", "copyleft"): ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
-    ("GPL-2.0", "copyleft"): (
-        "GNU General Public License, version 2",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "copyleft"): (
-        "GNU General Public License, version 3",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    ("LGPL-3.0", "copyleft"): (
-        "Lesser General Public License, version 3",
-        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License",
-    ),
-    ("AGPL-3.0", "copyleft"): (
-        "Affero General Public License, version 3",
-        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
-        "License",
-    ),
-    ("CC-BY-NC-4.0", "non-commercial"): ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-NC-SA-4.0", "non-commercial"): ("CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0"),
-    ("CC-BY-NC-ND-4.0", "non-commercial"): ("CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0"),
-    ("LicenseRef-Proprietary", "proprietary"): ("All rights reserved",),
+    (RESERVATION, "proprietary"): ("All rights reserved",),
+}
+
+# The GNU licenses: each title with its abbreviation and its versions.
+_GNU = {
+    "General Public License": ("GPL", ("1.0", "2.0", "3.0")),
+    "Library General Public License": ("LGPL", ("2.0",)),
+    "Lesser General Public License": ("LGPL", ("2.0", "2.1", "3.0")),
+    "Affero General Public License": ("AGPL", ("3.0",)),
+    "Free Documentation License": ("GFDL", ("1.1", "1.2", "1.3")),
+}
+
+# The Creative Commons licenses: each code with its category and its names, and the versions that they all have.
+_CREATIVE_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike", "Attribution-Share Alike"),
+    "BY-ND": ("no-derivatives", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC": ("non-commercial", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("non-commercial", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("non-commercial", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
 }
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+@cache
+def common_licenses() -> tuple[LicenseTemplate, ...]:
+    """All wordings of the licenses that are known here."""
+    templates = []
+    for (name, category), wordings in (*_WORDINGS.items(), *_gnu_wordings(), *_creative_commons_wordings()):
+        file = files(__package__) / "licenses" / f"{name}.txt"
+        full_text = [file.read_text(encoding="utf-8")] if file.is_file() else []
+        texts = (*wordings, f"License-Identifier: {name}", *full_text)
+        templates += (LicenseTemplate(name, category, text) for text in texts)
+    return tuple(dict.fromkeys(templates))
+
+
+def _gnu_wordings() -> Iterator[tuple[tuple[str, str], list[str]]]:
+    for title, (short, versions) in _GNU.items():
+        for version in versions:
+            header = f"GNU {title} as published by the Free Software Foundation; either version {version}"
+            notices = f"GNU {title}, version {version}", f"GNU {title} v{version}", f"under the {short}v{version}"
+            yield (f"{short}-{version}", "copyleft"), [header, *notices]
+
 
-COMMON_LICENSES = tuple(
-    LicenseTemplate(name, category, text)
-    for (name, category), wordings in _WORDINGS.items()
-    for text in (*wordings, f"License-Identifier: {name}")
-)
+def _creative_commons_wordings() -> Iterator[tuple[tuple[str, str], list[str]]]:
+    for code, (category, *names) in _CREATIVE_COMMONS.items():
+        titles = [f"CC {code}", f"creativecommons.org/licenses/{code}", *(f"Creative Commons {it}" for it in names)]
+        for version in _CREATIVE_COMMONS_VERSIONS:
+            yield (f"CC-{code}-{version}", category), [f"{title} {version}" for title in titles]

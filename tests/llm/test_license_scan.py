@@ -7,7 +7,7 @@ import pytest
 
 from lakecull.llm import queries
 from lakecull.llm.license_scan import TemplateIndex, bands_for, scan_licenses
-from lakecull.llm.license_templates import COMMON_LICENSES, LicenseTemplate
+from lakecull.llm.license_templates import LicenseTemplate, common_licenses
 from tests.llm.corpora import ODD_TEXTS, assert_clutter_intact, cluttered, edited, prose, table
 
 
@@ -35,19 +35,69 @@ def test_retrieval_loses_nothing_that_exact_containment_finds():
     assert [[(it.license, it.containment) for it in own] for own in found] == expected
 
 
-def test_each_common_wording_finds_its_own_license_and_no_other():
-    found = TemplateIndex(COMMON_LICENSES, 0.8, 3, 1e-6).notices([it.text.encode() for it in COMMON_LICENSES])
-    assert [{notice.license for notice in own} for own in found] == [{it.license} for it in COMMON_LICENSES]
+@pytest.fixture(scope="module")
+def licenses_in():
+    index = TemplateIndex(common_licenses(), 0.8, 3, 1e-6)
+    return lambda text: [notice.license for notice in index.notices([text.encode()])[0]]
+
+
+def test_each_common_wording_finds_its_own_license_and_no_other(licenses_in):
+    assert [licenses_in(it.text) for it in common_licenses()] == [[it.license] for it in common_licenses()]
+
+
+def test_full_texts_that_were_altered_outrank_their_relatives_and_what_they_mention(licenses_in):
+    chance, full_texts = random.Random(1), [it for it in common_licenses() if len(it.text) > 5000]
+    assert len(full_texts) == 13
+    for name, _, text in full_texts:
+        # Deliberately corrupted in one word of seventy, and cut short.
+        words = edited(chance, text.split()[: -len(text) // 150], len(text.split()) // 70)
+        assert licenses_in(" ".join(["Copyright 2020 Example Ltd. All rights reserved.", *words])) == [name]
+
+
+# A variant of a common license with a made-up holder.
+BSD_VARIANT = """/* Copyright (c) 2015, Example Inc. All rights reserved.
+ * Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+ * following conditions are met:
+ *  * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+ *    disclaimer.
+ *  * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+ *    following disclaimer in the documentation and/or other materials provided with the distribution.
+ *  * Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products
+ *    derived from this software without specific prior written permission."""
+GNU_HEADER = "under the GNU {} Public License as published by the Free Software Foundation, either version {}"
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (BSD_VARIANT, ["BSD-3-Clause"]),
+        (BSD_VARIANT.partition("Neither")[0], ["BSD-2-Clause"]),
+        (GNU_HEADER.format("General", "2 of the License"), ["GPL-2.0"]),
+        (GNU_HEADER.format("Lesser General", "2.1 of the License"), ["LGPL-2.1"]),
+        (GNU_HEADER.format("Library General", "2, or any later version"), ["LGPL-2.0"]),
+        (GNU_HEADER.format("General", "7 of the License"), []),
+        ("Photo: CC BY-NC 3.0; text: cc-by-nd-4.0", ["CC-BY-NC-3.0", "CC-BY-ND-4.0"]),
+        ("See https://creativecommons.org/licenses/by-nc-sa/2.5/deed.en", ["CC-BY-NC-SA-2.5"]),
+        ("under the MIT license. " * 2 + "More text. " * 99 + "Under the MIT License", ["MIT"] * 3),
+    ],
+)
+def test_notices_in_their_own_words(licenses_in, text, expected):
+    assert licenses_in(text) == expected
+
+
+def test_a_tie_between_two_licenses_goes_to_the_first_name():
+    templates = [LicenseTemplate(name, "permissive", "use it as you like") for name in "BA"]
+    assert TemplateIndex(templates, 0.8, 3, 1e-6).notices([b"Use it as you like."]) == [[("A", "permissive", 1, 0, 5)]]
 
 
 def test_every_row_gets_its_notices(spark):
-    both = "Released UNDER the “MIT” license.\n©2020 All\nrights—reserved."
+    both = "Released UNDER the “MIT” license.\n" + "word " * 70 + "©2020 All\nrights—reserved."
     texts = [both, both, "word " * 200_000 + "CC BY-NC 4.0", "all rights are reserved under the license", *ODD_TEXTS]
     scanned = scan_licenses(cluttered(table(spark, ((None, text) for text in texts)))).collect()
-    notices = [("MIT", "permissive", 1.0, 1, 5), ("LicenseRef-Proprietary", "proprietary", 1.0, 6, 9)]
+    notices = [("MIT", "permissive", 1.0, 1, 5), ("LicenseRef-Proprietary", "proprietary", 1.0, 76, 79)]
     assert [row[-3:] for row in scanned] == [
         *[(["LicenseRef-Proprietary", "MIT"], "proprietary", notices)] * 2,
-        (["CC-BY-NC-4.0"], "non-commercial", [("CC-BY-NC-4.0", "non-commercial", 1.0, 200_000, 200_005)]),
+        (["CC-BY-NC-4.0"], "non-commercial", [("CC-BY-NC-4.0", "non-commercial", 1.0, 200_000, 200_004)]),
         *[([], None, [])] * (len(ODD_TEXTS) + 1),
     ]
     assert_clutter_intact(scanned)
