@@ -31,8 +31,18 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``key`` may be in the filter. None is shuffled."""
-        all_set = " AND ".join(f"(word_{word} & {_bit(word)}) <> 0" for word in range(_WORDS))
-        return _hashed(rows, self.blocks).join(F.broadcast(self.filled), "block").where(all_set).select(*rows.columns)
+        return self._probed(rows, "inner").where(_all_set()).select(*rows.columns)
+
+    def sure_misses(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return self._probed(rows, "left").where(f"({_all_set()}) IS NOT TRUE").select(*rows.columns)
+
+    def _probed(self, rows: DataFrame, how: str) -> DataFrame:
+        return _hashed(rows, self.blocks).join(F.broadcast(self.filled), "block", how)
+
+
+def _all_set() -> str:
+    return " AND ".join(f"(word_{word} & {_bit(word)}) <> 0" for word in range(_WORDS))
 
 
 def _hashed(rows: DataFrame, blocks: int) -> DataFrame:

@@ -5,6 +5,8 @@ Where SQL can state a result, it stands beside the query as its specification, f
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,18 @@ from lakecull.llm.nearest_neighbours import nearest_neighbours
 from lakecull.llm.packing import SequenceLimits, pack_examples
 from lakecull.llm.substring_dedup import remove_repeated_passages
 from lakecull.llm.token_files import write_token_files
+from lakecull.llm.url_filter import ALLOW, BLOCK, judge_urls
+from lakecull.operators.frames import literal_rows
 from lakecull.sources.folders import scan_table
 from lakecull.workspace import scratch_path
 
+SITE_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -106,6 +117,38 @@ def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnsRenamed({"doc_id": "example_id", "ids": "ids_crc32"})
 
 
+def page_verdicts(pages: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The verdict on the URL of every page, by the site rules and a list of blocked URLs."""
+    rules = literal_rows(pages.sparkSession, SITE_RULES, {"host": "string", "path": "string", "verdict": "string"})
+    judged = judge_urls(pages.select("page_id", "url"), blocked, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def _url_parts_sql(rows: str) -> str:
+    return rf"""
+    SELECT *, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path,
+        translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''), '{ascii_uppercase}', '{ascii_lowercase}')
+            AS host,
+        nullif(regexp_replace(regexp_replace(host, '(?s)^(.*@)?(www\.)?', ''), '\.?(:80|:443)?$', ''), '')
+            || rtrim(path, '/') || '?' || coalesce(array_to_string(list_sort(list_filter(
+                string_split(regexp_extract(url, '://[^?#]*\??([^#]*)', 1), '&'),
+                lambda it: it <> '' AND NOT regexp_matches(it, '(?i)^(utm_\w*|gclid|fbclid|msclkid|ref)(=|$)')
+            )), '&'), '') AS address
+    FROM {rows}"""
+
+
+# Over the tables ``pages`` and ``blocked``.
+PAGE_VERDICTS_SQL = f"""
+SELECT page_id, host, path, site || start AS rule, coalesce(ruling, if(listed, 'block', 'allow')) AS verdict, listed
+FROM (
+    SELECT *, coalesce(address IN (SELECT address FROM ({_url_parts_sql("blocked")})), false) AS listed
+    FROM ({_url_parts_sql("pages")}))
+LEFT JOIN (VALUES {", ".join(map(str, SITE_RULES))}) rules(site, start, ruling)
+    ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from bit-packed token files."""
     documents = scan_table(spark, data_dir, "documents")

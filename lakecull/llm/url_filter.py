@@ -1,21 +1,23 @@
 """Judge URLs by a list of blocked addresses and by allow and block rules for sites.
 
-Listed addresses and rules become keys of one blocked Bloom filter. Each URL is expanded into the few keys that could
-match it, and only keys that pass the filter go on to the exact join, which removes the false positives. So a list too
-large to broadcast costs a shuffle of the possible hits, not of every key.
+The listed addresses make a blocked Bloom filter. Only pages that pass it go on to the exact join, which removes the
+false positives, so a list too large to broadcast costs a shuffle of the possible hits and of no other page. Rules are
+looked up by the endings of a page's host, which moves no page as long as the rules are small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import string
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecull.concurrency import together
 from lakecull.llm.bloom import BlockedBloomFilter
 from lakecull.llm.tables import unwrap, wrap
 from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.joins import mark_members
+from lakecull.operators.keys import freeze_keys
 from lakecull.operators.lookup import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,26 +61,23 @@ def judge_urls(pages: DataFrame, blocked: DataFrame, rules: DataFrame, bits_per_
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Entries and rules without a host
     are ignored, a rule without a path fits any, and a verdict other than allow or block raises ``ValueError``.
     Repeated entries change nothing, and repeated pages stay. The new columns replace those of the same names.
+    The pages are read twice, and the rules of one host must fit in a row.
     """
-    entries = _entries(blocked, rules)
-    if entries.measures["unreadable"]:
+    addresses = blocked.select(canonical_url(F.col("url").cast("string")))
+    sites, listed = together(pages.sparkSession, lambda: _sites(rules), lambda: freeze_keys(addresses))
+    if sites.measures["unreadable"]:
         raise ValueError(f"the verdict of a rule must be {ALLOW} or {BLOCK}")
-    located = wrap(pages, url=F.col("url").cast("string"))
-    located = located.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-
-    probes = located.select("url", F.explode_outer(_keys(entries.measures["shapes"])).alias("key"))
-    possible = BlockedBloomFilter.of(entries, bits_per_key).possible_hits(probes)
-    confirmed = lookup(possible, entries.select("key", "rule", "blocks"), "key").where("blocks IS NOT NULL")
-    findings = confirmed.groupBy("url").agg(
-        F.expr("max(struct(length(rule), blocks, rule)) AS decision"), F.expr("bool_or(rule IS NULL) AS listed")
-    )
+    url, bloom = F.col("url").cast("string"), BlockedBloomFilter.of(listed, bits_per_key)
+    located = wrap(pages, host=url_host(url), path=url_path(url), key=canonical_url(url))
+    checked = mark_members(bloom.possible_hits(located), "key", listed, "listed")
+    ruled = _with_ruling(checked.unionByName(bloom.sure_misses(located).withColumn("listed", F.lit(False))), sites)
     return unwrap(
-        lookup(located, freeze(findings.select("url", "decision.rule", "decision.blocks", "listed")), "url"),
+        ruled,
         host=F.col("host"),
         path=F.col("path"),
-        rule=F.col("rule"),
-        listed=F.expr("listed IS TRUE"),
-        verdict=F.when(F.col("blocks"), BLOCK).otherwise(ALLOW),
+        rule=F.col("ruling.rule"),
+        listed=F.col("listed"),
+        verdict=F.when(F.coalesce("ruling.blocks", "listed"), BLOCK).otherwise(ALLOW),
     )
 
 
@@ -90,39 +89,24 @@ def _part(url: Column, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 
 
-def _key(kind: str, *parts: Column) -> Column:
-    return F.concat(F.lit(kind), *parts)
-
-
-_address_key, _rule_key = partial(_key, "address "), partial(_key, "rule ")
-
-
-def _entries(blocked: DataFrame, rules: DataFrame) -> Frozen:
-    """A row per ``key``. ``shapes`` are the distinct numbers of host labels and path characters that rules have."""
-    host = _lower(F.nullif(F.col("host").cast("string"), F.lit("")))
+def _sites(rules: DataFrame) -> Frozen:
+    """A row per ``site`` with its ``rules``. ``depths`` are the distinct numbers of labels that the sites have."""
+    site = _lower(F.col("host").cast("string"))
     path = F.coalesce(F.col("path").cast("string"), F.lit(""))
-    from_rules = rules.select(
-        _rule_key(host, path).alias("key"),
-        F.concat(host, path).alias("rule"),
-        F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK).alias("blocks"),
-        F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape"),
-    )
-    from_list = blocked.select(_address_key(canonical_url(F.col("url"))).alias("key"), F.lit(True).alias("blocks"))
-    merged = (
-        from_rules.unionByName(from_list, allowMissingColumns=True)
-        .where("key IS NOT NULL")
-        .groupBy("key", "rule")
-        .agg(F.max("blocks").alias("blocks"), F.max("shape").alias("shape"), F.expr("any(blocks IS NULL) AS unclear"))
-    )
-    return freeze(merged, shapes=F.collect_set("shape"), unreadable=F.bool_or("unclear"))
-
-
-def _keys(shapes: list[list[int]]) -> Column:
-    """The keys that could match a row: its address, and its host's ending and path's beginning in each shape."""
-
-    def cut(shape: Column) -> Column:
-        ending = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
-        return _rule_key(ending, F.left("path", shape[1]))
-
-    every_shape = F.from_json(F.lit(str(sorted(map(list, shapes)))), "array<array<int>>")
-    return F.array_union(F.array(_address_key(canonical_url(F.col("url")))), F.transform(every_shape, cut))
+    blocks = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK)
+    rule = F.concat(site, path)
+    # Rules are compared as these structs, so the fields stand in the order of precedence.
+    ranked = F.struct(F.length(rule).alias("size"), blocks.alias("blocks"), rule.alias("rule"), path.alias("start"))
+    per_site = rules.where(site != "").groupBy(site.alias("site")).agg(F.collect_set(ranked).alias("rules"))
+    unreadable = F.bool_or(F.exists("rules", lambda it: it["blocks"].isNull()))
+    return freeze(per_site, depths=F.collect_set(F.size(F.split("site", r"\."))), unreadable=unreadable)
+
+
+def _with_ruling(pages: DataFrame, sites: Frozen) -> DataFrame:
+    """Add the rule that decides on each page, from one lookup per depth of the sites."""
+    pages = pages.withColumn("ruling", F.lit(None))
+    for depth in sites.measures["depths"] or [1]:
+        found = lookup(pages.withColumn("site", F.substring_index("host", ".", -depth)), sites, "site")
+        best = F.array_max(F.filter("rules", lambda it: F.col("path").startswith(it["start"])))
+        pages = found.withColumn("ruling", F.greatest("ruling", best)).drop("site", "rules")
+    return pages

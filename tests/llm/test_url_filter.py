@@ -6,10 +6,11 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from lakecull.llm import queries
 from lakecull.llm.bloom import BlockedBloomFilter
 from lakecull.llm.url_filter import canonical_url, judge_urls
 from lakecull.operators.frozen import freeze
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import assert_clutter_intact, cluttered, lowered, table
 
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -70,6 +71,35 @@ def test_the_exact_join_removes_the_false_positives_of_a_crowded_filter(either_s
     assert verdicts.where("listed <> (id % 4 = 0) OR (verdict = 'block') <> (listed AND id <> 4)").isEmpty()
 
 
+def test_only_possible_hits_are_shuffled_to_a_list_that_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    pages = session.range(20_000).selectExpr("concat('https://example.net/en/', id) AS url", "id AS html")
+    verdicts = judge_urls(pages, pages.where("html % 20 = 0"), table(session, RULES, RULE_COLUMNS))
+    assert sum(row.listed for row in verdicts.collect()) == 1000
+
+    def shuffled_pages(node):
+        if node.nodeName() == "Exchange" and "row#" in node.output().toString():
+            return node.metrics().apply("shuffleRecordsWritten").value()
+        return sum(shuffled_pages(node.children().apply(place)) for place in range(node.children().size()))
+
+    assert 1000 <= shuffled_pages(verdicts._jdf.queryExecution().executedPlan()) < 1100
+
+
+def test_the_query_matches_its_sql_with_a_list_in_other_spellings(either_spark, tmp_path):
+    spellings = ["HTTP://WWW.PLANET:80/en?utm_id=1", "ftp://me@example.com./de/x/?y", "https://nowhere.example/", None]
+    tables = {
+        "pages": table(either_spark, enumerate(URLS), "page_id bigint, url string"),
+        "blocked": table(either_spark, zip([*spellings, *URLS[::9]]), "url string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    verdicts = queries.page_verdicts(*tables.values())
+    assert verdicts.where("host = 'planet' AND path = '/en/'").first().verdict == "block"
+    assert_matches_sql(verdicts, queries.PAGE_VERDICTS_SQL, str(tmp_path))
+
+
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(120_000).selectExpr("id", "string(id) AS key")
     passed = BlockedBloomFilter.of(freeze(keys.where("id < 20000"))).possible_hits(keys)
