@@ -1,219 +1,213 @@
-"""Approximate nearest neighbours by cosine, with multiprobe p-stable hashing (Datar et al., 2004; Lv et al., 2007).
+"""Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
-Unit vectors are projected onto Gaussian directions, and each projection is cut into slots; a few slots together are a
-bucket of one table. A near neighbour that misses the query's bucket is most likely just across the slot boundaries that
-lie closest to the query, so the buckets there are visited next, by rising sum of squared distances to the boundaries
-crossed. The candidates of all tables are merged and ranked by their exact cosine.
+Vectors are routed by bucket, and a query goes only to the buckets that it probes. There the candidates of all tables
+are merged and ranked by their exact cosine. The search goes in a few rounds: the neighbours found so far tell each
+query how much further it has to probe, so a query with close neighbours stops after a few buckets however many vectors
+there are, and the recall holds on vectors without any structure too.
 
-The index is cut into segments by id, not by bucket, so a crowded bucket is spread over all tasks and no vector is
-shuffled once per table. Each block of queries meets each segment.
+Buckets are gathered into segments of a bounded size. A crowded bucket is cut into pieces, and a segment that many
+queries visit is copied for each block of them.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from lakecull.llm.arrays import ranges, runs
+from lakecull.llm.arrays import ranges
+from lakecull.llm.multiprobe import HashTables, Multiprobe
 from lakecull.llm.tables import settle
-from lakecull.llm.tasks import record_batch
-from lakecull.operators.joins import anti_join
-from lakecull.shipping import ship_library
+from lakecull.llm.tasks import map_batches, record_batch
+from lakecull.operators.frozen import Frozen
+from lakecull.operators.lookup import lookup
 
 # The number of vector components in a segment of the index, and in a block of queries.
-SEGMENT_VALUES, BLOCK_VALUES = 512 * 1024, 4 * 1024**2
-# A query whose probes find fewer candidates per wanted neighbour, in all segments together, is searched exhaustively.
-CANDIDATES_PER_NEIGHBOUR = 10
+SEGMENT_VALUES, BLOCK_VALUES = 1024**2, 128 * 1024
+# The buckets per table that a query visits in the first round, and by what factor that may grow in each further one.
+FIRST_PROBES, PROBE_GROWTH = 4, 64
 
-_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "candidates": pa.int64()})
+_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_KEYS = pa.list_(pa.int64())
+_MAX_TASKS = 65_536
 
-
-@dataclass(frozen=True)
-class Multiprobe:
-    """So many tables of so many projections each, with slots of that width, and so many buckets visited per table.
-
-    The defaults reach a recall above 0.9 even on vectors without any structure. Where neighbours are much closer than
-    other vectors, more projections and fewer tables give the same recall with far fewer candidates.
-    """
-
-    tables: int = 48
-    projections: int = 10
-    width: float = 2.0
-    probes: int = 64
-    seed: int = 0
+# Takes the tables, unit vectors and rows of one length; gives the keys of some buckets for each row.
+KeyFunction = Callable[[HashTables, np.ndarray, pa.RecordBatch], Iterable[np.ndarray]]
 
 
-def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe | None = Multiprobe()
-) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe = Multiprobe()) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id or a vector
-    of another length. Ties go to the smaller id. The queries whose probes find too few candidates in the whole index
-    are compared with every vector in a second pass, so each gets ``k`` neighbours if there are as many. Without
-    ``hashing``, the search is exhaustive for all.
+    of another length. Ties go to the smaller id. A query goes on probing for as long as it lacks neighbours, so each
+    gets ``k`` if there are as many, and an empty table gives none.
 
     Rows without an id, and vectors that are null, zero, or hold null or non-finite components, take no part. Rows that
     share an id count as one, with their best score.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    vectors, queries = _usable(vectors), _usable(queries)
-    ranked = _ranked(vectors, queries, k, hashing)
-    if hashing is None:
-        return ranked.drop("candidates", "neighbours")
-    served = settle(ranked.where(f"candidates >= {CANDIDATES_PER_NEIGHBOUR * k} AND neighbours >= {k}")).rows
-    starved = settle(anti_join(queries, "vec_id", served.selectExpr("query_id AS vec_id")))
-    if starved.count:
-        served = served.union(_ranked(vectors, starved.rows, k, None))
-    return served.drop("candidates", "neighbours")
-
-
-def _ranked(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe | None) -> DataFrame:
-    """The best ``k`` of each query, with the ``candidates`` that it met and the ``neighbours`` that segments named."""
-    ship_library(vectors.sparkSession)
-    (indexed, segments), (asked, blocks) = _dealt(vectors, SEGMENT_VALUES), _dealt(queries, BLOCK_VALUES)
-    indexed = indexed.selectExpr("*", "part AS segment", f"explode(sequence(0L, {blocks - 1})) AS block")
-    asked = asked.selectExpr("*", f"explode(sequence(0L, {segments - 1})) AS segment", "part AS block")
-    # Fresh names keep the two sides apart when both come from the same table.
-    asked = asked.toDF(*(f"query_{name}" for name in asked.columns))
-
-    def search(segment: pa.Table, block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search(segment, block, k, hashing), _NEIGHBOURS)
-
-    meeting = ("dimensions", "segment", "block")
-    pairs = indexed.groupBy(*meeting).cogroup(asked.groupBy(*(f"query_{name}" for name in meeting)))
-    found = pairs.applyInArrow(search, from_arrow_schema(_NEIGHBOURS))
-    merged = found.groupBy("query_id", "vec_id").agg(F.expr("max(score) AS score"), F.expr("sum(candidates) AS met"))
-    return merged.selectExpr(
-        "query_id",
-        "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
-        "vec_id",
-        "score",
-        "sum(met) OVER (PARTITION BY query_id) AS candidates",
-        "count(*) OVER (PARTITION BY query_id) AS neighbours",
-    ).where(F.col("rank") <= k)
+    return VectorIndex(vectors, k, hashing).search(queries)
 
 
 def measure_recall(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe = Multiprobe()) -> float:
     """The share of the queries' true ``k`` nearest neighbours that are found; 1 if there are none."""
-    exact = nearest_neighbours(vectors, queries, k, None).select("query_id", "vec_id")
+    every_bucket = replace(hashing, tables=1, bucket_rows=2**62, recall=1)
+    exact = nearest_neighbours(vectors, queries, k, every_bucket).select("query_id", "vec_id")
     found = nearest_neighbours(vectors, queries, k, hashing).hint("merge")
     hits, wanted = exact.join(found, exact.columns, "left").selectExpr("count(rank)", "count(*)").first()
     return hits / wanted if wanted else 1.0
 
 
-class HashTables:
-    """The tables over the unit vectors of one segment."""
-
-    def __init__(self, units: np.ndarray, hashing: Multiprobe):
-        random, shape = np.random.default_rng(hashing.seed), (hashing.tables, hashing.projections)
-        self._hashing = hashing
-        self._directions = random.standard_normal((*shape, units.shape[1])) / hashing.width
-        self._shifts = random.random(shape)
-        # A bucket's key is linear in its slots, so crossing a boundary adds or subtracts one multiplier.
-        self._multipliers, self._table_keys = random.integers(2**62, size=shape), random.integers(2**62, size=shape[0])
-
-        per_table = zip(self._directions, self._shifts, self._multipliers, self._table_keys)
-        keys = np.concatenate([np.floor(units @ a.T + b).astype(np.int64) @ by + key for a, b, by, key in per_table])
-        order = np.argsort(keys)
-        self._starts, self._sizes = runs(keys[order])
-        self._keys, self._rows, self._count = keys[order[self._starts]], order % len(units), len(units)
-
-    def probe_sequence(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the buckets to visit in all tables, the most promising first, and their squared distances."""
-        positions = self._directions @ unit + self._shifts
-        slots = np.floor(positions)
-        own = (slots.astype(np.int64) * self._multipliers).sum(axis=1) + self._table_keys
-        gaps = np.hstack([positions - slots, 1 - (positions - slots)])
-        nearest = np.argsort(gaps, axis=1)
-        steps = np.take_along_axis(np.hstack([-self._multipliers, self._multipliers]), nearest, axis=1)
-        crossings = _likely_crossings(self._hashing.projections, 2 * self._hashing.probes)
-        distances = (np.take_along_axis(gaps, nearest, axis=1) ** 2 @ crossings).ravel()
-        order = np.argsort(distances)[: self._hashing.tables * self._hashing.probes]
-        return (own[:, None] + steps @ crossings).ravel()[order], distances[order]
-
-    def candidates(self, unit: np.ndarray) -> np.ndarray:
-        """Whether each vector lies in any bucket that the query visits."""
-        keys = self.probe_sequence(unit)[0]
-        places = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-        buckets, merged = places[self._keys[places] == keys], np.zeros(self._count, bool)
-        merged[self._rows[ranges(self._starts[buckets], self._sizes[buckets])]] = True
-        return merged
-
-
-@cache
-def _likely_crossings(projections: int, count: int) -> np.ndarray:
-    """A column for each of the sets of boundaries with the least expected distance; row 0 is the nearest boundary."""
-    boundaries, ranks = 2 * projections, np.arange(1, projections + 1)
-    near = ranks * (ranks + 1) / (4 * (projections + 1) * (projections + 2))
-    expected = np.concatenate([near, (1 - ranks / (projections + 1) + near)[::-1]])
-
-    def by_distance() -> Iterator[list[int]]:
-        yield []
-        heap = [(expected[0], [0])]
-        while heap:
-            _, crossed = heapq.heappop(heap)
-            # The nearest and the farthest boundary belong to the same slot, and so on inwards.
-            if not any(boundaries - 1 - boundary in crossed for boundary in crossed):
-                yield crossed
-            if (following := crossed[-1] + 1) < boundaries:
-                for successor in ([*crossed[:-1], following], [*crossed, following]):
-                    heapq.heappush(heap, (expected[successor].sum(), successor))
-
-    return np.array([np.isin(range(boundaries), crossed) for crossed in islice(by_distance(), count)], np.int64).T
+class VectorIndex:
+    """Stored vectors with their buckets, for any number of searches for ``k`` neighbours.
+
+    Attributes:
+        candidates: how many vectors the searches so far have met, in all tables together.
+    """
+
+    def __init__(self, vectors: DataFrame, k: int, hashing: Multiprobe = Multiprobe()):
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        # Ties go to the smaller id, so only the first few copies of a vector can ever be among a query's nearest.
+        copy_no = F.expr("dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id)")
+        vectors = settle(_usable(vectors).withColumn("copy", copy_no).where(f"copy <= {k + 1}").drop("copy")).rows
+        lengths = dict(vectors.groupBy("dimensions").count().collect())
+        self._k, self._family, self.candidates = k, _Family(hashing, lengths), 0
+        self._hashed = settle(self._family.with_buckets(vectors)).rows
+        entries = self._hashed.selectExpr("dimensions", "explode(buckets) AS bucket")
+        sizes = entries.groupBy("bucket", "dimensions").agg(F.count("*").alias("size"))
+        self._buckets = settle(sizes.withColumn("pieces", F.expr(f"ceil(4 * size * dimensions / {SEGMENT_VALUES})")))
+        values = hashing.tables * sum(dimensions * count for dimensions, count in lengths.items())
+        self._segments = max(math.ceil(values / SEGMENT_VALUES), vectors.sparkSession.sparkContext.defaultParallelism)
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """The result that ``nearest_neighbours`` describes."""
+        waiting = _usable(queries).selectExpr("*", "0L AS probed", "double(NULL) AS cosine")
+        best = waiting.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "cosine AS score").limit(0)
+        while (asking := settle(self._family.with_probes(waiting).where("size(buckets) > 0"))).count:
+            met = best.drop("rank").union(self._visit(asking.rows)).groupBy("query_id", "vec_id")
+            rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+            ranked = met.agg(F.max("score").alias("score")).selectExpr("query_id", rank, "vec_id", "score")
+            found = settle(ranked.where(F.col("rank") <= self._k))
+            last = found.where(F.col("rank") == self._k).select("query_id AS vec_id", "score AS cosine")
+            probed = F.expr(f"probed + size(buckets) div {self._family.hashing.tables}")
+            advanced = asking.rows.withColumn("probed", probed).drop("buckets", "cosine")
+            best, waiting = found.rows, lookup(advanced, last, "vec_id")
+        return best
+
+    def _visit(self, queries: DataFrame) -> DataFrame:
+        """The best few candidates of each query in each segment that holds one of its ``buckets``."""
+        routes = self._routed(queries.drop("embedding"), "explode(sequence(0, pieces - 1))")
+        per_segment = routes.groupBy("vec_id", "dimensions", "segment").agg(
+            F.collect_set("bucket").alias("bucket"), F.expr("sum(size / pieces) AS candidates")
+        )
+        asked = settle(per_segment, candidates=F.sum("candidates"))
+        self.candidates += round(asked.measures["candidates"] or 0)
+        blocks = F.ceil(F.sum("dimensions") / BLOCK_VALUES).alias("blocks")
+        visited = settle(asked.rows.groupBy("segment", "dimensions").agg(blocks), tasks=F.sum("blocks"))
+
+        indexed = self._routed(self._hashed, "pmod(xxhash64(vec_id), pieces)")
+        asking = lookup(queries.drop("buckets"), asked, ["vec_id", "dimensions"], "inner")
+        segments = _grouped(indexed, visited, "explode(sequence(0, blocks - 1))", "")
+        guests = _grouped(asking, visited, "pmod(xxhash64(vec_id), blocks)", "query_")
+        search = partial(_search, self._k)
+        return segments.cogroup(guests).applyInArrow(lambda a, b: search(a, b), from_arrow_schema(_NEIGHBOURS))
+
+    def _routed(self, rows: DataFrame, piece: str) -> DataFrame:
+        """A row for such a piece of each of the ``buckets`` that holds any vector, with the piece's ``segment``."""
+        entries = rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        filled = lookup(entries, self._buckets, ["bucket", "dimensions"]).where("size > 0")
+        segment = F.expr(f"pmod(shiftright(xxhash64(bucket), 1) + piece, {self._segments})")
+        return filled.withColumn("piece", F.expr(piece)).withColumn("segment", segment)
+
+
+@dataclass(frozen=True)
+class _Family:
+    """The hash tables for each length of vector, given how many vectors have it."""
+
+    hashing: Multiprobe
+    lengths: Mapping[int, int]
+
+    def with_buckets(self, vectors: DataFrame) -> DataFrame:
+        return self._with_keys(vectors, lambda tables, units, _: tables.buckets(units))
+
+    def with_probes(self, queries: DataFrame) -> DataFrame:
+        def probes(tables: HashTables, units: np.ndarray, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for unit, probed, cosine in zip(units, rows["probed"].to_pylist(), rows["cosine"].to_pylist()):
+                yield tables.further_probes(unit, probed, probed * PROBE_GROWTH or FIRST_PROBES, cosine).ravel()
+
+        return self._with_keys(queries, probes)
+
+    def _with_keys(self, rows: DataFrame, keys_of: KeyFunction) -> DataFrame:
+        """The rows of a known length, with their ``buckets``."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for dimensions in self.lengths.keys() & set(batch["dimensions"].unique().to_pylist()):
+                    own = batch.filter(pc.equal(batch["dimensions"], dimensions))
+                    tables = HashTables(self.hashing, dimensions, self.lengths[dimensions])
+                    values, norms = _matrix(own["embedding"])
+                    keys = list(keys_of(tables, values / norms[:, None], own))
+                    yield own.append_column("buckets", pa.array(keys, _KEYS))
+
+        return map_batches(rows, apply, to_arrow_schema(rows.schema).append(pa.field("buckets", _KEYS)))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS embedding")
+    """Single precision is kept for the shuffles; cosines are computed in double precision all the same."""
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("embedding")
+    typed = rows.select(F.expr("bigint(vec_id) AS vec_id"), embedding, F.size("embedding").alias("dimensions"))
     largest = "greatest(array_max(embedding), -array_min(embedding))"
     complete = "get(sort_array(embedding), 0) IS NOT NULL"
     return typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
 
 
-def _dealt(vectors: DataFrame, values_per_part: int) -> tuple[DataFrame, int]:
-    """Each vector with its number of ``dimensions`` and a ``part``, and the number of parts."""
-    parts = max(1, math.ceil((vectors.selectExpr("sum(size(embedding))").first()[0] or 0) / values_per_part))
-    return vectors.selectExpr("*", "size(embedding) AS dimensions", f"pmod(xxhash64(vec_id), {parts}) AS part"), parts
+def _grouped(rows: DataFrame, visited: Frozen, block: str, prefix: str) -> GroupedData:
+    """Rows by the task that they meet in. A prefix keeps the two sides apart when both come from the same table."""
+    meeting = ("segment", "dimensions", "block")
+    placed = lookup(rows, visited, meeting[:2]).where("blocks > 0").withColumn("block", F.expr(block))
+    named = placed.selectExpr(*(f"{name} AS {prefix}{name}" for name in ("vec_id", "embedding", "bucket", *meeting)))
+    # Meetings are small but take long, so adaptive execution must not put them together by their size.
+    keys = [prefix + name for name in meeting]
+    return named.repartition(min(2 * (visited.measures["tasks"] or 1), _MAX_TASKS), *keys).groupBy(*keys)
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and norms. Scaling by a power of two avoids overflow and changes no bit of a cosine."""
-    ids, values = table.column(0).to_numpy(), table.column(1).combine_chunks().flatten().to_numpy()
-    values = values.reshape(len(ids), -1)
+def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their norms. Scaling by a power of two avoids overflow and changes no bit of a cosine."""
+    values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return ids, values, np.sqrt(np.einsum("ij,ij->i", values, values))
+    return values, np.sqrt(np.einsum("ij,ij->i", values, values))
 
 
-def _search(segment: pa.Table, block: pa.Table, k: int, hashing: Multiprobe | None) -> list[pa.RecordBatch]:
+def _search(k: int, segment: pa.Table, block: pa.Table) -> pa.Table:
     if not len(segment) or not len(block):
-        return []
-    ids, vectors, norms = _matrix(segment)
-    tables = HashTables(vectors / norms[:, None], hashing) if hashing else None
+        return _NEIGHBOURS.empty_table()
+    ids, embeddings, buckets = (column.combine_chunks() for column in segment.sort_by("bucket").columns[:3])
+    ids, (vectors, norms), keys = ids.to_numpy(), _matrix(embeddings), buckets.to_numpy()
     # So many of the best rows are sure to hold k different ids.
-    enough = k + len(ids) - len(np.unique(ids))
-    query_ids, neighbours, cosines, candidates = [], [], [], []
-    for query_id, query, norm in zip(*_matrix(block)):
-        rows = np.flatnonzero(tables.candidates(query / norm)) if tables else np.arange(len(ids))
+    enough = k * np.unique(ids, return_counts=True)[1].max()
+
+    query_ids, queries, probes = (column.combine_chunks() for column in block.columns[:3])
+    askers, neighbours, cosines = [], [], []
+    for query_id, query, norm, wanted in zip(query_ids.to_pylist(), *_matrix(queries), probes):
+        low, high = (np.searchsorted(keys, wanted.values.to_numpy(), side) for side in ("left", "right"))
+        rows = ranges(low, high - low)
         if not len(rows := rows[ids[rows] != query_id]):
             continue
         # Unlike a matrix product, this sums every row in the same order, so that copies of a vector tie.
         best = _best(ids[rows], np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm), k, enough)
-        query_ids += [query_id] * len(best)
+        askers += [query_id] * len(best)
         neighbours += best
         cosines += best.values()
-        candidates += [len(rows), *[0] * (len(best) - 1)]
-    return [record_batch(_NEIGHBOURS, query_ids, neighbours, cosines, candidates)]
+    return pa.Table.from_batches([record_batch(_NEIGHBOURS, askers, neighbours, cosines)])
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int, enough: int) -> dict[int, float]:

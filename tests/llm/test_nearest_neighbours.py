@@ -6,7 +6,8 @@ import pytest
 
 from lakecull.llm import nearest_neighbours as search
 from lakecull.llm import queries
-from lakecull.llm.nearest_neighbours import HashTables, Multiprobe, measure_recall, nearest_neighbours
+from lakecull.llm.multiprobe import HashTables, Multiprobe
+from lakecull.llm.nearest_neighbours import VectorIndex, measure_recall, nearest_neighbours
 from tests.llm.corpora import cluttered, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -19,21 +20,36 @@ def clustered(count, dimensions=32):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_probes_start_at_home_and_move_outwards():
-    units = clustered(100)
-    keys, distances = HashTables(units, Multiprobe(tables=3, projections=6, probes=20)).probe_sequence(units[0])
-    assert len(set(keys.tolist())) == 60
-    assert (distances[:3] == 0).all() and distances[3] > 0 and (np.diff(distances) >= 0).all()
+def test_probes_start_at_home_reach_every_bucket_once_and_never_change_their_order():
+    unit, tables = clustered(20)[0], HashTables(Multiprobe(), 32, rows=4000)
+    keys, chances = tables.probe_sequence(unit, tables.buckets_per_table, cosine=0.9)
+    assert sorted(keys.ravel()) == list(range(3 * tables.buckets_per_table))
+    assert (keys[:, 0] == tables.buckets(unit[None])).all() and chances.sum(axis=1) == pytest.approx(1)
+    assert (tables.probe_sequence(unit, 20, cosine=0.1)[0] == keys[:, :20]).all()
 
 
-def test_more_probes_find_the_neighbours_among_few_candidates():
-    units, recalls, shares = clustered(4000), [], []
-    for probes in (1, 64):
-        tables = HashTables(units, Multiprobe(tables=6, projections=14, probes=probes))
-        found = [(tables.candidates(query), np.argsort(-units @ query)[1:6]) for query in units[::100]]
-        recalls.append(np.mean([candidates[nearest] for candidates, nearest in found]))
-        shares.append(np.mean([candidates for candidates, _ in found]))
-    assert recalls[0] < 0.6 and recalls[1] > 0.9 and shares[1] < 0.05
+def test_the_chances_of_buckets_are_those_of_real_neighbours():
+    random, met, expected = np.random.default_rng(0), [], []
+    for seed in range(400):
+        unit, aside = np.linalg.qr(random.standard_normal((32, 2)))[0].T
+        tables = HashTables(Multiprobe(seed=seed), 32, rows=50_000)
+        keys, chances = tables.probe_sequence(unit, 16, cosine=0.8)
+        met.append((keys == tables.buckets((0.8 * unit + 0.6 * aside)[None]).T).any(axis=1))
+        expected.append(chances.sum(axis=1))
+    assert np.mean(met) == pytest.approx(np.mean(expected), abs=0.04)
+
+
+def test_clustered_vectors_are_searched_among_a_shrinking_share_of_candidates(spark):
+    shares = []
+    for count in (4000, 32_000):
+        units = clustered(count)
+        vectors = table(spark, enumerate(units.tolist()), VECTORS)
+        index = VectorIndex(vectors, 5, Multiprobe(bucket_rows=32))
+        found = {(row.query_id, row.vec_id) for row in index.search(vectors.where("vec_id % 100 = 0")).collect()}
+        true = {(at, to) for at in range(0, count, 100) for to in np.argsort(-units @ units[at])[1:6]}
+        assert len(found & true) >= 0.9 * len(true)
+        shares.append(index.candidates / (count * count / 100))
+    assert shares[1] < 0.6 * shares[0] and shares[1] < 0.15
 
 
 def test_segments_and_blocks_together_find_the_nearest(spark, monkeypatch):
@@ -49,19 +65,23 @@ def test_segments_and_blocks_together_find_the_nearest(spark, monkeypatch):
     assert len(found) == 24 * 3 and measure_recall(vectors, asked, 3) == 1
 
 
-def test_the_result_does_not_depend_on_the_number_of_segments(spark, monkeypatch):
-    units, hashing = clustered(1200), Multiprobe(tables=2, projections=12, probes=16)
-    tables, expected, starved = HashTables(units, hashing), [], 0
+def test_the_result_is_that_of_plain_probing_whatever_the_segments_and_pieces(spark, monkeypatch):
+    units, hashing = clustered(1200), Multiprobe(tables=1, bucket_rows=1, recall=0.5)
+    tables, expected, starved = HashTables(hashing, 32, len(units)), [], 0
+    buckets = tables.buckets(units).ravel()
     for query in range(0, len(units), 25):
-        others = np.arange(len(units)) != query
-        probed = others & tables.candidates(units[query])
-        starved += (too_few := probed.sum() < 3 * search.CANDIDATES_PER_NEIGHBOUR)
-        rows = np.flatnonzero(others if too_few else probed)
-        nearest = rows[np.argsort(-units[rows] @ units[query])[:3]]
+        visited, cosine, most = [], None, search.FIRST_PROBES
+        while further := tables.further_probes(units[query], len(visited), most, cosine)[0].tolist():
+            visited += further
+            rows = np.flatnonzero(np.isin(buckets, visited) & (np.arange(len(units)) != query))
+            nearest, most = rows[np.argsort(-units[rows] @ units[query])[:3]], search.PROBE_GROWTH * len(visited)
+            cosine = units[nearest[2]] @ units[query] if len(nearest) == 3 else None
+            starved += cosine is None
         expected += [(query, rank, vec_id) for rank, vec_id in enumerate(nearest, 1)]
-    assert 0 < starved < len(expected) // 3
+    assert starved and len(expected) == 3 * 48
 
     monkeypatch.setattr(search, "SEGMENT_VALUES", 32 * 40)
+    monkeypatch.setattr(search, "_MAX_TASKS", 8)
     vectors = table(spark, enumerate(units.tolist()), VECTORS)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), 3, hashing)
     assert sorted(row[:3] for row in found.collect()) == expected
@@ -69,7 +89,7 @@ def test_the_result_does_not_depend_on_the_number_of_segments(spark, monkeypatch
 
 def test_many_rows_of_one_id_do_not_leave_a_query_short(spark):
     vectors = table(spark, [(0, [1.0, 0.0]), *[(1, [1.0, 0.0])] * 40, (2, [-1.0, 0.0])], VECTORS)
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 2, Multiprobe(tables=1, probes=1))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), 2, Multiprobe(tables=1, bucket_rows=8))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0), (0, 2, 2, -1.0)]
 
 
