@@ -5,14 +5,14 @@ are merged and ranked by their exact cosine. The search goes in a few rounds: th
 query how much further it has to probe, so a query with close neighbours stops after a few buckets however many vectors
 there are, and the recall holds on vectors without any structure too.
 
-Buckets are gathered into segments of a bounded size. A crowded bucket is cut into pieces, and a segment that many
-queries visit is copied for each block of them.
+Buckets are hashed into segments, and a query travels once to each segment that has any of its buckets. A segment that
+a crowded bucket has swollen is cut into pieces, and one that many queries visit is copied for each block of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from lakecull.llm.arrays import ranges
+from lakecull.llm.arrays import groups, mix, offsets_of, ranges, share_of
 from lakecull.llm.multiprobe import HashTables, Multiprobe
 from lakecull.llm.tables import settle
 from lakecull.llm.tasks import map_batches, record_batch
@@ -35,12 +35,15 @@ SEGMENT_VALUES, BLOCK_VALUES = 1024**2, 128 * 1024
 # The buckets per table that a query visits in the first round, and by what factor that may grow in each further one.
 FIRST_PROBES, PROBE_GROWTH = 4, 64
 
-_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_KEYS = pa.list_(pa.int64())
-_MAX_TASKS = 65_536
+_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "met": pa.int64()})
+_ENTRIES = pa.schema({"segment": pa.int64(), "bucket": pa.int64()})
+# Each query ``leads`` with one of its visits, which carries it into the next round.
+_VISITS = pa.schema({"segment": pa.int64(), "bucket": pa.list_(pa.int64()), "reach": pa.int64(), "leads": pa.bool_()})
+_SEGMENT = ("segment", "dimensions")
+_MAX_TASKS, _ROUTED_AT_ONCE = 65_536, 256
 
-# Takes the tables, unit vectors and rows of one length; gives the keys of some buckets for each row.
-KeyFunction = Callable[[HashTables, np.ndarray, pa.RecordBatch], Iterable[np.ndarray]]
+# Takes the tables, unit vectors and rows of one length; gives the places of rows to repeat, then their new columns.
+Router = Callable[[HashTables, np.ndarray, pa.RecordBatch], tuple]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing: Multiprobe = Multiprobe()) -> DataFrame:
@@ -79,85 +82,87 @@ class VectorIndex:
         copy_no = F.expr("dense_rank() OVER (PARTITION BY embedding ORDER BY vec_id)")
         vectors = settle(_usable(vectors).withColumn("copy", copy_no).where(f"copy <= {k + 1}").drop("copy")).rows
         lengths = dict(vectors.groupBy("dimensions").count().collect())
-        self._k, self._family, self.candidates = k, _Family(hashing, lengths), 0
-        self._hashed = settle(self._family.with_buckets(vectors)).rows
-        entries = self._hashed.selectExpr("dimensions", "explode(buckets) AS bucket")
-        sizes = entries.groupBy("bucket", "dimensions").agg(F.count("*").alias("size"))
-        self._buckets = settle(sizes.withColumn("pieces", F.expr(f"ceil(4 * size * dimensions / {SEGMENT_VALUES})")))
         values = hashing.tables * sum(dimensions * count for dimensions, count in lengths.items())
-        self._segments = max(math.ceil(values / SEGMENT_VALUES), vectors.sparkSession.sparkContext.defaultParallelism)
+        segments = max(math.ceil(values / SEGMENT_VALUES), vectors.sparkSession.sparkContext.defaultParallelism)
+        self._k, self._routing, self.candidates = k, _Routing(hashing, lengths, segments), 0
+        self._entries = settle(self._routing.entries(vectors)).rows
+        pieces = F.ceil(F.sum("dimensions") / (2 * SEGMENT_VALUES)).alias("pieces")
+        self._pieces = settle(self._entries.groupBy(*_SEGMENT).agg(pieces))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The result that ``nearest_neighbours`` describes."""
         waiting = _usable(queries).selectExpr("*", "0L AS probed", "double(NULL) AS cosine")
         best = waiting.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "cosine AS score").limit(0)
-        while (asking := settle(self._family.with_probes(waiting).where("size(buckets) > 0"))).count:
-            met = best.drop("rank").union(self._visit(asking.rows)).groupBy("query_id", "vec_id")
+        while (visits := settle(self._routing.visits(waiting))).count:
+            offers = best.selectExpr("query_id", "vec_id", "score", "0L AS met").union(self._meet(visits.rows))
+            merged = offers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.sum("met").alias("met"))
             rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-            ranked = met.agg(F.max("score").alias("score")).selectExpr("query_id", rank, "vec_id", "score")
-            found = settle(ranked.where(F.col("rank") <= self._k))
+            met = "sum(met) OVER (PARTITION BY query_id) AS met"
+            ranked = merged.selectExpr("query_id", rank, "vec_id", "score", met).where(F.col("rank") <= self._k)
+            found = settle(ranked, met=F.expr("sum(if(rank = 1, met, 0))"))
+            self.candidates += found.measures["met"] or 0
+
             last = found.where(F.col("rank") == self._k).select("query_id AS vec_id", "score AS cosine")
-            probed = F.expr(f"probed + size(buckets) div {self._family.hashing.tables}")
-            advanced = asking.rows.withColumn("probed", probed).drop("buckets", "cosine")
-            best, waiting = found.rows, lookup(advanced, last, "vec_id")
+            advanced = visits.rows.where("leads").selectExpr("vec_id", "embedding", "dimensions", "reach AS probed")
+            best, waiting = found.rows.drop("met"), lookup(advanced, last, "vec_id")
         return best
 
-    def _visit(self, queries: DataFrame) -> DataFrame:
-        """The best few candidates of each query in each segment that holds one of its ``buckets``."""
-        routes = self._routed(queries.drop("embedding"), "explode(sequence(0, pieces - 1))")
-        per_segment = routes.groupBy("vec_id", "dimensions", "segment").agg(
-            F.collect_set("bucket").alias("bucket"), F.expr("sum(size / pieces) AS candidates")
-        )
-        asked = settle(per_segment, candidates=F.sum("candidates"))
-        self.candidates += round(asked.measures["candidates"] or 0)
-        blocks = F.ceil(F.sum("dimensions") / BLOCK_VALUES).alias("blocks")
-        visited = settle(asked.rows.groupBy("segment", "dimensions").agg(blocks), tasks=F.sum("blocks"))
-
-        indexed = self._routed(self._hashed, "pmod(xxhash64(vec_id), pieces)")
-        asking = lookup(queries.drop("buckets"), asked, ["vec_id", "dimensions"], "inner")
-        segments = _grouped(indexed, visited, "explode(sequence(0, blocks - 1))", "")
-        guests = _grouped(asking, visited, "pmod(xxhash64(vec_id), blocks)", "query_")
+    def _meet(self, visits: DataFrame) -> DataFrame:
+        """The best few candidates of each visit in each piece of its segment, and how many it has ``met`` there."""
+        blocks = visits.groupBy(*_SEGMENT).agg(F.ceil(F.sum("dimensions") / BLOCK_VALUES).alias("blocks"))
+        visited = settle(lookup(blocks, self._pieces, _SEGMENT, "inner"), tasks=F.expr("sum(blocks * pieces)"))
+        one, every = "pmod(xxhash64(vec_id), {})".format, "explode(sequence(0, {} - 1))".format
+        hosts = _grouped(self._entries, visited, "", piece=one("pieces"), block=every("blocks"))
+        guests = _grouped(visits, visited, "query_", piece=every("pieces"), block=one("blocks"))
         search = partial(_search, self._k)
-        return segments.cogroup(guests).applyInArrow(lambda a, b: search(a, b), from_arrow_schema(_NEIGHBOURS))
-
-    def _routed(self, rows: DataFrame, piece: str) -> DataFrame:
-        """A row for such a piece of each of the ``buckets`` that holds any vector, with the piece's ``segment``."""
-        entries = rows.withColumn("bucket", F.explode("buckets")).drop("buckets")
-        filled = lookup(entries, self._buckets, ["bucket", "dimensions"]).where("size > 0")
-        segment = F.expr(f"pmod(shiftright(xxhash64(bucket), 1) + piece, {self._segments})")
-        return filled.withColumn("piece", F.expr(piece)).withColumn("segment", segment)
+        return hosts.cogroup(guests).applyInArrow(lambda a, b: search(a, b), from_arrow_schema(_NEIGHBOURS))
 
 
 @dataclass(frozen=True)
-class _Family:
-    """The hash tables for each length of vector, given how many vectors have it."""
+class _Routing:
+    """Where vectors and queries go, given how many vectors have each length."""
 
     hashing: Multiprobe
     lengths: Mapping[int, int]
-
-    def with_buckets(self, vectors: DataFrame) -> DataFrame:
-        return self._with_keys(vectors, lambda tables, units, _: tables.buckets(units))
-
-    def with_probes(self, queries: DataFrame) -> DataFrame:
-        def probes(tables: HashTables, units: np.ndarray, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for unit, probed, cosine in zip(units, rows["probed"].to_pylist(), rows["cosine"].to_pylist()):
-                yield tables.further_probes(unit, probed, probed * PROBE_GROWTH or FIRST_PROBES, cosine).ravel()
-
-        return self._with_keys(queries, probes)
-
-    def _with_keys(self, rows: DataFrame, keys_of: KeyFunction) -> DataFrame:
-        """The rows of a known length, with their ``buckets``."""
+    segments: int
+
+    def entries(self, vectors: DataFrame) -> DataFrame:
+        """Each vector once per table."""
+        return self._routed(vectors, self._entries, _ENTRIES)
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each query once per segment that has any of its next buckets; no row if it has probed enough."""
+        return self._routed(queries, self._visits, _VISITS)
+
+    def _entries(self, tables: HashTables, units: np.ndarray, _: pa.RecordBatch) -> tuple:
+        buckets = tables.buckets(units).ravel()
+        return np.arange(len(units)).repeat(self.hashing.tables), share_of(mix(buckets), self.segments), buckets
+
+    def _visits(self, tables: HashTables, units: np.ndarray, rows: pa.RecordBatch) -> tuple:
+        parts = []
+        for place, (probed, cosine) in enumerate(zip(rows["probed"].to_pylist(), rows["cosine"].to_pylist())):
+            probes = tables.further_probes(units[place], probed, probed * PROBE_GROWTH or FIRST_PROBES, cosine)
+            segments = share_of(mix(probes.ravel()), self.segments)
+            order, starts, lengths = groups(segments)
+            own, reach = np.full(len(starts), place), np.full(len(starts), probed + probes.shape[1])
+            parts.append((own, segments[order[starts]], probes.ravel()[order], lengths, reach, starts == 0))
+        places, segments, buckets, lengths, reaches, leads = map(np.concatenate, zip(*parts))
+        return places, segments, pa.ListArray.from_arrays(offsets_of(lengths), buckets), reaches, leads
+
+    def _routed(self, rows: DataFrame, route: Router, added: pa.Schema) -> DataFrame:
+        schema = pa.schema([*to_arrow_schema(rows.schema.toNullable()), *added])
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for dimensions in self.lengths.keys() & set(batch["dimensions"].unique().to_pylist()):
-                    own = batch.filter(pc.equal(batch["dimensions"], dimensions))
                     tables = HashTables(self.hashing, dimensions, self.lengths[dimensions])
-                    values, norms = _matrix(own["embedding"])
-                    keys = list(keys_of(tables, values / norms[:, None], own))
-                    yield own.append_column("buckets", pa.array(keys, _KEYS))
+                    alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
+                    for some in (alike.slice(at, _ROUTED_AT_ONCE) for at in range(0, len(alike), _ROUTED_AT_ONCE)):
+                        values, norms = _matrix(some["embedding"])
+                        places, *columns = route(tables, values / norms[:, None], some)
+                        yield record_batch(schema, *some.take(places).columns, *columns)
 
-        return map_batches(rows, apply, to_arrow_schema(rows.schema).append(pa.field("buckets", _KEYS)))
+        return map_batches(rows, apply, schema)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -170,14 +175,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
 
 
-def _grouped(rows: DataFrame, visited: Frozen, block: str, prefix: str) -> GroupedData:
-    """Rows by the task that they meet in. A prefix keeps the two sides apart when both come from the same table."""
-    meeting = ("segment", "dimensions", "block")
-    placed = lookup(rows, visited, meeting[:2]).where("blocks > 0").withColumn("block", F.expr(block))
-    named = placed.selectExpr(*(f"{name} AS {prefix}{name}" for name in ("vec_id", "embedding", "bucket", *meeting)))
+def _grouped(rows: DataFrame, visited: Frozen, prefix: str, **parts: str) -> GroupedData:
+    """Rows by the meeting that they go to. A prefix keeps the two sides apart when both come from the same table."""
+    placed = lookup(rows, visited, _SEGMENT, "inner").withColumns({name: F.expr(it) for name, it in parts.items()})
+    names = "vec_id", "embedding", "bucket", *_SEGMENT, *parts
+    named = placed.selectExpr(*(f"{name} AS {prefix}{name}" for name in names))
     # Meetings are small but take long, so adaptive execution must not put them together by their size.
-    keys = [prefix + name for name in meeting]
-    return named.repartition(min(2 * (visited.measures["tasks"] or 1), _MAX_TASKS), *keys).groupBy(*keys)
+    tasks, meeting = min(visited.measures["tasks"] or 1, _MAX_TASKS), named.columns[3:]
+    return named.repartition(tasks, *meeting).groupBy(*meeting)
 
 
 def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +201,7 @@ def _search(k: int, segment: pa.Table, block: pa.Table) -> pa.Table:
     enough = k * np.unique(ids, return_counts=True)[1].max()
 
     query_ids, queries, probes = (column.combine_chunks() for column in block.columns[:3])
-    askers, neighbours, cosines = [], [], []
+    askers, neighbours, cosines, met = [], [], [], []
     for query_id, query, norm, wanted in zip(query_ids.to_pylist(), *_matrix(queries), probes):
         low, high = (np.searchsorted(keys, wanted.values.to_numpy(), side) for side in ("left", "right"))
         rows = ranges(low, high - low)
@@ -207,7 +212,8 @@ def _search(k: int, segment: pa.Table, block: pa.Table) -> pa.Table:
         askers += [query_id] * len(best)
         neighbours += best
         cosines += best.values()
-    return pa.Table.from_batches([record_batch(_NEIGHBOURS, askers, neighbours, cosines)])
+        met += [len(rows), *[0] * (len(best) - 1)]
+    return pa.Table.from_batches([record_batch(_NEIGHBOURS, askers, neighbours, cosines, met)])
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int, enough: int) -> dict[int, float]:
