@@ -1,59 +1,94 @@
 """Read-only maps from 64-bit hashes to small tuples, stored as sorted arrays that workers memory-map.
 
-A shard is an Arrow file. Its hashes are sorted, so their leading bits follow from a directory of buckets and only 32
-more are stored. Values are numbers into a list of the distinct tuples. An entry thus takes six or seven bytes, and
-about one absent key in 200 million is taken for a present one, whatever the size of the map.
+A map is built in shards, each small enough for a task. Within a shard, hashes are sorted, so their leading bits follow
+from a directory of buckets and only 32 more are stored. Values are numbers into a list of the distinct tuples. An entry
+thus takes six or seven bytes, and about one absent key in 200 million is taken for a present one, whatever the size of
+the map. An exact map stores all 64 bits.
+
+The arrays of many shards are then laid end to end in one file, where a batch of keys is looked up in all of them at
+once. The steps of a lookup grow with the number of files, of which there is one per billion keys or so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 
-from lakecull.llm.arrays import groups, hash_rows, mix, narrowed, offsets_of, runs, share_of, sort_order
+from lakecull.llm.arrays import groups, hash_rows, mix, narrowed, offsets_of, share_of, sort_order
 from lakecull.llm.shared_files import exists, memory_map, publishing
 from lakecull.sources.files import join_path
 
 _KEYS_PER_BUCKET = 8
 # Well below the number of mappings that an operating system grants a process.
-_MAPPED_SHARDS = 16_384
-
-
-@dataclass(frozen=True)
-class _Shard:
-    directory: np.ndarray
-    # Item i holds the stored bits of entry i and of as many following ones as the largest bucket has.
-    stretches: np.ndarray
-    codes: np.ndarray
-    tuples: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are present, and their codes."""
-        hashes = mix(keys)
-        first = self.directory[share_of(hashes, len(self.directory))].astype(np.int64)
-        width = self.stretches.itemsize // 4
-        equal = self.stretches[first].view(np.uint32) == hashes.astype(np.uint32).repeat(width)
-        present, steps = np.divmod(np.flatnonzero(equal), width)
-        return present, self.codes.take(first[present] + steps, mode="clip")
+_MAPPED_FILES = 16_384
+# So many keys are compared with their buckets at once, which takes a few MB.
+_KEYS_AT_ONCE = 32 * 1024
+_PARTS = ("directory", "hashes", "codes", "tuples")
 
 
 @dataclass(frozen=True)
 class HashArrays:
     """A map in a folder, with ``fields`` non-negative integers per key. Shards divide the range of the keys evenly.
 
-    Even a shard without keys has a file, so reading one that was lost raises ``FileNotFoundError``.
+    Even a range without keys has a file, so reading one that was lost raises ``FileNotFoundError``.
     """
 
     folder: str
     shards: int
     fields: int
+    exact: bool = False
+    shards_per_file: int = 1024
+
+    @property
+    def files(self) -> int:
+        return math.ceil(self.shards / self.shards_per_file)
+
+    def location(self, file: int) -> str:
+        return join_path(self.folder, f"part-{file:05d}.arrays")
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """A row of values for each key; zeros where it is absent."""
+        files, shards = np.divmod(share_of(keys, self.shards), self.shards_per_file)
+        (order, starts, lengths), found = groups(files), np.zeros((len(keys), self.fields), np.int64)
+        for start, stop in zip(starts, starts + lengths):
+            stored = _open(self.location(files[order[start]]), self.fields)
+            for rows in np.split(order[start:stop], range(_KEYS_AT_ONCE, stop - start, _KEYS_AT_ONCE)):
+                present, values = stored.find(shards[rows], mix(keys[rows]))
+                found[rows[present]] = values
+        return found
+
+
+@dataclass(frozen=True)
+class Shards:
+    """The shards ``of`` a map while it is being built, in a folder of their own. Every step may be run again."""
+
+    of: HashArrays
+    folder: str
 
     def write(self, shard: int, keys: np.ndarray, values: Sequence[np.ndarray]) -> None:
-        """Store all distinct keys of one shard. A task that runs again writes the same file again."""
+        """Store all distinct keys of one shard. A shard that is never written has none."""
+        _write(self._location(shard), {name: [part] for name, part in self._arrays(keys, values).items()})
+
+    def join(self, file: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Write one file of the map. For each of its shards, give the distinct rows of values and their key counts."""
+        nothing, per_file = np.zeros(0, np.uint64), self.of.shards_per_file
+        empty = self._arrays(nothing, [nothing] * self.of.fields)
+        locations = map(self._location, range(self.of.shards)[file * per_file : (file + 1) * per_file])
+        shards = [_read(location) if exists(location) else empty for location in locations]
+        widest = max(np.diff(it["directory"], append=len(it["codes"])).max() for it in shards)
+        parts = {name: [shard[name] for shard in shards] for name in _PARTS}
+        sizes = {f"{name} sizes": [np.array(list(map(len, own)))] for name, own in parts.items()}
+        # A lookup reads as many hashes as the widest bucket has, wherever it starts.
+        parts["hashes"].append(np.zeros(max(int(widest), 1), empty["hashes"].dtype))
+        _write(self.of.location(file), parts | sizes)
+        return [(it["tuples"].reshape(-1, self.of.fields).astype(np.int64), np.bincount(it["codes"])) for it in shards]
+
+    def _arrays(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
         by_value, starts, lengths = groups(hash_rows(values))
         tuples = np.column_stack([column[by_value[starts]] for column in values])
         codes = np.empty(len(keys), np.int64)
@@ -61,50 +96,60 @@ class HashArrays:
 
         hashes, buckets = mix(keys), len(keys) // _KEYS_PER_BUCKET + 1
         order, sizes = sort_order(hashes), np.bincount(share_of(hashes, buckets), minlength=buckets)
-        arrays = {
+        return {
             "directory": narrowed(offsets_of(sizes)[:-1]),
-            "hashes": np.pad(hashes[order].astype(np.uint32), (0, sizes.max()), mode="edge"),
+            "hashes": hashes[order].astype(np.uint64 if self.of.exact else np.uint32),
             "codes": narrowed(codes[order]),
             "tuples": narrowed(tuples.ravel()),
         }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(it)], it) for name, it in arrays.items()})
-        with publishing(self._location(shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-            writer.write_batch(batch)
-
-    def write_empty_if_absent(self, shard: int) -> None:
-        """Store a shard that no key has reached."""
-        if not exists(self._location(shard)):
-            nothing = np.zeros(0, np.uint64)
-            self.write(shard, nothing, [nothing] * self.fields)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """A row of values for each key; zeros where it is absent."""
-        shards, found = share_of(keys, self.shards), [np.zeros((1, self.fields), np.uint8)]
-        order, answers, answered = np.argsort(narrowed(shards), kind="stable"), np.zeros(len(keys), np.int64), 1
-        for start, length in zip(*runs(shards[order])):
-            rows = order[start : start + length]
-            if stored := _open(self._location(shards[rows[0]]), self.fields):
-                present, codes = stored.find(keys[rows])
-                answers[rows[present]] = np.arange(answered, answered := answered + len(codes))
-                found.append(stored.tuples.take(codes, axis=0))
-        return np.concatenate(found, dtype=np.int64, casting="unsafe").take(answers, axis=0)
-
-    def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows of values in one shard, and how many keys have each."""
-        if stored := _open(self._location(shard), self.fields):
-            return stored.tuples.astype(np.int64), np.bincount(stored.codes)
-        return np.zeros((0, self.fields), np.int64), np.zeros(0, np.int64)
 
     def _location(self, shard: int) -> str:
-        return join_path(self.folder, f"shard-{shard:07d}.arrow")
-
-
-@lru_cache(_MAPPED_SHARDS)
-def _open(location: str, fields: int) -> _Shard | None:
-    """A mapped shard, or None if it has no keys."""
-    batch = pa.ipc.open_file(memory_map(location)).get_batch(0)
-    directory, hashes, codes, tuples = (column.values.to_numpy() for column in batch.columns)
-    if not len(codes):
-        return None
-    stretches = np.ndarray(len(codes) + 1, f"V{4 * (len(hashes) - len(codes))}", hashes, strides=(4,))
-    return _Shard(directory, stretches, codes, tuples.reshape(-1, fields))
+        return join_path(self.folder, f"shard-{shard:07d}.arrays")
+
+
+class _MappedFile:
+    def __init__(self, arrays: Mapping[str, np.ndarray], fields: int):
+        self._directory, self._codes, hashes = arrays["directory"], arrays["codes"], arrays["hashes"]
+        self._tuples, self._hash_type = arrays["tuples"].reshape(-1, fields), hashes.dtype
+        self._buckets = arrays["directory sizes"].astype(np.uint64)
+        self._first_bucket, self._first_entry = offsets_of(arrays["directory sizes"]), offsets_of(arrays["codes sizes"])
+        self._first_tuple = offsets_of(arrays["tuples sizes"]) // fields
+        self._width = len(hashes) - len(self._codes)
+        # Item i holds the hash of entry i and of as many following ones as the widest bucket has.
+        item = f"V{hashes.itemsize * self._width}"
+        self._stretches = np.ndarray(len(self._codes) + 1, item, hashes, strides=(hashes.itemsize,))
+
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are present in their shards, and their values."""
+        buckets = self._first_bucket[shards] + share_of(hashes, self._buckets[shards])
+        first = self._first_entry[shards] + self._directory[buckets]
+        equal = self._stretches[first].view(self._hash_type) == hashes.astype(self._hash_type).repeat(self._width)
+        present, steps = np.divmod(np.flatnonzero(equal), self._width)
+        entries, shards = first[present] + steps, shards[present]
+        own = entries < self._first_entry[shards + 1]
+        return present[own], self._tuples.take(self._first_tuple[shards[own]] + self._codes[entries[own]], axis=0)
+
+
+@lru_cache(_MAPPED_FILES)
+def _open(location: str, fields: int) -> _MappedFile:
+    return _MappedFile(_read(location), fields)
+
+
+def _write(location: str, parts: Mapping[str, Sequence[np.ndarray]]) -> None:
+    """Store each array, piece by piece and aligned to eight bytes, then a table of contents and that table's length."""
+    contents = {}
+    with publishing(location) as stream:
+        for name, pieces in parts.items():
+            dtype = np.result_type(*{piece.dtype for piece in pieces})
+            contents[name] = dtype.str, sum(map(len, pieces)), stream.tell()
+            for piece in pieces:
+                stream.write(piece.astype(dtype).tobytes())
+            stream.write(bytes(-stream.tell() % 8))
+        listing = json.dumps(contents).encode()
+        stream.write(listing + len(listing).to_bytes(8))
+
+
+def _read(location: str) -> dict[str, np.ndarray]:
+    mapped = memory_map(location)
+    contents = json.loads(bytes(mapped[-8 - int.from_bytes(mapped[-8:]) : -8]))
+    return {name: np.frombuffer(mapped, *place) for name, place in contents.items()}

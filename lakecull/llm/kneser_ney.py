@@ -2,7 +2,8 @@
 
 Spark counts every n-gram of the training texts; none is pruned. The counts of each order are sharded by a hash of the
 whole n-gram, so no frequent word or context is hot, and each shard passes the continuation counts and context totals
-of the next lower order on. Shards are stored as sorted hash arrays, which scoring tasks memory-map.
+of the next lower order on. Shards are stored as sorted hash arrays and joined into a few large files, which scoring
+tasks memory-map.
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. Words are told apart by a 64-bit hash.
 """
@@ -10,6 +11,7 @@ Tokens are the words of a text, with A to Z in lower case, and one end token. Wo
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from operator import itemgetter
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from lakecull.errors import DestinationError
 from lakecull.llm.arrays import groups, hash_rows, mix, offsets_of, ranges, sort_order
 from lakecull.llm.bundles import BUNDLES, Records, Sharding
-from lakecull.llm.hash_arrays import HashArrays
+from lakecull.llm.hash_arrays import HashArrays, Shards
 from lakecull.llm.tables import settle, shard_count
 from lakecull.llm.tasks import annotate, map_batches, map_texts, record_batch, rows_of
 from lakecull.llm.words import Words
@@ -136,19 +138,22 @@ def train_kneser_ney(documents: DataFrame, order: int = 3, folder: str | None =
     if files.names(folder):
         raise DestinationError(f"{folder} is not empty")
     shards = shard_count(documents, TEXT_BYTES_PER_SHARD)
-    vocabulary, *grams = tables = _tables(files.canonical(folder), order, shards)
+    vocabulary, *grams = _tables(files.canonical(folder), order, shards)
+
+    with _drafts(files, folder, [vocabulary]) as drafts:
+        words = Sharding(vocabulary.shards, itemgetter(0), partial(_add_up, 1))
+        word_counts = map_texts(documents, lambda texts: words.bundles(_with_ones([_tokens(texts)[0]])), BUNDLES)
+        settle(words.reduce(word_counts, partial(_store_words, *drafts), BUNDLES))
+        stored = _finish(spark, drafts)
+
+    with _drafts(files, folder, grams) as drafts:
+        steps = {n: Sharding(it.shards, partial(_gram_keys, n), partial(_add_up, n)) for n, it in enumerate(grams, 1)}
+        counts = map_texts(documents, lambda texts: steps[order].bundles(_grams(vocabulary, order, texts)), BUNDLES)
+        for n in range(order, 0, -1):
+            counts = steps[n].reduce(counts, partial(_store_grams, n, drafts[n - 1], steps.get(n - 1)), BUNDLES)
+        settle(counts)
+        stored += _finish(spark, drafts)
 
-    words = Sharding(vocabulary.shards, itemgetter(0), partial(_add_up, 1))
-    word_counts = map_texts(documents, lambda texts: words.bundles(_with_ones([_tokens(texts)[0]])), BUNDLES)
-    settle(words.reduce(word_counts, partial(_store_words, vocabulary), BUNDLES))
-
-    steps = {n: Sharding(it.shards, partial(_gram_keys, n), partial(_add_up, n)) for n, it in enumerate(grams, 1)}
-    counts = map_texts(documents, lambda texts: steps[order].bundles(_grams(vocabulary, order, texts)), BUNDLES)
-    for n in range(order, 0, -1):
-        counts = steps[n].reduce(counts, partial(_store_grams, n, grams[n - 1], steps.get(n - 1)), BUNDLES)
-    settle(counts)
-
-    stored = _tally(spark, tables)
     if not _adds_up(*stored):
         raise DestinationError(f"{folder} lacks some counts: it is not shared, or the documents changed meanwhile")
     tallies = [{name: it for name, it in asdict(table).items() if name != "arrays"} for table in stored]
@@ -157,14 +162,24 @@ def train_kneser_ney(documents: DataFrame, order: int = 3, folder: str | None =
 
 
 def _tables(folder: str, order: int, shards: int) -> list[HashArrays]:
-    """The vocabulary and the n-grams of each order. Single words repeat so much that they need fewer shards."""
+    """The vocabulary and the n-grams of each order. Single words repeat so much that they need fewer shards.
+
+    Only the vocabulary keeps whole hashes. A rare mistaken n-gram barely moves a score, but a word is known or not.
+    """
     few = shards // 4 + 1
-    return [HashArrays(join_path(folder, "words"), few, 2)] + [
+    return [HashArrays(join_path(folder, "words"), few, 2, exact=True)] + [
         HashArrays(join_path(folder, f"{n}-grams"), shards if n > 1 else few, 1 if n == order else 5)
         for n in range(1, order + 1)
     ]
 
 
+@contextmanager
+def _drafts(files: FileSystem, folder: str, tables: Sequence[HashArrays]) -> Iterator[list[Shards]]:
+    """Places for the shards of some tables, in a new folder that is removed afterwards."""
+    with files.temporary_folder(files.canonical(folder), "shards-") as drafts:
+        yield [Shards(table, join_path(drafts, str(number))) for number, table in enumerate(tables)]
+
+
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the number of tokens of each text."""
     words = Words.of(texts, lower=True)
@@ -215,17 +230,17 @@ def _add_up(width: int, records: Records) -> Records:
     return merged
 
 
-def _store_words(vocabulary: HashArrays, shard: int, records: Records) -> tuple[list[int], list[bytes]]:
+def _store_words(vocabulary: Shards, shard: int, records: Records) -> tuple[list[int], list[bytes]]:
     """Frequent words get low ids, which makes the n-grams much smaller to shuffle."""
     hashes, counts = _add_up(1, records)
     ids = np.empty(len(hashes), np.uint64)
-    ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(ids)) * vocabulary.shards + shard + _FIRST_WORD_ID
+    ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(ids)) * vocabulary.of.shards + shard + _FIRST_WORD_ID
     vocabulary.write(shard, hashes, [counts, ids])
     return [], []
 
 
 def _store_grams(
-    order: int, table: HashArrays, lower: Sharding | None, shard: int, records: Records
+    order: int, table: Shards, lower: Sharding | None, shard: int, records: Records
 ) -> tuple[list[int], list[bytes]]:
     """Store a shard. Each n-gram that occurs continues its suffix and follows its prefix in the next lower order."""
     records = _add_up(order, records)
@@ -245,21 +260,19 @@ def _adds_up(vocabulary: Counts, *grams: Counts) -> bool:
     return [table.total for table in grams] == [*(table.keys for table in grams[1:]), vocabulary.total]
 
 
-def _tally(spark: SparkSession, tables: Sequence[HashArrays]) -> list[Counts]:
-    """Complete the tables with their empty shards, and sum up what they hold."""
+def _finish(spark: SparkSession, drafts: Sequence[Shards]) -> list[Counts]:
+    """Join the shards of some tables into their files, with a task for each, and sum up what they hold."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(tables), len(_TALLIES) - 1), np.int64)
-        for (shard,) in rows_of(batches):
-            for row, table in zip(sums, tables):
-                if shard >= table.shards:
-                    continue
-                table.write_empty_if_absent(shard)
-                values, keys = table.histogram(shard)
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(drafts), len(_TALLIES) - 1), np.int64)
+        for (task,) in rows_of(batches):
+            table, file = work[task]
+            for values, keys in drafts[table].join(file):
                 counts = values[:, 0]
-                row += keys @ (counts > 0), keys @ counts, *(keys @ (counts == n) for n in (1, 2, 3, 4))
-        yield record_batch(_TALLIES, range(len(tables)), *sums.T)
+                sums[table] += keys @ (counts > 0), keys @ counts, *(keys @ (counts == n) for n in (1, 2, 3, 4))
+        yield record_batch(_TALLIES, range(len(drafts)), *sums.T)
 
-    partial_sums = map_batches(spark.range(max(table.shards for table in tables)), count, _TALLIES)
+    work = [(table, file) for table, draft in enumerate(drafts) for file in range(draft.of.files)]
+    partial_sums = map_batches(spark.range(0, len(work), numPartitions=len(work)), join, _TALLIES)
     totals = partial_sums.groupBy("table").agg(*map(F.sum, _TALLIES.names[1:])).collect()
-    return [Counts(tables[number], keys, total, lowest) for number, keys, total, *lowest in sorted(totals)]
+    return [Counts(drafts[number].of, keys, total, lowest) for number, keys, total, *lowest in sorted(totals)]

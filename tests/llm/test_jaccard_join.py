@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lakecull.llm import jaccard_join
+from lakecull.llm import jaccard_join, queries
 from lakecull.llm.arrays import mix
 from lakecull.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from lakecull.llm.partenum import signatures
@@ -97,3 +97,12 @@ def test_odd_rows_and_columns_pass_through_the_filter(shuffling_spark):
 
 def test_no_documents_have_no_components(spark):
     assert JaccardJoin(table(spark, [])).components().isEmpty()
+
+
+def test_the_query_gives_the_components_of_the_true_links(spark, texts, true_links, tmp_path):
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents"))
+    roots = list(range(len(texts)))
+    while apart := [(roots[one], roots[other]) for one, other, _ in true_links if roots[one] != roots[other]]:
+        roots = [min(apart[0]) if root in apart[0] else root for root in roots]
+    expected = [(doc_id, len(shingles(text)), roots[doc_id]) for doc_id, text in enumerate(texts)]
+    assert_same_rows(queries.jaccard_components(spark, str(tmp_path)), expected)

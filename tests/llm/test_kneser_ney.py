@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from zlib import crc32
 
 import pytest
 
@@ -108,3 +109,13 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark, data_dirs):
     held_out = scored[scored.held_out]
     assert set(scored.train_tokens) == {scored[~scored.held_out].n_tokens.sum()}
     assert (held_out.score > held_out.base_score).mean() > 0.9
+
+
+def test_the_query_learns_from_six_folds_and_scores_all_seven(spark, tmp_path):
+    documents = list(enumerate([*zipf_texts(2, 150), *ODD_TEXTS]))
+    table(spark, documents).write.parquet(str(tmp_path / "documents"))
+    held_out = [crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in documents]
+    textbook = TextbookModel([text for doc_id, text in documents if not held_out[doc_id]], 3)
+    found = sorted(queries.language_model_scores(spark, str(tmp_path)).collect())
+    assert [row.held_out for row in found] == held_out and {row[4] for row in found} == {textbook.tokens.total()}
+    assert [row[2:4] + row[5:] for row in found] == [pytest.approx(textbook.scores(text)) for _, text in documents]

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakecull import DestinationError
-from lakecull.llm import token_files
+from lakecull.llm import queries, token_files
 from lakecull.llm.token_files import TokenDataset, TokenFile, pack_bits, unpack_bits, write_token_files
 from lakecull.llm.tokenizing import read_tokenizer
 from tests.comparing import assert_same_rows
@@ -69,3 +70,11 @@ def test_a_full_file_is_closed_and_damage_is_noticed(monkeypatch):
         TokenFile(pa.BufferReader(b"\xff" + content[1:])).ids(0, 1)
     with pytest.raises(ValueError, match="not a complete"):
         TokenFile(pa.BufferReader(content[:-1]))
+
+
+def test_the_query_reads_back_the_ids_of_every_document_in_order(spark, tmp_path):
+    texts, tokenizer = [*ODD_TEXTS, "Plain words."], Tokenizer.from_str(read_tokenizer(TOKENIZER))
+    table(spark, reversed(list(enumerate(texts, start=-3)))).write.parquet(str(tmp_path / "documents"))
+    ids = [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4") for text in texts]
+    expected = zip(range(-3, len(texts)), accumulate(map(len, ids), initial=0), map(len, ids), map(crc32, ids))
+    assert_same_rows(queries.stored_token_ids(spark, str(tmp_path)), expected)
