@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakecull.llm.arrays import narrowed, runs, share_of
-from lakecull.llm.tasks import record_batch, release_memory
+from lakecull.llm.tasks import enter_stage, record_batch
 
 # Columns of unsigned 64-bit integers, all of one length.
 Records = Sequence[np.ndarray]
@@ -70,17 +70,16 @@ class Sharding:
         for start, length in zip(*runs(lowest[order])):
             chosen, first = order[start : start + length], int(lowest[order[start]])
             shards.append(first + sender % min(stride, self.shards - first))
-            bundles.append(_pack([column[chosen] for column in records], compressor))
+            bundles.append(_pack([column.take(chosen) for column in records], compressor))
         return shards, bundles
 
     def _gather(
         self, bundles: DataFrame, function: Callable[[int, Records], Sequence[Any]], schema: pa.Schema
     ) -> DataFrame:
         def apply(table: pa.Table) -> pa.Table:
+            enter_stage()
             shard, packed = table["shard"][0].as_py(), (bundle.as_py() for bundle in table["bundle"])
-            result = record_batch(schema, *function(shard, _unpack_all(packed)))
-            release_memory()
-            return pa.Table.from_batches([result])
+            return pa.Table.from_batches([record_batch(schema, *function(shard, _unpack_all(packed)))])
 
         most_tasks = max(self.fan_out, int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         by_shard = bundles.repartitionById(min(self.shards, most_tasks), "shard").groupBy("shard")

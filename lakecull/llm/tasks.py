@@ -1,7 +1,7 @@
 """Run Python on the executors, over Arrow batches of bounded size.
 
-Spark reuses Python workers, and an executor keeps more of them than it has cores. So every task hands its memory back
-when it ends; otherwise each idle worker would hold as much as its hungriest task ever took.
+Spark reuses Python workers. One keeps its caches and its freed memory between the tasks of a stage, which need the same
+again, and hands both back when it starts on another stage. So its peak is that of the hungriest stage, not their sum.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,12 +31,18 @@ SLICE_BYTES = 3 * 1024**2
 # Takes some texts, and the same rows of any further columns; gives one sequence of values per output column.
 TextFunction = Callable[..., Sequence[Any]]
 
+# What this worker keeps, under the id of the one stage that it is working for.
+_kept: dict[int, dict[Any, Any]] = {}
 
-def release_memory() -> None:
-    """Return the memory that Arrow and numpy have freed to the operating system."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-        trim(0)
+
+def enter_stage() -> dict[Any, Any]:
+    """The cache of the running task's stage. Whatever an earlier stage left goes back to the operating system."""
+    if (stage := TaskContext.get().stageId()) not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+    return _kept.setdefault(stage, {})
 
 
 def record_batch(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
@@ -66,12 +73,12 @@ def map_batches(
 ) -> DataFrame:
     """Apply a function to the batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(_releasing, function), from_arrow_schema(schema))
+    return rows.mapInArrow(partial(_in_stage, function), from_arrow_schema(schema))
 
 
-def _releasing(function: Callable[[Iterator[Any]], Iterable[Any]], batches: Iterator[Any]) -> Iterator[Any]:
+def _in_stage(function: Callable[[Iterator[Any]], Iterable[Any]], batches: Iterator[Any]) -> Iterator[Any]:
+    enter_stage()
     yield from function(batches)
-    release_memory()
 
 
 def map_texts(rows: DataFrame, function: TextFunction, schema: pa.Schema, *others: str) -> DataFrame:
@@ -88,12 +95,10 @@ def map_texts(rows: DataFrame, function: TextFunction, schema: pa.Schema, *other
 def text_udf(spark: SparkSession, function: TextFunction, schema: pa.Schema) -> Callable[..., Column]:
     """A function of a text column and further columns that gives one struct per row."""
 
-    def compute(inputs: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
-        slices = text_slices(*inputs) if isinstance(inputs, tuple) else text_slices(inputs)
-        return pa.concat_batches([record_batch(schema, *function(*columns)) for columns in slices]).to_struct_array()
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _releasing(partial(map, compute), batches)
+    def apply(*inputs: pa.Array) -> pa.Array:
+        enter_stage()
+        batches = [record_batch(schema, *function(*columns)) for columns in text_slices(*inputs)]
+        return pa.concat_batches(batches).to_struct_array()
 
     ship_library(spark)
     # Otherwise the optimizer would evaluate the function once more for a filter on its result.

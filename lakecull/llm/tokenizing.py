@@ -11,6 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from lakecull.llm.arrays import groups, offsets_of, ranges, share_of
+from lakecull.llm.tasks import enter_stage
 from lakecull.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -111,9 +112,11 @@ class Encoder:
 
 
 def task_encoder(definition: str) -> Encoder:
-    """An encoder that lives as long as its task. A task has one core, so it uses no threads."""
+    """The encoder that a worker keeps for the tasks of one stage. A task has one core, so it uses no threads."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    if definition not in (kept := enter_stage()):
+        kept[definition] = Encoder(definition)
+    return kept[definition]
 
 
 def _chunks(texts: Sequence[bytes]) -> Words:

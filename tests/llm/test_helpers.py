@@ -1,5 +1,6 @@
 """Word splitting, tokenizing, bundles and hash arrays."""
 
+import gc
 import os
 from collections import Counter
 from functools import partial
@@ -12,10 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from lakecull.llm import tasks, tokenizing
+from lakecull.llm import hash_arrays, queries, tasks, tokenizing
 from lakecull.llm.arrays import mix, share_of
 from lakecull.llm.bundles import BUNDLES, Sharding
-from lakecull.llm.hash_arrays import HashArrays
+from lakecull.llm.hash_arrays import HashArrays, Shards
 from lakecull.llm.kneser_ney import _add_up
 from lakecull.llm.words import Words
 from tests.llm.corpora import table
@@ -79,6 +80,25 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     assert ids.tolist() == plain.encode("one\ntwo").ids
 
 
+@pytest.mark.skipif(not os.path.exists("/proc/self/statm"), reason="reads a process's memory from /proc")
+def test_workers_do_not_carry_memory_from_stage_to_stage(spark, data_dirs):
+    def inspect(batches):
+        list(batches)
+        with open("/proc/self/statm") as status:
+            _, resident, shared = map(int, status.read().split()[:3])
+        encoders = sum(type(it) is tokenizing.Encoder for it in gc.get_objects())
+        yield tasks.record_batch(schema, [(resident - shared) * os.sysconf("SC_PAGE_SIZE")], [encoders])
+
+    schema, peaks = pa.schema({"memory": pa.int64(), "encoders": pa.int64()}), []
+    for run in range(4):
+        if run:
+            queries.packed_pieces(spark, data_dirs["supplied"]).collect()
+        workers = tasks.map_batches(spark.range(0, 32, numPartitions=32), inspect, schema).collect()
+        assert not any(worker.encoders for worker in workers)
+        peaks.append(max(worker.memory for worker in workers))
+    assert max(peaks) - peaks[0] < 40 * 1024**2
+
+
 @pytest.mark.parametrize(("shards", "fan_out", "shuffles", "reducers"), [(7, 1024, 1, 7), (7, 2, 3, 7), (30, 6, 2, 8)])
 def test_all_records_of_a_key_meet_in_one_shard(spark, shards, fan_out, shuffles, reducers):
     sharding = Sharding(shards, itemgetter(0), partial(_add_up, 1), fan_out)
@@ -98,16 +118,36 @@ def test_all_records_of_a_key_meet_in_one_shard(spark, shards, fan_out, shuffles
     assert sorted(totals.collect()) == sorted(Counter(mix(np.array(numbers)).view(np.int64).tolist()).items())
 
 
-def test_hash_arrays_give_back_their_values_in_few_bytes(tmp_path):
-    arrays, keys = HashArrays(f"file:{tmp_path}/a folder", shards=3, fields=2), mix(np.arange(60_000))
-    values = np.column_stack([np.arange(len(keys)) % 7 + 1, np.arange(len(keys)) % 3 * 2**40])
+@pytest.mark.parametrize("shards_per_file", [1, 2, 3])
+def test_hash_arrays_give_back_their_values_in_few_bytes(tmp_path, shards_per_file):
+    arrays = HashArrays(f"file:{tmp_path}/a folder", shards=3, fields=2, shards_per_file=shards_per_file)
+    drafts, keys = Shards(arrays, str(tmp_path / "drafts")), mix(np.arange(60_000))
+    values = np.column_stack([np.arange(len(keys)) % 7 + 1, np.arange(len(keys)) % 3 * 2**40 * share_of(keys, 3)])
     stored = (np.arange(len(keys)) % 2 == 0) & (share_of(keys, 3) != 1)
     for shard in (0, 2):
         own = stored & (share_of(keys, 3) == shard)
-        arrays.write(shard, keys[own], list(values[own].T))
+        drafts.write(shard, keys[own], list(values[own].T))
     with pytest.raises(FileNotFoundError):
         arrays.get(keys)
-    for shard in range(3):
-        arrays.write_empty_if_absent(shard)
+    for file in range(arrays.files):
+        drafts.join(file)
     assert (arrays.get(keys) == values * stored[:, None]).all()
-    assert sum(file.stat().st_size for file in tmp_path.rglob("*.arrow")) < 6 * stored.sum()
+    assert sum(file.stat().st_size for file in (tmp_path / "a folder").iterdir()) < 6 * stored.sum()
+
+
+def test_exact_arrays_tell_apart_keys_that_others_would_confuse(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "mix", np.copy)
+    keys, found = np.array([5, 5 + 2**40], np.uint64), {}
+    for exact in (False, True):
+        drafts = Shards(HashArrays(f"{tmp_path}/{exact}", 1, 1, exact), f"{tmp_path}/drafts of {exact}")
+        drafts.write(0, keys[:1], [np.array([9])])
+        drafts.join(0)
+        found[exact] = drafts.of.get(keys).ravel().tolist()
+    assert found == {False: [9, 9], True: [9, 0]}
+
+
+def test_a_lookup_in_thousands_of_shards_opens_a_few_files(tmp_path):
+    drafts = Shards(HashArrays(str(tmp_path / "map"), shards=4000, fields=1), str(tmp_path / "drafts"))
+    for file in range(drafts.of.files):
+        drafts.join(file)
+    assert len(list((tmp_path / "map").iterdir())) == 4 and not drafts.of.get(mix(np.arange(50_000))).any()
