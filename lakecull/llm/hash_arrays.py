@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -26,8 +27,8 @@ from lakecull.sources.files import join_path
 _KEYS_PER_BUCKET = 8
 # Well below the number of mappings that an operating system grants a process.
 _MAPPED_FILES = 16_384
-# So many keys are compared with their buckets at once, which takes a few MB.
-_KEYS_AT_ONCE = 32 * 1024
+# So many keys are compared at once, each with a stretch that holds nearly any bucket. That fits a processor's cache.
+_KEYS_AT_ONCE, _STRETCH = 8192, 16
 _PARTS = ("directory", "hashes", "codes", "tuples")
 
 
@@ -53,14 +54,17 @@ class HashArrays:
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """A row of values for each key; zeros where it is absent."""
-        files, shards = np.divmod(share_of(keys, self.shards), self.shards_per_file)
-        (order, starts, lengths), found = groups(files), np.zeros((len(keys), self.fields), np.int64)
-        for start, stop in zip(starts, starts + lengths):
-            stored = _open(self.location(files[order[start]]), self.fields)
-            for rows in np.split(order[start:stop], range(_KEYS_AT_ONCE, stop - start, _KEYS_AT_ONCE)):
-                present, values = stored.find(shards[rows], mix(keys[rows]))
-                found[rows[present]] = values
-        return found
+        shards, found = narrowed(share_of(keys, self.shards)), [np.zeros((1, self.fields), np.uint8)]
+        # In the order of their shards, the keys touch far fewer pages at a time.
+        order, answers, answered = np.argsort(shards, kind="stable"), np.zeros(len(keys), np.int64), 1
+        shards, firsts = shards.take(order).astype(np.int64), range(0, self.shards, self.shards_per_file)
+        for file, (start, stop) in enumerate(pairwise([*np.searchsorted(shards, firsts), len(keys)])):
+            for at in range(start, stop, _KEYS_AT_ONCE):
+                stored, rows = _open(self.location(file), self.fields), order[at : min(at + _KEYS_AT_ONCE, stop)]
+                for present, values in stored.find(shards[at : at + len(rows)] - firsts[file], mix(keys.take(rows))):
+                    answers[rows.take(present)] = np.arange(answered, answered := answered + len(values))
+                    found.append(values)
+        return np.concatenate(found).take(answers, axis=0).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -80,11 +84,10 @@ class Shards:
         empty = self._arrays(nothing, [nothing] * self.of.fields)
         locations = map(self._location, range(self.of.shards)[file * per_file : (file + 1) * per_file])
         shards = [_read(location) if exists(location) else empty for location in locations]
-        widest = max(np.diff(it["directory"], append=len(it["codes"])).max() for it in shards)
         parts = {name: [shard[name] for shard in shards] for name in _PARTS}
         sizes = {f"{name} sizes": [np.array(list(map(len, own)))] for name, own in parts.items()}
-        # A lookup reads as many hashes as the widest bucket has, wherever it starts.
-        parts["hashes"].append(np.zeros(max(int(widest), 1), empty["hashes"].dtype))
+        # A lookup reads a whole stretch, wherever it starts.
+        parts["hashes"].append(np.zeros(_STRETCH, empty["hashes"].dtype))
         _write(self.of.location(file), parts | sizes)
         return [(it["tuples"].reshape(-1, self.of.fields).astype(np.int64), np.bincount(it["codes"])) for it in shards]
 
@@ -97,7 +100,7 @@ class Shards:
         hashes, buckets = mix(keys), len(keys) // _KEYS_PER_BUCKET + 1
         order, sizes = sort_order(hashes), np.bincount(share_of(hashes, buckets), minlength=buckets)
         return {
-            "directory": narrowed(offsets_of(sizes)[:-1]),
+            "directory": narrowed(offsets_of(sizes)),
             "hashes": hashes[order].astype(np.uint64 if self.of.exact else np.uint32),
             "codes": narrowed(codes[order]),
             "tuples": narrowed(tuples.ravel()),
@@ -111,23 +114,28 @@ class _MappedFile:
     def __init__(self, arrays: Mapping[str, np.ndarray], fields: int):
         self._directory, self._codes, hashes = arrays["directory"], arrays["codes"], arrays["hashes"]
         self._tuples, self._hash_type = arrays["tuples"].reshape(-1, fields), hashes.dtype
-        self._buckets = arrays["directory sizes"].astype(np.uint64)
+        self._buckets = arrays["directory sizes"].astype(np.uint64) - 1
         self._first_bucket, self._first_entry = offsets_of(arrays["directory sizes"]), offsets_of(arrays["codes sizes"])
         self._first_tuple = offsets_of(arrays["tuples sizes"]) // fields
-        self._width = len(hashes) - len(self._codes)
-        # Item i holds the hash of entry i and of as many following ones as the widest bucket has.
-        item = f"V{hashes.itemsize * self._width}"
+        # Item i holds the hashes from entry i on.
+        item = f"V{hashes.itemsize * _STRETCH}"
         self._stretches = np.ndarray(len(self._codes) + 1, item, hashes, strides=(hashes.itemsize,))
 
-    def find(self, shards: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes are present in their shards, and their values."""
-        buckets = self._first_bucket[shards] + share_of(hashes, self._buckets[shards])
-        first = self._first_entry[shards] + self._directory[buckets]
-        equal = self._stretches[first].view(self._hash_type) == hashes.astype(self._hash_type).repeat(self._width)
-        present, steps = np.divmod(np.flatnonzero(equal), self._width)
-        entries, shards = first[present] + steps, shards[present]
-        own = entries < self._first_entry[shards + 1]
-        return present[own], self._tuples.take(self._first_tuple[shards[own]] + self._codes[entries[own]], axis=0)
+    def find(self, shards: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which of the hashes are present in their shards, and their values; a stretch of the buckets at a time."""
+        buckets = self._first_bucket.take(shards) + share_of(hashes, self._buckets.take(shards))
+        base, tuples = self._first_entry.take(shards), self._first_tuple.take(shards)
+        first, stop = base + self._directory.take(buckets), base + self._directory[1:].take(buckets)
+        places, hashes = np.arange(len(hashes)), hashes.astype(self._hash_type)
+        while len(places):
+            equal = np.flatnonzero(self._stretches[first].view(self._hash_type) == hashes.repeat(_STRETCH))
+            present = equal // _STRETCH
+            entries = first.take(present) + (equal & (_STRETCH - 1))
+            if not (inside := entries < stop.take(present)).all():
+                present, entries = present[inside], entries[inside]
+            yield places.take(present), self._tuples.take(tuples.take(present) + self._codes.take(entries), axis=0)
+            longer = np.flatnonzero((first := first + _STRETCH) < stop)
+            places, tuples, hashes, first, stop = (it.take(longer) for it in (places, tuples, hashes, first, stop))
 
 
 @lru_cache(_MAPPED_FILES)

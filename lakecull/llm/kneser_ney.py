@@ -205,7 +205,7 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 def _grams(vocabulary: HashArrays, order: int, texts: Sequence[bytes]) -> Records:
     hashes, lengths = _tokens(texts)
     padded, places = _padded(_get_repeated(vocabulary, hashes)[:, 1], lengths, order)
-    return _with_ones([padded[places - back] for back in reversed(range(order))])
+    return _with_ones([padded.take(places - back) for back in reversed(range(order))])
 
 
 def _with_ones(keys: Records) -> Records:
@@ -216,13 +216,14 @@ def _gram_keys(order: int, records: Records) -> np.ndarray:
     return hash_rows(records[:order])
 
 
-def _add_up(width: int, records: Records) -> Records:
-    """One record per value of the first ``width`` columns, with the sums of the others, sorted by the first."""
+def _add_up(width: int, records: Records, sort: bool = True) -> Records:
+    """One record per value of the first ``width`` columns, with the sums of the others. ``sort`` goes by the first."""
     order, starts, lengths = groups(records[0] if width == 1 else hash_rows(records[:width]))
-    ascending = sort_order(records[0][order[starts]])
-    starts, lengths = starts[ascending], lengths[ascending]
-    firsts, repeated = order[starts], np.flatnonzero(lengths > 1)
-    merged = [column[firsts].astype(np.uint64, copy=False) for column in records]
+    if sort and width > 1:
+        ascending = sort_order(records[0].take(order.take(starts)))
+        starts, lengths = starts.take(ascending), lengths.take(ascending)
+    firsts, repeated = order.take(starts), np.flatnonzero(lengths > 1)
+    merged = [column.take(firsts).astype(np.uint64, copy=False) for column in records]
     # Most n-grams occur once, so only the others are summed.
     rows, edges = order[ranges(starts[repeated], lengths[repeated])], offsets_of(lengths[repeated])[:-1]
     for sums, column in zip(merged[width:], records[width:]):
@@ -243,7 +244,7 @@ def _store_grams(
     order: int, table: Shards, lower: Sharding | None, shard: int, records: Records
 ) -> tuple[list[int], list[bytes]]:
     """Store a shard. Each n-gram that occurs continues its suffix and follows its prefix in the next lower order."""
-    records = _add_up(order, records)
+    records = _add_up(order, records, sort=False)
     table.write(shard, _gram_keys(order, records), records[order:])
     if lower is None:
         return [], []
