@@ -1,11 +1,11 @@
-"""Reports on registries small enough to count by hand."""
+"""Reports on registries small enough to count by hand. All names are made up."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from lakecull.audit import personal_data
-from lakecull.queries import request_audits
+from lakecull.queries import maintenance, request_audits
 from lakecull.queries.defaults import default_request
 from tests.comparing import assert_same_rows
 from tests.registries import IN_WINDOW, trashed_group, uploads, vendor, write_registry
@@ -57,6 +57,91 @@ def test_a_report_has_the_figures_counted_by_hand(spark, folder, query):
     assert_same_rows(query(spark, folder), EXPECTED[query])
 
 
+@pytest.fixture(scope="module")
+def untidy_folder(tmp_path_factory):
+    """Targets 1 and 3 in the flagged groups 10 and 11. Only the collection of group 10 has no other connection."""
+    held = {"name_id": 40, "primaryrepresentative_id": 41, "secondaryrepresentative_id": 41}
+    quiet_days = [datetime(2022, 1, 1), datetime(2022, 1, 2)]
+    master, note = {"kind": "master_vendor"}, {"kind": "vendor_event"}
+    tables = {
+        "key_list": uploads("A-1", "A-1", "B", " 7", "old", "theirs", "", None),
+        "clientownedvendor": [
+            vendor(1, "A-1", vendorgroup_id=10, **held),
+            vendor(2, "A-1", vendorgroup_id=11),
+            vendor(3, "B", vendorgroup_id=11, name_id=40, primaryrepresentative_id=42, secondaryrepresentative_id=43),
+            vendor(4, "007", name_id=44),
+            vendor(5, "07"),
+            vendor(6, None),
+            vendor(7, "old", createtime=None),
+            vendor(8, "old", client_id=None, vendorgroup_id=12),
+            *(vendor(20 + n, "theirs", client_id=2, createtime=day) for n, day in enumerate(quiet_days)),
+            *(vendor(30 + hour, client_id=2, createtime=datetime(2022, 1, 3, hour)) for hour in range(10)),
+        ],
+        "clientownedvendorgroup": [
+            trashed_group(10, vendorownercollection_id=50),
+            trashed_group(11, vendorownercollection_id=51),
+            trashed_group(12, vendorownercollection_id=51, client_id=2),
+        ],
+        "vendorowner": [
+            {"id": 1, "vendorownercollection_id": 50, "full_name": "Ann Example", "email": ""},
+            {"id": 2, "vendorownercollection_id": 51, "full_name": "  "},
+            {"id": 3, "vendorownercollection_id": 51},
+            {"id": 4, "vendorownercollection_id": 52, "full_name": "Bo Example", "email": "bo@example.org"},
+        ],
+        "owned_record": [
+            {"id": number, "kind": "role", "detail": detail}
+            for number, detail in [(40, "Ann"), (40, "Ann"), (41, "\t"), (42, " "), (43, None), (44, "Bo")]
+        ],
+        "vendor_child": [
+            *[{"id": 1, "vendorownercollection_id": 50, **master}] * 2,
+            {"id": 2, "vendorownercollection_id": 51, **master},
+            {"id": 3, "compliancestatusevent_id": 1, **note},
+            {"id": 4, "compliancestatusevent_id": 3, **note},
+            *[{"id": 5, "detail": "A-1, A-1 and B; not A-12, a-1 or 007", **note}] * 2,
+            {"id": 6, "clientownedvendor_id": 1, "detail": "A-1", **note},
+        ],
+        "monitor_detail": [{"id": 5, "kind": "record_note", "detail": "(B)"}],
+    }
+    return write_registry(tmp_path_factory.mktemp("untidy"), tables)
+
+
+EXPECTED_IF_UNTIDY = {
+    request_audits.retained_report: [
+        ("owner_name", 3, 2, 1),
+        ("owner_email", 3, 1, 0),
+        ("role_detail", 3, 2, 1),
+        ("name_detail", 2, 2, 2),
+    ],
+    request_audits.residual_mentions: [
+        ("vendor_child", 5, 1, 2),
+        ("vendor_child", 5, 3, 1),
+        ("monitor_detail", 5, 3, 1),
+    ],
+    request_audits.reconcile_key_list: [
+        ("A-1", 2, 2, 0, 0, "ambiguous"),
+        ("B", 1, 1, 0, 0, "resolved"),
+        ("old", 1, 0, 1, 1, "outside_window"),
+        ("theirs", 1, 0, 0, 2, "other_tenant"),
+        *((number, 1, 0, 0, 0, "unknown") for number in (" 7", "")),
+    ],
+    request_audits.missed_scope_vendors: [
+        (2, "A-1", "lost_tie", 1, True),
+        (4, "007", "unlisted", None, False),
+        (5, "07", "unlisted", None, False),
+        (6, None, "no_number", None, False),
+    ],
+    request_audits.key_format_mismatches: [(" 7", 4, "007", 2), (" 7", 5, "07", 2)],
+    request_audits.import_bursts: [(2, date(2022, 1, 3), 10, 1.0, datetime(2022, 1, 3), datetime(2022, 1, 3, 9))],
+    request_audits.master_vendor_connections: [(1, 50, 0, 0, 0, True), (2, 51, 1, 1, 2, False)],
+    maintenance.purge_master_vendors: [("vendor_child", *row) for row in [(1, 0, 2), (3, 1, 1), (4, 2, 1)]],
+}
+
+
+@pytest.mark.parametrize("query", EXPECTED_IF_UNTIDY, ids=lambda query: query.__name__)
+def test_a_report_on_an_untidy_list_has_the_figures_counted_by_hand(spark, untidy_folder, query):
+    assert_same_rows(query(spark, untidy_folder), EXPECTED_IF_UNTIDY[query])
+
+
 def test_a_vendor_with_a_third_of_all_events_is_sorted_in_pieces_and_listed_whole(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
