@@ -38,8 +38,8 @@ class LineBlocks:
 
     Attributes:
         window: the lines that are summed. So many blank lines in a row are a dive.
-        min_peak: what a window must hold for a surge to count. The longest stretch always counts, however short.
-        min_share: how long another stretch must be, as a share of the longest, to be a part of the same text.
+        min_peak: what a window must hold for a surge to count. The main stretch always counts, however short.
+        min_share: how long another stretch must be, as a share of the main one, to be a part of the same text.
         headline_length: the least that a headline counts if text follows it at once, which lets a short article
             outweigh a notice.
     """
@@ -56,17 +56,10 @@ class LineBlocks:
     def main_text(self, html: str) -> str:
         """The blocks from the first surge that counts to the last one's dive, joined by single spaces."""
         lines = page_lines(html, self.window)
-        found = list(self.stretches(self._lengths(lines)))
-        if not found:
+        if not (found := self._counting(list(self.stretches(self._lengths(lines))), lines)):
             return ""
-        longest = max(found, key=lambda stretch: stretch.length)
-        counting = [
-            number
-            for number, it in enumerate(found)
-            if it is longest or (it.peak >= self.min_peak and it.length >= self.min_share * longest.length)
-        ]
-        kept = [line for it in found[counting[0] : counting[-1] + 1] for line in lines[it.surge : it.dive] if line.text]
-        before = next((line for line in reversed(lines[: found[counting[0]].surge]) if line.text), Line())
+        kept = [line for stretch in found for line in lines[stretch.surge : stretch.dive] if line.text]
+        before = next((line for line in reversed(lines[: found[0].surge]) if line.text), Line())
         if before.headline and before.length and not any(line.headline for line in kept):
             kept.insert(0, before)
         return " ".join(line.text for line in kept)
@@ -83,6 +76,26 @@ class LineBlocks:
                 yield Stretch(position, dive, sum(windows) // self.window, max(windows))
             position += len(windows)
 
+    def _counting(self, found: Sequence[Stretch], lines: Sequence[Line]) -> Sequence[Stretch]:
+        """The stretches from the first to the last one that is comparable with the main one.
+
+        That is the longest, unless some are articles with a headline. A text does not begin before its own headline,
+        and an article does not go on outside its element.
+        """
+        if not found:
+            return []
+        titled = [any(line.headline for line in lines[it.surge : it.dive]) for it in found]
+        declared = [lines[it.surge].in_article for it in found]
+        main = max(range(len(found)), key=lambda number: (titled[number] and declared[number], found[number].length))
+        counting = [main] + [
+            number
+            for number in range(main if titled[main] else 0, len(found))
+            if found[number].peak >= self.min_peak
+            and found[number].length >= self.min_share * found[main].length
+            and declared[number] >= declared[main]
+        ]
+        return found[min(counting) : max(counting) + 1]
+
     def _lengths(self, lines: Sequence[Line]) -> list[int]:
         """What each line counts. A mere link counts 1 in a flow that is mostly plain text, so it causes no dive."""
         lengths = []

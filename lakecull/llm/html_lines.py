@@ -65,11 +65,12 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are neither white space nor in a link, and whether it is an h1."""
+    """A block's text, and as its ``length`` the characters that are neither white space nor in a link."""
 
     text: str = ""
     length: int = 0
     headline: bool = False
+    in_article: bool = False
 
 
 class _Standing(IntEnum):
@@ -153,7 +154,7 @@ class _Layout:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._length, self._depths["h1"] > 0))
+            self.lines.append(Line(text, self._length, self._depths["h1"] > 0, self._depths["article"] > 0))
         self._pieces, self._length = [], 0
 
     def open(self, name: str, attributes: str) -> None:

@@ -29,6 +29,8 @@ LAYOUTS = {
     f"<div id='side_bar' role=complementary>{CHATTER}</div><ol class='comment-list'><li>{CHATTER}</ol></div>",
     "anonymous": f"<div>{MENU}</div><div>We use cookies.</div><div>{BODY}</div>"
     + "<div><p>Ann wrote:</p><p>Thanks, that was well worth reading.</p></div>" * 20,
+    "outweighed": f"<div><p>{CHATTER}</div><article>{BODY}</article><div><p>{CHATTER}</div>",
+    "after a notice": f"<div><p>{SECOND}<p>{SECOND}</div><div>{BODY}</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Buy now<tr><td>Imprint</table>",
     "in a form": f"<form><div>{MENU}</div><div>{BODY}</div><label>Search</label><button>Go</button></form>",
     "interrupted": f"<article><header><h1><a href=/>Flood</a></h1></header><div><p>{FIRST}</div><div class=ad><p>Buy"
