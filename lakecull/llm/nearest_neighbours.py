@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from lakecull.llm.arrays import groups, mix, offsets_of, ranges, share_of
 from lakecull.llm.multiprobe import HashTables, Multiprobe
 from lakecull.llm.tables import settle
-from lakecull.llm.tasks import map_batches, record_batch
+from lakecull.llm.tasks import MAX_TASKS, map_batches, record_batch
 from lakecull.operators.frozen import Frozen
 from lakecull.operators.lookup import lookup
 
@@ -40,7 +40,7 @@ _ENTRIES = pa.schema({"segment": pa.int64(), "bucket": pa.int64()})
 # Each query ``leads`` with one of its visits, which carries it into the next round.
 _VISITS = pa.schema({"segment": pa.int64(), "bucket": pa.list_(pa.int64()), "reach": pa.int64(), "leads": pa.bool_()})
 _SEGMENT = ("segment", "dimensions")
-_MAX_TASKS, _ROUTED_AT_ONCE = 65_536, 256
+_ROUTED_AT_ONCE = 256
 
 # Takes the tables, unit vectors and rows of one length; gives the places of rows to repeat, then their new columns.
 Router = Callable[[HashTables, np.ndarray, pa.RecordBatch], tuple]
@@ -181,7 +181,7 @@ def _grouped(rows: DataFrame, visited: Frozen, prefix: str, **parts: str) -> Gro
     names = "vec_id", "embedding", "bucket", *_SEGMENT, *parts
     named = placed.selectExpr(*(f"{name} AS {prefix}{name}" for name in names))
     # Meetings are small but take long, so adaptive execution must not put them together by their size.
-    tasks, meeting = min(visited.measures["tasks"] or 1, _MAX_TASKS), named.columns[3:]
+    tasks, meeting = min(visited.measures["tasks"] or 1, MAX_TASKS), named.columns[3:]
     return named.repartition(tasks, *meeting).groupBy(*meeting)
 
 

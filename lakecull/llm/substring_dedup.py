@@ -102,7 +102,8 @@ def _locate(texts: DataFrame, width: int) -> DataFrame:
 
     automata = math.ceil((passages.measures["words"] or 1) / WORDS_PER_AUTOMATON)
     routes = _routes(counted.where("follows IS NOT NULL"), passages, automata, hops=len(sharding.strides))
-    copies = settle(routes.rows.groupBy("shard").agg(F.ceil(F.count("*") / DOCUMENTS_PER_TASK).alias("copies")))
+    needed = F.ceil(F.count("*") / DOCUMENTS_PER_TASK).alias("copies")
+    copies = settle(routes.rows.groupBy("shard").agg(needed), total=F.sum("copies"))
     tasks = lookup(routes.rows, copies, "shard").selectExpr(
         "doc_id", f"shard + {automata} * pmod(xxhash64(doc_id, shard), copies) AS task"
     )
@@ -111,7 +112,7 @@ def _locate(texts: DataFrame, width: int) -> DataFrame:
     )
     streamed = _with_texts(texts, tasks, "task").selectExpr("explode(items) AS task", "false", "doc_id", "text")
     rows = patterns.union(streamed).selectExpr("task", "is_passage", "doc_id", "xxhash64(text)", "binary(text)")
-    return map_groups(rows, partial(_match, width), _LOCATED, F.desc("is_passage"))
+    return map_groups(rows, partial(_match, width), _LOCATED, F.desc("is_passage"), groups=copies.measures["total"])
 
 
 def _shard(first_document: str, automata: int) -> str:

@@ -27,6 +27,8 @@ from lakecull.shipping import ship_library
 
 # Texts are worked on this many bytes at a time, which takes about 100 MB of arrays. A longer text is taken alone.
 SLICE_BYTES = 3 * 1024**2
+# Beyond so many groups of bounded size, a task works through several.
+MAX_TASKS = 65_536
 
 # Takes some texts, and the same rows of any further columns; gives one sequence of values per output column.
 TextFunction = Callable[..., Sequence[Any]]
@@ -116,10 +118,12 @@ def map_groups(
     function: Callable[[Iterator[tuple[Any, ...]]], Iterable[tuple[Any, ...]]],
     schema: pa.Schema,
     *order: str | Column,
+    groups: int | None = None,
 ) -> DataFrame:
     """Stream the rows of each value of the first column, in the given order and without that column, to a function.
 
-    Unlike ``applyInArrow``, this neither holds a group in memory nor pays for an Arrow stream per group.
+    Unlike ``applyInArrow``, this neither holds a group in memory nor pays for an Arrow stream per group. If the
+    number of ``groups`` is known, it sizes the shuffle, so that a task's share does not grow with the input.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,4 +138,5 @@ def map_groups(
             yield record_batch(schema, *zip(*waiting))
 
     key = rows.columns[0]
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), apply, schema)
+    dealt = rows.repartition(min(groups, MAX_TASKS), key) if groups else rows.repartition(key)
+    return map_batches(dealt.sortWithinPartitions(key, *order), apply, schema)

@@ -55,6 +55,7 @@ def test_clustered_vectors_are_searched_among_a_shrinking_share_of_candidates(sp
 def test_segments_and_blocks_together_find_the_nearest(spark, monkeypatch):
     monkeypatch.setattr(search, "SEGMENT_VALUES", 32 * 400)
     monkeypatch.setattr(search, "BLOCK_VALUES", 32 * 12)
+    monkeypatch.setattr(search, "MAX_TASKS", 8)
     units = clustered(1200)
     units[::3] = units[0]
     vectors = table(spark, enumerate(units.tolist()), VECTORS)
@@ -81,7 +82,7 @@ def test_the_result_is_that_of_plain_probing_whatever_the_segments_and_pieces(sp
     assert starved and len(expected) == 3 * 48
 
     monkeypatch.setattr(search, "SEGMENT_VALUES", 32 * 40)
-    monkeypatch.setattr(search, "_MAX_TASKS", 8)
+    monkeypatch.setattr(search, "MAX_TASKS", 8)
     vectors = table(spark, enumerate(units.tolist()), VECTORS)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), 3, hashing)
     assert sorted(row[:3] for row in found.collect()) == expected
