@@ -27,6 +27,9 @@ from lakecull.shipping import ship_library
 
 # Texts are worked on this many bytes at a time, which takes about 100 MB of arrays. A longer text is taken alone.
 SLICE_BYTES = 3 * 1024**2
+# Spark ends an Arrow batch with the row that crosses its bound, so this one leaves room in a slice for that row.
+BATCH_BYTES = SLICE_BYTES - 256 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Beyond so many groups of bounded size, a task works through several.
 MAX_TASKS = 65_536
 
@@ -47,6 +50,15 @@ def enter_stage() -> dict[Any, Any]:
     return _kept.setdefault(stage, {})
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a slice at a time from now on, unless it has a bound of its own.
+
+    By default a batch may take 64 MB. An executor holds it more than once outside its heap, and its worker once more.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def record_batch(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
     """A batch from one list or array per column."""
     arrays = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]

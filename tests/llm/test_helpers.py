@@ -47,6 +47,26 @@ def test_slices_are_bounded_and_cover_every_row():
     ]
 
 
+def test_bounded_batches_fit_a_slice_and_bring_every_row(spark):
+    def measure(batches):
+        for batch in batches:
+            yield tasks.record_batch(schema, [len(batch)], [batch.nbytes])
+
+    session, schema = spark.newSession(), pa.schema({"rows": pa.int64(), "size": pa.int64()})
+    tasks.bound_batches(session)
+    texts = session.range(0, 100, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    batches = tasks.map_batches(texts, measure, schema).collect()
+    assert sum(batch.rows for batch in batches) == 100
+    assert tasks.BATCH_BYTES <= max(batch.size for batch in batches) <= tasks.SLICE_BYTES
+
+
+def test_a_session_keeps_its_own_bound_on_batches(spark):
+    session = spark.newSession()
+    session.conf.set(tasks.BATCH_BYTES_SETTING, "64m")
+    tasks.bound_batches(session)
+    assert session.conf.get(tasks.BATCH_BYTES_SETTING) == "64m"
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
