@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns of the documents, extra ones included, whatever their names. Every stage reads texts whole,
 however long they are, as long as one fits in memory about thirty times over, and gives no rows for an empty table.
+
+The same executors run one stage after another, so those that use Python bound the session's Arrow batches first.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from lakecull.llm.language_id import keep_identified, train_language_identifier
 from lakecull.llm.queries import pack_for_pretraining
 from lakecull.llm.substring_dedup import remove_repeated_passages
 from lakecull.llm.tables import settle, unwrap, wrap
+from lakecull.llm.tasks import bound_batches
 from lakecull.sources.folders import scan_table
 
 
@@ -26,6 +29,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null, empty and letterless texts go. A null label is not learned from, but its document is judged like any other.
     Repeated rows fare alike, and a tie between two languages changes nothing.
     """
+    bound_batches(spark)
     return keep_identified(docs, train_language_identifier(docs))
 
 
@@ -35,6 +39,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     First means the lowest id, so there is no tie. Rows that share an id stay or go together. Rows without an id, and
     null and empty texts, are copies of nothing and stay.
     """
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +49,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Earlier means a lower id, so rows that share one never cut each other. Rows without an id, and null and empty texts,
     stay as they are. ``n_chars`` is counted anew only where something was cut.
     """
+    bound_batches(spark)
     wrapped = wrap(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     trimmed = remove_repeated_passages(wrapped.withColumn("row", F.col("row").dropFields("text")))
     kept = trimmed.where("n_removed = 0 OR n_removed < n_words")
@@ -66,6 +72,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is packed, even with a null or repeated id; a null or empty text is just the end token. Ties between
     pieces are broken by a hash of the id. Extra columns are left behind.
     """
+    bound_batches(spark)
     return pack_for_pretraining(docs)
 
 
