@@ -1,26 +1,31 @@
-"""Count what a purge would remove with a single scan of each table.
+"""Count what a purge would remove with a single scan and a single join of each table.
 
 The dry run reads a table for every key set that leads through it, and again to judge its rows. Here one pass does
-both. A row whose fate depends on a key set of its own table, such as a label of a record in the same table, waits as a
-count beside the key that it names, and the aggregation that builds the set also settles those counts.
+both. A row becomes a probe for each key column that it has filled, and all probes meet all key sets in one join. Most
+rows are counted on the spot. The pass stores only the keys that they yield, and the key columns of the rows that are
+still open: those that a second rule may remove too, and those that wait for a key set of their own table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import partial
 from graphlib import CycleError, TopologicalSorter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakecull.concurrency import OnDemand
+from lakecull.concurrency import OnDemand, for_each
 from lakecull.functions.columns import as_column
-from lakecull.operators.frames import literal_rows
-from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.frames import literal_rows, stack
+from lakecull.operators.frozen import Frozen, freeze, row_size, stack_frozen
 from lakecull.operators.key_sets import KeySets
 from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import mark_matches
+from lakecull.operators.lookup import lookup, mark_matches
 from lakecull.plans.model import Plan
 from lakecull.plans.validation import check_plan
 from lakecull.sources.tables import Tables
@@ -29,23 +34,25 @@ from lakecull.sources.tables import Tables
 def estimate_impact(tables: Tables, plan: Plan, names: Sequence[str]) -> DataFrame:
     """``rows_before`` and ``estimated_deleted`` for each named table, for a purge in snapshot mode.
 
-    No row is left out, so rare removals and hot keys are weighed in full. The figure is exact unless a row falls under
-    two rules that both use key sets of its own table; such a row counts twice.
+    No row is left out, so rare removals and hot keys are weighed in full, and a row that several rules remove counts
+    once. Rules that clear a column are ignored, so the figure is exact unless a later rule tests a cleared column.
     """
     check_plan(plan, tables)
     built = _sets_by_table(plan, names)
 
-    def key_set(table: str, number: int) -> Frozen:
-        return passes[table].where(f"key_{number} IS NOT NULL").select(f"key_{number} AS {KEY}")
+    def key_set(table: str, name: str) -> Frozen:
+        return passes[table].key_set(name)
 
-    given = {name: partial(key_set, table, number) for table in names for number, name in enumerate(built[table])}
-    keys = KeySets(tables, plan, given)
-    passes = OnDemand(tables.spark, {table: partial(_scan, tables, plan, keys, table, built[table]) for table in names})
-    counts = [
-        (table, of.measures["size"] or 0, of.measures["lost"] or 0) for table, of in zip(names, passes.fetch(*names))
-    ]
+    def scan(table: str) -> _Pass:
+        shuffles = not all(seed.broadcastable for seed in keys.fetch(*seeds))
+        return _Pass(tables, plan, keys, table, built[table], shuffles)
+
+    seeds = {name for name in plan.needed_sets() if not plan.prerequisites(name)}.difference(*built.values())
+    keys = KeySets(tables, plan, {name: partial(key_set, table, name) for table in names for name in built[table]})
+    passes = OnDemand(tables.spark, {table: partial(scan, table) for table in names})
+    counts = for_each(tables.spark, names, lambda table: (table, passes[table].size, passes[table].lost()))
     schema = {"table_name": "string", "rows_before": "bigint", "estimated_deleted": "bigint"}
-    return literal_rows(tables.spark, counts, schema)
+    return literal_rows(tables.spark, list(counts.values()), schema)
 
 
 def _sets_by_table(plan: Plan, names: Sequence[str]) -> dict[str, list[str]]:
@@ -68,58 +75,138 @@ def _sets_by_table(plan: Plan, names: Sequence[str]) -> dict[str, list[str]]:
     return built
 
 
-def _scan(tables: Tables, plan: Plan, keys: KeySets, table: str, own: Sequence[str]) -> Frozen:
-    """The keys that other tables need, in a column per set, measured with the table's ``size`` and what is ``lost``."""
-    columns = {name: f"key_{number}" for number, name in enumerate(own)}
-    entries = _entries(tables[table], plan, keys, table, columns)
-    for name, column in columns.items():
-        for included in keys.fetch(*plan.key_sets[name].includes):
-            members = included.rows.selectExpr(f"{KEY} AS {column}", "true AS member")
-            entries = entries.unionByName(members, allowMissingColumns=True)
-    settled = entries.groupBy(*columns.values()).agg(
-        F.expr("any(member) AS member"), F.expr("sum(size) AS size"), F.expr("sum(lost) AS lost")
-    )
-    elsewhere = {rule.keys for rule in plan.rules if rule.table != table}.union(
-        *map(plan.prerequisites, plan.needed_sets())
-    )
-    useful = ["size > 0 OR lost > 0", *(f"{columns[name]} IS NOT NULL" for name in own if name in elsewhere)]
-    lost = F.least(F.sum("size"), F.sum("lost"))
-    return freeze(settled.where(f"member AND ({' OR '.join(useful)})"), size=F.sum("size"), lost=lost)
-
-
-def _entries(rows: DataFrame, plan: Plan, keys: KeySets, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """For each row, one entry that counts it, one for each key that it adds to a set, and one for each it waits on."""
-    rules = [rule for rule in plan.rules if rule.table == table and not rule.clears]
-    direct = [rule for rule in rules if rule.keys not in columns]
-    hops = [(name, hop) for name in columns for hop in plan.key_sets[name].hops]
-    tests = [(rule.column, rule.keys) for rule in direct] + [(via, hop.among) for _, hop in hops for via in hop.via]
-    flags = {test: f"_hit_{number}" for number, test in enumerate(dict.fromkeys(tests))}
-    for ((column, _), flag), found in zip(flags.items(), keys.fetch(*(name for _, name in flags))):
-        rows = mark_matches(rows, found, {column: KEY}, flag, keys.profiles[table].of(column))
-
-    def holds(where: str | None, among: str | None = None, via: Sequence[str] = ()) -> str:
-        return f"(({where or 'true'}) AND ({' OR '.join(flags[it, among] for it in via) or 'true'})) <=> true"
-
-    removed = F.expr(" OR ".join(holds(rule.where, rule.keys, [rule.column]) for rule in direct) or "false")
-    added = [(name, F.when(F.expr(holds(hop.where, hop.among, hop.via)), hop.value())) for name, hop in hops]
-    awaited = [
-        (rule.keys, F.when(~removed & F.expr(holds(rule.where)), as_column(rule.column)))
-        for rule in rules
-        if rule.keys in columns
-    ]
-    numbered, entry = list(enumerate([*added, *awaited], start=1)), F.col("_entry")
-
-    def key(name: str) -> Column:
-        return F.coalesce(*(F.when(entry == number, value) for number, (of, value) in numbered if of == name))
-
-    present = F.array(F.lit(0), *(F.when(value.isNotNull(), number) for number, (_, value) in numbered))
-    return (
-        rows.withColumn("_entry", F.explode(present))
-        .where(entry.isNotNull())
-        .select(
-            *(key(name).alias(column) for name, column in columns.items()),
-            (entry <= len(added)).alias("member"),
-            (entry == 0).cast("int").alias("size"),
-            (((entry == 0) & removed) | (entry > len(added))).cast("int").alias("lost"),
+class _Test(NamedTuple):
+    """Whether the value of a column is in any of some key sets."""
+
+    column: str
+    sets: tuple[str, ...]
+
+
+class _Pass:
+    """The scan of one table, which builds the key sets named in ``own``.
+
+    ``shuffles`` says that even the plan's first sets are too large to broadcast. The table is then sampled for hot keys
+    at once, while the passes that it waits for are still running.
+    """
+
+    def __init__(self, tables: Tables, plan: Plan, keys: KeySets, table: str, own: Sequence[str], shuffles: bool):
+        self._plan, self._keys, self._profile = plan, keys, keys.profiles[table]
+        hops = [(name, hop) for name in own for hop in plan.key_sets[name].hops]
+        self._hops = {f"key_{number}": named for number, named in enumerate(hops)}
+
+        # Rules that differ only in their key sets share a value: that of their column, where their condition holds.
+        alike = defaultdict(list)
+        for rule in plan.rules:
+            if rule.table == table and not rule.clears:
+                alike[rule.column, rule.where, rule.keys in own].append(rule.keys)
+        self._direct: dict[str, _Test] = {}
+        self._waiting: dict[str, _Test] = {}
+        columns = {key: F.when(F.expr(hop.where or "true"), hop.value()) for key, (_, hop) in self._hops.items()}
+        for number, ((column, where, waits), sets) in enumerate(alike.items()):
+            (self._waiting if waits else self._direct)[f"value_{number}"] = _Test(column, tuple(sets))
+            columns[f"value_{number}"] = F.when(F.expr(where or "true"), as_column(column))
+        self._values = [*self._direct, *self._waiting]
+
+        routes = (_Test(via, (hop.among,)) for _, hop in hops for via in hop.via)
+        self._tests = {test: number for number, test in enumerate(dict.fromkeys([*self._direct.values(), *routes]))}
+        columns |= {f"probe_{number}": as_column(test.column) for test, number in self._tests.items()}
+        narrow = tables[table].select(*(value.alias(name) for name, value in columns.items()))
+        if shuffles and self._tests:
+            self._profile.of(*(test.column for test in self._tests))()
+        self._kept, self.size, self._certain = self._run(self._joined(self._probes(narrow)))
+
+    def key_set(self, name: str) -> Frozen:
+        """One of the sets that the pass has built, bounded by the size of its own keys."""
+        rows, measures = self._kept.rows, self._kept.measures
+        found = [
+            Frozen(rows.selectExpr(f"{key} AS {KEY}"), measures[key], measures[f"{key}_size"] or 0)
+            for key, (of, _) in self._hops.items()
+            if of == name
+        ]
+        included = self._keys.fetch(*self._plan.key_sets[name].includes)
+        return _each_once(stack_frozen([*found, *included]).where(f"{KEY} IS NOT NULL"))
+
+    def lost(self) -> int:
+        """The rows that the table loses. Open rows with equal values share their fate, so any reason counts all."""
+        if self._kept is None or not self._kept.measures["open"]:
+            return self._certain
+        rows, numbers = self._kept.rows, range(len(self._tests) + len(self._waiting))
+        reasons = [rows.where("reason IS NOT NULL").select(*self._values, "reason")]
+        for number, (value, test) in enumerate(self._waiting.items(), start=len(self._tests)):
+            waiting = rows.where(f"waits AND {value} IS NOT NULL").selectExpr(*self._values, f"{number} AS reason")
+            reasons.append(lookup(waiting, self._union(test.sets), {value: KEY}, "semi", self._profile.of(test.column)))
+        copies = F.expr(f"array_max(array({', '.join(f'count_if(reason = {it})' for it in numbers)})) AS copies")
+        return self._certain + (stack(reasons).groupBy(*self._values).agg(copies).agg(F.sum("copies")).first()[0] or 0)
+
+    def _union(self, sets: Sequence[str]) -> Frozen:
+        parts = self._keys.fetch(*sets)
+        return _each_once(stack_frozen(parts)) if len(parts) > 1 else parts[0]
+
+    def _probes(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``test`` whose column it has filled, and at least once. One of them ``leads``."""
+        filled = [f"nvl2(probe_{number}, {number}, NULL)" for number in self._tests.values()]
+        first = f"coalesce({', '.join([*filled, '0'])})"
+        numbers = f"explode(array(if({first} = 0, 0, NULL), {', '.join(filled[1:])}))" if filled[1:] else "0"
+        probes = rows.selectExpr("*", f"{numbers} AS test").where("test IS NOT NULL")
+        return probes.selectExpr("*", f"test = {first} AS leads", "false AS hit")
+
+    def _joined(self, probes: DataFrame) -> DataFrame:
+        """Set ``hit`` where a probe passes its test. Only keys of different types need a join of their own."""
+        self._keys.fetch(*(name for test in self._tests for name in test.sets))
+        sides = {sets: self._union(sets) for sets in dict.fromkeys(test.sets for test in self._tests)}
+        tags, by_types = {sets: tag for tag, sets in enumerate(sides)}, defaultdict(dict)
+        for test, number in self._tests.items():
+            types = probes.schema[f"probe_{number}"].dataType, sides[test.sets].rows.schema[KEY].dataType
+            by_types[types][number] = test.sets
+        for sought in by_types.values():
+            tagged = [sides[sets].select(KEY, f"{tags[sets]} AS tag") for sets in dict.fromkeys(sought.values())]
+            probes = probes.selectExpr(
+                "*",
+                f"{_per_test((number, f'probe_{number}') for number in sought)} AS {KEY}",
+                f"{_per_test((number, tags[sets]) for number, sets in sought.items())} AS tag",
+            )
+            hot = self._profile.of(*(test.column for test, number in self._tests.items() if number in sought))
+            marked = mark_matches(probes, stack_frozen(tagged), [KEY, "tag"] if tagged[1:] else KEY, "found", hot)
+            probes = marked.selectExpr(f"* EXCEPT ({KEY}, tag, found, hit)", "hit OR found AS hit")
+        return probes
+
+    def _run(self, probes: DataFrame) -> tuple[Frozen | None, int, int]:
+        """What has to be stored, if anything; the table's size; and the rows that their only value removes."""
+        passed = (f"test = {self._tests[test]} AND {value} IS NOT NULL" for value, test in self._direct.items())
+        removed = f"hit AND {_any(passed)}"
+        several = " + ".join(["0", *(f"int({value} IS NOT NULL)" for value in self._values)]) + " > 1"
+        totals = F.expr("count_if(leads) AS size"), F.expr(f"count_if({removed} AND NOT {several}) AS certain")
+        if not self._hops and not self._waiting and len(self._direct) < 2:
+            return None, *probes.agg(*totals).first()
+
+        yielded = []
+        for key, (_, hop) in self._hops.items():
+            reached = _any(f"hit AND test = {self._tests[via, (hop.among,)]}" for via in hop.via)
+            yielded.append(f"if({reached if hop.among else 'leads'}, {key}, NULL) AS {key}")
+        seen, is_open = Observation(), "reason IS NOT NULL OR waits"
+        rows = probes.observe(seen, *totals).selectExpr(
+            *yielded,
+            *self._values,
+            f"if({removed} AND {several}, test, NULL) AS reason",
+            f"leads AND {_any(f'{value} IS NOT NULL' for value in self._waiting)} AS waits",
         )
-    )
+        measures = {"open": F.count_if(F.expr(is_open))}
+        for key in self._hops:
+            size = f"sum(nvl2({key}, {row_size(StructType([rows.schema[key]]))}, 0))"
+            measures |= {key: F.count(key), f"{key}_size": F.expr(size)}
+        # The first probe always stays. Spark would skip a scan whose filter cannot hold, and the totals with it.
+        needed = [is_open, *(f"{key} IS NOT NULL" for key in self._hops), "monotonically_increasing_id() = 0"]
+        return freeze(rows.where(_any(needed)), **measures), seen.get["size"], seen.get["certain"]
+
+
+def _each_once(keys: Frozen) -> Frozen:
+    """Keys that may be broadcast also fit one task, where dropping their repeats takes no shuffle."""
+    return (replace(keys, rows=keys.rows.coalesce(1)) if keys.broadcastable else keys).distinct()
+
+
+def _any(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def _per_test(choices: Iterable[tuple[int, object]]) -> str:
+    return f"CASE test {' '.join(f'WHEN {number} THEN {value}' for number, value in choices)} END"

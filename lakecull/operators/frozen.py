@@ -74,7 +74,7 @@ def freeze(rows: DataFrame, path: str | None = None, **measures: Column) -> Froz
     spark, schema = rows.sparkSession, rows.schema
     path = path or scratch_path(spark, "frozen")
     observation = Observation()
-    standard = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({_row_size(schema)}), 0) AS _size")]
+    standard = [F.expr("count(*) AS _count"), F.expr(f"coalesce(sum({row_size(schema)}), 0) AS _size")]
     observed = rows.observe(observation, *standard, *(value.alias(name) for name, value in measures.items()))
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     seen = dict(observation.get)
@@ -87,7 +87,7 @@ def stack_frozen(parts: Sequence[Frozen]) -> Frozen:
     return Frozen(rows, sum(part.count for part in parts), sum(part.size for part in parts))
 
 
-def _row_size(schema: T.StructType) -> str:
+def row_size(schema: T.StructType) -> str:
     """SQL for the bytes of a row in memory: a header word, a word per column, and all variable-length content."""
     terms = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
     for column in schema:

@@ -1,5 +1,6 @@
 """The estimates, sketches and filters stay within their stated bounds."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -52,6 +53,40 @@ def test_estimates_survive_copies_and_rare_removals_and_do_not_depend_on_file_sp
     assert [row.estimated_deleted for row in first.collect()] == [pytest.approx(100_020, rel=0.05), 30]
 
 
+def test_a_row_counts_once_however_many_rules_remove_it(either_spark, tmp_path):
+    chance, schema = random.Random(0), "id bigint, owner bigint, code string, parent bigint, twin bigint"
+    ids, codes = [*[None] * 30, *range(60)], [None, *"abcdefghij"]
+    rows = [(it, chance.choice(ids), chance.choice(codes), *chance.choices(ids, k=2)) for it in range(120)]
+    rows += [*chance.choices(rows, k=60), (None,) * 5]
+    for name, content in {"items": rows, "roots": rows[:3], "untouched": rows[:7], "empty": []}.items():
+        either_spark.createDataFrame(content, schema).write.parquet(str(tmp_path / name))
+    key_sets = {
+        "root": KeySet(Hop("roots", "id")),
+        "code": KeySet(Hop("roots", "code")),
+        "none": KeySet(Hop("untouched", "id", where="false")),
+        "item": KeySet((Hop("items", "id", via="owner", among="root"), Hop("items", "id", via="code", among="code"))),
+    }
+    rules = (
+        Rule("items", "owner", "root"),
+        Rule("items", "owner", "none"),
+        Rule("items", "code", "code", where="id % 2 = 0"),
+        Rule("items", "parent", "item"),
+        Rule("items", "twin", "item"),
+        Rule("empty", "id", "item"),
+        Rule("empty", "owner", "root"),
+    )
+    root_codes = {row[2] for row in rows[:3]} - {None}
+    items = {it for it, owner, code, *_ in rows if owner in range(3) or code in root_codes}
+    reasons = [
+        (owner in range(3)) + (code in root_codes and it % 2 == 0) + (parent in items) + (twin in items)
+        for it, owner, code, parent, twin in rows
+    ]
+    expected = [("items", len(rows), sum(map(bool, reasons))), ("roots", 3, 0), ("untouched", 7, 0), ("empty", 0, 0)]
+    tables = open_tables(either_spark, str(tmp_path))
+    assert max(reasons) > 1
+    assert_same_rows(estimate_impact(tables, Plan(key_sets, rules), [name for name, *_ in expected]), expected)
+
+
 def test_fanout_percentiles_are_within_a_hundredth_of_their_rank(spark, registry):
     folder, tables = registry
     true, profile = fanouts(tables), integrity.approx_reference_profile(spark, folder).collect()
