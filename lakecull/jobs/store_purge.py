@@ -12,6 +12,7 @@ from lakecull.errors import DestinationError
 from lakecull.jobs.request import Request, Scope
 from lakecull.jobs.vendor_purge import PurgeOptions, VendorPurge
 from lakecull.operators.cascade import Purge
+from lakecull.operators.file_index import FileIndex
 from lakecull.operators.file_rewrites import compare_files, file_rewrite
 from lakecull.operators.frames import literal_rows, sum_by
 from lakecull.plans.registry import NEEDED_COLUMNS
@@ -29,6 +30,9 @@ class StorePurge(VendorPurge):
     switch together when the version's record is written. Until then readers see the old version, and with ``resume`` a
     stopped run goes on with the tables that it has not finished. If another job commits first, this one fails.
 
+    With an ``index``, references are followed and rows removed without opening the files that it rules out. The orphan
+    gate and the report on the files still read the key columns of all.
+
     Attributes:
         before: the version that is purged, which is the latest when the run first starts.
     """
@@ -41,11 +45,13 @@ class StorePurge(VendorPurge):
         run_folder: str,
         options: PurgeOptions = PurgeOptions(),
         resume: bool = False,
+        index: FileIndex | None = None,
     ):
         spark = numbers.sparkSession
         self._name, store_name = (FileSystem(spark, folder).canonical(folder) for folder in (run_folder, store))
         self.before = open_version(spark, store, (Snapshot(spark, run_folder).parameters or {}).get("version"))
-        request = Request(_as_registry(self.before), numbers, scope)
+        self._index = index
+        request = Request(_as_registry(index.tables(self.before) if index else self.before.tables), numbers, scope)
         super().__init__(request, run_folder, options, resume, store=store_name, version=self.before.number)
 
     @cached_property
@@ -68,7 +74,7 @@ class StorePurge(VendorPurge):
 
     def tables(self) -> Tables:
         """The tables of the published version that the purge reads or changes."""
-        return _as_registry(self.after).only(*self.options.tables())
+        return _as_registry(self.after.tables).only(*self.options.tables())
 
     def files(self) -> DataFrame:
         """Every file of the old version with its counts and its ``file_action``; see ``compare_files``."""
@@ -93,7 +99,7 @@ class StorePurge(VendorPurge):
         purge = self.outcome
 
         def rewrite(table: str, _: str) -> Record:
-            change = file_rewrite(self.before, purge, table)
+            change = file_rewrite(self.before, purge, table, self._index)
             return {"entry": change and self.before.stage(table, change).entry}
 
         records = for_each(purge.spark, names, lambda it: self.snapshot.once("staged", it, partial(rewrite, it)))
@@ -107,5 +113,5 @@ class StorePurge(VendorPurge):
         return latest.number > self.before.number and self._next_version().notes.get("purge_run") == self._name
 
 
-def _as_registry(version: Version) -> Tables:
-    return Tables(version.spark, {}, NEEDED_COLUMNS).updated(version.tables)
+def _as_registry(tables: Tables) -> Tables:
+    return Tables(tables.spark, {}, NEEDED_COLUMNS).updated(tables)

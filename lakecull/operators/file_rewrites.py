@@ -2,6 +2,7 @@
 
 A first pass reads just the key columns, skipping row groups outside the keys' ranges, and names the files that hold an
 affected row. A second pass reads those files whole and writes their survivors. Only file names reach the driver.
+With a ``FileIndex``, the first pass opens only the files that the index does not rule out.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import IntegralType
 from lakecull.concurrency import for_each
 from lakecull.functions.columns import as_column
 from lakecull.operators.cascade import Purge, cascade_purge
+from lakecull.operators.file_index import FileIndex
 from lakecull.operators.frames import stack
 from lakecull.operators.frozen import Frozen
 from lakecull.operators.keys import KEY, Keys
@@ -26,11 +28,12 @@ from lakecull.plans.model import Plan, Rule
 from lakecull.sources.versions import FILE, ReplaceFiles, Version, file_key
 
 
-def file_rewrite(version: Version, purge: Purge, table: str) -> ReplaceFiles | None:
+def file_rewrite(version: Version, purge: Purge, table: str, index: FileIndex | None = None) -> ReplaceFiles | None:
     """What a purge over the tables of a version changes in one of them, or None if no file of it is affected."""
     if not (rules := list(purge.rules_of(table).values())):
         return None
-    located = version.located(table)
+    sought = [(rule.column, keys) for rule, keys in rules]
+    located = version.located(table, index.candidates(version, table, sought) if index else None)
     affected = purge.judge(table, located.where(_within_key_ranges(located, rules))).affected
     if not (files := sorted(file for (file,) in affected.select(FILE).distinct().collect())):
         return None
@@ -41,16 +44,16 @@ def file_rewrite(version: Version, purge: Purge, table: str) -> ReplaceFiles | N
     return ReplaceFiles(survivors, files)
 
 
-def purge_files(version: Version, purge: Purge) -> Version:
+def purge_files(version: Version, purge: Purge, index: FileIndex | None = None) -> Version:
     """Commit a purge over the tables of a version. The next version shares every file that is not affected."""
-    rewrites = for_each(version.spark, purge.plan.tables, partial(file_rewrite, version, purge))
+    rewrites = for_each(version.spark, purge.plan.tables, partial(file_rewrite, version, purge, index=index))
     return version.commit({table: change for table, change in rewrites.items() if change})
 
 
-def delete_from_store(version: Version, table: str, column: str, keys: Keys) -> Version:
+def delete_from_store(version: Version, table: str, column: str, keys: Keys, index: FileIndex | None = None) -> Version:
     """Commit a version without the rows of a table whose column is one of the keys."""
     plan = Plan({}, (Rule(table, column, "listed"),))
-    return purge_files(version, cascade_purge(version.tables, plan, keys={"listed": keys}))
+    return purge_files(version, cascade_purge(version.tables, plan, keys={"listed": keys}), index)
 
 
 def compare_files(before: Version, after: Version, names: Sequence[str]) -> DataFrame:

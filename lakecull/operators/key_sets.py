@@ -126,11 +126,14 @@ class KeySets(OnDemand[Frozen]):
             reached = self._reached[_route(hop)].rows
             if hop.yields.lower() in reached.columns:
                 return key_values(reached, hop.value())
-        return self._among(hop_pairs(self._tables, hop), hop)
+        return self._among(hop_pairs(self._reachable(hop), hop), hop)
+
+    def _reachable(self, hop: Hop) -> Tables:
+        return self._tables.narrowed(hop.table, hop.via, self[hop.among])
 
     def _freeze_reached(self, hops: Sequence[Hop]) -> Frozen:
         """Take a route once for all the hops that share it, and keep the columns that they yield."""
-        rows = filter_scope(self._tables[hops[0].table], hops[0].where)
+        rows = filter_scope(self._reachable(hops[0])[hops[0].table], hops[0].where)
         yielded = (as_column(name).alias(name) for name in sorted({hop.yields.lower() for hop in hops}))
         return freeze(self._among(rows.select(*yielded, _via(hops[0])).where(f"{VIA} IS NOT NULL"), hops[0]))
 

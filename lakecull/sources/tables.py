@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakecull.concurrency import OnDemand
 from lakecull.errors import SchemaError
+from lakecull.operators.frozen import Frozen
 
 # Column name to SQL type, in column order. The first column is the table's id.
 Schema = Mapping[str, str]
 TableSource = DataFrame | Callable[[], DataFrame]
+# Takes some columns and keys, and returns a part of a table that has every row with one of the keys in one of them.
+Finder = Callable[[Sequence[str], Frozen], DataFrame]
 
 _PARTITIONS_AND_FILE = re.compile(r"(/[^/]+=[^/]*)*/[^/]+$")
 
@@ -66,6 +69,7 @@ class Tables(OnDemand[DataFrame]):
         self.schemas = dict(schemas or {})
         self._folders = set(folders)
         self._given = [source for source in sources.values() if isinstance(source, DataFrame)]
+        self._finders: dict[str, Finder] = {}
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Tables:
@@ -108,6 +112,17 @@ class Tables(OnDemand[DataFrame]):
             changes = Tables(self.spark, changes)
         return self._derive({**self._deferred(self), **changes._deferred(changes)}, changes)
 
+    def with_finders(self, finders: Mapping[str, Finder]) -> Tables:
+        """These tables with a shortcut to the rows that hold given keys. A table that is replaced loses its own."""
+        derived = self.only(*self)
+        derived._finders |= {name.lower(): finder for name, finder in finders.items()}
+        return derived
+
+    def narrowed(self, name: str, columns: Sequence[str], keys: Frozen) -> Tables:
+        """These tables, but one of them may lack rows that have none of the keys in any of the columns."""
+        finder = self._finders.get(name.lower())
+        return self.updated({name: partial(finder, columns, keys)}) if finder else self
+
     def _deferred(self, names: Iterable[str]) -> dict[str, TableSource]:
         return {name.lower(): partial(self.__getitem__, name) for name in names}
 
@@ -116,6 +131,8 @@ class Tables(OnDemand[DataFrame]):
         for origin in (self, *other_origins):
             derived._folders |= origin._folders
             derived._given += origin._given
+            unreplaced = {name: finder for name, finder in derived._finders.items() if name not in origin}
+            derived._finders = unreplaced | {name: it for name, it in origin._finders.items() if name in derived}
         return derived
 
 

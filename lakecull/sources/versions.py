@@ -133,13 +133,29 @@ class Version:
         entry = self.entries[name]
         return self._scan(entry, [path for path in entry["folders"] if _partition_value(entry, path) in values])
 
-    def located(self, name: str, files: Collection[str] | None = None) -> DataFrame:
-        """A table's rows, each with its ``_file``. If some ``files`` are named, no other is opened."""
+    def partitions_of(self, name: str, files: Sequence[str]) -> list[str]:
+        """The partition of each of some files of a table; it is empty where the table has none."""
+        return [_partition_value(self.entries[name], path) for path in self._as_listed(files)]
+
+    def holds_upserts(self, name: str) -> bool:
+        """Whether later files of a table overrule earlier ones."""
+        return bool(self.entries[name]["key"])
+
+    def files(self, name: str) -> list[str]:
+        """All files of a table."""
+        return sorted(self.tables[name].inputFiles())
+
+    def located(self, name: str, files: Collection[str] | None = None, facts: Sequence[str] = ()) -> DataFrame:
+        """A table's rows, each with its ``_file``. If some ``files`` are named, no other is opened.
+
+        ``facts`` are further fields of Spark's file metadata, which become columns with an underscore in front.
+        """
         entry = self.entries[name]
-        if entry["key"]:
+        if self.holds_upserts(name):
             raise DestinationError(f"the files of {name} hold upserts, which only make sense together")
         paths = entry["folders"] if files is None else self._as_listed(files)
-        return self._scan(entry, paths, F.col("_metadata.file_path").alias(FILE))
+        further = (F.col(f"_metadata.{fact}").alias(f"_{fact}") for fact in facts)
+        return self._scan(entry, paths, F.col("_metadata.file_path").alias(FILE), *further)
 
     def lineage(self) -> Column:
         """A key that a ``_file`` of this version shares with the file that it was in the previous one."""
