@@ -35,7 +35,7 @@ ROWS_PER_BUCKET = 4 * 1024**2
 MAX_BUCKETS = 65_536
 
 _BUCKETS, _OVERFLOW = "buckets", "overflow"
-_SIDE_KEY = "_bucket_key"
+_SIDE_KEY, _MEMBER = "_bucket_key", "_bucket_member"
 
 
 @dataclass(frozen=True)
@@ -65,13 +65,34 @@ class BucketedTable:
         """All rows."""
         return self.dealt.unionByName(self.overflow)
 
-    def semi_join(self, keys: Keys) -> BucketedTable:
-        """The rows whose column is one of the keys."""
-        return self.lookup(freeze_keys(keys), "semi")
-
-    def anti_join(self, keys: Keys) -> BucketedTable:
-        """The rows whose column is null or none of the keys."""
-        return self.lookup(freeze_keys(keys), "anti")
+    def semi_join(self, keys: Keys | BucketedTable) -> BucketedTable:
+        """The rows whose column is one of the keys, or one of the values that another table is dealt by."""
+        return self._members(keys, True) if isinstance(keys, BucketedTable) else self.lookup(freeze_keys(keys), "semi")
+
+    def anti_join(self, keys: Keys | BucketedTable) -> BucketedTable:
+        """The rows that ``semi_join`` leaves out, among them all whose column is null."""
+        return self._members(keys, False) if isinstance(keys, BucketedTable) else self.lookup(freeze_keys(keys), "anti")
+
+    def mark_members(self, other: BucketedTable, into: str) -> BucketedTable:
+        """All rows, with a flag that says whether another table has their key, however often.
+
+        If both have the same number of buckets and type of key, bucket meets bucket and neither side is shuffled.
+        Otherwise only the other table's distinct keys are. Just the two tables' hot keys reach the driver.
+        """
+        own_type, other_type = _type_of(self.dealt, self.column), _type_of(other.dealt, other.column)
+        if isinstance(own_type, StringType) != isinstance(other_type, StringType):
+            raise SchemaError(f"only one of {self.column} and {other.column} is text")
+        ours, theirs = as_column(self.column), as_column(other.column)
+        theirs = theirs if own_type == other_type else theirs.try_cast(own_type)
+        crowded = other.rows.select(theirs.alias(KEY)).where(F.col(KEY).isin([*self.hot, *other.hot])).distinct()
+        is_hot_member = ours.isin([key for (key,) in crowded.collect()]).eqNullSafe(True)
+
+        keys = other.dealt.select(theirs.alias(_SIDE_KEY)).distinct()
+        if (other.buckets, other_type) != (self.buckets, own_type):
+            keys = keys.repartition(self.buckets, _SIDE_KEY)
+        met = self.dealt.join(keys.hint("merge"), ours == F.col(_SIDE_KEY), "left")
+        dealt = met.withColumn(into, F.col(_SIDE_KEY).isNotNull() | is_hot_member).drop(_SIDE_KEY)
+        return replace(self, dealt=dealt, overflow=self.overflow.withColumn(into, is_hot_member))
 
     def lookup(self, side: Frozen, how: str = "left") -> BucketedTable:
         """Join the rows to a side with one row per ``key``."""
@@ -97,6 +118,10 @@ class BucketedTable:
         layout = {"column": column, "buckets": self.buckets, "hot": self.hot}
         return {"schema": self.rows.schema.jsonValue(), "nested": True, "layout": layout}
 
+    def _members(self, other: BucketedTable, wanted: bool) -> BucketedTable:
+        marked = self.mark_members(other, _MEMBER)
+        return marked.transform(lambda rows: rows.where(F.col(_MEMBER) == wanted).drop(_MEMBER))
+
 
 def write_bucketed(
     tables: Mapping[str, DataFrame],
