@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecull.audit import key_list, manifest, personal_data, sharing, traces, volume
-from lakecull.errors import PurgeError
+from lakecull.errors import PurgeError, SchemaError
 from lakecull.jobs.bulk import offboard_tenant
 from lakecull.jobs.rehearsal import rehearse
 from lakecull.jobs.request import Request, Scope
@@ -20,7 +20,10 @@ from lakecull.jobs.scope_layout import cluster_vendors
 from lakecull.jobs.store_purge import StorePurge
 from lakecull.jobs.vendor_purge import Gates, PurgeOptions, purge_vendors, sweep_residuals
 from lakecull.jobs.worklist import KEY_FILE_SCHEMA, resolve_targets
+from lakecull.operators.change_feed import extend_feed
+from lakecull.operators.compaction import TARGET_BYTES, compact
 from lakecull.operators.dependencies import RemovalGraph, holding_back, plan_cycle_cuts
+from lakecull.operators.file_index import FileIndex, indexable_columns
 from lakecull.operators.summaries import impact_report, table_totals
 from lakecull.plans.model import Mode
 from lakecull.plans.registry import DATA_TABLES, REFERENCES, VENDOR, open_registry
@@ -30,6 +33,7 @@ from lakecull.sources.files import refuse_overlap
 from lakecull.sources.folders import adopt_tables
 from lakecull.sources.key_files import load_key_csv
 from lakecull.sources.snapshot import write_snapshot
+from lakecull.sources.versions import Version, open_version
 from lakecull.workspace import scratch_scope
 
 DONE, REFUSED, STOPPED_BY_GATE, NOT_CLEAN = 0, 1, 3, 4
@@ -78,10 +82,13 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
     """Remove the listed vendors and publish a new snapshot, or the next version of a store."""
     gates = Gates(dict(args.expect), args.allow_new_orphans, args.strict_stream_keys)
     scope, options = _scope(args), _options(args)
+    if args.index and not args.versioned:
+        raise ValueError("--index needs --versioned")
     if args.versioned:
         refuse_overlap(spark, args.destination, args.keys)
         numbers = load_key_csv(spark, args.keys, KEY_FILE_SCHEMA)
-        run = StorePurge(args.source, numbers, scope, args.destination, options, args.resume)
+        index = FileIndex(spark, args.index) if args.index else None
+        run = StorePurge(args.source, numbers, scope, args.destination, options, args.resume, index)
         if run.publish(gates):
             _show(run.files().groupBy("file_action").count())
     else:
@@ -137,6 +144,39 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> int:
     return DONE
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> Version:
+    version = open_version(spark, args.source)
+    if not version.number:
+        raise SchemaError(f"{args.source} is not a versioned store")
+    return version
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build or update the index that tells a purge which files of a store hold its keys."""
+    version, plan = _store(spark, args), PurgeOptions(owners=True, roles=True, normalized=args.normalized).plan()
+    read = FileIndex(spark, args.index).refresh(version, indexable_columns(version.tables, plan))
+    for table, files in sorted(read.items()):
+        print(f"{table}: {files} of {len(version.files(table))} files read")
+    return DONE
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the small files of a store in a new version."""
+    before = _store(spark, args)
+    after = compact(before, target_bytes=args.target_mb * 1024**2)
+    for table in sorted(before.entries):
+        print(f"{table}: {len(before.files(table))} files, now {len(after.files(table))}")
+    return DONE
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the feed of a store's changed ids up to its latest version."""
+    feed = extend_feed(spark, args.source, args.feed, args.since)
+    totals = feed.groupBy("version", "table_name").sum("rows_deleted", "rows_inserted")
+    _show(totals.orderBy(["version", "table_name"], ascending=[False, True]))
+    return DONE
+
+
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the vendors in Z-order of tenant and creation time."""
     _show(cluster_vendors(open_registry(spark, args.source)[VENDOR], args.destination, args.blocks).blocks)
@@ -192,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument(
         "--versioned", action="store_true", help="replace files in the source store; the destination gets the reports"
     )
+    purge.add_argument("--index", help="folder of the store's index, with which fewer files are opened")
     command("dry-run", _dry_run, tenant, request, options)
     report = command("report", _report, tenant, request)
     report.add_argument("name", choices=REPORTS)
@@ -200,6 +241,13 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--finished-run", required=True, help="destination of the purge or sweep whose keys are used")
     command("offboard", _offboard, tenant, destination)
     command("adopt", _adopt, destination)
+    index = command("index", _index)
+    index.add_argument("--index", required=True, help="folder of the index")
+    index.add_argument("--normalized", action="store_true", help="the store has one table per kind of row")
+    command("compact", _compact).add_argument("--target-mb", type=int, default=TARGET_BYTES // 1024**2)
+    changes = command("changes", _changes)
+    changes.add_argument("--feed", required=True, help="folder of the feed")
+    changes.add_argument("--since", type=int, default=1, help="the version after which a new feed starts")
     command("cluster", _cluster, destination).add_argument("--blocks", type=int, default=64)
     command("rehearse", _rehearse, tenant, request, destination)
     command("locate", _locate, tenant, request, destination).add_argument("--places", required=True, nargs="+")

@@ -10,9 +10,13 @@ from lakecull.jobs.scope_layout import cluster_vendors, scope_reads
 from lakecull.jobs.store_purge import StorePurge
 from lakecull.jobs.vendor_purge import Gates
 from lakecull.operators.bucket_purge import purge_buckets
+from lakecull.operators.cascade import cascade_purge
+from lakecull.operators.change_feed import extend_feed
+from lakecull.operators.file_rewrites import purge_files
 from lakecull.operators.frames import stack
 from lakecull.operators.summaries import table_totals
-from lakecull.plans.registry import DATA_TABLES, KEY_LIST, MONITOR_DETAIL, VENDOR, open_registry
+from lakecull.plans.registry import DATA_TABLES, KEY_LIST, MONITOR_CHILD, MONITOR_DETAIL, VENDOR, open_registry
+from lakecull.plans.vendor import VENDOR_PLAN
 from lakecull.queries import shared_sql as sql
 from lakecull.queries.defaults import MISTAKEN_IMPORT, default_request, new_destination
 from lakecull.sources.buckets import write_bucketed
@@ -58,6 +62,41 @@ SELECT id, kind, monitoritem_id, {sql.among("monitoritem_id", "service_children"
 """
 
 
+def bucketed_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail rows whose item is missing, from two tables that are stored in buckets by that key."""
+    by = {MONITOR_DETAIL: "monitoritem_id", MONITOR_CHILD: "id"}
+    stored = write_bucketed(open_registry(spark, data_dir).only(*by), new_destination(spark), by)
+    unmatched = stored[MONITOR_DETAIL].anti_join(stored[MONITOR_CHILD]).rows
+    return unmatched.where("monitoritem_id IS NOT NULL").select("id", "kind", "monitoritem_id")
+
+
+DETAILS_WITHOUT_ITEM_SQL = f"""
+SELECT id, kind, monitoritem_id FROM monitor_detail
+WHERE monitoritem_id IS NOT NULL AND NOT {sql.among("monitoritem_id", "monitor_child")}
+"""
+
+
+def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detach the targets in one version of a store and purge them in the next; return the feed of both changes."""
+    request = default_request(spark, data_dir)
+    version = adopt_tables(spark, data_dir, scratch_path(spark, "store"), DATA_TABLES)
+    names = sorted({rule.keys for rule in VENDOR_PLAN.rules})
+    keys = dict(zip(names, request.keys.fetch(*names)))
+    for plan in (VENDOR_PLAN.with_rules(rule for rule in VENDOR_PLAN.rules if rule.clears), VENDOR_PLAN):
+        version = purge_files(version, cascade_purge(version.tables, plan, keys=keys))
+    feed = extend_feed(spark, version.folder, scratch_path(spark, "feed"))
+    return feed.withColumn("row_id", F.col("row_id").cast("bigint"))
+
+
+CHANGES_PER_VERSION_SQL = f"""
+WITH {sql.PURGE}
+SELECT 'clientownedvendor' AS table_name, id AS row_id, 1::BIGINT AS rows_deleted, 1::BIGINT AS rows_inserted,
+    2::BIGINT AS version
+FROM targets WHERE monitorservice_id IS NOT NULL
+UNION ALL SELECT table_name, row_id, count(*), 0, 3 FROM judged WHERE rule_name IS NOT NULL GROUP BY table_name, row_id
+"""
+
+
 def cluster_for_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vendors in Z-order; return what each tenant, each month and the purge match there, and have to read."""
     return scope_reads(cluster_vendors(open_registry(spark, data_dir)[VENDOR], new_destination(spark)), MISTAKEN_IMPORT)

@@ -3,7 +3,7 @@
 import pytest
 
 from lakecull import cli, open_registry
-from lakecull.plans.registry import VENDOR
+from lakecull.plans.registry import DATA_TABLES, VENDOR
 from tests import brute_force
 from tests.comparing import assert_same_rows, assert_same_tables
 
@@ -56,8 +56,17 @@ def test_an_export_is_adopted_purged_by_file_and_searched(spark, request_argumen
     store, export = str(tmp_path / "store"), request_arguments[1]
     assert cli.main(["adopt", "--source", export, "--destination", store], spark) == cli.DONE
     purge = ["purge", *request_arguments, "--source", store, "--destination", str(tmp_path / "run"), "--versioned"]
-    assert cli.main([*purge, "--allow-new-orphans"], spark) == cli.DONE
+    index = ["--index", str(tmp_path / "index")]
+    assert cli.main(["index", "--source", export, *index], spark) == cli.REFUSED
+    assert cli.main(["index", "--source", store, *index], spark) == cli.DONE
+    assert f"{VENDOR}: 1 of 1 files read" in capsys.readouterr().out
+    assert cli.main([*purge, *index, "--allow-new-orphans"], spark) == cli.DONE
     assert "rewritten" in capsys.readouterr().out
+    assert cli.main(["compact", "--source", store], spark) == cli.DONE
+    assert f"{VENDOR}: 1 files, now 1" in capsys.readouterr().out
+    assert_same_tables(open_registry(spark, store).only(*DATA_TABLES), brute_force.survivors(tangled_rows))
+    assert cli.main(["changes", "--source", store, "--feed", str(tmp_path / "feed")], spark) == cli.DONE
+    assert f"|2|{VENDOR}|{len(brute_force.targets(tangled_rows))}|0|" in capsys.readouterr().out.replace(" ", "")
     assert cli.main(["cluster", "--source", store, "--destination", str(tmp_path / "z")], spark) == cli.DONE
     assert_same_tables(open_registry(spark, str(tmp_path / "z")), brute_force.survivors(tangled_rows))
     search = ["--places", f"{export}/{VENDOR}.parquet", "--destination", str(tmp_path / "found")]

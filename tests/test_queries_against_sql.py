@@ -19,6 +19,8 @@ SPECIFICATIONS = {
     layouts.adopted_store_purge: layouts.SURVIVOR_TOTALS_SQL,
     layouts.bucketed_purge: layouts.SURVIVOR_TOTALS_SQL,
     layouts.bucketed_membership: layouts.DETAILS_OF_PURGED_ITEMS_SQL,
+    layouts.bucketed_orphans: layouts.DETAILS_WITHOUT_ITEM_SQL,
+    layouts.store_change_feed: layouts.CHANGES_PER_VERSION_SQL,
     privacy.find_surviving_content: privacy.SURVIVING_CONTENT_SQL,
     stages.resolve_targets: stages.WORKLIST_SQL,
     stages.refresh_worklist: stages.REFRESHED_WORKLIST_SQL,
