@@ -7,6 +7,7 @@ is kept. Text in links does not count, so menus and lists of links make no surge
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
@@ -22,6 +23,13 @@ from lakecull.llm.tasks import text_udf
 
 _EXTRACTED = pa.schema({"text": pa.string(), "n_chars": pa.int64()})
 
+# Headings of readers' comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"""(?: (?:\d+\ )? (?:reader\ )? (?:comments?|kommentare?|commentaires?|comentarios?) (?:\ \(\d+\))?
+    | \d+\ (?:responses?|reply|replies) | leave\ a\ (?:comment|reply) ) \ ?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
 
 class Stretch(NamedTuple):
     """The lines from a ``surge`` up to the next ``dive``, their summed ``length``, and their highest window."""
@@ -55,7 +63,7 @@ class LineBlocks:
 
     def main_text(self, html: str) -> str:
         """The blocks from the first surge that counts to the last one's dive, joined by single spaces."""
-        lines = page_lines(html, self.window)
+        lines = self._before_comments(page_lines(html, self.window))
         if not (found := self._counting(list(self.stretches(self._lengths(lines))), lines)):
             return ""
         kept = [line for stretch in found for line in lines[stretch.surge : stretch.dive] if line.text]
@@ -76,6 +84,22 @@ class LineBlocks:
                 yield Stretch(position, dive, sum(windows) // self.window, max(windows))
             position += len(windows)
 
+    def _before_comments(self, lines: Sequence[Line]) -> Sequence[Line]:
+        """The lines up to a heading that announces readers' comments, which may be longer than the text itself.
+
+        It must border on a gap, outside any article, and come after the last headline and a surge's worth of text. A
+        chapter that is called "Comments" has text on both sides, and stays.
+        """
+        start, written = max((number + 1 for number, line in enumerate(lines) if line.headline), default=0), 0
+        for number, line in enumerate(lines[start:], start):
+            could_announce = line.subheading and not line.in_article and written >= self.min_peak
+            if could_announce and _COMMENTS_HEADING.fullmatch(line.text):
+                sides = lines[max(number - self.window, 0) : number], lines[number + 1 : number + 1 + self.window]
+                if not all(any(near.text for near in side) for side in sides):
+                    return lines[:number]
+            written += line.length
+        return lines
+
     def _counting(self, found: Sequence[Stretch], lines: Sequence[Line]) -> Sequence[Stretch]:
         """The stretches from the first to the last one that is comparable with the main one.
 

@@ -27,6 +27,7 @@ _RAW_TEXT = _names("script style title textarea iframe noembed noframes")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("template noscript svg canvas audio video object select datalist button label")
 _FURNITURE = _names("nav aside header footer menu dialog search")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
 _BOXES = _names("article main div center td")
 _FLOW = _names(
     "p br hr h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption details summary "
@@ -71,6 +72,7 @@ class Line(NamedTuple):
     length: int = 0
     headline: bool = False
     in_article: bool = False
+    subheading: bool = False
 
 
 class _Standing(IntEnum):
@@ -154,7 +156,8 @@ class _Layout:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._length, self._depths["h1"] > 0, self._depths["article"] > 0))
+            headline, in_article = self._depths["h1"] > 0, self._depths["article"] > 0
+            self.lines.append(Line(text, self._length, headline, in_article, self._blocks[-1].name in _SUBHEADINGS))
         self._pieces, self._length = [], 0
 
     def open(self, name: str, attributes: str) -> None:

@@ -112,3 +112,28 @@ def test_null_long_and_repeated_pages_keep_their_other_columns(spark):
     assert_same_rows([(row.page_id, row.text) for row in found], expected)
     assert_clutter_intact(found)
     assert extract_main_text(rows.limit(0)).isEmpty()
+
+
+# The story and the reader's remark are made up for the test.
+STORY, REMARK = " ".join(["The tide rose again."] * 15), " ".join(["I cannot agree with this."] * 40)
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 Kommentare", "Commentaires (3) :", "Leave a Reply", "2 responses"])
+def test_unmarked_comments_end_at_their_heading_even_if_they_are_longer_than_the_text(heading):
+    text, title, remarks = f"<h1>Tides</h1><p>{STORY}</p>", f"<h3>{heading}</h3>", f"<div><p>{REMARK}</p></div>" * 2
+    for page in (f"<div>{text}</div><div>{title}{remarks}</div>", f"<div>{text}{title}{remarks}</div>"):
+        assert LineBlocks().main_text(page) == f"Tides {STORY}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Tides</h1><p>{0}</p><h2>Comments</h2><p>{0}</p></div>",
+        "<div><h1>Tides</h1><section><p>{0}</p></section><section><h2>Comments</h2><p>{0}</p></section></div>",
+        "<article><h1>Tides</h1><div><p>{0}</p></div><div><h2>Comments</h2><p>{0}</p></div></article>",
+        "<div><h1>Tides</h1><p>{0}</p></div><div><h2>Comments from the harbour</h2><p>{0}</p></div>",
+        "<div><h1>Tides</h1><h4>12 comments</h4></div><div><p>{0}</p><p>{0}</p></div>",
+    ],
+)
+def test_a_heading_about_comments_inside_the_text_cuts_nothing(layout):
+    assert LineBlocks().main_text(layout.format(STORY)).count(STORY) == 2
