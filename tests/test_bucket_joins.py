@@ -31,7 +31,7 @@ def test_both_joins_equal_plain_python(children, shuffling_spark, tmp_path, key_
     assert set(children.hot) == {1, 3, 4} and set(parents.hot) == {1, 2}
     keys, rows = {row.key for row in parents.rows.collect()} - {None}, children.rows.collect()
     for joined, is_member in ((children.semi_join(parents), True), (children.anti_join(parents), False)):
-        assert shuffles(joined.rows) <= most_shuffles
+        assert min(most_shuffles, 1) <= shuffles(joined.rows) <= most_shuffles
         assert_same_rows(joined.rows, [row for row in rows if (row.key in keys) == is_member])
 
 
