@@ -2,27 +2,25 @@
 
 Every purge shrinks the files that it rewrites, so their number stays while their rows go. Small files are merged with
 their neighbours by key, within their partition and with their rows in order, which keeps the bounds of row groups
-narrow. Large files are not even opened. Only a few figures per small file reach the driver.
+narrow. Large files are not even opened. Only a few figures per small file reach the driver. No row is shuffled, so a
+task reads no more than the target size, however far its rows are compressed.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from lakecull.concurrency import for_each
 from lakecull.functions.columns import as_column, quoted
 from lakecull.operators.frames import literal_rows
-from lakecull.operators.frozen import freeze
-from lakecull.operators.lookup import lookup
-from lakecull.sources.versions import FILE, ReplaceFiles, Version, file_key
+from lakecull.sources.versions import FILE, MergeFiles, Version
 
 TARGET_BYTES = 256 * 1024**2
 
-_MOVES = {FILE: "string", "_first": "string", "_group": "int", "_turn": "int"}
-
 
 def compact(
     version: Version,
@@ -41,9 +39,9 @@ def compact(
     tables = [name for name in version.entries if not version.holds_upserts(name)] if names is None else names
     columns = {table.lower(): column for table, column in (by or {}).items()}
 
-    def merge(table: str) -> ReplaceFiles | None:
+    def merge(table: str) -> MergeFiles | None:
         groups = file_groups(version, table, columns.get(table) or version.tables.id_column(table), target_bytes)
-        return _merged(version, table, groups) if groups else None
+        return MergeFiles(groups, partial(_merged, version, table)) if groups else None
 
     merges = {table: it for table, it in for_each(version.spark, map(str.lower, tables), merge).items() if it}
     return version.commit(merges, compacted=version.number + 1) if merges else version
@@ -76,12 +74,9 @@ def _runs(files: Iterable[tuple[str, int]], target_bytes: int) -> Iterator[list[
     yield run
 
 
-def _merged(version: Version, table: str, groups: Sequence[Sequence[str]]) -> ReplaceFiles:
-    """One task per group writes all its rows, as the successor of its first file."""
-    moves = [(file, group[0], number, turn) for number, group in enumerate(groups) for turn, file in enumerate(group)]
-    files = [file for file, *_ in moves]
-    rows = version.located(table, files, facts=["row_index"])
-    routed = lookup(rows, freeze(literal_rows(version.spark, moves, _MOVES)), FILE, hot=list)
-    gathered = routed.withColumn(FILE, F.col("_first")).repartitionById(len(groups), "_group")
-    ordered = gathered.sortWithinPartitions(file_key(), "_turn", "_row_index")
-    return ReplaceFiles(ordered.select(*map(quoted, version.tables[table].columns), FILE), files)
+def _merged(version: Version, table: str, files: Sequence[str]) -> DataFrame:
+    """The rows of one group, file after file, in the task that reads them."""
+    turns = literal_rows(version.spark, enumerate(files), {"_turn": "int", FILE: "string"})
+    rows = version.located(table, files, facts=["row_index"]).join(F.broadcast(turns), FILE)
+    ordered = rows.coalesce(1).sortWithinPartitions("_turn", "_row_index")
+    return ordered.select(*map(quoted, version.tables[table].columns))

@@ -11,6 +11,7 @@ from lakecull.operators.file_rewrites import delete_from_store
 from lakecull.sources.files import plain_path
 from lakecull.sources.versions import Append, ReplacePartitions, Upsert, Version, open_version
 from tests.comparing import assert_same_rows, values
+from tests.test_physical_plans import plans_of
 
 
 def paths(version: Version, table: str = "t") -> set[Path]:
@@ -59,3 +60,14 @@ def test_empty_and_upserted_tables_need_no_new_version(spark, tmp_path):
     changes = {"empty": Append(spark.range(0)), "keyed": Upsert(spark.range(0, 8, numPartitions=4), ["id"])}
     version = open_version(spark, str(tmp_path)).commit(changes)
     assert compact(version) is version
+
+
+def test_each_group_is_read_from_its_own_files_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 40, numPartitions=4).selectExpr("id", "repeat('x', 10000) AS padding")
+    version = open_version(spark, str(tmp_path)).commit({"t": Append(rows)})
+    target = 5 * max(path.stat().st_size for path in paths(version)) // 2
+
+    plans = plans_of(spark, "-1", lambda it: compact(open_version(it, str(tmp_path)), target_bytes=target).tables["t"])
+    writes = [plan for path, plan in plans.items() if path.startswith(str(tmp_path))]
+    assert len(writes) == 2 and not any(" Exchange " in plan for plan in writes)
+    assert ids_by_file(paths(open_version(spark, str(tmp_path)))) == [list(range(20)), list(range(20, 40))]
