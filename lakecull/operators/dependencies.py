@@ -73,7 +73,7 @@ class RemovalGraph:
     def __init__(self, graph: ReferenceGraph, nodes: Frozen, inbound: DataFrame):
         self.graph = graph
         self.nodes = nodes
-        self._inbound = freeze(mark_matches(leading_to(inbound, nodes), nodes, NODE, "from_removed")).rows
+        self._inbound = freeze(mark_matches(inbound, nodes, NODE, "from_removed")).rows
 
     @classmethod
     def of(cls, purge: Purge, references: Sequence[Reference]) -> RemovalGraph:
@@ -81,7 +81,8 @@ class RemovalGraph:
         graph = ReferenceGraph(references, purge.plan.tables)
         with_ids = [table for table in purge.plan.tables if not is_link_table(purge, references, table)]
         tables = purge.next_state().updated(purge.tables.only(*with_ids))
-        return cls(graph, vanished_nodes(purge, graph, with_ids), graph.links(tables))
+        nodes = vanished_nodes(purge, graph, with_ids)
+        return cls(graph, nodes, graph.links_to(tables, nodes))
 
     def links(self, references: Sequence[Reference]) -> DataFrame:
         """The links between removed rows that stand for some of the references; copies of a row repeat them."""
@@ -114,7 +115,7 @@ class RemovalGraph:
     def without_held(self) -> RemovalGraph:
         """The part of the purge that leaves no surviving row without its parent."""
         free = freeze(self.holds().where("hold_depth IS NULL").select(*NODE))
-        return RemovalGraph(self.graph, free, self._inbound.drop("from_removed"))
+        return RemovalGraph(self.graph, free, leading_to(self._inbound.drop("from_removed"), free))
 
     def linked_rows(self) -> dict[Reference, int]:
         """For each reference, the removed rows that refer through it to a removed row: what clearing it would cost."""

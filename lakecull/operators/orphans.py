@@ -14,6 +14,7 @@ from lakecull.operators.frames import create_staging, sum_by
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.keys import KEY, distinct_keys, key_values
 from lakecull.operators.references import NODE, ReferenceGraph, leading_to, reverse
+from lakecull.operators.verdicts import StoredVerdicts
 from lakecull.plans.model import Reference
 from lakecull.sources.tables import Tables
 
@@ -75,11 +76,22 @@ def new_orphans(purge: Purge, references: Sequence[Reference]) -> DataFrame:
     """The surviving rows that lose a parent through a purge, each once. References broken before are left out."""
     graph = ReferenceGraph(references, purge.plan.tables)
     vanished = vanished_nodes(purge, graph, purge.plan.tables)
+    if all(isinstance(verdicts, StoredVerdicts) for verdicts in purge.changed().values()):
+        survivors = purge.next_state()
+        return _named(graph.links_to(survivors, _still_named(survivors, graph, vanished)).distinct(), graph)
     # Where the vanished ids tell the whole story, the input's links serve, and the rules need not run again.
     cleared = {rule.table for rule in purge.plan.rules if rule.clears}
     altered = [table for table in purge.plan.tables if table in cleared or not purge.removes_whole_ids(table)]
-    links = graph.links(purge.tables.updated(purge.next_state().only(*altered)))
-    return _named(leading_to(links, vanished).distinct().join(vanished.as_side, list(NODE), "anti"), graph)
+    links = graph.links_to(purge.tables.updated(purge.next_state().only(*altered)), vanished)
+    return _named(links.distinct().join(vanished.as_side, list(NODE), "anti"), graph)
+
+
+def _still_named(tables: Tables, graph: ReferenceGraph, nodes: Frozen) -> Frozen:
+    """The nodes that any row refers to. Only packed ids are shuffled."""
+    listed = pack(nodes.rows, *NODE).withColumnRenamed(BITS, "listed")
+    both = pack(reverse(graph.links(tables)), *NODE).unionByName(listed, allowMissingColumns=True)
+    named = both.groupBy(WORD, "table_no").agg(F.expr(f"bit_or({BITS}) & bit_or(listed) AS {BITS}"))
+    return freeze(unpack(named, "row_id").select(*NODE))
 
 
 def _named(links: DataFrame, graph: ReferenceGraph) -> DataFrame:

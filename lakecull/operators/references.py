@@ -7,10 +7,11 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakecull.concurrency import for_each
 from lakecull.functions.columns import pick, quoted
 from lakecull.operators.frames import literal_rows, stack
-from lakecull.operators.frozen import Frozen
-from lakecull.operators.lookup import lookup
+from lakecull.operators.frozen import Frozen, freeze
+from lakecull.operators.lookup import lookup, needs_shuffle
 from lakecull.plans.model import Reference
 from lakecull.sources.tables import Tables
 
@@ -69,6 +70,23 @@ class ReferenceGraph:
             for name, rows in zip(names, tables.fetch(*names))
         )
 
+    def links_to(self, tables: Tables, nodes: Frozen) -> DataFrame:
+        """The links that lead to some distinct nodes.
+
+        Nodes that are too many to broadcast together are taken table by table, so that a link is shuffled only if the
+        ids of its own parent table are too many.
+        """
+        links = self.links(tables)
+        if not needs_shuffle(links, nodes, dict(zip(NEXT, NODE))):
+            return leading_to(links, nodes)
+
+        def into(parent: str) -> DataFrame:
+            ids = freeze(nodes.rows.where(F.col("table_no") == self.table_no(parent)).select("row_id"))
+            inbound = self.links(tables, [reference for reference in self.references if reference.parent == parent])
+            return lookup(inbound, ids, {"next_id": "row_id"}, "semi")
+
+        return stack(for_each(tables.spark, (reference.parent for reference in self.references), into).values())
+
     def _links_of(self, rows: DataFrame, id_column: str, references: Sequence[Reference]) -> DataFrame:
         numbers = [self.references.index(reference) for reference in references]
         values = rows.select(quoted(id_column), *(reference.value() for reference in references))
