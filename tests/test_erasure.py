@@ -11,9 +11,11 @@ from lakecull.audit.traces import locate_purged_data
 from lakecull.errors import UnfinishedErasureError
 from lakecull.jobs.history import History
 from lakecull.plans.registry import GROUP, OWNED_RECORD, VENDOR
+from lakecull.queries.defaults import default_request
 from lakecull.sources.versions import Version
 from tests.comparing import assert_same_rows, values
-from tests.registries import trashed_group, uploads, vendor, write_key_file
+from tests.registries import trashed_group, uploads, vendor, write_key_file, write_registry
+from tests.test_physical_plans import plans_of
 
 OLD, NEW = datetime(2023, 1, 1), datetime(2023, 2, 1, 12)
 
@@ -147,3 +149,27 @@ def test_traces_are_found_at_any_depth_and_an_unreadable_file_is_never_clean(spa
     }
     assert values(traces.files, "table_name") == ["clientownedvendor", "damaged", "keys.csv", "notes"]
     assert traces.files.where("unreadable = 1").first().file.endswith("/broken.parquet")
+
+
+@pytest.mark.parametrize("threshold", ["1k", "10m"])
+def test_stored_texts_are_sifted_where_they_are_read_however_many_are_sought(spark, tmp_path, threshold):
+    # The names and notes are made up for this test.
+    tables = {
+        "key_list": uploads(*(f"V-{number}" for number in range(100, 160))),
+        VENDOR: [vendor(number, f"V-{number}", name_id=number) for number in range(100, 160)],
+        OWNED_RECORD: [{"id": number, "kind": "name", "detail": f"Person{number}"} for number in range(100, 160)],
+    }
+    (tmp_path / "registry").mkdir()
+    registry, place = write_registry(tmp_path / "registry", tables), tmp_path / "place"
+    notes = ["V-100", "V-101, V-102", "V-1000", "xV-100", "Person100", "not Person100", "é V-159", "", None]
+    rows = spark.createDataFrame(list(enumerate(notes, start=157)), "id long, note string")
+    rows.coalesce(1).write.parquet(str(place / VENDOR))
+
+    def search(session):
+        found = locate_purged_data(default_request(session, registry), {"old": str(place)}, str(tmp_path / "findings"))
+        assert_same_rows(found.tables, [("old", VENDOR, 9, 3, 3, 1, False)])
+        return found.tables
+
+    reading = [plan for plan in plans_of(spark, threshold, search).values() if f"{place}/" in plan]
+    (splitting,) = (plan for plan in reading if "Generate explode(" in plan)
+    assert "hashpartitioning(value" not in splitting and "lambdafunction" not in splitting
