@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import cached_property, partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,14 @@ _FIRST_PASS_SHARE = 1 / 8
 # A shingle is common if it makes up one in so many of all, so at most that many are collected and broadcast.
 MAX_COMMON_SHINGLES = 1024**2
 
-# A signature that more documents of one batch have is crowded. Its records do not all go to its own shard.
+# A signature that more documents of one batch have is crowded. Only the lowest of them goes to its shard.
 _CROWD = 8
 _PLAIN, _CROWDED, _SCATTERED = range(3)
 _CELLS_PER_PRODUCT = 4 * 1024**2
 
 _FREQUENT = pa.list_(pa.struct({"shingle": pa.int64(), "documents": pa.int64()}))
 _PROFILES = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "fingerprint": pa.binary(), "frequent": _FREQUENT})
-_MEMBERS = pa.schema({"bucket": pa.int64(), "doc_id": pa.int64()})
+_MEMBERS = pa.schema({"pivot": pa.int64(), "doc_id": pa.int64()})
 _SETS = pa.schema({"doc_id": pa.int64(), "shingles": pa.binary()})
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
@@ -101,6 +102,7 @@ class JaccardJoin:
         return self._profiles.rows.where("size > 0")
 
     def _buckets(self) -> Frozen:
+        """Each ``doc_id`` once with every ``pivot`` that is the lowest member of one of its buckets."""
         total, width, threshold = self._profiles.measures["total"] or 0, self._width, self._threshold
         context = self._texts.sparkSession.sparkContext
         counts = self._profiles.rows.select(F.inline("frequent")).groupBy("shingle").agg(F.sum("documents").alias("n"))
@@ -108,7 +110,8 @@ class JaccardJoin:
         common = context.broadcast(np.sort(frequent["shingle"].to_numpy().view(np.uint64)))
 
         expected = int(2 * total * (1 - threshold) / threshold) + self._profiles.count
-        sharding = Sharding(max(expected // SIGNATURES_PER_SHARD + 1, context.defaultParallelism), _home, _mark_crowds)
+        shards = max(expected // SIGNATURES_PER_SHARD + 1, context.defaultParallelism)
+        sharding = Sharding(shards, itemgetter(0), _mark_crowds)
 
         def sign(texts: Sequence[bytes], ids: pa.Array) -> tuple[list[int], list[bytes]]:
             signed = [partenum.signatures(it, threshold, common.value) for it in shingle_sets(texts, width)]
@@ -117,15 +120,17 @@ class JaccardJoin:
 
         # In a fixed order, a task that runs again forms the same batches and so sends each record to the same shard.
         bundles = map_texts(self._texts.sortWithinPartitions("doc_id", "text"), sign, BUNDLES, "doc_id")
+        naming = Sharding(shards, _meeting_place, _each_once)
+        named = sharding.reduce(bundles, lambda _, records: naming.bundles(_name_buckets(records)), BUNDLES)
         # Two near copies meet in as many shards as they share signatures, so memberships are merged once more.
-        merging = Sharding(sharding.shards, hash_rows, _each_once)
-        memberships = sharding.reduce(bundles, lambda _, records: merging.bundles(_bucket_members(records)), BUNDLES)
+        merging = Sharding(shards, hash_rows, _each_once)
+        memberships = naming.reduce(named, lambda _, records: merging.bundles(_name_crowds(records)), BUNDLES)
         return settle(merging.reduce(memberships, lambda _, records: _each_once(records).view(np.int64), _MEMBERS))
 
     @cached_property
     def _members(self) -> Frozen:
         """Neighbourhoods of two or more representatives: ``pivot``, ``doc_id``, its ``load`` and their ``total``."""
-        tied = tie_members(self._buckets().rows, "doc_id", ["bucket"]).toDF("doc_id", "pivot").distinct()
+        tied = self._buckets().rows
         representatives = self._filled.groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id"))
         load = F.least(F.lit(1.0), F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS)))
         members = settle(tied.join(representatives.select("doc_id", load.alias("load")).hint("merge"), "doc_id"))
@@ -173,29 +178,46 @@ def _profile(width: int, texts: Sequence[bytes], ids: pa.Array) -> tuple:
     return ids, [len(it) for it in sets], [xxhash.xxh3_128_digest(it.tobytes()) for it in sets], frequent
 
 
-def _home(records: Records) -> np.ndarray:
-    signatures, ids, states = records
-    return np.where(states == _SCATTERED, hash_rows([signatures, ids]), signatures)
+def _mark_crowds(records: Records) -> Records:
+    """Let the lowest document of a crowd stand for it. The others trade their signature for the crowd's own key."""
+    order, starts, lengths = groups(records[0])
+    keys, ids, states = (column[order] for column in records)
+    lowest = _lowest(ids, starts, lengths)
+    crowded = (lengths > _CROWD).repeat(lengths) & (states != _SCATTERED)
+    scattered = crowded & (ids != lowest) & (states == _PLAIN)
+    states[crowded] = np.where(scattered[crowded], _SCATTERED, _CROWDED)
+    keys[scattered] = hash_rows([keys[scattered], lowest[scattered]])
+    return keys, ids, states
 
 
-def _mark_crowds(records: Records) -> Records:
-    """Scatter the records of a crowded signature, but for one that tells its shard that the bucket is not all there."""
+def _name_buckets(records: Records) -> Records:
+    """Name each bucket after its lowest member, which merges most of a document's buckets, and tell its crowds."""
     order, starts, lengths = groups(records[0])
-    signatures, ids, states = (column[order] for column in records)
-    crowded = (lengths > _CROWD).repeat(lengths)
-    lowest = ids == np.minimum.reduceat(ids, starts).repeat(lengths)
-    states[crowded] = np.where(lowest[crowded], _CROWDED, _SCATTERED)
-    return signatures, ids, states
+    keys, ids, states = (column[order] for column in records)
+    pivots, crowds = _lowest(ids, starts, lengths), states == _CROWDED
+    shared = (lengths > 1).repeat(lengths) | (states != _PLAIN)
+    members = np.where(states == _SCATTERED, keys, pivots), ids, np.where(crowds, _PLAIN, states)
+    answers = hash_rows([keys[crowds], ids[crowds]]), pivots[crowds], states[crowds]
+    return [np.concatenate([column[shared], answer]) for column, answer in zip(members, answers)]
+
 
+def _meeting_place(records: Records) -> np.ndarray:
+    """A crowd meets the record that names its pivot; members that have theirs already are spread evenly."""
+    keys, ids, states = records
+    return np.where(states == _PLAIN, hash_rows([keys, ids]), keys)
 
-def _bucket_members(records: Records) -> Records:
-    """A bucket that is all here is named after its lowest member at once, which merges most of a document's buckets."""
+
+def _name_crowds(records: Records) -> Records:
+    """The pivot and id of every member, now also of those in crowds."""
     order, starts, lengths = groups(records[0])
-    signatures, ids, states = (column[order] for column in records)
-    scattered = np.maximum.reduceat(states, starts) != _PLAIN
-    names = np.where(scattered, signatures[starts], mix(np.minimum.reduceat(ids.view(np.int64), starts)))
-    shared = (scattered | (lengths > 1)).repeat(lengths)
-    return names.repeat(lengths)[shared], ids[shared]
+    keys, ids, states = (column[order] for column in records)
+    answers = states == _CROWDED
+    pivots = np.maximum.reduceat(np.where(answers, ids, 0), starts).repeat(lengths)
+    return np.where(states == _SCATTERED, pivots, keys)[~answers], ids[~answers]
+
+
+def _lowest(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(ids.view(np.int64), starts).view(np.uint64).repeat(lengths)
 
 
 def _each_once(records: Records) -> np.ndarray:

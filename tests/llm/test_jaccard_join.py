@@ -106,3 +106,11 @@ def test_the_query_gives_the_components_of_the_true_links(spark, texts, true_lin
         roots = [min(apart[0]) if root in apart[0] else root for root in roots]
     expected = [(doc_id, len(shingles(text)), roots[doc_id]) for doc_id, text in enumerate(texts)]
     assert_same_rows(queries.jaccard_components(spark, str(tmp_path)), expected)
+
+
+def test_a_crowd_of_copies_takes_a_few_rows_per_document_however_many_signatures_they_share(spark):
+    words = prose(random.Random(2), 400)
+    rows = [(doc_id, " ".join(words + [f"end{doc_id}"] * (doc_id % 2))) for doc_id in range(-100, 200)]
+    memberships = JaccardJoin(table(spark, rows).repartition(4))._buckets().rows.collect()
+    assert len(memberships) <= 3 * len(rows)
+    assert sorted(doc_id for pivot, doc_id in memberships if pivot == -100) == list(range(-100, 200))
