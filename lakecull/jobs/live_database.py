@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from lakecull.sources.snapshot import Snapshot
 
 _TOTALS = {"table_name": "string", "rows_deleted": "bigint", "references_cleared": "bigint"}
 
+# A statement up to its list of ids, and the table that it changes.
+_Action = tuple[str, str]
+
 
 def plan_statements(
     purge: Purge,
@@ -42,42 +46,61 @@ def plan_statements(
     if hold_referenced:
         removal = removal.without_held()
     cut = removal.choose_cut() if cut is None else cut
-    work = freeze(stack([*_ordered_work(purge, removal, cut), *_unordered_work(purge, references)]).distinct()).rows
+    clears, waves = _ordered_work(purge, removal, cut)
+    first = [clears, *_unordered_work(purge, references)]
+    actions = sorted({action for part in (*first, waves) for action in part.actions})
+    # Only step 0 can hold repeats: the waves name each row once, and are stored already.
+    first_step = freeze(stack(part.numbered_as(actions) for part in first).distinct()).rows
+    work = stack([first_step, waves.numbered_as(actions)])
 
     # Runs of neighbouring ids keep a statement within few index pages.
-    ordered = number_rows(work, [F.col("step"), F.col("prefix"), F.desc("id")], "position")
-    batches = ordered.groupBy("step", "table_name", "prefix", F.expr(f"position DIV {batch_size:d}")).agg(
+    ordered = number_rows(work, [F.col("step"), F.col("action_no"), F.desc("id")], "position")
+    prefix, table = (pick("action_no", texts) for texts in zip(*actions))
+    batches = ordered.groupBy("step", "action_no", F.expr(f"position DIV {batch_size:d}")).agg(
         F.concat_ws("-", F.lit(uuid4().hex), F.min("position").cast("string")).alias("batch_id"),
-        with_id_list(F.col("prefix"), F.sort_array(F.collect_list("id"), asc=False)).alias("statement"),
+        with_id_list(prefix, F.sort_array(F.collect_list("id"), asc=False)).alias("statement"),
     )
-    return batches.selectExpr("step", "table_name", "startswith(prefix, 'DELETE') AS deletes", "batch_id", "statement")
+    deletes = prefix.startswith("DELETE").alias("deletes")
+    return batches.select("step", table.alias("table_name"), deletes, "batch_id", "statement")
+
+
+class _Work(NamedTuple):
+    """Rows of ``step``, ``action_no`` and ``id``. The number spares sorting a statement's text along with every id."""
 
+    rows: DataFrame
+    actions: Sequence[_Action]
 
-def _work(rows: DataFrame, step: int | Column, table: str | Column, prefix: str | Column, ids: str) -> DataFrame:
-    work = rows.select(F.lit(step), F.lit(table), F.lit(prefix), as_column(ids))
-    return work.toDF("step", "table_name", "prefix", "id")
+    def numbered_as(self, actions: Sequence[_Action]) -> DataFrame:
+        """The rows, with the numbers that their actions have in a longer list."""
+        return self.rows.withColumn("action_no", pick("action_no", [actions.index(it) for it in self.actions]))
 
 
-def _ordered_work(purge: Purge, removal: RemovalGraph, cut: Sequence[Reference]) -> Iterator[DataFrame]:
+def _work(rows: DataFrame, step: int | Column, actions: Sequence[_Action], action_no: int | Column, ids: str) -> _Work:
+    return _Work(rows.select(F.lit(step), F.lit(action_no), as_column(ids)).toDF("step", "action_no", "id"), actions)
+
+
+def _ordered_work(purge: Purge, removal: RemovalGraph, cut: Sequence[Reference]) -> tuple[_Work, _Work]:
     """Clear the references that stand in the way of any order, then delete rows by id in waves."""
     graph, cycles, id_column = removal.graph, removal.cycle_links(cut), purge.tables.id_column
-    clears = [statement_prefix(it.table, id_column(it.table), clears=it.column) for it in graph.references]
-    deletes = [statement_prefix(table, id_column(table)) for table in graph.table_names]
+    clears = [(statement_prefix(it.table, id_column(it.table), clears=it.column), it.table) for it in graph.references]
+    deletes = [(statement_prefix(table, id_column(table)), table) for table in graph.table_names]
     waves = removal.waves(cut, cycles, cycles_cut=True)
-    yield _work(stack([removal.links(cut), cycles.rows]), 0, graph.table_name(), pick("reference_no", clears), "row_id")
-    yield _work(waves, F.col("wave_no"), graph.table_name(), pick("table_no", deletes), "row_id")
+    return (
+        _work(stack([removal.links(cut), cycles.rows]), 0, clears, F.col("reference_no"), "row_id"),
+        _work(waves, F.col("wave_no"), deletes, F.col("table_no"), "row_id"),
+    )
 
 
-def _unordered_work(purge: Purge, references: Sequence[Reference]) -> Iterator[DataFrame]:
+def _unordered_work(purge: Purge, references: Sequence[Reference]) -> Iterator[_Work]:
     """What nothing else has to precede: clearing columns of survivors, and deleting links by either of their ends."""
     for number, rule in purge.rules.items():
         verdicts, id_column = purge.verdicts[rule.table], purge.tables.id_column(rule.table)
         if rule.clears:
-            prefix = statement_prefix(rule.table, id_column, clears=rule.clears)
-            yield _work(verdicts.cleared_by(number), 0, rule.table, prefix, id_column)
+            action = statement_prefix(rule.table, id_column, clears=rule.clears), rule.table
+            yield _work(verdicts.cleared_by(number), 0, [action], 0, id_column)
         elif is_link_table(purge, references, rule.table):
-            prefix = statement_prefix(rule.table, rule.column, where=rule.where)
-            yield _work(verdicts.removed.where(F.col(RULE_NO) == number), 0, rule.table, prefix, rule.column)
+            action = statement_prefix(rule.table, rule.column, where=rule.where), rule.table
+            yield _work(verdicts.removed.where(F.col(RULE_NO) == number), 0, [action], 0, rule.column)
 
 
 def _digest(purge: Purge) -> str:

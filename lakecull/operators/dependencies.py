@@ -12,7 +12,7 @@ from lakecull.operators.cascade import Purge, cascade_purge
 from lakecull.operators.frozen import Frozen, freeze
 from lakecull.operators.joins import anti_join
 from lakecull.operators.keys import KEY
-from lakecull.operators.lookup import lookup, mark_matches
+from lakecull.operators.lookup import lookup, mark_matches, needs_shuffle
 from lakecull.operators.orphans import dangling_links, vanished_nodes
 from lakecull.operators.propagation import find_cycles, propagate
 from lakecull.operators.references import NEXT, NODE, ReferenceGraph, leading_to, reverse
@@ -73,6 +73,9 @@ class RemovalGraph:
     def __init__(self, graph: ReferenceGraph, nodes: Frozen, inbound: DataFrame):
         self.graph = graph
         self.nodes = nodes
+        if needs_shuffle(inbound, nodes, NODE):
+            # Rows are sampled before they are shuffled, which would search all tables for the links a second time.
+            inbound = freeze(inbound).rows
         self._inbound = freeze(mark_matches(inbound, nodes, NODE, "from_removed")).rows
 
     @classmethod

@@ -42,16 +42,19 @@ def propagate(
         found = links_of(references)
         return (reverse(found) if to_children else found).select(*NODE, *NEXT)
 
+    def within(tables: Collection[str]) -> Column:
+        return F.col("table_no").isin([graph.table_no(table) for table in tables])
+
     settled: dict[frozenset[str], Frozen] = {}
 
     def arrive(layer: frozenset[str]) -> Frozen:
-        own = seeds.where(F.col("table_no").isin([graph.table_no(table) for table in layer]))
+        own = seeds.where(within(layer))
         entering = [ref for ref, (source, target) in flow.items() if target in layer and source not in layer]
         if not entering:
             return own
         sources = {flow[reference][0] for reference in entering}
         upstream = stack_frozen([values for tables, values in settled.items() if tables & sources])
-        return _improve(own, _carry(upstream, links(entering), 1), best)
+        return _improve(own, _carry(upstream.where(within(sources)), links(entering), 1), best)
 
     for layer in _layers(graph.table_names, list(flow.values())):
         looping = [ref for ref, ends in flow.items() if layer.issuperset(ends)]
